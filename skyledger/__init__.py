@@ -1,3 +1,8 @@
 """Spark jobs that ingest, load, check and analyse weather, station and sensor data."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python helpers that run in tasks travel with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

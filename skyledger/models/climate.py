@@ -88,10 +88,13 @@ def climate_profiles(reports: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def cluster_climates(profiles: DataFrame, model_folder: str, types: int = 5) -> DataFrame:
-    """Group the profiles by k-means on standardized means, and save the scaling and the centres."""
+    """Group the profiles by k-means on standardized means, and save the scaling and the centres.
+
+    With fewer than two different profiles there is nothing to learn, and no model is saved.
+    """
     profiles = materialize(profiles)
-    distinct = profiles.select(*_PROFILE).distinct().count()
-    if distinct == 0:
+    types = min(types, profiles.select(*_PROFILE).distinct().count())
+    if types < 2:
         return profiles.withColumn("cluster", F.lit(0))
     scaling = Pipeline(
         stages=[
@@ -103,7 +106,7 @@ def cluster_climates(profiles: DataFrame, model_folder: str, types: int = 5) ->
     for seed in range(_CLUSTERING_ATTEMPTS):
         k_means = KMeans(k=types, seed=seed, initSteps=types, maxIter=200, tol=1e-3)
         centres = k_means.fit(scaling.transform(profiles))
-        if sum(size > 0 for size in centres.summary.clusterSizes) >= min(types, distinct):
+        if sum(size > 0 for size in centres.summary.clusterSizes) == types:
             break
     model = PipelineModel([*scaling.stages, centres])
     model.save(model_folder)
