@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.feeds.sensors import MEASURES
@@ -55,18 +55,18 @@ def active_sensors(sketches: DataFrame) -> DataFrame:
 
 def measure_quantiles(readings: DataFrame) -> DataFrame:
     """Estimated percentiles of each measure, per location and over all locations."""
-    estimates = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+        named = [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]
+        return F.struct(F.lit(measure).alias("measure"), F.count(measure).alias("n"), *named)
+
     level = F.when(F.grouping("location") == 1, "all").otherwise("location")
     return (
-        readings.unpivot("location", list(MEASURES), "measure", "value")
-        .where(present("value"))
-        .groupingSets([["location", "measure"], ["measure"]], "location", "measure")
-        .agg(
-            level.alias("level"),
-            F.count("*").alias("n"),
-            *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
-        )
-        .select("level", "location", "measure", "n", *_QUANTILES)
+        readings.rollup("location")
+        .agg(level.alias("level"), F.array(*map(summary, MEASURES)).alias("summaries"))
+        .select("level", "location", F.inline("summaries"))
+        .where("n > 0")
     )
 
 

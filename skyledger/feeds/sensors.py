@@ -49,6 +49,12 @@ def split_cells(line: Column) -> Column:
     return F.from_csv(line, record(CELLS, ragged=TEXT).toDDL(), options)
 
 
+def sensor_of(line: Column) -> Column:
+    """A line's first cell. Only a quoted one needs the CSV parser."""
+    plain = F.nullif(F.substring_index(line, ",", 1), F.lit(""))
+    return F.when(line.startswith('"'), split_cells(line)["sensor_id"]).otherwise(plain)
+
+
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add the columns of :func:`split_cells`. The generator keeps filters from splitting again."""
     return lines.select("*", F.inline(F.array(split_cells(F.col("line")))))

@@ -20,8 +20,8 @@ _CLIP_MARGIN = 1e-6
 def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """Each sensor's temperature statistics after discarding outliers until none is left.
 
-    The work runs on counts per distinct value. What a sensor keeps is always one interval, so a
-    pass needs only the statistics of the pass before, and only for sensors that still drop values.
+    The work runs on counts per distinct value, and sensors leave it as they settle. Each join ends
+    in a write, so adaptive execution is free to split the values of a hot sensor.
     """
     values = materialize(
         readings.where(present("sensor_id", "temp_celsius"))
@@ -39,9 +39,9 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
         unsettled = statistics.where(~is_settled)
         if unsettled.isEmpty():
             break
-        is_kept = F.expr("value BETWEEN low_temp AND high_temp") & is_inlier("value")
-        kept = values.join(unsettled, "sensor_id").where(is_kept)
-        statistics = _value_statistics(kept, total=F.max("total"))
+        inliers = values.join(unsettled, "sensor_id").where(is_inlier("value"))
+        kept = materialize(inliers.select(*values.columns, "total"))
+        values, statistics = kept.drop("total"), _value_statistics(kept, total=F.max("total"))
 
     dropped = (F.col("total") - F.col("kept")).alias("dropped")
     return reduce(DataFrame.union, settled).select(

@@ -71,8 +71,9 @@ def nearest_places(places: DataFrame, name: str, count: int, max_km: float) -> D
 
     closest_first = Window.partitionBy("site").orderBy(F.round("distance_km", _TIE_DECIMALS), name)
     candidate = F.struct("rank", F.col(name).alias("neighbour"), "distance_km")
+    # The hint rules out a broadcast: Spark's size estimate overlooks the copies for each level.
     closest = (
-        searching.join(found, ["level", "cube"])
+        searching.join(found.hint("merge"), ["level", "cube"])
         .select("site", name, _distance())
         .where(F.col("distance_km") <= max_km)
         .withColumn("rank", F.row_number().over(closest_first))
@@ -106,7 +107,8 @@ def link_places(places: DataFrame, max_km: float) -> DataFrame:
         F.struct(*[F.min(point[axis]).alias(axis) for axis in AXES]).alias("low"),
         F.struct(*[F.max(point[axis]).alias(axis) for axis in AXES]).alias("high"),
     )
-    nearby_boxes = boxes.withColumn("cube", F.explode(cubes_around(F.col("other_cube"), range(-2, 3))))
+    within_two_steps = cubes_around(F.col("other_cube"), range(-2, 3))
+    nearby_boxes = boxes.withColumn("cube", F.explode(within_two_steps)).hint("merge")
     to_nearest = length([F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in AXES])
     to_farthest = length([F.greatest(point[a] - low[a], high[a] - point[a]) for a in AXES])
     touched = sites.join(nearby_boxes, "cube").where(to_nearest <= reach)

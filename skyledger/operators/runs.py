@@ -59,7 +59,8 @@ def collapse_runs(
     )
     in_block = Window.partitionBy(*keys, "_block")
     pieces = (
-        blocked.withColumn("_piece", run_number(in_block.orderBy(time, *tie_break), F.lit(True)))
+        blocked.repartition(*keys, "_block")
+        .withColumn("_piece", run_number(in_block.orderBy(time, *tie_break), F.lit(True)))
         .groupBy(*keys, "_block", "_piece", state)
         .agg(*sums)
         .withColumn("next_run", following(in_block.orderBy("_piece")))

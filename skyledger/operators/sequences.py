@@ -1,7 +1,8 @@
 """Running values along an order, without sorting a whole key in one task.
 
 A plain window sends all rows of a key to one task. Here the order is cut into blocks: windows see
-one block of one key, and only one summary row per block passes from block to block.
+one block of one key, and only one summary row per block passes from block to block. The rows are
+repartitioned explicitly, because Spark would be content with input that is split by key alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -51,6 +52,7 @@ def with_running(
     )
     return (
         blocked.unionByName(brought_forward, allowMissingColumns=True)
+        .repartition(*keys, "_block")
         .withColumn(name, combine("_value").over(earlier_rows))
         .where("_own")
         .select(*rows.columns, name)

@@ -12,6 +12,7 @@ from skyledger.plans.station_load import StationLoad
 from skyledger.schemas import LOAD_MARK, LONG, SENSOR_READING, STATION_REPORT, TEXT, TIME, record
 from skyledger.sources.outbox import Journal
 from skyledger.sources.tables import Store
+from skyledger.workspace import small_frame
 
 AUDIT = record(target=TEXT, rows_before=LONG, rows_appended=LONG, rows_after=LONG, mark_after=TIME)
 
@@ -71,4 +72,4 @@ def run_batch(spark: SparkSession, settings: BatchSettings) -> DataFrame:
         (name, before[name], after[name] - before[name], after[name], marks.get(load))
         for name, (load, _) in targets.items()
     ]
-    return spark.createDataFrame(audit, AUDIT)
+    return small_frame(spark, audit, AUDIT)

@@ -90,7 +90,8 @@ def restore_readings(
     )
     lines = read_lines(spark, folder, SUFFIX)
     wanted = originals.join(files_with_other_header(lines), "file_name", "left_anti")
-    readings = materialize(parse_lines(lines.join(materialize(wanted), "file_name", "left_semi")))
+    wanted_lines = lines.join(materialize(wanted.select("file_name")), "file_name", "left_semi")
+    readings = materialize(parse_lines(wanted_lines).hint("rebalance"))
 
     def unstamped(name: str) -> Column:
         return F.substr(F.col(name), F.lit(_STAMP_LENGTH + 2)).alias(name)

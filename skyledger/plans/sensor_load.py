@@ -81,12 +81,13 @@ class SensorLoad(StagedLoad):
             log.warning("Set aside %d sensor files with another header", count)
             self.set_aside.append(misfits, load)
         readings = parse_lines(lines.join(misfits, "file_name", "left_anti"))
-        self._outbox.stage(readings, run_time=self._clock().isoformat())
+        # Rebalancing turns the rows of thousands of tiny files into a few of a good size.
+        self._outbox.stage(readings.hint("rebalance"), run_time=self._clock().isoformat())
 
-    def _conclude(self, rows: DataFrame, entry: Entry) -> None:
+    def _conclude(self, entry: Entry) -> None:
         run_time = moment(datetime.fromisoformat(entry.notes["run_time"]))
         key = archive_key(run_time, F.col("source_file"))
-        self.archive.append(rows.withColumn("archive_key", key), entry.load)
+        self.archive.append(self._outbox.rows(entry).withColumn("archive_key", key), entry.load)
 
 
 def summarize_loaded_files(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from skyledger.sources.outbox import Entry, Outbox
 from skyledger.sources.tables import Table
@@ -28,12 +28,12 @@ class StagedLoad(ABC):
         """Freeze the rows that are due."""
 
     @abstractmethod
-    def _conclude(self, rows: DataFrame, entry: Entry) -> None:
+    def _conclude(self, entry: Entry) -> None:
         """Do what must wait until all targets hold the rows."""
 
     def report(self) -> int:
         """Log and return how many rows wait for delivery."""
-        waiting = sum(self._outbox.rows(entry).count() for entry in self._outbox.unfinished())
+        waiting = sum(entry.notes["size"] for entry in self._outbox.unfinished())
         log.info("%d %s rows to write", waiting, self.subject)
         return waiting
 
@@ -45,7 +45,7 @@ class StagedLoad(ABC):
     def finish(self) -> None:
         """Close the waiting snapshots. Call it after the last target."""
         for entry in self._outbox.unfinished():
-            self._conclude(self._outbox.rows(entry), entry)
+            self._conclude(entry)
             self._outbox.finish(entry)
 
     def complete(self, targets: Sequence[Table]) -> int:

@@ -44,18 +44,22 @@ class StationLoad(StagedLoad):
     def stage(self) -> None:
         if not self._outbox.unfinished():
             extracted = self._source.read_after("loaded_time", self._mark.cutoff())
-            self._outbox.stage(current_reports(extracted, versions=F.count("*")))
+            self._outbox.stage(
+                current_reports(extracted, versions=F.count("*")),
+                F.zeroifnull(F.sum("versions")).alias("extracted"),
+                F.max("loaded_time").cast("string").alias("newest"),
+            )
 
     def run(self, targets: Sequence[Table]) -> StationRun:
         """One whole load into ``targets``."""
         self.stage()
         (entry,) = self._outbox.unfinished()
-        extracted = self._outbox.rows(entry).agg(F.sum("versions")).first()[0] or 0
         appended = self.complete(targets)
-        return StationRun(extracted, appended, self._mark.read())
+        return StationRun(entry.notes["extracted"], appended, self._mark.read())
 
-    def _conclude(self, rows: DataFrame, entry: Entry) -> None:
-        self._mark.advance(rows.agg(F.max("loaded_time")).first()[0], entry.load)
+    def _conclude(self, entry: Entry) -> None:
+        if newest := entry.notes["newest"]:
+            self._mark.advance(datetime.fromisoformat(newest), entry.load)
 
 
 def extract_reports(source: Table, mark: HighWaterMark) -> DataFrame:

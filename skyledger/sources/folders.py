@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import from_instant
 from skyledger.sources.filesystem import Location
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-_NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_parquet_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -19,7 +19,7 @@ def read_parquet_folder(spark: SparkSession, folder: str, schema: StructType) ->
 
 def watch_parquet_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files in and below a folder as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_NEVER_TOO_OLD)
+    reader = _file_stream(spark).schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(_existing(spark, folder))
 
 
@@ -34,13 +34,13 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """:func:`read_lines` as a stream, which delivers each file once and within one batch."""
-    reader = spark.readStream.options(pathGlobFilter=f"*{suffix}", lineSep="\n", **_NEVER_TOO_OLD)
+    reader = _file_stream(spark).options(pathGlobFilter=f"*{suffix}", lineSep="\n")
     return _as_lines(reader.text(_existing(spark, folder)))
 
 
 def watch_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """A stream of small text files with the columns of :data:`skyledger.schemas.LANDED_FILE`."""
-    reader = spark.readStream.options(pathGlobFilter=f"*{suffix}", **_NEVER_TOO_OLD)
+    reader = _file_stream(spark).options(pathGlobFilter=f"*{suffix}")
     return reader.text(_existing(spark, folder), wholetext=True).select(
         _file_name(),
         from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
@@ -48,6 +48,17 @@ def watch_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFram
     )
 
 
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader without two defaults that do not suit a landing folder.
+
+    Spark would ignore files that are a week older than the newest one, and would spend a task on
+    looking up each single file of a batch. The latter can only be changed for the whole session.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
     without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))

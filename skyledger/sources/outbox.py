@@ -3,7 +3,8 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.filesystem import Location, NumberedLog, writer_id
@@ -53,10 +54,12 @@ class Outbox(Journal):
     gets that same snapshot under the same load name, before and after any restart.
     """
 
-    def stage(self, rows: DataFrame, **notes) -> Entry:
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self._folder}/rows/{name}")
-        return self.open(rows=name, schema=rows.schema.jsonValue(), **notes)
+    def stage(self, rows: DataFrame, *figures: Column, **notes) -> Entry:
+        """Freeze rows. Their ``size`` and the aggregates in ``figures`` are noted on the way."""
+        name, observed = uuid.uuid4().hex, Observation()
+        counted = rows.observe(observed, F.count("*").alias("size"), *figures)
+        counted.write.parquet(f"{self._folder}/rows/{name}")
+        return self.open(rows=name, schema=rows.schema.jsonValue(), **observed.get, **notes)
 
     def rows(self, entry: Entry) -> DataFrame:
         schema = StructType.fromJson(entry.notes["schema"])

@@ -80,7 +80,7 @@ def maintain_wind_alerts(
             .join(restarts, "city", "left")
             .where("restart_at IS NULL OR opened_at < restart_at")
         )
-        renewed = wind_alerts(reopened.drop("restart_at"))
+        renewed = wind_alerts(materialize(reopened.drop("restart_at")))
         alerts.replace(settled.drop("restart_at").unionByName(renewed), load)
 
     measured = usable_records(messages).where(present("wind_speed"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyledger.feeds.sensors import is_data_line, lines_of, loadable_files, split_cells
+from skyledger.feeds.sensors import is_data_line, lines_of, loadable_files, sensor_of
 from skyledger.functions.times import (
     MICROSECOND,
     MINUTE,
@@ -88,7 +88,7 @@ def watch_for_silence(
     within a backlog is logged afterwards. The state is one time and one flag per sensor.
     """
     lines = F.filter(lines_of(F.col("content")), is_data_line)
-    named = F.transform(lines, lambda line: split_cells(line)["sensor_id"])
+    named = F.transform(lines, sensor_of)
     # One arrival per file and sensor, so that a talkative sensor is not a hot key.
     arrivals = loadable_files(files).select(
         F.explode(F.array_compact(F.array_distinct(named))).alias("sensor_id"),
