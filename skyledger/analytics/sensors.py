@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.feeds.sensors import series_points
@@ -24,7 +24,7 @@ from skyledger.operators.joins import join_null_safe
 from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.medians import middle_values
 from skyledger.operators.runs import collapse_runs
-from skyledger.operators.sequences import with_previous
+from skyledger.operators.sequences import over_recent, sum_steps
 from skyledger.sources.datasets import read_table
 
 _BANDS_PER_DEGREE = 100
@@ -64,7 +64,11 @@ def resample(
     """Each sensor's temperature at every multiple of ``step``, interpolated over short gaps."""
     points = series_points(readings.where(SENSOR_CELSIUS.holds("temp_celsius")), ["temp_celsius"])
     end, end_value = F.col("timestamp"), F.col("temp_celsius")
-    start, start_value = F.col("previous.timestamp"), F.col("previous.temp_celsius")
+
+    def predecessor(window: WindowSpec) -> dict[str, Column]:
+        return {"start": F.lag(end).over(window), "start_value": F.lag(end_value).over(window)}
+
+    start, start_value = F.col("start"), F.col("start_value")
     # A point answers for the grid times after its predecessor or, behind a long gap, for its own.
     after = F.when(end - start <= F.lit(max_gap), start).otherwise(end - F.lit(MICROSECOND))
     first, last = slot_of(after, step) + 1, slot_of(end, step)
@@ -73,7 +77,7 @@ def resample(
     share = whole_units(grid_time - start, MICROSECOND) / whole_units(end - start, MICROSECOND)
     between = start_value + (end_value - start_value) * share
     return (
-        with_previous(points, ["sensor_id"], "timestamp", ["temp_celsius"])
+        over_recent(points, ["sensor_id"], "timestamp", max_gap, predecessor)
         .where(first <= last)
         .withColumn("slot", F.explode(F.sequence(first, last)))
         .select(
@@ -88,16 +92,10 @@ def resample(
 def daily_rainfall(readings: DataFrame, offset: timedelta = ZONE_OFFSET) -> DataFrame:
     """Each gauge's rain per local day: its rises, while a fall means that it was emptied."""
     levels = series_points(readings.where(GAUGE_LEVEL.holds("rain_mm")), ["rain_mm"])
-    step = F.col("rain_mm") - F.col("previous.rain_mm")
-    return (
-        with_previous(levels, ["sensor_id"], "timestamp", ["rain_mm"])
-        .groupBy("sensor_id", local_day(F.col("timestamp"), offset).alias("day"))
-        .agg(
-            F.count("*").alias("points"),
-            F.sum(F.greatest(step, F.lit(0.0))).alias("rainfall_mm"),
-            F.count_if(step < 0).alias("emptied"),
-        )
-    )
+    dated = levels.withColumn("day", local_day(F.col("timestamp"), offset))
+    rise = F.col("point.rain_mm") - F.col("previous.rain_mm")
+    steps = {"rainfall_mm": F.greatest(rise, F.lit(0.0)), "emptied": (rise < 0).cast("int")}
+    return sum_steps(dated, ["sensor_id"], "timestamp", steps, periods=["day"])
 
 
 def attach_weather(
@@ -121,14 +119,14 @@ def stays(readings: DataFrame) -> DataFrame:
     placed = readings.withColumn("place", folded_or_null(F.col("location")))
     points = (
         placed.where(present("sensor_id", "timestamp"))
-        .groupBy("sensor_id", "timestamp")
+        .groupBy("timestamp", "sensor_id")
         .agg(F.min("place").alias("place"))
         .where(present("place"))
     )
     return collapse_runs(points, ["sensor_id"], "timestamp", "place").select(
         "sensor_id",
         F.col("started_at").alias("valid_from"),
-        F.col("next_run.started_at").alias("valid_to"),
+        F.col("next_started_at").alias("valid_to"),
         "place",
         "points",
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import (
@@ -13,10 +13,10 @@ from skyledger.functions.measures import (
     to_celsius,
 )
 from skyledger.functions.text import folded_or_null
-from skyledger.functions.times import HOUR, ZONE_OFFSET, local_day, shift
-from skyledger.operators.asof import match_as_of
+from skyledger.functions.times import HOUR, MICROSECOND, ZONE_OFFSET, local_day
 from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
+from skyledger.operators.sequences import over_recent
 from skyledger.sources.datasets import read_table
 
 
@@ -62,32 +62,39 @@ def condition_spells(history: DataFrame, max_gap: timedelta = HOUR) -> DataFrame
     """Each city's spells of unchanged weather, and the weather that directly followed each."""
     points = (
         _placed(history)
-        .groupBy("city", "loaded_time")
+        .groupBy("loaded_time", "city")
         .agg(F.min(folded_or_null(F.col("weather_description"))).alias("sky"))
         .where(present("sky"))
     )
     spells = collapse_runs(points, ["city"], "loaded_time", "sky", max_gap=max_gap)
-    follows_directly = F.col("next_run.started_at") - F.col("ended_at") <= F.lit(max_gap)
-    next_sky = F.when(follows_directly, F.col("next_run.sky")).alias("next_sky")
+    follows_directly = F.col("next_started_at") - F.col("ended_at") <= F.lit(max_gap)
+    next_sky = F.when(follows_directly, F.col("next_state")).alias("next_sky")
     return spells.select("city", "started_at", "ended_at", "sky", "points", next_sky)
 
 
 def pressure_tendency(
     history: DataFrame, period: timedelta = 3 * HOUR, tolerance: timedelta = HOUR
 ) -> DataFrame:
-    """Each point's pressure change since the city's last point that is at least ``period`` older."""
+    """Each point's pressure change since the city's last point at least ``period`` before it."""
     points = (
         _placed(history)
         .where(present("pressure"))
         .groupBy("city", "loaded_time")
         .agg(F.max("pressure").alias("pressure"))
     )
-    probes = points.withColumn("look_at", shift(F.col("loaded_time"), -period))
-    return match_as_of(probes, points, ["city"], "look_at", "loaded_time", tolerance).select(
+
+    def old_enough(window: WindowSpec) -> dict[str, Column]:
+        until_then = window.rangeBetween(Window.unboundedPreceding, -(period // MICROSECOND))
+        return {"earlier": F.last(F.struct("loaded_time", "pressure")).over(until_then)}
+
+    reach = period + tolerance
+    age = F.col("loaded_time") - F.col("earlier.loaded_time")
+    earlier = F.when(age <= F.lit(reach), F.col("earlier"))
+    return over_recent(points, ["city"], "loaded_time", reach, old_enough).select(
         *points.columns,
-        F.col("match.loaded_time").alias("earlier_time"),
-        F.col("match.pressure").alias("earlier_pressure"),
-        (F.col("pressure").cast("long") - F.col("match.pressure")).alias("change_hpa"),
+        earlier["loaded_time"].alias("earlier_time"),
+        earlier["pressure"].alias("earlier_pressure"),
+        (F.col("pressure").cast("long") - earlier["pressure"]).alias("change_hpa"),
     )
 
 

@@ -45,10 +45,10 @@ from skyledger.models.forecasts import station_rain_forecast, station_temperatur
 from skyledger.plans.mart import daily_observations_mart
 from skyledger.plans.publish import api_document_stamp, weather_publish
 from skyledger.plans.sensor_merge import sensor_merge_new_readings
+from skyledger.plans.station_history import station_revision_history
 from skyledger.plans.station_load import station_load
 from skyledger.plans.station_maintenance import (
     station_full_reload,
-    station_revision_history,
     station_skipped_rows_catchup,
     station_upsert,
     station_warehouse_repair,

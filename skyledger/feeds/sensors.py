@@ -57,7 +57,8 @@ def sensor_of(line: Column) -> Column:
 
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add the columns of :func:`split_cells`. The generator keeps filters from splitting again."""
-    return lines.select("*", F.inline(F.array(split_cells(F.col("line")))))
+    split = lines.withColumn("_cells", split_cells(F.col("line")))
+    return split.select(*lines.columns, F.inline(F.array("_cells")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

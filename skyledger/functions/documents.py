@@ -47,14 +47,14 @@ def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFram
         "_parsed", F.from_json("_text", record(schema, **{_FLAW: TEXT}), options)
     )
     flawed = F.col("_parsed")[_FLAW].isNotNull()
-    ends_at_first_brace = F.instr("_text", "}") == F.length("_text")
-    sound = (~flawed & ends_at_first_brace) | is_json_object(F.col("_text"))
+    sound = (~flawed & _ends_at_first_brace(F.col("_text"))) | is_json_object(F.col("_text"))
     outcome = F.struct(
         F.when(sound, F.col("_parsed").dropFields(_FLAW)).alias("document"),
         flawed.alias("mistyped"),
     )
+    judged = parsed.select(*rows.columns, outcome.alias("_outcome"))
     # A generator keeps later filters from being pushed down as further copies of the parse.
-    return parsed.select(*rows.columns, F.inline(F.array(outcome)))
+    return judged.select(*rows.columns, F.inline(F.array("_outcome")))
 
 
 def typed_members(text: Column) -> Column:
@@ -85,6 +85,12 @@ def last_of_each_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), later_dropped).otherwise(members)
 
 
+def _ends_at_first_brace(text: Column) -> Column:
+    """Works on bytes, because finding a position in text means decoding all of it."""
+    all_but_last = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    return text.endswith("}") & ~all_but_last.cast("string").contains("}")
+
+
 def _type_of_tagged(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

@@ -15,7 +15,7 @@ from skyledger.functions.measures import (
 from skyledger.functions.text import folded
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators.filters import present
-from skyledger.operators.sequences import with_previous, with_rank
+from skyledger.operators.sequences import sum_steps, with_rank
 from skyledger.sources.datasets import read_table
 from skyledger.workspace import materialize
 
@@ -137,17 +137,17 @@ def _step_symptoms(readings: DataFrame) -> DataFrame:
     """Temperatures that stand still or leap from one point to the next, and leaking gauges."""
     limits = {"temp_celsius": SENSOR_CELSIUS, "rain_mm": GAUGE_LEVEL}
     plausible = readings.withColumns({name: limit.keep(name) for name, limit in limits.items()})
-    steps = with_previous(series_points(plausible, limits), ["sensor_id"], "timestamp", limits)
-    change = F.abs(F.col("temp_celsius") - F.col("previous.temp_celsius"))
-    is_prompt = F.col("timestamp") - F.col("previous.timestamp") <= F.lit(HOUR)
+    change = F.abs(F.col("point.temp_celsius") - F.col("previous.temp_celsius"))
+    is_prompt = F.col("point.timestamp") - F.col("previous.timestamp") <= F.lit(HOUR)
     signs = {
         "stuck_share": change == 0,
-        "jump_share": is_prompt & (change > _JUMP_CELSIUS),
-        "gauge_drop_share": F.col("rain_mm") < F.col("previous.rain_mm"),
+        "jump_share": (change > _JUMP_CELSIUS) & is_prompt,
+        "gauge_drop_share": F.col("point.rain_mm") < F.col("previous.rain_mm"),
     }
-    weight = F.count("*") + _PRIOR_READINGS
-    shares = [(F.count_if(sign) / weight).alias(name) for name, sign in signs.items()]
-    return steps.groupBy("sensor_id").agg(*shares)
+    steps = {name: sign.cast("int") for name, sign in signs.items()}
+    counts = sum_steps(series_points(plausible, list(limits)), ["sensor_id"], "timestamp", steps)
+    weight = F.col("points") + _PRIOR_READINGS
+    return counts.select("sensor_id", *[(F.col(name) / weight).alias(name) for name in signs])
 
 
 def _place_and_hour(place: str, time: str) -> list[Column]:

@@ -3,63 +3,53 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, slot_of
-from skyledger.operators.sequences import with_running
+from skyledger.functions.times import slot_of
+from skyledger.operators.filters import present
+from skyledger.operators.sequences import block_width, lend_forward
+from skyledger.operators.skew import copy_to_slices, crowded_groups, deal_to_slices
 
 
-def match_as_of(
-    probes: DataFrame,
+def join_as_of(
+    rows: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
-    probe_time: str,
+    time: str,
     fact_time: str,
     tolerance: timedelta,
-    block_width: timedelta = HOUR,
 ) -> DataFrame:
-    """Add ``match``: the other columns of the latest fact at most ``tolerance`` before the probe.
+    """Add ``match``: the other columns of the latest fact at most ``tolerance`` before the row.
 
-    Each side must have at most one row per key and time, and no nulls in these. Both are merged
-    into one sequence per key, along which the latest fact is carried forward.
+    ``facts`` must have at most one row per key and time. Nulls match nothing. Both sides are
+    shuffled once, into one sequence per key and block of time, along which the latest fact is
+    carried forward. A crowded block is cut into slices that each get all of its facts.
     """
+    width = block_width(rows, tolerance)
+    probes = rows.withColumns(
+        {"_time": F.col(time), "_block": slot_of(F.col(time), width), "_probe": F.lit(True)}
+    )
     details = [name for name in facts.columns if name not in (*keys, fact_time)]
-    timeline = facts.select(
+    known = lend_forward(facts.where(present(*keys)), fact_time, tolerance, width).select(
         *keys,
+        "_block",
         F.col(fact_time).alias("_time"),
         F.struct(fact_time, *details).alias("_fact"),
         F.lit(False).alias("_probe"),
-    ).unionByName(
-        probes.withColumns({"_time": F.col(probe_time), "_probe": F.lit(True)}),
-        allowMissingColumns=True,
     )
-    carried = with_running(
-        timeline,
-        "_latest",
-        F.col("_fact"),
-        keys=keys,
-        order=["_time", "_probe"],
-        block=slot_of(F.col("_time"), block_width),
+    crowded = crowded_groups(probes, [*keys, "_block"])
+    timeline = deal_to_slices(probes, crowded).unionByName(
+        copy_to_slices(known, crowded), allowMissingColumns=True
+    )
+    so_far = (
+        Window.partitionBy("_block", *keys, "_slice")
+        .orderBy("_time", "_probe")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_recent = F.col("_time") - F.col("_latest")[fact_time] <= F.lit(tolerance)
-    match = F.when(is_recent, F.col("_latest"))
-    return carried.where("_probe").select(*probes.columns, match.alias("match"))
-
-
-def join_as_of(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    fact_time: str,
-    tolerance: timedelta,
-) -> DataFrame:
-    """:func:`match_as_of` for rows that may repeat a key and time or hold nulls in them.
-
-    Each distinct key and time is matched once. The matches return through a plain equi-join,
-    whose hot partitions adaptive execution splits.
-    """
-    probes = rows.select(*keys, time).dropna().distinct()
-    matches = match_as_of(probes, facts, keys, time, fact_time, tolerance)
-    return rows.join(matches.where(F.col("match").isNotNull()), [*keys, time], "left")
+    return (
+        timeline.withColumn("_latest", F.last("_fact", ignorenulls=True).over(so_far))
+        .where("_probe")
+        .select(*rows.columns, F.when(is_recent, F.col("_latest")).alias("match"))
+    )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 ROWS_PER_SLICE = 256
 
 
@@ -48,4 +50,4 @@ def join_salted(
 
 def keep_spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, in a way that is not coalesced for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -15,5 +15,6 @@ def greatest_per_key(
     aggregate, it shrinks a hot key to one row per task before the shuffle, and it works on streams.
     """
     extra = [total.alias(name) for name, total in totals.items()]
-    kept = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_kept"), *extra)
+    # This aggregate sorts by its keys. The last one is usually a time, which sorts faster than ids.
+    kept = rows.groupBy(*reversed(keys)).agg(F.max(F.struct(*order)).alias("_kept"), *extra)
     return kept.select(*keys, "_kept.*", *totals)

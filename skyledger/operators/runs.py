@@ -6,11 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, slot_of
+from skyledger.functions.times import slot_of
+from skyledger.operators.sequences import block_width
 
 Totals = Mapping[str, Callable[[str], Column]]
 """Columns and how to combine each. The function must accept its own results, like sum or max."""
 
+_EXTENT: Totals = {"started_at": F.min, "ended_at": F.max, "points": F.sum}
+_TRIGGERED: Totals = {"triggered_at": F.min, "triggered_points": F.sum}
+
 
 def combine_all(totals: Totals) -> list[Column]:
     """The aggregates that ``totals`` describes, under their column names."""
@@ -26,55 +30,67 @@ def collapse_runs(
     totals: Totals | None = None,
     tie_break: Sequence[str] = (),
     max_gap: timedelta | None = None,
-    block_width: timedelta = HOUR,
+    trigger: Column | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive points with an equal ``state``.
 
     A pause longer than ``max_gap`` ends a run too. The result has the keys, ``state``,
-    ``started_at``, ``ended_at``, ``points``, the ``totals``, and ``next_run``: a struct of the
-    following run's ``started_at`` and ``state``.
+    ``started_at``, ``ended_at``, ``points``, the ``totals``, and the following run's
+    ``next_started_at`` and ``next_state``. A ``trigger`` adds ``triggered_at``, the run's first
+    point that meets it, and ``triggered_points``, the points from there on. ``keep`` selects runs.
 
     Runs are first found within blocks of time, so a hot key spreads over many tasks. Only the
     first and last run of a block can reach beyond it, and only those meet in one task per key.
     """
-    sums = combine_all({"started_at": F.min, "ended_at": F.max, "points": F.sum, **(totals or {})})
+    sums = combine_all({**_EXTENT, **(totals or {}), **({} if trigger is None else _TRIGGERED)})
+    wanted = F.lit(True) if keep is None else keep
 
-    def run_number(window: WindowSpec, may_continue: Column) -> Column:
-        continues = may_continue & F.col(state).eqNullSafe(F.lag(state).over(window))
+    def numbered(parts: DataFrame, name: str, order: WindowSpec, may_continue: Column) -> DataFrame:
+        continues = may_continue & F.col(state).eqNullSafe(F.lag(state).over(order))
         if max_gap is not None:
-            continues &= F.col("started_at") - F.lag("ended_at").over(window) <= F.lit(max_gap)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(F.when(continues, 0).otherwise(1)).over(so_far)
+            continues &= F.col("started_at") - F.lag("ended_at").over(order) <= F.lit(max_gap)
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        parts = parts.withColumn(name, F.sum(F.when(continues, 0).otherwise(1)).over(so_far))
+        return parts if trigger is None else _spread_trigger(parts, name, order)
 
-    def following(window: WindowSpec) -> Column:
-        return F.lead(F.struct("started_at", state)).over(window)
+    def following(order: WindowSpec) -> dict[str, Column]:
+        columns = {"next_started_at": "started_at", "next_state": state}
+        return {name: F.lead(column).over(order) for name, column in columns.items()}
 
-    blocked = points.withColumns(
+    singles = points.withColumns(
         {
-            "_block": slot_of(F.col(time), block_width),
+            "_block": slot_of(F.col(time), block_width(points)),
             "started_at": F.col(time),
             "ended_at": F.col(time),
             "points": F.lit(1),
         }
     )
-    in_block = Window.partitionBy(*keys, "_block")
+    if trigger is not None:
+        singles = singles.withColumns(
+            {"triggered_at": F.when(trigger, F.col(time)), "triggered_points": F.when(trigger, 1)}
+        )
+    in_block = Window.partitionBy("_block", *keys)
     pieces = (
-        blocked.repartition(*keys, "_block")
-        .withColumn("_piece", run_number(in_block.orderBy(time, *tie_break), F.lit(True)))
-        .groupBy(*keys, "_block", "_piece", state)
+        singles.repartition("_block", *keys)
+        .transform(numbered, "_piece", in_block.orderBy(time, *tie_break), F.lit(True))
+        .groupBy("_block", *keys, "_piece", state)
         .agg(*sums)
-        .withColumn("next_run", following(in_block.orderBy("_piece")))
+        .withColumns(following(in_block.orderBy("_piece")))
     )
 
-    opens_block = F.col("_piece") == 1
-    at_edge = opens_block | F.col("next_run").isNull()
-    lane = Window.partitionBy(*keys, "_lane").orderBy("_block", "_piece")
+    opens_block, closes_block = F.col("_piece") == 1, F.col("next_started_at").isNull()
+    at_edge = opens_block | closes_block
+    lane = Window.partitionBy("_lane", *keys).orderBy("_block", "_piece")
+    beyond = following(lane)
     return (
-        pieces.withColumn("_lane", F.when(~at_edge, F.col("_block")))
-        .withColumn("_run", run_number(lane, opens_block))
-        .withColumn("next_run", F.coalesce("next_run", following(lane)))
-        .groupBy(*keys, "_lane", "_run", state)
-        .agg(*sums, F.max_by("next_run", "_block").alias("next_run"))
+        pieces.where(at_edge | wanted)
+        .withColumn("_lane", F.when(~at_edge, F.col("_block")))
+        .transform(numbered, "_run", lane, opens_block)
+        .withColumns({n: F.when(closes_block, beyond[n]).otherwise(F.col(n)) for n in beyond})
+        .groupBy("_lane", *keys, "_run", state)
+        .agg(*sums, *[F.max_by(name, "_block").alias(name) for name in beyond])
+        .where(wanted)
         .drop("_lane", "_run")
     )
 
@@ -88,13 +104,23 @@ def merge_intervals(
     The window then sees at most one row per slot, however many rows the key had.
     """
     sums = combine_all({"started_at": F.min, "ended_at": F.max, **totals})
-    slots = intervals.groupBy(*keys, slot_of(F.col("started_at"), max_gap).alias("_slot")).agg(*sums)
+    slot = slot_of(F.col("started_at"), max_gap).alias("_slot")
     in_order = Window.partitionBy(*keys).orderBy("_slot")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("started_at") - reached <= F.lit(max_gap), 0).otherwise(1)
     return (
-        slots.withColumn("_union", F.sum(opens).over(in_order))
+        intervals.groupBy(*keys, slot)
+        .agg(*sums)
+        .withColumn("_union", F.sum(opens).over(in_order))
         .groupBy(*keys, "_union")
         .agg(*sums)
         .drop("_union")
     )
+
+
+def _spread_trigger(parts: DataFrame, run: str, order: WindowSpec) -> DataFrame:
+    """Once a run is triggered, its later parts count with all their points."""
+    triggered_run = F.when(F.col("triggered_at").isNotNull(), F.col(run))
+    last_triggered = F.max(triggered_run).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    counted = F.when(last_triggered == F.col(run), F.col("points"))
+    return parts.withColumn("triggered_points", counted.otherwise(F.col("triggered_points")))

@@ -1,23 +1,103 @@
-"""Running values along an order, without sorting a whole key in one task.
+"""Calculations along an order, without sorting a whole key in one task.
 
-A plain window sends all rows of a key to one task. Here the order is cut into blocks: windows see
-one block of one key, and only one summary row per block passes from block to block. The rows are
-repartitioned explicitly, because Spark would be content with input that is split by key alone.
+A plain window sends all rows of a key to one task. Here the order is cut into blocks, and windows
+see one block of one key. What a block needs of its past reaches it either as a few lent rows or as
+one summary row per earlier block.
+
+Windows name the block before the key. Spark sorts fastest when the first eight bytes of the first
+column decide, and ids such as ``Sensor_1042`` all begin alike.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, slot_of
+from skyledger.functions.times import HOUR, WEEK, shift, slot_of, to_epoch_micros
+from skyledger.session import shuffle_partitions
 from skyledger.workspace import materialize
 
 # monotonically_increasing_id keeps the row number in this many bits, below the partition number.
 ROW_NUMBER_BITS = 33
-_OFFSET_BLOCK_BITS = 16
+_OFFSET_BLOCK_BITS = 14
+_WIDEST_BLOCK = 6 * HOUR
+
+
+def block_width(rows: DataFrame, reach: timedelta = timedelta(0)) -> timedelta:
+    """How much time a block covers: so little that one week of one key keeps all tasks busy.
+
+    Blocks thus narrow as the cluster grows. They stay twice as wide as any ``reach`` into the past,
+    so that at most half of the rows have to be lent.
+    """
+    return max(min(WEEK / shuffle_partitions(rows.sparkSession), _WIDEST_BLOCK), 2 * reach)
+
+
+def lend_forward(rows: DataFrame, time: str, reach: timedelta, width: timedelta) -> DataFrame:
+    """Put each row in its own ``_block`` and, with ``_lent`` above 0, in those within ``reach``."""
+    blocks = F.sequence(slot_of(F.col(time), width), slot_of(shift(F.col(time), reach), width))
+    return rows.select("*", F.posexplode(blocks).alias("_lent", "_block"))
+
+
+def over_recent(
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach: timedelta,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Add ``columns(window)``, where the window orders a key's points by time in microseconds.
+
+    The window is complete only as far back as ``reach``; older points may or may not be in it.
+    """
+    added = columns(Window.partitionBy("_block", *keys).orderBy("_micros"))
+    return (
+        lend_forward(points, time, reach, block_width(points, reach))
+        .repartition("_block", *keys)
+        .withColumn("_micros", to_epoch_micros(F.col(time)))
+        .withColumns(added)
+        .where("_lent = 0")
+        .select(*points.columns, *added)
+    )
+
+
+def sum_steps(
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    steps: Mapping[str, Column],
+    periods: Sequence[str] = (),
+) -> DataFrame:
+    """Per key and period, the number of ``points`` and the sum of each of ``steps``.
+
+    A step is an expression over the structs ``point`` and ``previous``; a null counts as 0. The
+    previous point may lie any time back. Periods, such as days, must not overlap in time.
+    """
+    block = ["_block", *keys, *periods]
+    point = F.struct(time, *points.drop(time, *block).columns)
+    blocks = (
+        points.withColumn("_block", slot_of(F.col(time), block_width(points)))
+        .repartition(*block)
+        .withColumn("point", point)
+        .withColumn("previous", F.lag("point").over(Window.partitionBy(*block).orderBy(time)))
+        .groupBy(*block)
+        .agg(
+            F.count("*").alias("points"),
+            F.min("point").alias("point"),
+            F.max("point").alias("_last"),
+            *[F.sum(step).alias(name) for name, step in steps.items()],
+        )
+    )
+    with_seam = [
+        F.sum(F.zeroifnull(name) + F.zeroifnull(step)).alias(name) for name, step in steps.items()
+    ]
+    across_blocks = Window.partitionBy(*keys).orderBy(F.col("point")[time])
+    return (
+        blocks.withColumn("previous", F.lag("_last").over(across_blocks))
+        .groupBy(*keys, *periods)
+        .agg(F.sum("points").alias("points"), *with_seam)
+    )
 
 
 def with_running(
@@ -46,37 +126,19 @@ def with_running(
         .withColumns({"_value": combine("_value").over(earlier_blocks), "_own": F.lit(False)})
     )
     earlier_rows = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_block", *keys)
         .orderBy("_own", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     return (
         blocked.unionByName(brought_forward, allowMissingColumns=True)
-        .repartition(*keys, "_block")
+        .repartition("_block", *keys)
         .withColumn(name, combine("_value").over(earlier_rows))
         .where("_own")
         .select(*rows.columns, name)
     )
 
 
-def with_previous(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    block_width: timedelta = HOUR,
-) -> DataFrame:
-    """Add ``previous``, a struct of ``time`` and ``columns`` of the key's preceding point."""
-    return with_running(
-        points,
-        "previous",
-        F.struct(time, *columns),
-        keys=keys,
-        order=[time],
-        block=slot_of(F.col(time), block_width),
-    )
-
-
 def along_offsets(messages: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the earlier messages of the same partition."""
     return with_running(

@@ -19,7 +19,7 @@ from skyledger.sources.outbox import Entry
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.tables import Load, Table
 from skyledger.streaming.running import StreamOptions, for_each_batch
-from skyledger.workspace import materialize
+from skyledger.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -76,13 +76,14 @@ class SensorLoad(StagedLoad):
     def _stage_files(self, lines: DataFrame, load: Load) -> None:
         if load.number < self._outbox.opened():
             return
-        misfits = materialize(files_with_other_header(lines))
-        if count := misfits.count():
-            log.warning("Set aside %d sensor files with another header", count)
-            self.set_aside.append(misfits, load)
-        readings = parse_lines(lines.join(misfits, "file_name", "left_anti"))
-        # Rebalancing turns the rows of thousands of tiny files into a few of a good size.
-        self._outbox.stage(readings.hint("rebalance"), run_time=self._clock().isoformat())
+        # Opening a small file costs more than parsing it, so each is read only once.
+        with cached(lines), cached(files_with_other_header(lines)) as misfits:
+            if count := misfits.count():
+                log.warning("Set aside %d sensor files with another header", count)
+                self.set_aside.append(misfits, load)
+            readings = parse_lines(lines.join(misfits, "file_name", "left_anti"))
+            # Rebalancing turns the rows of thousands of tiny files into a few of a good size.
+            self._outbox.stage(readings.hint("rebalance"), run_time=self._clock().isoformat())
 
     def _conclude(self, entry: Entry) -> None:
         run_time = moment(datetime.fromisoformat(entry.notes["run_time"]))

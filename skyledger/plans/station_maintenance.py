@@ -5,17 +5,16 @@ here compares by one aggregation over source and target together, which needs no
 a much-repeated report before the shuffle.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.feeds.stations import MEASURES, PRECEDENCE, REPORT_KEY, current_reports
-from skyledger.functions.times import DAY, moment, slot_of
+from skyledger.functions.times import moment
 from skyledger.operators.filters import present
-from skyledger.operators.latest import greatest_per_key
-from skyledger.operators.runs import collapse_runs
-from skyledger.operators.sequences import with_running
 from skyledger.plans.marks import HighWaterMark
-from skyledger.sources.datasets import copy_table, new_table, read_table
+from skyledger.sources.datasets import copy_table, new_table
 from skyledger.sources.tables import Table
 from skyledger.workspace import materialize
 
@@ -29,11 +28,11 @@ def reload_target(source: Table, target: Table, mark: HighWaterMark) -> None:
 def upsert_reports(source: Table, target: Table, mark: HighWaterMark) -> DataFrame:
     """Merge the reports above the mark into the target; return its rows with their ``action``."""
     compared = _compare(source.read_after("loaded_time", mark.cutoff()), target.read())
-    is_new = F.col("target").isNull()
+    is_new, is_later = F.col("target").isNull(), _source_is_later()
     merged = materialize(
         compared.select(
-            *_report(F.when(is_new | _source_is_later(), F.col("source")).otherwise(F.col("target"))),
-            F.when(is_new, "inserted").when(_source_is_later(), "updated").otherwise("kept").alias("action"),
+            *_report(F.when(is_new | is_later, F.col("source")).otherwise(F.col("target"))),
+            F.when(is_new, "inserted").when(is_later, "updated").otherwise("kept").alias("action"),
             F.col("source.loaded_time").alias("incoming_time"),
         )
     )
@@ -42,12 +41,21 @@ def upsert_reports(source: Table, target: Table, mark: HighWaterMark) -> DataFra
     return merged.drop("incoming_time")
 
 
-def catch_up_skipped(source: Table, target: Table, mark: HighWaterMark) -> DataFrame:
-    """Append and return the reports below the mark that the target lacks or holds outdated."""
-    cutoff = moment(mark.cutoff())
-    passed = source.read().where(F.coalesce("loaded_time", cutoff) <= cutoff)
+def catch_up_skipped(
+    source: Table, target: Table, mark: HighWaterMark, overlap: timedelta | None = None
+) -> DataFrame:
+    """Append and return the reports below the mark that the target lacks or holds outdated.
+
+    With an ``overlap``, both tables are read only that far back from the mark. This is cheap enough
+    to follow every load, and it finds the rows whose transactions ended just after a load had read.
+    An outdated row from before the overlap is not seen, so its correction counts as ``missing``.
+    """
+    cutoff = mark.cutoff()
+    since = cutoff - overlap if cutoff and overlap else None
+    recent, held = (table.read_after("loaded_time", since) for table in (source, target))
+    passed = recent.where(F.coalesce("loaded_time", moment(cutoff)) <= moment(cutoff))
     reason = F.when(F.col("target").isNull(), "missing").when(_source_is_later(), "stale")
-    found = _compare(passed, target.read()).select(*_report(F.col("source")), reason.alias("reason"))
+    found = _compare(passed, held).select(*_report(F.col("source")), reason.alias("reason"))
     skipped = materialize(found.where(present("reason")))
     target.append(skipped.drop("reason"))
     return skipped
@@ -67,39 +75,15 @@ def repair_target(source: Table, target: Table, mark: HighWaterMark) -> DataFram
         .when(F.col("old_rows") > 1, "collapse")
     )
     compared = _compare(wanted, target.read()).where(cutoff.isNotNull())
-    plan = materialize(compared.select(*_report(F.col("source")), action.alias("action"), "old_rows"))
+    plan = materialize(
+        compared.select(*_report(F.col("source")), action.alias("action"), "old_rows")
+    )
     changes = plan.where(present("action"))
     if not changes.isEmpty():
         target.replace(plan.where("action IS DISTINCT FROM 'delete'").drop("action", "old_rows"))
     return changes
 
 
-def revision_history(reports: DataFrame) -> DataFrame:
-    """Each report's numbered versions with the period in which each was the current one."""
-    dated = reports.where(present(*REPORT_KEY, "loaded_time"))
-    arrivals = greatest_per_key(dated, [*REPORT_KEY, "loaded_time"], MEASURES)
-    with_values = arrivals.withColumn("values", F.struct(*MEASURES))
-    versions = collapse_runs(with_values, REPORT_KEY, "loaded_time", "values", block_width=DAY)
-    periods = versions.select(
-        *REPORT_KEY,
-        "values.*",
-        F.col("started_at").alias("valid_from"),
-        F.col("next_run.started_at").alias("valid_to"),
-    )
-    numbered = with_running(
-        materialize(periods),
-        "version",
-        F.lit(1),
-        keys=REPORT_KEY,
-        order=["valid_from"],
-        block=slot_of(F.col("valid_from"), DAY),
-        combine=F.sum,
-        inclusive=True,
-    )
-    version = F.col("version").cast("int")
-    return numbered.select(*REPORT_KEY, version, *MEASURES, "valid_from", "valid_to")
-
-
 def station_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a station target from the whole source and return it."""
     source, mark = _source_and_mark(spark, data_dir)
@@ -126,20 +110,13 @@ def station_warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_target(source, copy_table(spark, data_dir, "weather_station_data"), mark)
 
 
-def station_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the history that shows what was known about each report at any time."""
-    history = new_table(spark, "station_history")
-    history.replace(revision_history(read_table(spark, data_dir, "station_data")))
-    return history.read()
-
-
 def _source_and_mark(spark: SparkSession, data_dir: str) -> tuple[Table, HighWaterMark]:
     tracker = copy_table(spark, data_dir, "load_time_tracker")
     return copy_table(spark, data_dir, "station_data"), HighWaterMark(spark, tracker)
 
 
 def _compare(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Per key the current ``source`` and ``target`` values, the least target values and their count."""
+    """Per key: each side's current values, and the target's least values and number of rows."""
     values = F.struct(*PRECEDENCE)
     both = source.select(*REPORT_KEY, values.alias("source")).unionByName(
         target.select(*REPORT_KEY, values.alias("target")), allowMissingColumns=True

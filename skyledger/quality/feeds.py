@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DataType, NumericType, StructField
 
 from skyledger.feeds import sensors, stations
 from skyledger.feeds.weather import SUCCESS
@@ -14,29 +15,46 @@ from skyledger.functions.text import standard_id
 from skyledger.functions.times import DAY, HOUR, SECOND, whole_units
 from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
-from skyledger.schemas import DOUBLE, TEXT, TIME
+from skyledger.schemas import DOUBLE, INT, TEXT, TIME, record
 from skyledger.sources.datasets import read_table
+from skyledger.workspace import small_frame
 
-_VALUE_TYPES = {"number": DOUBLE, "time": TIME, "text": TEXT}
+_PROFILED_COLUMN = record(number=INT, table_name=TEXT, column_name=TEXT)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values and range of every column, from one scan of each table."""
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    values = cells.groupBy("table_name", "column_name", *_VALUE_TYPES).agg(
-        F.sum("copies").alias("copies")
-    )
-    is_null = ~present("number") & ~present("time") & ~present("text")
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
-        F.max(F.length("text")).cast("long").alias("max_length"),
-    )
+    """Nulls, exact distinct values and range of every number, time and text column.
+
+    The columns of each type are stacked and counted per value together. Every column is read once,
+    and the keys of the count stay as narrow as one small number and one value.
+    """
+    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+
+    def stacked(table: str, value_type: DataType) -> DataFrame | None:
+        cells = [
+            (F.lit(number), F.col(field.name).cast(value_type))
+            for number, (owner, field) in enumerate(columns)
+            if owner == table and _value_type(field) == value_type
+        ]
+        if not cells:
+            return None
+        stack = F.stack(F.lit(len(cells)), *chain.from_iterable(cells))
+        return tables[table].select(stack.alias("number", "value"))
+
+    ranges = {
+        DOUBLE: {"min_number": F.min("value"), "max_number": F.max("value")},
+        TIME: {"min_time": F.min("value"), "max_time": F.max("value")},
+        TEXT: {"max_length": F.max(F.length("value")).cast("long")},
+    }
+    profiles = [
+        _profile_values(reduce(DataFrame.union, parts), extremes)
+        for value_type, extremes in ranges.items()
+        if (parts := list(filter(None, (stacked(table, value_type) for table in tables))))
+    ]
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), profiles)
+    names = [(number, table, field.name) for number, (table, field) in enumerate(columns)]
+    listed = small_frame(found.sparkSession, names, _PROFILED_COLUMN).join(found, "number", "left")
+    return listed.drop("number").fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
 def known_devices(rows: DataFrame, kind: str, id_column: str, time: str, prefix: str) -> DataFrame:
@@ -85,15 +103,16 @@ def service_outages(responses: DataFrame) -> DataFrame:
         "failed",
         totals={"first": F.min, "timeouts": F.sum},
         tie_break=["response_id"],
+        keep=F.col("failed"),
     )
-    return runs.where("failed").select(
+    return runs.select(
         F.col("first.response_id").alias("first_response_id"),
         "requested_city",
         "started_at",
         F.col("first.status_code").alias("first_status"),
         F.col("points").alias("failures"),
         "timeouts",
-        F.col("next_run.started_at").alias("recovered_at"),
+        F.col("next_started_at").alias("recovered_at"),
     )
 
 
@@ -128,21 +147,19 @@ def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_outages(read_table(spark, data_dir, "api_responses"))
 
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row per cell, plus a null of no weight per column so that empty tables are listed too."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select(*nulls, F.lit(0))
-    weighted = rows.withColumn("copies", F.lit(1)).union(placeholder)
-    cells = F.inline(F.array(*map(_cell, rows.schema)))
-    return weighted.select(F.lit(table_name).alias("table_name"), cells, "copies")
+def _profile_values(cells: DataFrame, extremes: Mapping[str, Column]) -> DataFrame:
+    return (
+        cells.groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(~present("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            *[extreme.alias(name) for name, extreme in extremes.items()],
+        )
+    )
 
 
-def _cell(field: StructField) -> Column:
-    own_type = DOUBLE if isinstance(field.dataType, NumericType) else field.dataType
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        *[
-            (F.col(field.name) if kind == own_type else F.lit(None)).cast(kind).alias(name)
-            for name, kind in _VALUE_TYPES.items()
-        ],
-    )
+def _value_type(field: StructField) -> DataType:
+    return DOUBLE if isinstance(field.dataType, NumericType) else field.dataType

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.feeds.sensors import series_points
 from skyledger.functions.measures import SENSOR_CELSIUS
-from skyledger.functions.times import HOUR, MICROSECOND, slot_of, to_epoch_micros
+from skyledger.functions.times import HOUR, MICROSECOND
 from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
+from skyledger.operators.sequences import over_recent
 from skyledger.sources.datasets import read_table
 
 # A steady series has almost no spread, and would otherwise make any small step a spike.
@@ -20,11 +21,15 @@ def stuck_runs(
     readings: DataFrame, min_points: int = 6, min_duration: timedelta = HOUR
 ) -> DataFrame:
     """The long runs in which a sensor reported exactly the same temperature."""
-    runs = collapse_runs(_temperature_points(readings), ["sensor_id"], "timestamp", "temp_celsius")
     lasts = F.col("ended_at") - F.col("started_at") >= F.lit(min_duration)
-    return runs.where((F.col("points") >= min_points) & lasts).select(
-        "sensor_id", "started_at", "ended_at", "points", "temp_celsius"
+    runs = collapse_runs(
+        _temperature_points(readings),
+        ["sensor_id"],
+        "timestamp",
+        "temp_celsius",
+        keep=(F.col("points") >= min_points) & lasts,
     )
+    return runs.select("sensor_id", "started_at", "ended_at", "points", "temp_celsius")
 
 
 def spike_scores(
@@ -35,47 +40,32 @@ def spike_scores(
 ) -> DataFrame:
     """The points that lie over ``threshold`` standard deviations from the sensor's recent values.
 
-    A series is cut into blocks as long as ``look_back``, and each point is lent to the next block,
-    so no task sees more than two of them. Sums over the look-back are differences of running sums;
-    a sliding frame would add up the whole look-back again for every point.
+    Sums over the look-back are differences of running sums. A sliding frame would add up the whole
+    look-back again for every point, which is quadratic for a busy sensor.
     """
-    own_block = slot_of(F.col("timestamp"), look_back)
-    blocked = _temperature_points(readings).select(
-        "*",
-        to_epoch_micros(F.col("timestamp")).alias("micros"),
-        F.posexplode(F.array(own_block, own_block + 1)).alias("lent", "block"),
-    )
-    in_block = Window.partitionBy("sensor_id", "block").orderBy("micros")
+    plausible = SENSOR_CELSIUS.keep("temp_celsius")
 
-    def recent_sum(value: Column) -> Column:
-        def until(end: int) -> Column:
-            frame = in_block.rangeBetween(Window.unboundedPreceding, end)
-            return F.zeroifnull(F.sum(value).over(frame))
+    def baseline(window: WindowSpec) -> dict[str, Column]:
+        def until(aggregate: Column, end: int) -> Column:
+            return F.zeroifnull(aggregate.over(window.rangeBetween(Window.unboundedPreceding, end)))
 
-        return until(-1) - until(-(look_back // MICROSECOND) - 1)
+        too_old = -(look_back // MICROSECOND) - 1
+        sums = {
+            "baseline_points": F.count(plausible),
+            "total": F.sum(plausible),
+            "squares": F.sum(plausible * plausible),
+        }
+        return {name: until(total, -1) - until(total, too_old) for name, total in sums.items()}
 
-    plausible = SENSOR_CELSIUS.keep("temp_celsius")
     count, total, squares = F.col("baseline_points"), F.col("total"), F.col("squares")
     mean = F.try_divide(total, count)
     variance = F.try_divide(squares - total * mean, count - 1)
     score = (F.col("temp_celsius") - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD**2)))
+    points = _temperature_points(readings)
     return (
-        blocked.withColumns(
-            {
-                "baseline_points": recent_sum(plausible.isNotNull().cast("long")),
-                "total": recent_sum(plausible),
-                "squares": recent_sum(plausible * plausible),
-            }
-        )
-        .where((F.col("lent") == 0) & (count >= min_points) & (F.abs(score) > threshold))
-        .select(
-            "sensor_id",
-            "timestamp",
-            "temp_celsius",
-            count,
-            mean.alias("baseline_mean"),
-            score.alias("score"),
-        )
+        over_recent(points, ["sensor_id"], "timestamp", look_back, baseline)
+        .where((count >= min_points) & (F.abs(score) > threshold))
+        .select(*points.columns, count, mean.alias("baseline_mean"), score.alias("score"))
     )
 
 

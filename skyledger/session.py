@@ -30,6 +30,11 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master

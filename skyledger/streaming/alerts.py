@@ -6,49 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.feeds.weather import usable_records
 from skyledger.functions.measures import KELVIN
-from skyledger.functions.times import HOUR, slot_of
 from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
-from skyledger.operators.sequences import with_running
 from skyledger.schemas import DOUBLE, LOG_POSITION, LONG, TEXT, TIME, record
 from skyledger.sources.datasets import new_table, read_table
-from skyledger.sources.merging import fold_into
 from skyledger.sources.parquet import ParquetTable, by_day
 from skyledger.sources.tables import Load, Table
 from skyledger.streaming.replay import feed_by_time, replay
 from skyledger.streaming.running import StreamOptions, for_each_batch
 from skyledger.workspace import cached, materialize, new_folder
 
-WIND_ALERT = record(
-    city=TEXT, opened_at=TIME, closed_at=TIME, points=LONG, peak_wind_speed=DOUBLE
-)
+WIND_ALERT = record(city=TEXT, opened_at=TIME, closed_at=TIME, points=LONG, peak_wind_speed=DOUBLE)
 # An alert opens at the first speed and closes below the second; the distance prevents flapping.
 OPENING_SPEED, CLOSING_SPEED = 14, 10
 
 
-def wind_alerts(points: DataFrame) -> DataFrame:
-    """The alerts along each city's points, given one ``wind_speed`` per city and time.
+def wind_alerts(measured: DataFrame) -> DataFrame:
+    """The alerts along each city's wind speeds; at one instant the greatest speed counts.
 
-    A point between the two limits keeps the state of the last point outside them. With that state
-    carried forward, an alert is simply a run of alerting points.
+    Between two calm points lies a windy run. If the wind reaches the opening speed in it, an alert
+    lasts from that point to the end of the run.
     """
-    speed, time = F.col("wind_speed"), F.col("loaded_time")
-    is_stormy = speed >= OPENING_SPEED
-    decided = with_running(
-        points,
-        "decision",
-        F.when(is_stormy | (speed < CLOSING_SPEED), F.struct(time, is_stormy.alias("alerting"))),
-        keys=["city"],
-        order=["loaded_time"],
-        block=slot_of(time, HOUR),
-        inclusive=True,
-    ).withColumn("alerting", F.coalesce("decision.alerting", F.lit(False)))
-    runs = collapse_runs(decided, ["city"], "loaded_time", "alerting", totals={"wind_speed": F.max})
-    return (
-        runs.where("alerting")
-        .select("city", "started_at", "next_run.started_at", "points", "wind_speed")
-        .toDF(*WIND_ALERT.names)
+    speed = F.col("wind_speed")
+    runs = collapse_runs(
+        _wind_points(measured).withColumn("windy", speed >= CLOSING_SPEED),
+        ["city"],
+        "loaded_time",
+        "windy",
+        totals={"wind_speed": F.max},
+        trigger=speed >= OPENING_SPEED,
+        keep=present("triggered_at"),
     )
+    alerts = runs.select("city", "triggered_at", "next_started_at", "triggered_points", speed)
+    return alerts.toDF(*WIND_ALERT.names)
 
 
 def maintain_wind_alerts(
@@ -63,13 +53,7 @@ def maintain_wind_alerts(
         messages.sparkSession, f"{options.checkpoint}/points", partitioning=by_day("loaded_time")
     )
 
-    def per_point(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("city", "loaded_time").agg(F.max("wind_speed").alias("wind_speed"))
-
-    def add_batch(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            fold_into(points, batch, per_point, load)
-            restarts = materialize(_restart_times(batch, alerts.read()))
+    def renew(restarts: DataFrame, load: Load) -> None:
         earliest = restarts.agg(F.min("restart_at")).first()[0]
         if earliest is None:
             return
@@ -80,8 +64,13 @@ def maintain_wind_alerts(
             .join(restarts, "city", "left")
             .where("restart_at IS NULL OR opened_at < restart_at")
         )
-        renewed = wind_alerts(materialize(reopened.drop("restart_at")))
-        alerts.replace(settled.drop("restart_at").unionByName(renewed), load)
+        alerts.replace(settled.drop("restart_at").unionByName(wind_alerts(reopened)), load)
+
+    def add_batch(batch: DataFrame, load: Load) -> None:
+        with cached(_wind_points(batch)) as fresh:
+            points.append(fresh, load)
+            with cached(_restart_times(fresh, alerts.read())) as restarts:
+                renew(restarts, load)
 
     measured = usable_records(messages).where(present("wind_speed"))
     return for_each_batch(measured.select("city", "loaded_time", "wind_speed"), add_batch, options)
@@ -143,6 +132,10 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.read()
 
 
+def _wind_points(measured: DataFrame) -> DataFrame:
+    return measured.groupBy("city", "loaded_time").agg(F.max("wind_speed").alias("wind_speed"))
+
+
 def _restart_times(batch: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each city of the batch, a time before which nothing changes and no alert is open."""
     changed = batch.groupBy("city").agg(F.min("loaded_time").alias("restart_at"))

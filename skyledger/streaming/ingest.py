@@ -1,5 +1,6 @@
 """Streams that store the weather topic: all of it, without repeats, or with late messages aside."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from skyledger.sources.tables import Load, Table
 from skyledger.sources.topics import FolderTopic, Topic
 from skyledger.streaming.replay import feed_by_offset, feed_by_time, replay
 from skyledger.streaming.running import StreamOptions, append_to_folder, for_each_batch
-from skyledger.workspace import cached, materialize, new_folder
+from skyledger.workspace import cached, new_folder
+
+log = logging.getLogger(__name__)
 
 _NEWEST_PER_PARTITION = record(msg_partition=LONG, newest=TIME)
 
@@ -47,11 +50,11 @@ def store_distinct(
         if stored.version == 0:
             stored.append(batch.distinct(), load)
             return
-        fresh = materialize(batch.distinct())
-        same_days = stored.read(stored.partitions_of(fresh))
-        # The semi-join lets a small batch filter the stored days without shuffling them.
-        seen = join_null_safe(same_days, fresh, fresh.columns, "left_semi")
-        stored.append(join_null_safe(fresh, seen, fresh.columns, "left_anti"), load)
+        with cached(batch.distinct()) as fresh:
+            same_days = stored.read(stored.partitions_of(fresh))
+            # The semi-join lets a small batch filter the stored days without shuffling them.
+            seen = join_null_safe(same_days, fresh, fresh.columns, "left_semi")
+            stored.append(join_null_safe(fresh, seen, fresh.columns, "left_anti"), load)
 
     return for_each_batch(usable_records(messages), append_unseen, options)
 
@@ -63,32 +66,35 @@ def route_late(
     options: StreamOptions,
     patience: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
-    """Write records that lag over ``patience`` behind their partition to ``side``, others to ``main``.
+    """Write records over ``patience`` behind their partition to ``side``, the others to ``main``.
 
     Each message is measured against all smaller offsets, not against a watermark that moves only
-    between batches, so the outcome does not depend on how the stream is batched.
+    between batches, so the outcome does not depend on how the stream is batched. Only positions
+    and times are sorted for this.
     """
     progress = ParquetTable(
         messages.sparkSession, f"{options.checkpoint}/newest", _NEWEST_PER_PARTITION
     )
+    position = LOG_POSITION.names
     behind = F.col("newest_before") - F.col("loaded_time")
-    is_late = F.coalesce(behind > F.lit(patience), F.lit(False))
 
     def route(batch: DataFrame, load: Load) -> None:
-        earlier = progress.read()
-        with cached(batch):
-            judged = materialize(
-                along_offsets(batch, "in_batch", F.col("loaded_time"))
-                .join(earlier, "msg_partition", "left")
-                .select(*batch.columns, F.greatest("in_batch", "newest").alias("newest_before"))
-            )
-        late = judged.where(is_late).withColumn("late_seconds", whole_units(behind, SECOND))
-        side.append(late, load)
-        main.append(judged.where(~is_late).drop("newest_before"), load)
-        times = earlier.union(judged.select("msg_partition", "loaded_time"))
-        progress.replace(times.groupBy("msg_partition").agg(F.max("newest").alias("newest")), load)
-
-    return for_each_batch(decode_messages(messages, keep=LOG_POSITION.names), route, options)
+        earlier, times = progress.read(), batch.select(*position, "loaded_time")
+        late = (
+            along_offsets(times, "in_batch", F.col("loaded_time"))
+            .join(earlier, "msg_partition", "left")
+            .withColumn("newest_before", F.greatest("in_batch", "newest"))
+            .where(behind > F.lit(patience))
+            .select(*position, "newest_before", whole_units(behind, SECOND).alias("late_seconds"))
+        )
+        per_partition = earlier.union(times.drop("msg_offset")).groupBy("msg_partition")
+        with cached(batch), cached(late):
+            log.info("Batch %d has %d late messages", load.number, late.count())
+            side.append(batch.join(late, position), load)
+            main.append(batch.join(late, position, "left_anti"), load)
+            progress.replace(per_partition.agg(F.max("newest").alias("newest")), load)
+
+    return for_each_batch(decode_messages(messages, keep=position), route, options)
 
 
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
