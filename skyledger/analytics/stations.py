@@ -15,6 +15,7 @@ from skyledger.functions.measures import (
     STATION_PRECIPITATION,
     WET_DAY_MM,
 )
+from skyledger.functions.times import month_of
 from skyledger.operators.filters import present
 from skyledger.sources.datasets import read_table
 
@@ -156,6 +157,33 @@ def daily_extremes(reports: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def degree_days(reports: DataFrame, base_celsius: float = 18) -> DataFrame:
+    """Per station and month, how far the daily mean temperatures lay below and above the base.
+
+    Only days with two plausible temperatures count; ``complete`` tells if that was every day.
+    """
+    low, high = F.col("min_temp"), F.col("max_temp")
+    plausible = STATION_MIN_CELSIUS.holds("min_temp") & STATION_MAX_CELSIUS.holds("max_temp")
+    warmth = (low + high) / 2 - base_celsius
+    return (
+        daily_reports(reports)
+        .where(plausible & (low <= high))
+        .groupBy("station_id", month_of(F.col("day")).alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(F.greatest(-warmth, F.lit(0))).alias("heating_degree_days"),
+            F.sum(F.greatest(warmth, F.lit(0))).alias("cooling_degree_days"),
+            F.count_if(low < 0).alias("frost_days"),
+        )
+        .withColumn("complete", F.col("days") == F.dayofmonth(F.last_day("month")))
+    )
+
+
+def station_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating and cooling degree days, the usual measure of weather-driven energy use."""
+    return degree_days(read_table(spark, data_dir, "station_data"))
+
+
 def station_climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reports summarized at four levels in one table."""
     return climate_rollup(read_table(spark, data_dir, "station_data"))

@@ -1,172 +1,29 @@
-"""The queries that run on a data folder, by name. Each takes ``(spark, data_dir)``."""
+"""The queries that run on a data folder, by name.
 
-from skyledger.analytics.estimates import (
-    approx_active_sensors,
-    approx_heavy_senders,
-    approx_sensor_quantiles,
-    approx_similar_stations,
-)
-from skyledger.analytics.geography import (
-    city_nearest_neighbours,
-    city_regions,
-    rain_systems,
-    weather_map_grid,
-    weather_neighbour_check,
-)
-from skyledger.analytics.sensors import (
-    sensor_location_daily,
-    sensor_location_history,
-    sensor_rainfall,
-    sensor_resample,
-    sensor_weather_asof,
-)
-from skyledger.analytics.stations import (
-    station_climate_rollup,
-    station_daily_extremes,
-    station_heat_waves,
-    station_temperature_anomalies,
-    station_wettest_five_days,
-)
-from skyledger.analytics.weather import (
-    weather_condition_spells,
-    weather_daily_summary,
-    weather_derived_measures,
-    weather_pressure_tendency,
-)
-from skyledger.models.calibration import (
-    sensor_calibration,
-    sensor_clipped_baseline,
-    sensor_network_bias,
-)
-from skyledger.models.climate import station_climate_clusters, station_seasonal_model
-from skyledger.models.conditions import weather_condition_classifier
-from skyledger.models.faults import sensor_fault_detector
-from skyledger.models.forecasts import station_rain_forecast, station_temperature_forecast
-from skyledger.plans.mart import daily_observations_mart
-from skyledger.plans.publish import api_document_stamp, weather_publish
-from skyledger.plans.sensor_merge import sensor_merge_new_readings
-from skyledger.plans.station_history import station_revision_history
-from skyledger.plans.station_load import station_load
-from skyledger.plans.station_maintenance import (
-    station_full_reload,
-    station_skipped_rows_catchup,
-    station_upsert,
-    station_warehouse_repair,
-)
-from skyledger.plans.weather_maintenance import (
-    weather_compaction,
-    weather_replay_backfill,
-    weather_retention,
-)
-from skyledger.quality.feeds import (
-    api_outages,
-    device_registry,
-    feed_freshness,
-    source_column_profile,
-)
-from skyledger.quality.messages import message_field_census, message_quarantine, topic_lag_report
-from skyledger.quality.sensor_files import sensor_csv_quarantine, sensor_csv_schema_inference
-from skyledger.quality.sensors import sensor_spike_scores, sensor_stuck_runs
-from skyledger.quality.stations import (
-    station_arrival_delay,
-    station_missing_days,
-    station_validation,
-)
-from skyledger.quality.targets import station_run_audit, station_target_reconcile
-from skyledger.streaming.alerts import stream_baseline_deviation, stream_wind_alerts
-from skyledger.streaming.dashboard import weather_dashboard_view
-from skyledger.streaming.ingest import (
-    stream_late_messages,
-    stream_message_dedup,
-    weather_stream_ingest,
-)
-from skyledger.streaming.live import weather_end_to_end
-from skyledger.streaming.presence import stream_sensor_sessions, stream_silent_sensor_alarms
-from skyledger.streaming.summaries import (
-    stream_api_health,
-    stream_hourly_append,
-    stream_sensor_weather_join,
-    stream_station_monthly,
-    stream_weather_windows,
-)
+A query is a public function of one of the job packages that takes ``spark`` and ``data_dir`` first
+and returns a DataFrame. Writing one is enough to put it on the command line and under test.
+"""
 
-QUERIES = {
-    query.__name__: query
-    for query in (
-        daily_observations_mart,
-        weather_publish,
-        api_document_stamp,
-        sensor_merge_new_readings,
-        station_load,
-        station_full_reload,
-        station_upsert,
-        station_skipped_rows_catchup,
-        station_warehouse_repair,
-        station_revision_history,
-        weather_replay_backfill,
-        weather_compaction,
-        weather_retention,
-        stream_wind_alerts,
-        stream_baseline_deviation,
-        weather_dashboard_view,
-        weather_stream_ingest,
-        stream_message_dedup,
-        stream_late_messages,
-        weather_end_to_end,
-        stream_sensor_sessions,
-        stream_silent_sensor_alarms,
-        stream_hourly_append,
-        stream_weather_windows,
-        stream_sensor_weather_join,
-        stream_api_health,
-        stream_station_monthly,
-        source_column_profile,
-        device_registry,
-        feed_freshness,
-        api_outages,
-        message_quarantine,
-        message_field_census,
-        topic_lag_report,
-        sensor_csv_quarantine,
-        sensor_csv_schema_inference,
-        sensor_stuck_runs,
-        sensor_spike_scores,
-        station_validation,
-        station_missing_days,
-        station_arrival_delay,
-        station_target_reconcile,
-        station_run_audit,
-        approx_active_sensors,
-        approx_sensor_quantiles,
-        approx_heavy_senders,
-        approx_similar_stations,
-        weather_map_grid,
-        city_nearest_neighbours,
-        weather_neighbour_check,
-        city_regions,
-        rain_systems,
-        sensor_location_daily,
-        sensor_resample,
-        sensor_rainfall,
-        sensor_weather_asof,
-        sensor_location_history,
-        station_climate_rollup,
-        station_temperature_anomalies,
-        station_heat_waves,
-        station_wettest_five_days,
-        station_daily_extremes,
-        weather_daily_summary,
-        weather_condition_spells,
-        weather_pressure_tendency,
-        weather_derived_measures,
-        sensor_clipped_baseline,
-        sensor_network_bias,
-        sensor_calibration,
-        station_seasonal_model,
-        station_climate_clusters,
-        weather_condition_classifier,
-        sensor_fault_detector,
-        station_temperature_forecast,
-        station_rain_forecast,
-    )
-}
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger import analytics, models, plans, quality, streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _find_queries() -> Iterator[tuple[str, Query]]:
+    for package in (plans, streaming, quality, analytics, models):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                leading = list(inspect.signature(function).parameters)[:2]
+                is_own = function.__module__ == module.name and not name.startswith("_")
+                if is_own and leading == ["spark", "data_dir"]:
+                    yield name, function
+
+
+QUERIES: dict[str, Query] = dict(_find_queries())

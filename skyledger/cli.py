@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from skyledger.catalog import QUERIES
-from skyledger.feeds.sensors import SUFFIX
+from skyledger.functions.times import DAY, floor_time, moment
 from skyledger.plans.batch import run_batch
 from skyledger.plans.deliveries import append_sensor_delivery, append_station_delivery
 from skyledger.plans.marks import HighWaterMark
@@ -22,16 +22,23 @@ from skyledger.plans.station_maintenance import (
     repair_target,
     upsert_reports,
 )
-from skyledger.schemas import API_RESPONSE, LOAD_MARK, SENSOR_READING, STATION_REPORT
+from skyledger.plans.weather_maintenance import backfill_history, compact_days, thin_history
+from skyledger.schemas import (
+    API_RESPONSE,
+    LOAD_MARK,
+    SENSOR_READING,
+    STATION_REPORT,
+    WEATHER_RECORD,
+)
 from skyledger.session import build_session
 from skyledger.settings import Settings, SettingsError
-from skyledger.sources.folders import read_parquet_folder, watch_parquet_folder, watch_whole_files
-from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.folders import read_parquet_folder, watch_parquet_folder
+from skyledger.sources.parquet import ParquetStore, ParquetTable
 from skyledger.sources.tables import Table
 from skyledger.streaming.dashboard import maintain_view
+from skyledger.streaming.deployed import STREAMS, start_stream
 from skyledger.streaming.ingest import store_messages
 from skyledger.streaming.live import start_live_path
-from skyledger.streaming.presence import watch_for_silence
 
 _STATION_TARGETS = {"relational": "final_station", "warehouse": "weather_station_data"}
 _SENSOR_TARGETS = {"relational": "final_sensor", "warehouse": "sensor_data"}
@@ -59,7 +66,7 @@ def dashboard(settings: Settings) -> None:
     """Keep the dashboard's view of each city's newest weather."""
     options = settings.stream("dashboard", default_interval="3 seconds")
     messages = settings.topic().watch(options.start, options.checkpoint)
-    view = ParquetTable(settings.spark, f"{settings.text('VIEW_DIR')}/dashboard")
+    view = ParquetTable(settings.spark, settings.view_folder("dashboard"))
     unit = settings.text("TEMPERATURE_UNIT", "°C")
     maintain_view(messages, view, options, unit).awaitTermination()
 
@@ -68,10 +75,34 @@ def live(settings: Settings) -> None:
     """Run the publisher, the store and the newest-record view together."""
     spark, topic, folder = settings.spark, settings.topic(), settings.text("RECORDS_DIR")
     responses = watch_parquet_folder(spark, settings.text("RESPONSES_DIR"), API_RESPONSE)
-    newest = ParquetTable(spark, f"{settings.text('VIEW_DIR')}/newest")
+    newest = ParquetTable(spark, settings.view_folder("newest"))
     start_live_path(responses, topic, folder, newest, settings.stream("live")).awaitTermination()
 
 
+def stream(settings: Settings, name: str) -> None:
+    """Keep one of the tables that are derived from the live feeds."""
+    start_stream(settings, name).awaitTermination()
+
+
+def compact(settings: Settings, since: datetime | None) -> None:
+    """Rewrite the stream's small files into the history table, whole days at a time."""
+    records = settings.spark.read.schema(WEATHER_RECORD).parquet(settings.text("RECORDS_DIR"))
+    if since:
+        records = records.where(records["loaded_time"] >= floor_time(moment(since), DAY))
+    compact_days(records, settings.history())
+
+
+def backfill(settings: Settings) -> None:
+    """Replay the whole topic and add the records that the history table lacks."""
+    backfill_history(settings.topic().read(), settings.history())
+
+
+def thin(settings: Settings, before: datetime) -> None:
+    """Reduce the history table's old records to hourly summaries."""
+    beside = ParquetStore(settings.spark, settings.text("HISTORY_DIR"))
+    thin_history(settings.history(), beside.table("hourly"), beside.table("quarantine"), before)
+
+
 def deliver_stations(settings: Settings, path: str) -> None:
     """Append a Parquet delivery of station reports to the relational source."""
     relational = settings.store("RELATIONAL")
@@ -103,13 +134,6 @@ def follow_sensors(settings: Settings) -> None:
     load.follow(targets, settings.stream("batch").interval).awaitTermination()
 
 
-def watch_sensors(settings: Settings) -> None:
-    """Log an alarm when a sensor has been silent for ten minutes, and when it is back."""
-    files = watch_whole_files(settings.spark, settings.text("LANDING_DIR"), SUFFIX)
-    options = settings.stream("silence", default_interval="10 seconds")
-    watch_for_silence(files, f"{settings.text('VIEW_DIR')}/alarms", options).awaitTermination()
-
-
 def archive(settings: Settings) -> None:
     """Back up the landed CSV files byte for byte."""
     folders = settings.text("LANDING_DIR"), settings.text("ARCHIVE_DIR")
@@ -153,8 +177,11 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (publish, ingest, dashboard, live, batch, follow_sensors, watch_sensors, archive):
+    for command in (publish, ingest, dashboard, live, backfill, batch, follow_sensors, archive):
         add(command)
+    add(stream).add_argument("name", choices=STREAMS)
+    add(compact).add_argument("--since", type=datetime.fromisoformat, help="default is all days")
+    add(thin).add_argument("before", type=datetime.fromisoformat, help="UTC")
     for command in (deliver_stations, deliver_sensors):
         add(command).add_argument("path")
 

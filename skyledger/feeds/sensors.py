@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import GAUGE_LEVEL, PERCENT, SENSOR_CELSIUS
 from skyledger.functions.text import parse_decimal
 from skyledger.functions.times import ZONE_OFFSET, format_offset_time, parse_offset_time
 from skyledger.operators.filters import present
@@ -18,6 +19,7 @@ ID_PREFIX = "Sensor_"
 DECIMALS = {"temp_celsius": 1, "humidity_percent": 2, "rain_mm": 2}
 
 MEASURES = tuple(DECIMALS)
+LIMITS = {"temp_celsius": SENSOR_CELSIUS, "humidity_percent": PERCENT, "rain_mm": GAUGE_LEVEL}
 CELLS = record(**dict.fromkeys(SENSOR_READING.names, TEXT))
 CSV_DIALECT = {
     "escape": '"',
@@ -26,6 +28,8 @@ CSV_DIALECT = {
 }
 _LINE_END = r"\r?\n"
 _LINES_PER_CHUNK = 1024
+# A sensor clock that loses power starts again in this year.
+_CLOCK_RESET_YEAR = 2000
 
 
 def format_cells(readings: DataFrame, offset: timedelta = ZONE_OFFSET) -> DataFrame:
@@ -125,6 +129,11 @@ def landed_readings(files: DataFrame) -> DataFrame:
     return parse_lines(file_lines(files))
 
 
+def has_lost_clock() -> Column:
+    """Whether a reading's time is missing or comes from a clock that was reset."""
+    return F.coalesce(F.year("timestamp") <= _CLOCK_RESET_YEAR, F.lit(True))
+
+
 def series_points(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One point per sensor and time, with the greatest value of each measure.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import to_json_bytes, utf8_text, with_document
@@ -13,6 +13,28 @@ from skyledger.operators.latest import greatest_per_key
 from skyledger.schemas import API_DOCUMENT, WEATHER_EVENT, WEATHER_RECORD
 
 SUCCESS = 200
+# Where each weather field of a message lies in the service's document.
+_WEATHER_FIELDS = {
+    "city": "document.name",
+    "latitude": "document.coord.lat",
+    "longitude": "document.coord.lon",
+    "temperature": "document.main.temp",
+    "humidity": "document.main.humidity",
+    "pressure": "document.main.pressure",
+    "wind_speed": "document.wind.speed",
+    "weather_description": "get(document.weather, 0).description",
+}
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """The responses with the ``document`` in their body, null unless the call succeeded."""
+    body = F.when(F.col("status_code") == SUCCESS, F.col("body"))
+    return with_document(responses, body, API_DOCUMENT)
+
+
+def holds_weather() -> Column:
+    """Whether a response's ``document`` yields any weather field."""
+    return F.expr(" OR ".join(f"{path} IS NOT NULL" for path in _WEATHER_FIELDS.values()))
 
 
 def stamp_documents(responses: DataFrame) -> DataFrame:
@@ -21,7 +43,7 @@ def stamp_documents(responses: DataFrame) -> DataFrame:
     has_content = " OR ".join(f"document.{name} IS NOT NULL" for name in API_DOCUMENT.names)
     stamped = F.col("document").withField("ingestion_time", format_iso_time(F.col("fetched_at")))
     return (
-        with_document(successes, F.col("body"), API_DOCUMENT)
+        parse_responses(successes)
         .where(has_content)
         .select("response_id", stamped.alias("document"))
     )
@@ -29,18 +51,11 @@ def stamp_documents(responses: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One flat weather event per successful response that holds any weather at all."""
-    events = stamp_documents(responses).select(
+    documents = stamp_documents(responses).where(holds_weather())
+    return documents.select(
         F.col("document.ingestion_time").alias("location_timestamp"),
-        F.col("document.name").alias("city"),
-        F.col("document.coord.lat").alias("latitude"),
-        F.col("document.coord.lon").alias("longitude"),
-        F.col("document.main.temp").alias("temperature"),
-        F.col("document.main.humidity").alias("humidity"),
-        F.col("document.main.pressure").alias("pressure"),
-        F.col("document.wind.speed").alias("wind_speed"),
-        F.get("document.weather", 0)["description"].alias("weather_description"),
+        *[F.expr(path).alias(name) for name, path in _WEATHER_FIELDS.items()],
     )
-    return events.dropna(how="all", subset=WEATHER_EVENT.names[1:])
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from skyledger.sources.datasets import read_table
 from skyledger.workspace import materialize, new_folder
 
 _DAYS_PER_YEAR = 365.25
+_WAVE = ("base_temp", "cos_weight", "sin_weight")
 _PROFILE = {
     "mean_min_temp": "min_temp",
     "mean_max_temp": "max_temp",
@@ -34,14 +35,16 @@ def season_terms() -> dict[str, Column]:
     return {"season_cos": F.cos(angle), "season_sin": F.sin(angle)}
 
 
-def fit_seasons(reports: DataFrame, min_days: int = 180) -> DataFrame:
-    """Each station's least-squares fit of one yearly wave to its daily maximum temperatures.
+def with_season_fit(reports: DataFrame, min_days: int) -> DataFrame:
+    """The daily maxima of the stations with enough ``days``, each with its station's yearly wave.
 
-    The normal equations are solved in closed form from covariances, for all stations at once.
+    The wave is a least-squares fit. Its normal equations are solved in closed form from the
+    covariances of cosine (c), sine (s) and temperature (y), for all stations at once.
     """
     station = Window.partitionBy("station_id")
     terms = {"c": "season_cos", "s": "season_sin", "y": "max_temp"}
     moments = {
+        "days": F.count("*").over(station),
         **{f"mean_{a}": F.avg(name).over(station) for a, name in terms.items()},
         **{
             a + b: F.covar_pop(terms[a], terms[b]).over(station)
@@ -52,20 +55,33 @@ def fit_seasons(reports: DataFrame, min_days: int = 180) -> DataFrame:
         "cos_weight": F.expr("try_divide(cy * ss - sy * cs, cc * ss - cs * cs)"),
         "sin_weight": F.expr("try_divide(sy * cc - cy * cs, cc * ss - cs * cs)"),
     }
-    residual = F.expr("max_temp - base_temp - cos_weight * season_cos - sin_weight * season_sin")
     return (
         daily_values(reports, "max_temp", STATION_MAX_CELSIUS)
         .withColumns(season_terms())
         .withColumns(moments)
+        .where(F.col("days") >= min_days)
         .withColumns(weights)
         .withColumn("base_temp", F.expr("mean_y - cos_weight * mean_c - sin_weight * mean_s"))
+        .select("station_id", "day", "max_temp", "days", *_WAVE)
+    )
+
+
+def seasonal_value() -> Column:
+    """What the wave in the columns of :func:`fit_seasons` expects on ``day``."""
+    cosine, sine = season_terms().values()
+    return F.col("base_temp") + F.col("cos_weight") * cosine + F.col("sin_weight") * sine
+
+
+def fit_seasons(reports: DataFrame, min_days: int = 180) -> DataFrame:
+    """Each station's yearly wave of daily maximum temperatures, and how well it fits."""
+    residual = F.col("max_temp") - seasonal_value()
+    return (
+        with_season_fit(reports, min_days)
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("days"),
-            *[F.max(name).alias(name) for name in ("base_temp", *weights)],
+            *[F.max(name).alias(name) for name in ("days", *_WAVE)],
             F.sqrt(F.avg(residual * residual)).alias("rmse"),
         )
-        .where(F.col("days") >= min_days)
     )
 
 

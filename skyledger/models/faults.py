@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.feeds.sensors import MEASURES, series_points
+from skyledger.feeds.sensors import LIMITS, MEASURES, has_lost_clock, series_points
 from skyledger.functions.measures import (
     GAUGE_LEVEL,
     KELVIN,
@@ -37,8 +37,6 @@ REPAIR_SCORE = 5.0
 _PRIOR_READINGS = 50
 _PRIOR_HOURS = 6
 _JUMP_CELSIUS = 8
-# A sensor clock that loses power starts again in this year.
-_CLOCK_RESET_YEAR = 2000
 
 
 def sensor_symptoms(readings: DataFrame, history: DataFrame) -> DataFrame:
@@ -94,17 +92,12 @@ def sensor_fault_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reading_symptoms(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Error codes, gaps, lost clocks, and disagreement with the feed of the sensor's city."""
-    plausible = (
-        SENSOR_CELSIUS.holds("temp_celsius")
-        & PERCENT.holds("humidity_percent")
-        & GAUGE_LEVEL.holds("rain_mm")
-    )
-    clock_lost = F.coalesce(F.year("timestamp") <= _CLOCK_RESET_YEAR, F.lit(True))
+    plausible = F.least(*[limit.holds(name) for name, limit in LIMITS.items()])
     hours = readings.groupBy("sensor_id", *_place_and_hour("location", "timestamp")).agg(
         F.count("*").alias("rows"),
         F.count_if(~plausible).alias("failed"),
         F.count_if(~present(*MEASURES)).alias("missing"),
-        F.count_if(clock_lost).alias("clock"),
+        F.count_if(has_lost_clock()).alias("clock"),
         F.avg(SENSOR_CELSIUS.keep("temp_celsius")).alias("celsius"),
         F.avg(PERCENT.keep("humidity_percent")).alias("humidity"),
     )

@@ -1,4 +1,4 @@
-"""The state of all feeds: column profiles, known devices, freshness and service outages."""
+"""The state of all feeds: column profiles, known devices and freshness."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField
 
 from skyledger.feeds import sensors, stations
-from skyledger.feeds.weather import SUCCESS
 from skyledger.functions.text import standard_id
 from skyledger.functions.times import DAY, HOUR, SECOND, whole_units
 from skyledger.operators.filters import present
-from skyledger.operators.runs import collapse_runs
 from skyledger.schemas import DOUBLE, INT, TEXT, TIME, record
 from skyledger.sources.datasets import read_table
 from skyledger.workspace import small_frame
@@ -86,36 +84,6 @@ def site_freshness(
     return silent.withColumn("stale", F.col("silent_seconds") > patience // SECOND)
 
 
-def service_outages(responses: DataFrame) -> DataFrame:
-    """Each run of consecutive failed responses for a city, and the success that ended it."""
-    calls = responses.select(
-        "requested_city",
-        "fetched_at",
-        "response_id",
-        (~F.col("status_code").eqNullSafe(SUCCESS)).alias("failed"),
-        F.struct("fetched_at", "response_id", "status_code").alias("first"),
-        F.col("status_code").isNull().cast("long").alias("timeouts"),
-    )
-    runs = collapse_runs(
-        calls,
-        ["requested_city"],
-        "fetched_at",
-        "failed",
-        totals={"first": F.min, "timeouts": F.sum},
-        tie_break=["response_id"],
-        keep=F.col("failed"),
-    )
-    return runs.select(
-        F.col("first.response_id").alias("first_response_id"),
-        "requested_city",
-        "started_at",
-        F.col("first.status_code").alias("first_status"),
-        F.col("points").alias("failures"),
-        "timeouts",
-        F.col("next_started_at").alias("recovered_at"),
-    )
-
-
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the three typed sources, as a look before loading them."""
     names = ("weather_history", "station_data", "sensor_readings")
@@ -142,11 +110,6 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the weather service kept failing for a city, and when it recovered."""
-    return service_outages(read_table(spark, data_dir, "api_responses"))
-
-
 def _profile_values(cells: DataFrame, extremes: Mapping[str, Column]) -> DataFrame:
     return (
         cells.groupBy("number", "value")

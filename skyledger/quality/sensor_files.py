@@ -18,6 +18,7 @@ from skyledger.functions.text import is_integer, parse_decimal
 from skyledger.functions.times import parse_offset_time
 from skyledger.operators.filters import present
 from skyledger.sources.datasets import new_table, read_table
+from skyledger.workspace import materialize
 
 # One bit per kind of cell, so that the kinds in a column combine with a bitwise or.
 _INTEGER, _DOUBLE, _TIMESTAMP, _STRING = 1, 2, 4, 8
@@ -77,6 +78,44 @@ def inferred_types(files: DataFrame) -> DataFrame:
     )
 
 
+def describe_files(files: DataFrame) -> DataFrame:
+    """What a load would make of each file, and the earlier file whose readings it would repeat.
+
+    Contents are compared by digest, so no file's text is shuffled.
+    """
+    content = F.col("content")
+    verdict = (
+        F.when(~F.col("file_name").endswith(SUFFIX), "other_type")
+        .when(content == "", "empty")
+        .when(~has_header(content), "other_header")
+        .otherwise("loadable")
+    )
+    data_lines = F.when(verdict == "loadable", F.size(F.filter(lines_of(content), is_data_line)))
+    described = materialize(
+        files.select(
+            "file_name",
+            "landed_at",
+            F.octet_length(content).cast("long").alias("size_bytes"),
+            verdict.alias("verdict"),
+            F.zeroifnull(data_lines).cast("long").alias("data_lines"),
+            F.sha2(content, 256).alias("digest"),
+        )
+    )
+    originals = (
+        described.where("data_lines > 0")
+        .groupBy("digest", "data_lines")
+        .agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"))
+    )
+    return described.join(originals, ["digest", "data_lines"], "left").select(
+        *described.drop("digest").columns, F.nullif("original", "file_name").alias("copy_of")
+    )
+
+
+def sensor_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed files a load would take, pass over or count twice, before it runs."""
+    return describe_files(read_table(spark, data_dir, "sensor_files"))
+
+
 def sensor_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the faulty lines of the landed files to a quarantine and return it."""
     quarantine = new_table(spark, "sensor_line_quarantine")

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from skyledger.functions.times import ZONE_OFFSET
 from skyledger.plans.batch import BatchSettings
-from skyledger.sources.connector import ConnectorStore
+from skyledger.schemas import WEATHER_RECORD
+from skyledger.sources.connector import CatalogStore, ConnectorStore
 from skyledger.sources.jdbc import JdbcStore
-from skyledger.sources.parquet import ParquetStore
+from skyledger.sources.parquet import ParquetStore, ParquetTable, by_day
 from skyledger.sources.tables import Store
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.streaming.running import DEFAULT_INTERVAL, StreamOptions
@@ -38,16 +39,21 @@ class Settings:
         return value
 
     def store(self, name: str) -> Store:
-        """A ``jdbc:`` URL, ``connector:<format>`` or a folder, with ``<name>_OPTIONS`` as JSON."""
+        """A ``jdbc:`` URL, ``connector:<format>``, ``catalog:<namespace>`` or a folder.
+
+        ``<name>_OPTIONS`` holds credentials and other options as a JSON object.
+        """
         address = self.text(name)
         if address.startswith("jdbc:"):
             connections = int(self.text(f"{name}_CONNECTIONS", str(JdbcStore.connections)))
             return JdbcStore(self.spark, address, self._options(name), connections)
-        if address.startswith("connector:"):
-            receipts = self.state_folder(f"{name.lower()}_receipts")
-            connector = address.removeprefix("connector:")
-            return ConnectorStore(self.spark, connector, receipts, self._options(name))
-        return ParquetStore(self.spark, address)
+        kind, _, place = address.partition(":")
+        if kind not in ("connector", "catalog"):
+            return ParquetStore(self.spark, address)
+        receipts = self.state_folder(f"{name.lower()}_receipts")
+        if kind == "catalog":
+            return CatalogStore(self.spark, place, receipts)
+        return ConnectorStore(self.spark, place, receipts, self._options(name))
 
     def topic(self) -> Topic:
         """``kafka://<servers>/<topic>`` or a folder."""
@@ -59,6 +65,14 @@ class Settings:
             raise SettingsError(f"{PREFIX}TOPIC must look like kafka://host:9092/name")
         return KafkaTopic(self.spark, servers, name, self._options("TOPIC"))
 
+    def history(self) -> ParquetTable:
+        """The long-term table of weather records, one folder per day."""
+        folder = f"{self.text('HISTORY_DIR')}/records"
+        return ParquetTable(self.spark, folder, WEATHER_RECORD, by_day("loaded_time"))
+
+    def view_folder(self, name: str) -> str:
+        return f"{self.text('VIEW_DIR')}/{name}"
+
     def state_folder(self, job: str) -> str:
         return f"{self.text('STATE_DIR')}/{job}"
 
@@ -68,7 +82,8 @@ class Settings:
         start = self.text("START_POSITION", "latest")
         if start not in ("earliest", "latest"):
             raise SettingsError(f"{PREFIX}START_POSITION must be earliest or latest")
-        return StreamOptions(self.state_folder(job), None if interval == "once" else interval, start)
+        checkpoint = self.state_folder(job)
+        return StreamOptions(checkpoint, None if interval == "once" else interval, start)
 
     def zone_offset(self) -> timedelta:
         if not (text := self.text("ZONE_OFFSET", "")):

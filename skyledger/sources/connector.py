@@ -1,9 +1,10 @@
-"""Warehouse tables behind a Spark connector, given by its format name and option bundle."""
+"""Warehouse tables behind a Spark connector or in one of the session's catalogs."""
 
+from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,21 +32,38 @@ class ConnectorStore:
         return ConnectorTable(self, name, schema)
 
 
-class ConnectorTable(Table):
-    """One table of a :class:`ConnectorStore`."""
+@dataclass(frozen=True)
+class CatalogStore:
+    """An existing namespace of a catalog. New tables get the session's default format."""
+
+    spark: SparkSession
+    namespace: str
+    receipts: str
 
-    def __init__(self, store: ConnectorStore, name: str, schema: StructType):
+    def table(self, name: str, schema: StructType) -> "CatalogTable":
+        return CatalogTable(self, f"{self.namespace}.{name}", schema)
+
+
+class _WarehouseTable(Table):
+    """A table that cannot store a load's receipt together with its rows."""
+
+    def __init__(self, store: ConnectorStore | CatalogStore, name: str, schema: StructType):
         self._store = store
         self._name = name
         self._schema = schema
-        self._options = {**store.options, store.table_option: name}
+
+    @abstractmethod
+    def _load(self) -> DataFrame: ...
+
+    @abstractmethod
+    def _save(self, writer: DataFrameWriter) -> None: ...
 
     def read(self) -> DataFrame:
-        spark = self._store.spark
         # Connectors have no common test for a missing table, but all create it on a write.
-        self._write(no_rows(spark, self._schema), "ignore")
-        rows = spark.read.format(self._store.format).options(**self._options).load()
-        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
+        self._write(no_rows(self._store.spark, self._schema), "ignore")
+        return self._load().select(
+            *[F.col(field.name).cast(field.dataType).alias(field.name) for field in self._schema]
+        )
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """The size before the write is noted, so a restart can tell if the write went through."""
@@ -68,5 +86,27 @@ class ConnectorTable(Table):
         self._write(materialize(rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*self._schema.names).write.format(self._store.format)
-        writer.options(**self._options).mode(mode).save()
+        self._save(rows.select(*self._schema.names).write.mode(mode))
+
+
+class ConnectorTable(_WarehouseTable):
+    """One table of a :class:`ConnectorStore`."""
+
+    def _load(self) -> DataFrame:
+        return self._store.spark.read.format(self._store.format).options(**self._options()).load()
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.format(self._store.format).options(**self._options()).save()
+
+    def _options(self) -> dict[str, str]:
+        return {**self._store.options, self._store.table_option: self._name}
+
+
+class CatalogTable(_WarehouseTable):
+    """One table of a :class:`CatalogStore`."""
+
+    def _load(self) -> DataFrame:
+        return self._store.spark.table(self._name)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.saveAsTable(self._name)

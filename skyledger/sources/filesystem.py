@@ -39,6 +39,10 @@ class Location:
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise ConcurrentWriteError(f"{target.path} could not be created")
 
+    def remove(self) -> None:
+        """Only for what the running job has made itself."""
+        self._files.delete(self._handle, True)
+
     def read_json(self):
         stream = self._files.open(self._handle)
         try:

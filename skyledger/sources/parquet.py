@@ -2,40 +2,50 @@
 
 Every write goes to a new folder under ``data``. It counts only when a new numbered file under
 ``_versions`` lists that folder, so a job that stops part-way leaves the old content readable.
-No file is ever changed or deleted.
+No file is ever changed. A job that runs for long removes the folders that it wrote itself once they
+have been superseded for an hour; nothing else is ever removed.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.times import month_of
+from skyledger.functions.times import HOUR, month_of
 from skyledger.sources.filesystem import Location, NumberedLog
 from skyledger.sources.tables import Load, Table
 
 _WHOLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FIRST_PARTITION, _LAST_PARTITION = "1900-01-01", "2100-01-01"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a table into folders ``name=<date>`` by a date derived from its columns."""
+    """Splits a table into folders ``name=<date>`` by the day or month of a column."""
 
     name: str
-    value: Callable[[], Column]
+    column: str
+    monthly: bool
+
+    def date_of(self, when: Column) -> Column:
+        """Absurd times share the first or last partition, so their number is bounded."""
+        first, last = (F.lit(end).cast("date") for end in (_FIRST_PARTITION, _LAST_PARTITION))
+        day = month_of(when) if self.monthly else when.cast("date")
+        return F.when(when.isNotNull(), F.least(F.greatest(day, first), last))
 
 
 def by_day(column: str) -> Partitioning:
-    return Partitioning("day", lambda: F.col(column).cast("date"))
+    return Partitioning("day", column, monthly=False)
 
 
 def by_month(column: str) -> Partitioning:
-    return Partitioning("in_month", lambda: month_of(F.col(column)))
+    return Partitioning("in_month", column, monthly=True)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -53,12 +63,16 @@ class ParquetTable(Table):
         folder: str,
         schema: StructType | None = None,
         partitioning: Partitioning | None = None,
+        grace: timedelta = HOUR,
     ):
         self._spark = spark
         self._root = Location(spark, folder)
         self._versions = NumberedLog(self._root / "_versions")
         self._schema = schema
         self._partitioning = partitioning
+        self._grace = grace
+        self._own_folders: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -81,7 +95,13 @@ class ParquetTable(Table):
 
     def partitions_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions into which ``rows`` fall: a list of calendar days or months."""
-        return [row[0] for row in rows.select(self._partitioning.value()).distinct().collect()]
+        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+
+    def partitions_from(self, rows: DataFrame, when: Column) -> list[date]:
+        """The stored partitions from that of the earliest ``when`` in ``rows`` onwards."""
+        stored = [day for day in self.partitions() if day]
+        first = stored and rows.agg(self._partitioning.date_of(F.min(when))).first()[0]
+        return [day for day in stored if first and day >= first]
 
     def holds(self, load: Load | None) -> bool:
         """Whether that load has been written."""
@@ -122,9 +142,10 @@ class ParquetTable(Table):
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses, for a retention rule to expire."""
         data = self._root / "data"
-        live = [path for paths in self._state()["folders"].values() for path in paths]
-        in_use = {part for path in live for part in path.split("/")}
-        return sorted(f"{data.path}/{name}" for name in data.names() if name not in in_use)
+        return sorted(f"{data.path}/{name}" for name in _unused(data.names(), self._state()))
+
+    def _partition(self) -> Column:
+        return self._partitioning.date_of(F.col(self._partitioning.column))
 
     def _change(self, rows: DataFrame, load: Load | None, arrange: Callable, check=None) -> None:
         if self.holds(load):
@@ -138,13 +159,15 @@ class ParquetTable(Table):
         self._commit(state, arrange(state["folders"], written), rows.schema, load)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = self._root / f"data/{uuid.uuid4().hex}"
+        unique_name = uuid.uuid4().hex
+        self._own_folders.add(unique_name)
+        folder = self._root / f"data/{unique_name}"
         if self._partitioning is None:
             rows.write.parquet(folder.path)
             return {_WHOLE: [folder.path]}
         name = self._partitioning.name
         # Rebalancing gives a small partition one file and splits a large one into even files.
-        spread = rows.withColumn(name, self._partitioning.value()).hint("rebalance", name)
+        spread = rows.withColumn(name, self._partition()).hint("rebalance", name)
         spread.write.partitionBy(name).parquet(folder.path)
         return {
             child.removeprefix(f"{name}="): [f"{folder.path}/{child}"]
@@ -171,6 +194,16 @@ class ParquetTable(Table):
             "loads": state["loads"] | ({load.writer: load.number} if load else {}),
         }
         self._versions.write(state["version"], following)
+        self._expire_own_folders(following)
+
+    def _expire_own_folders(self, state: dict) -> None:
+        """The grace period lets readers of an earlier version finish."""
+        now = time.monotonic()
+        for name in _unused(self._own_folders, state):
+            if now - self._superseded_at.setdefault(name, now) >= self._grace.total_seconds():
+                (self._root / f"data/{name}").remove()
+                self._own_folders.remove(name)
+                del self._superseded_at[name]
 
 
 @dataclass(frozen=True)
@@ -184,5 +217,10 @@ class ParquetStore:
         return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
 
 
+def _unused(folder_names: Collection[str], state: dict) -> set[str]:
+    live = [path for paths in state["folders"].values() for path in paths]
+    return set(folder_names) - {part for path in live for part in path.split("/")}
+
+
 def _key(partition: date | None) -> str:
     return _NULL_PARTITION if partition is None else partition.isoformat()

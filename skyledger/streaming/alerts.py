@@ -54,10 +54,7 @@ def maintain_wind_alerts(
     )
 
     def renew(restarts: DataFrame, load: Load) -> None:
-        earliest = restarts.agg(F.min("restart_at")).first()[0]
-        if earliest is None:
-            return
-        days = [day for day in points.partitions() if day >= earliest.date()]
+        days = points.partitions_from(restarts, F.col("restart_at"))
         reopened = points.read(days).join(restarts, "city").where("loaded_time >= restart_at")
         settled = (
             alerts.read()

@@ -57,11 +57,8 @@ def maintain_sessions(
 
     def add_batch(batch: DataFrame, load: Load) -> None:
         with cached(unite(batch)) as fresh:
-            earliest = fresh.agg(F.min("started_at")).first()[0]
-            if earliest is None:
-                return
-            days = [day for day in sessions.partitions() if day >= (earliest - max_gap).date()]
-            united = unite(sessions.read(days).unionByName(fresh))
+            days = sessions.partitions_from(fresh, F.col("started_at") - F.lit(max_gap))
+            united = unite(sessions.read(days).unionByName(fresh)) if days else fresh
             sessions.replace_partitions(united, load, clear=days)
 
     instants = readings.where(present("sensor_id", "timestamp")).select(
@@ -147,7 +144,8 @@ def _silence_tracker(silence_micros: int, on_wall_clock: bool):
             state.update((last, True))
         else:
             events = []
-            for arrival in np.unique(np.concatenate([b["micros"].unique() for b in batches])).tolist():
+            arrivals = np.unique(np.concatenate([batch["micros"].unique() for batch in batches]))
+            for arrival in arrivals.tolist():
                 if last is not None and not alarmed and arrival - last > silence_micros:
                     events.append(("raised", last, last + silence_micros))
                     alarmed = True
@@ -160,6 +158,7 @@ def _silence_tracker(silence_micros: int, on_wall_clock: bool):
             else:
                 due = (last + silence_micros) // 1000
                 state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame([(*key, *event) for event in events], columns=columns)
+        if events:
+            yield pd.DataFrame([(*key, *event) for event in events], columns=columns)
 
     return track
