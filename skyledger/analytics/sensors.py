@@ -22,38 +22,48 @@ from skyledger.operators.asof import join_as_of
 from skyledger.operators.filters import present
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.latest import greatest_per_key
-from skyledger.operators.medians import middle_values
+from skyledger.operators.medians import count_values, middle_values
 from skyledger.operators.runs import collapse_runs
 from skyledger.operators.sequences import over_recent, sum_steps
 from skyledger.sources.datasets import read_table
+from skyledger.workspace import materialize
 
-_BANDS_PER_DEGREE = 100
+_BANDS_PER_DEGREE = 2
 
 
 def summarize_places(readings: DataFrame, offset: timedelta = ZONE_OFFSET) -> DataFrame:
-    """The distinct readings of each place and local day, with their exact median temperature."""
-    keys = ["place", "day"]
-    rows = (
-        readings.where(present("timestamp"))
-        .distinct()
-        .select(
-            folded(F.col("location")).alias("place"),
-            local_day(F.col("timestamp"), offset).alias("day"),
-            "sensor_id",
-            SENSOR_CELSIUS.keep("temp_celsius").alias("celsius"),
-            PERCENT.keep("humidity_percent").alias("humidity"),
+    """The distinct readings of each place and local day, with their exact median temperature.
+
+    The distinct readings are gone through once, into a histogram of temperatures that yields all
+    measures. Repeats cannot change the number of sensors, so that comes straight from the scan.
+    """
+    group = {"place": folded(F.col("location")), "day": local_day(F.col("timestamp"), offset)}
+    timed, keys = readings.where(present("timestamp")), list(group)
+    celsius, humidity = SENSOR_CELSIUS.keep("temp_celsius"), PERCENT.keep("humidity_percent")
+    histogram = materialize(
+        count_values(
+            timed.distinct().withColumns({**group, "celsius": celsius}),
+            keys,
+            "celsius",
+            F.count("*").alias("rows"),
+            F.sum(humidity).alias("humidity_sum"),
+            F.count(humidity).alias("humidity_count"),
         )
     )
-    summary = rows.groupBy(*keys).agg(
-        F.count("*").alias("readings"),
-        F.count_distinct("sensor_id").alias("sensors"),
+    summary = histogram.groupBy(*keys).agg(
+        F.sum("rows").alias("readings"),
         F.min("celsius").alias("min_temp"),
         F.max("celsius").alias("max_temp"),
-        F.avg("humidity").alias("mean_humidity"),
+        F.try_divide(F.sum("humidity_sum"), F.sum("humidity_count")).alias("mean_humidity"),
+    )
+    sensors = (
+        timed.withColumns(group).groupBy(*keys).agg(F.count_distinct("sensor_id").alias("sensors"))
     )
-    middles = middle_values(rows, keys, "celsius", F.floor(F.col("celsius") * _BANDS_PER_DEGREE))
+    band = F.floor(F.col("celsius") * _BANDS_PER_DEGREE)
+    for part in (sensors, middle_values(histogram, keys, "celsius", band)):
+        summary = join_null_safe(summary, part, keys, "left")
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_temp")
-    return join_null_safe(summary, middles, keys, "left").select(
+    return summary.select(
         *keys, "readings", "sensors", "min_temp", median, "max_temp", "mean_humidity"
     )
 

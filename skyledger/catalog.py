@@ -19,7 +19,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def _find_queries() -> Iterator[tuple[str, Query]]:
     for package in (plans, streaming, quality, analytics, models):
         for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 leading = list(inspect.signature(function).parameters)[:2]
                 is_own = function.__module__ == module.name and not name.startswith("_")
                 if is_own and leading == ["spark", "data_dir"]:

@@ -12,6 +12,7 @@ from skyledger.schemas import TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FLAW = "_flaw"
+_MARKER = "_end_of_envelope"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -28,12 +29,12 @@ def to_json_bytes(value: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one well-formed JSON object.
 
-    The text becomes an unread member of an envelope. The parser skips it without building
-    values, and reaches the member behind it only if nothing is broken, missing or left over.
+    The text is put into an array before a marker. The parser skips it without building values,
+    and finds the marker in second place only if nothing is broken, missing or left over.
     """
-    envelope = F.concat(F.lit('{"unread":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(envelope, "reached boolean", _STRICT)["reached"]
-    return F.coalesce(text.rlike(r"^\s*\{") & reached, F.lit(False))
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]'))
+    found = F.from_json(envelope, f"array<struct<{_MARKER}: boolean>>", _STRICT)
+    return F.coalesce(text.rlike(r"^\s*\{") & F.get(found, 1)[_MARKER], F.lit(False))
 
 
 def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What is normal for each sensor, and how far it is off from its peers and from the weather feed."""
+"""What is normal for each sensor, and how far it is off from its peers and the weather feed."""
 
 from functools import reduce
 
@@ -52,21 +52,31 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
 def network_bias(readings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each sensor's offset from the others at its location, by alternating means.
 
-    An observation is taken as the level of its location and hour plus the bias of its sensor.
-    Levels and biases are re-estimated in turn, each by one join and one aggregation.
+    An observation is taken as the level of its location and hour plus the bias of its sensor, and
+    levels and biases are re-estimated in turn. A level moves only with the mean bias of its crew,
+    the sensors present in that hour. All hours with the same crew are therefore summed up first,
+    and the iterations run on that much smaller table.
     """
-    hourly = _hourly_means(readings)
-    shared_slots = hourly.groupBy(*_SLOT).agg(F.count("celsius").alias("n")).where("n > 1")
-    observations = materialize(hourly.join(shared_slots, _SLOT, "left_semi"))
-    with_bias = observations.withColumn("bias", F.lit(0.0))
-    for _ in range(iterations):
-        levels = with_bias.groupBy(*_SLOT).agg(F.expr("avg(celsius - bias) AS level"))
-        biases = materialize(
-            observations.join(levels, _SLOT)
-            .groupBy("sensor_id")
-            .agg(F.count("*").alias("observations"), F.expr("avg(celsius - level) AS bias"))
-        )
-        with_bias = observations.join(biases, "sensor_id")
+    hourly, crew = _hourly_means(readings), ["location", "crew"]
+    slots = hourly.groupBy(*_SLOT).agg(
+        F.count("*").alias("sensors"),
+        F.avg("celsius").alias("plain_level"),
+        F.bit_xor(F.xxhash64("sensor_id")).alias("crew"),
+    )
+    members = materialize(
+        hourly.join(slots.where("sensors > 1"), _SLOT)
+        .groupBy("sensor_id", *crew)
+        .agg(F.count("*").alias("hours"), F.expr("sum(celsius - plain_level) AS excess"))
+    )
+
+    def per_sensor(with_crew_bias: DataFrame) -> DataFrame:
+        bias = F.expr("sum(excess + hours * crew_bias) / sum(hours) AS bias")
+        return with_crew_bias.groupBy("sensor_id").agg(F.sum("hours").alias("observations"), bias)
+
+    biases = per_sensor(members.withColumn("crew_bias", F.lit(0.0)))
+    for _ in range(iterations - 1):
+        crews = members.join(materialize(biases), "sensor_id").groupBy(*crew)
+        biases = per_sensor(members.join(crews.agg(F.avg("bias").alias("crew_bias")), crew))
     return biases
 
 

@@ -68,7 +68,7 @@ def rank_for_repair(readings: DataFrame, history: DataFrame) -> DataFrame:
     }
     score = F.sqrt(sum(units * units for units in excess.values()))
     worst = F.greatest(
-        *[F.struct(units.alias("units"), F.lit(name).alias("name")) for name, units in excess.items()]
+        *[F.struct(excess[name].alias("units"), F.lit(name).alias("name")) for name in excess]
     )
     scored = symptoms.withColumns(
         {"fault_score": score, "main_symptom": F.when(score > 0, worst["name"])}

@@ -24,12 +24,13 @@ def fill_gaps(reports: DataFrame, max_gap_days: int = 14, min_days: int = 180) -
         F.avg(F.when(span == 1, anomaly * following)).over(station),
         F.avg(anomaly * anomaly).over(station),
     )
+    fade = F.least(F.greatest(persistence, F.lit(0)), F.lit(_GREATEST_PERSISTENCE))
     gaps = (
         with_season_fit(reports, min_days)
         .withColumn("anomaly", F.col("max_temp") - seasonal_value())
         .withColumn("following", F.lead(anomaly).over(in_order))
         .withColumn("span", F.datediff(F.lead("day").over(in_order), "day"))
-        .withColumn("fade", F.least(F.greatest(persistence, F.lit(0)), F.lit(_GREATEST_PERSISTENCE)))
+        .withColumn("fade", fade)
         .where(span.between(2, max_gap_days + 1))
     )
 

@@ -35,7 +35,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.01)
     bands = math.ceil(-math.log(miss_rate) / (1 - disagreement) ** band_bits)
 
     hashed = vectors.withColumn("hashes", _hashes(bands, band_bits))
-    signed = materialize(hashed.select(*vectors.columns, "hashes.*", F.xxhash64("hashes").alias("key")))
+    key = F.xxhash64("hashes").alias("key")
+    signed = materialize(hashed.select(*vectors.columns, "hashes.*", key))
     candidates = materialize(_candidate_keys(signed, disagreement))
 
     def side(name: str) -> DataFrame:
@@ -64,7 +65,9 @@ def _candidate_keys(signed: DataFrame, disagreement: float) -> DataFrame:
     entries = distinct.select("key", "sketch", F.posexplode("buckets").alias("band", "bucket"))
     left = entries.toDF("key_a", "sketch_a", "band", "bucket")
     right = entries.toDF("key_b", "sketch_b", "band", "bucket")
-    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(_SKETCH_WORDS))
+    differing = " + ".join(
+        f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS)
+    )
     spread = math.sqrt(_SKETCH_BITS * disagreement * (1 - disagreement))
     tolerated = _SKETCH_BITS * disagreement + _SKETCH_MARGIN_SIGMAS * spread
     met = join_salted(left, right, ["band", "bucket"], spread_by="key_a")

@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import join_null_safe
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
-    """Each group's ``lower_middle`` and ``upper_middle`` value, equal for an odd count.
+def count_values(rows: DataFrame, keys: Sequence[str], value: str, *totals: Column) -> DataFrame:
+    """Each group's distinct values with their ``copies``, 0 for null, and any ``totals``."""
+    return rows.groupBy(*keys, value).agg(F.count(value).alias("copies"), *totals)
+
+
+def middle_values(counts: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+    """Each group's ``lower_middle`` and ``upper_middle`` value, from :func:`count_values`.
 
     Spark's exact ``percentile`` holds all values of a group in one task's memory. Here they are
     counted per ``band``, a coarse number that never decreases with the value. The counts tell which
     bands hold the middle, and only the distinct values of those are sorted. Nulls are ignored.
     """
-    counted = (
-        rows.groupBy(*keys, value).agg(F.count(value).alias("_copies")).withColumn("_band", band)
-    )
+    counted = counts.select(*keys, value, "copies", band.alias("_band"))
     group = Window.partitionBy(*keys)
     total = F.sum("_size").over(group)
     middle_bands = (
         counted.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_size"))
+        .agg(F.sum("copies").alias("_size"))
         .withColumns(
             {
                 "_before": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
@@ -35,7 +38,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str, band: Column
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
         join_null_safe(counted, middle_bands, [*keys, "_band"])
-        .withColumn("_reached", F.col("_before") + F.sum("_copies").over(in_band))
+        .withColumn("_reached", F.col("_before") + F.sum("copies").over(in_band))
         .groupBy(*keys)
         .agg(
             F.min(F.when(F.expr("_reached >= _lower"), F.col(value))).alias("lower_middle"),

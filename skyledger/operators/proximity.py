@@ -32,7 +32,8 @@ _CUBES_PER_TILE_BITS = 5
 
 def with_site(places: DataFrame) -> DataFrame:
     """Replace ``latitude`` and ``longitude`` by the struct ``site``."""
-    return places.withColumn("site", F.struct("latitude", "longitude")).drop("latitude", "longitude")
+    position = ("latitude", "longitude")
+    return places.withColumn("site", F.struct(*position)).drop(*position)
 
 
 def sites_within(sites: DataFrame, max_km: float) -> DataFrame:
@@ -85,7 +86,7 @@ def nearest_places(places: DataFrame, name: str, count: int, max_km: float) -> D
     return (
         placed.join(closest, "site")
         .select(name, F.posexplode(others).alias("index", "other"))
-        .select(name, (F.col("index") + 1).alias("position"), "other.neighbour", "other.distance_km")
+        .select(name, F.expr("index + 1 AS position"), "other.neighbour", "other.distance_km")
     )
 
 

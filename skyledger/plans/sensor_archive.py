@@ -14,7 +14,7 @@ from skyledger.sources.folders import read_lines
 from skyledger.sources.outbox import Outbox
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.tables import Table
-from skyledger.workspace import materialize
+from skyledger.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,10 @@ def restore_readings(
     """
     folder = f"{archive_folder}/{KEY_PREFIX}".rstrip("/")
     stored_name = F.col("file_name")
+    archived_at = parse_stamp(F.substring(stored_name, 1, _STAMP_LENGTH))
     in_time = (
         list_files(spark, folder)
-        .withColumn("archived_at", parse_stamp(F.substring(stored_name, 1, _STAMP_LENGTH)))
+        .withColumn("archived_at", archived_at)
         .where(F.col("archived_at") <= moment(as_of))
         .withColumn("archive_key", F.concat(F.lit(KEY_PREFIX), stored_name))
     )
@@ -88,10 +89,11 @@ def restore_readings(
     originals = files.groupBy("sha256").agg(
         F.min("archive_key").alias("original"), F.min("file_name").alias("file_name")
     )
-    lines = read_lines(spark, folder, SUFFIX)
-    wanted = originals.join(files_with_other_header(lines), "file_name", "left_anti")
-    wanted_lines = lines.join(materialize(wanted.select("file_name")), "file_name", "left_semi")
-    readings = materialize(parse_lines(wanted_lines).hint("rebalance"))
+    # A filter on the name alone keeps Spark from opening the later files at all.
+    with cached(read_lines(spark, folder, SUFFIX).where(archived_at <= moment(as_of))) as lines:
+        wanted = originals.join(files_with_other_header(lines), "file_name", "left_anti")
+        wanted_lines = lines.join(materialize(wanted.select("file_name")), "file_name", "left_semi")
+        readings = materialize(parse_lines(wanted_lines).hint("rebalance"))
 
     def unstamped(name: str) -> Column:
         return F.substr(F.col(name), F.lit(_STAMP_LENGTH + 2)).alias(name)

@@ -14,7 +14,7 @@ from skyledger.operators.runs import combine_all
 from skyledger.schemas import WEATHER_RECORD
 from skyledger.sources.datasets import copy_table, new_table, read_table
 from skyledger.sources.parquet import ParquetTable, by_day
-from skyledger.sources.tables import Load, Table
+from skyledger.sources.tables import Table
 from skyledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -98,22 +98,30 @@ def describe_days(compacted: DataFrame) -> DataFrame:
 
 
 def thin_history(
-    history: ParquetTable, hourly: Table, quarantine: Table, boundary: datetime
+    history: ParquetTable, hourly: ParquetTable, quarantine: ParquetTable, boundary: datetime
 ) -> None:
     """Turn the records before ``boundary`` into hourly summaries and drop them from the history.
 
-    Records without city or time move to ``quarantine``. The history changes last, and the appends
-    before it are named after its version, so repeating a stopped run counts nothing twice.
+    Records without city or time move to ``quarantine``. The history changes last. Until then the
+    run keeps its number, so the next attempt supersedes whatever a stopped one wrote, even if the
+    boundary or the history has changed in between.
     """
-    load = Load("retention", history.version)
+    load = history.next_load("retention")
+
+    def write(table: ParquetTable, rows: DataFrame) -> None:
+        numbered = rows.withColumn("run", F.lit(load.number))
+        if table.holds(load):
+            table.replace(table.read().where(F.col("run") < load.number).unionByName(numbered))
+        else:
+            table.append(numbered, load)
+
     records = history.read()
     placed = records.where(present(*_KEY))
     is_old = F.col("loaded_time") < moment(boundary)
     old = _as_summaries(placed.where(is_old))
-    by_hour = old.withColumn("period_start", floor_time(F.col("period_start"), HOUR))
-    hourly.append(_add_up(by_hour), load)
-    quarantine.append(records.where(~present(*_KEY)), load)
-    history.replace(placed.where(~is_old))
+    write(hourly, _add_up(old.withColumn("period_start", floor_time(F.col("period_start"), HOUR))))
+    write(quarantine, records.where(~present(*_KEY)))
+    history.replace(placed.where(~is_old), load)
 
 
 def tiered_history(recent: DataFrame, hourly: DataFrame) -> DataFrame:

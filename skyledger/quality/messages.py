@@ -12,7 +12,7 @@ from skyledger.functions.documents import (
 )
 from skyledger.functions.times import HOUR, MICROSECOND, floor_time, whole_units
 from skyledger.operators.filters import present
-from skyledger.operators.medians import middle_values
+from skyledger.operators.medians import count_values, middle_values
 from skyledger.operators.sequences import along_offsets
 from skyledger.schemas import LOG_POSITION, WEATHER_EVENT
 from skyledger.sources.datasets import new_table, read_table
@@ -92,7 +92,8 @@ def lag_report(messages: DataFrame) -> DataFrame:
         )
     )
     band = F.floor(F.signum(lag) * F.log2(F.abs(lag) + 1) * _LAG_BANDS_PER_DOUBLING)
-    return volume.join(middle_values(facts, keys, "lag_us", band), keys, "left").select(
+    middles = middle_values(count_values(facts, keys, "lag_us"), keys, "lag_us", band)
+    return volume.join(middles, keys, "left").select(
         *keys,
         "messages",
         "total_bytes",

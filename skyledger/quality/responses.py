@@ -57,7 +57,7 @@ def service_outages(responses: DataFrame) -> DataFrame:
 def polling_gaps(history: DataFrame, patience: timedelta = HOUR) -> DataFrame:
     """Each pause longer than ``patience`` between two stored records of a city.
 
-    No such pause fits into a slot of that width, so only each slot's first and last time are sorted.
+    No such pause fits into a slot of that width, so only the two ends of each slot are sorted.
     """
     slots = (
         history.where(present("city", "loaded_time"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.feeds.stations import ID_PREFIX, MEASURES, REPORT_KEY, dated_reports
+from skyledger.feeds.stations import ID_PREFIX, MEASURES, dated_reports
 from skyledger.functions.measures import (
     STATION_HUMIDITY,
     STATION_MAX_CELSIUS,

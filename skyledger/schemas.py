@@ -6,9 +6,7 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
-DATE = T.DateType()
 TIME = T.TimestampNTZType()
-BOOLEAN = T.BooleanType()
 
 
 def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:

@@ -18,7 +18,8 @@ from skyledger.sources.parquet import ParquetStore, ParquetTable, Partitioning
 from skyledger.sources.tables import Store
 from skyledger.workspace import new_folder
 
-EMBEDDED_DATABASE_ROWS = 500_000
+# About as many rows as the embedded database takes in within ten seconds.
+EMBEDDED_DATABASE_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,17 +5,19 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import LONG, TEXT, record
 
 LISTED_FILE = record(file_name=TEXT, listed_bytes=LONG, modified_ns=LONG)
 _OUTCOME = record(size_bytes=LONG, sha256=TEXT, error=TEXT)
-_ARROW_OUTCOME = pa.schema({"size_bytes": pa.int64(), "sha256": pa.string(), "error": pa.string()})
+_NAMES_PER_BATCH = 10_000
 _CHUNK_BYTES = 1 << 20
 
 
@@ -27,16 +29,19 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a folder, with the empty and hidden ones that Spark's scans skip."""
-    files, path = open_folder(folder)
-    entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    found = [entry for entry in entries if entry.is_file]
-    listing = {
-        "file_name": pa.array([entry.base_name for entry in found], pa.string()),
-        "listed_bytes": pa.array([entry.size for entry in found], pa.int64()),
-        "modified_ns": pa.array([entry.mtime_ns for entry in found], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing), LISTED_FILE)
+    """The files directly in a folder, with the empty and hidden ones that Spark's scans skip.
+
+    A task lists the folder each time the frame is computed, so the names are no part of the plan.
+    """
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_folder(folder)
+        entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        found = ((item.base_name, item.size, item.mtime_ns) for item in entries if item.is_file)
+        for rows in batched(found, _NAMES_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), to_arrow_schema(LISTED_FILE))
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, LISTED_FILE)
 
 
 def fingerprint_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -51,18 +56,18 @@ def copy_files(listing: DataFrame, folder: str, target_folder: str, target_name:
     A file without a target name is only fingerprinted. A failure is reported in ``error`` and does
     not stop the others. Copies appear complete or not at all, so a task can be repeated safely.
     """
+    result = record(listing.schema, _OUTCOME)
 
     def handle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, target = _Folder(folder), _Folder(target_folder)
         for batch in batches:
             names = zip(batch["file_name"].to_pylist(), batch[target_name].to_pylist())
             outcomes = [_transfer(source, name, target, new_name) for name, new_name in names]
-            added = pa.RecordBatch.from_pylist(outcomes, _ARROW_OUTCOME)
-            yield pa.record_batch(batch.columns + added.columns, batch.schema.names + _OUTCOME.names)
+            added = pa.RecordBatch.from_pylist(outcomes, to_arrow_schema(_OUTCOME))
+            yield pa.record_batch(batch.columns + added.columns, result.names)
 
     tasks = listing.sparkSession.sparkContext.defaultParallelism
-    spread = listing.repartition(tasks, "file_name")
-    return spread.mapInArrow(handle, record(listing.schema, _OUTCOME))
+    return listing.repartition(tasks, "file_name").mapInArrow(handle, result)
 
 
 class _Folder:

@@ -1,5 +1,6 @@
 """Small control files on any file system that Spark can reach."""
 
+import copy
 import json
 import uuid
 
@@ -14,13 +15,18 @@ class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self.with_ending(f"/{name}")
+
+    def with_ending(self, ending: str) -> "Location":
+        """A longer path on the same file system."""
+        longer = copy.copy(self)
+        longer.path, longer._handle = self.path + ending, self._handle.suffix(ending)
+        return longer
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)
@@ -52,7 +58,7 @@ class Location:
 
     def create_json(self, content) -> None:
         """Write a new file that readers see complete or not at all."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
+        draft = self.with_ending(f".{uuid.uuid4().hex}.tmp")
         stream = self._files.create(draft._handle, False)
         try:
             stream.write(json.dumps(content).encode())

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,8 @@ log = logging.getLogger(__name__)
 
 RECEIPTS = "load_receipts"
 _STAGING_ATTEMPTS = 3
+# Only the time ranges go to the database. It has its own rules for case and spaces in text.
+_READING = {"fetchsize": "10000", "pushDownPredicate": "false"}
 # The SQLSTATE of "no such table" in Derby, in MySQL and MariaDB, and in PostgreSQL.
 _NO_SUCH_TABLE = {"42X05", "42S02", "42P01"}
 
@@ -123,7 +124,7 @@ class JdbcTable(Table):
             store.url,
             self._name,
             predicates=self._ranges(column, cutoff) if column else None,
-            properties={"fetchsize": "10000", **store.properties, "customSchema": as_text},
+            properties={**_READING, **store.properties, "customSchema": as_text},
         )
         return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
 
@@ -161,10 +162,9 @@ class JdbcTable(Table):
             low, high = map(datetime.fromisoformat, ends)
             parts = self._store.connections
             cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-        ranges = [
-            (f"{time} > '{start}'" if start else wanted) + (f" AND {time} <= '{end}'" if end else "")
-            for start, end in pairwise([None, *cuts, None])
-        ]
+        lower_limits = [wanted, *(f"{time} > '{cut}'" for cut in cuts)]
+        upper_limits = [*(f" AND {time} <= '{cut}'" for cut in cuts), ""]
+        ranges = [lower + upper for lower, upper in zip(lower_limits, upper_limits)]
         return ranges if cutoff else [*ranges, f"{time} IS NULL"]
 
     def _holds(self, load: Load) -> bool:

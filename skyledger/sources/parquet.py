@@ -103,9 +103,13 @@ class ParquetTable(Table):
         first = stored and rows.agg(self._partitioning.date_of(F.min(when))).first()[0]
         return [day for day in stored if first and day >= first]
 
+    def next_load(self, writer: str) -> Load:
+        """The first load of that writer which the table does not hold."""
+        return Load(writer, self._state()["loads"].get(writer, -1) + 1)
+
     def holds(self, load: Load | None) -> bool:
         """Whether that load has been written."""
-        return load is not None and self._state()["loads"].get(load.writer, -1) >= load.number
+        return load is not None and load < self.next_load(load.writer)
 
     def adopt(self, path: str) -> "ParquetTable":
         """Start as a copy of existing Parquet data. Its files are shared and never touched."""

@@ -67,7 +67,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A log kept as Parquet files in a shared folder, for sites without a broker and for replays."""
+    """A log of Parquet files in a shared folder, for sites without a broker and for replays."""
 
     spark: SparkSession
     folder: str

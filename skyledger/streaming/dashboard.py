@@ -28,9 +28,10 @@ def newest_per_city(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
 def present_newest(newest: DataFrame, temperature_unit: str) -> DataFrame:
     """The newest records with unit labels and a map point; the newest of all is flagged."""
     recency = F.struct("loaded_time", *LOG_POSITION.names)
+    temperature = plain_decimal(F.col("temperature"))
     return newest.select(
         "city",
-        unit_label(plain_decimal(F.col("temperature")), temperature_unit).alias("temperature_label"),
+        unit_label(temperature, temperature_unit).alias("temperature_label"),
         unit_label(F.col("humidity"), "%").alias("humidity_label"),
         unit_label(F.col("pressure"), "hPa").alias("pressure_label"),
         unit_label(plain_decimal(F.col("wind_speed")), "m/s").alias("wind_speed_label"),
@@ -53,7 +54,8 @@ def maintain_view(
             view.replace(present_newest(newest, temperature_unit))
 
     records = usable_records(messages, keep=LOG_POSITION.names)
-    return for_each_batch(newest_per_city(records, LOG_POSITION.names), refresh, options, "complete")
+    per_city = newest_per_city(records, LOG_POSITION.names)
+    return for_each_batch(per_city, refresh, options, "complete")
 
 
 def weather_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:

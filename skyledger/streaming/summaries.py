@@ -120,9 +120,8 @@ def maintain_comparison(
         fed.select(*keys("city", "loaded_time"), F.col("temperature").alias("kelvin_sum")),
         allowMissingColumns=True,
     )
-    singles = both.withColumns(
-        {"readings": present("celsius_sum").cast("int"), "messages": present("kelvin_sum").cast("int")}
-    )
+    is_reading = present("celsius_sum").cast("int")
+    singles = both.withColumns({"readings": is_reading, "messages": 1 - is_reading})
 
     def per_window(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("place", "window_start").agg(*combine_all(_COMPARISON_TOTALS))

@@ -28,6 +28,8 @@ POSITIONS = {
 }
 CITIES = ["Aldmere"] * 5 + [*POSITIONS, None]
 SKIES = ["light rain", " Light Rain ", "RAIN", "clear sky", "clear sky", "mist", "", " ", None]
+KELVINS = [285.0, 290.25, 291.5]
+WIND_SPEEDS = [9.99, 10.0, 12.0, 13.99, 14.0]
 STATIONS = ["S1"] * 6 + ["S2", "S2", "S007", "s2", " S2 ", "2", "S", "", None]
 SENSORS = ["Sensor_1"] * 6 + ["Sensor_2", "Sensor_2", "SENSOR_2", " 2 ", "Sensor_x", "", None]
 # In New York, the zone of the test session, the clocks skip 02:00 to 03:00 on this day.
@@ -40,7 +42,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, schema in TABLES.items():
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -89,10 +92,10 @@ class _Maker(random.Random):
             "city": city,
             "latitude": self.rarely(latitude, None, 999.0),
             "longitude": self.rarely(longitude, None, -181.0),
-            "temperature": self.rarely(self.choice([285.0, 290.25, 291.5]), None, 180.0, 340.0, 21.0),
+            "temperature": self.rarely(self.choice(KELVINS), None, 180.0, 340.0, 21.0),
             "humidity": self.rarely(self.choice([40, 80]), None, 0, 1, 100, 255),
             "pressure": self.rarely(self.choice([1000, 1010]), None, 2**31 - 1, -(2**31)),
-            "wind_speed": self.rarely(self.choice([9.99, 10.0, 12.0, 13.99, 14.0]), None, -1.0, 30.0),
+            "wind_speed": self.rarely(self.choice(WIND_SPEEDS), None, -1.0, 30.0),
             "weather_description": self.choice(SKIES),
         }
         return event, self.rarely(time, None)
@@ -101,7 +104,8 @@ class _Maker(random.Random):
         offsets, rows = {0: 2**32 - 100, 1: 0, 5: 65_500}, []
         for event, time in events:
             odd = self.rarely({}, {"pressure": 1012.0}, {"temperature": "290"}, {"City": [1, {}]})
-            text = json.dumps(event | odd, ensure_ascii=self.random() < 0.5, indent=self.rarely(None, 1))
+            escaped = self.random() < 0.5
+            text = json.dumps(event | odd, ensure_ascii=escaped, indent=self.rarely(None, 1))
             value = self.rarely(text, text[:-9], f"[{text}]", text + text, *BROKEN_JSON).encode()
             partition = self.choice([0, 0, 1, 5])
             offsets[partition] += self.rarely(1, 3, 200_000)
@@ -158,7 +162,7 @@ class _Maker(random.Random):
         sensor, location, time, *measures = reading
         local = time and f"{time + timedelta(minutes=330):%Y-%m-%d %H:%M:%S}+05:30"
         local = self.rarely(local, "2025-02-30 00:00:00+05:30", "2025-03-09 01:00:00-01:30", "soon")
-        numbers = [self.rarely(value, "ERR", "12 mm", "NaN", "1e1", "7", " 5") for value in measures]
+        numbers = [self.rarely(cell, "ERR", "12 mm", "NaN", "1e1", "7", " 5") for cell in measures]
         cells = ["" if cell is None else str(cell) for cell in (sensor, location, local, *numbers)]
         quoted = ['"' + c.replace('"', '""') + '"' if set(c) & set(',"') else c for c in cells]
         return self.rarely(",".join(self.rarely(quoted, quoted[:3], [*quoted, "x"])), "", HEADER)

@@ -23,6 +23,11 @@ def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
         return connection.sql(with_subqueries(sql)).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of SQL over the folder's tables as Python values."""
+    return list(zip(*[column.to_pylist() for column in run_sql(sql, data_dir).columns]))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, repeats included. Doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
@@ -37,11 +42,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        list(map(repr, column.to_pylist())) if pa.types.is_nested(column.type) else column.to_pylist()
-        for column in table.columns
-    ]
-    return list(zip(*columns))
+    def hashable(column: pa.ChunkedArray) -> list:
+        values = column.to_pylist()
+        return list(map(repr, values)) if pa.types.is_nested(column.type) else values
+
+    return list(zip(*map(hashable, table.columns)))
 
 
 def _order(row: tuple) -> tuple:

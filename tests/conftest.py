@@ -10,13 +10,18 @@ from skyledger.session import build_session
 from tests.awkward import awkward_tables, write_tables
 
 _CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
-# Tiny inputs on a local disk: no checksum files, no helper process for each rename, small pages.
+# Tiny inputs on a local disk: room for generated code, small pages, and no checksum files.
 _SMALL_AND_LOCAL = {
-    "spark.driver.memory": "3g",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.buffer.pageSize": "1m",
-    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -32,8 +37,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         **_SMALL_AND_LOCAL,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    with build_session("tests", "local[3]", settings, log_level="ERROR") as session:
+    with build_session("tests", "local[*]", settings, log_level="OFF") as session:
         yield session
 
 
@@ -42,6 +48,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """For models and estimates, which show their quality only on enough rows."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
@@ -54,5 +66,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
-    """Each of the data folders in turn."""
+    """Each of the small data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -5,9 +5,17 @@ import pytest
 from skyledger.catalog import QUERIES
 from skyledger.definitions import definition_of
 from tests.comparing import assert_same_rows, run_sql
+from tests.helpers import run_ahead
 
 
+@pytest.fixture(scope="module")
+def results(request):
+    with run_ahead(request, QUERIES) as pending:
+        yield pending
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if definition_of(query)])
-def test_query_matches_its_definition(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(definition_of(query), data_dir))
+def test_query_matches_its_definition(request, results, name, folder):
+    expected = run_sql(definition_of(QUERIES[name]), request.getfixturevalue(folder))
+    assert_same_rows(results[name, folder].result(), expected)
