@@ -103,7 +103,7 @@ def daily_rainfall(readings: DataFrame, offset: timedelta = ZONE_OFFSET) -> Data
     """Each gauge's rain per local day: its rises, while a fall means that it was emptied."""
     levels = series_points(readings.where(GAUGE_LEVEL.holds("rain_mm")), ["rain_mm"])
     dated = levels.withColumn("day", local_day(F.col("timestamp"), offset))
-    rise = F.col("point.rain_mm") - F.col("previous.rain_mm")
+    rise = F.col("rain_mm") - F.col("previous_rain_mm")
     steps = {"rainfall_mm": F.greatest(rise, F.lit(0.0)), "emptied": (rise < 0).cast("int")}
     return sum_steps(dated, ["sensor_id"], "timestamp", steps, periods=["day"])
 

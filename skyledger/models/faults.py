@@ -130,12 +130,12 @@ def _step_symptoms(readings: DataFrame) -> DataFrame:
     """Temperatures that stand still or leap from one point to the next, and leaking gauges."""
     limits = {"temp_celsius": SENSOR_CELSIUS, "rain_mm": GAUGE_LEVEL}
     plausible = readings.withColumns({name: limit.keep(name) for name, limit in limits.items()})
-    change = F.abs(F.col("point.temp_celsius") - F.col("previous.temp_celsius"))
-    is_prompt = F.col("point.timestamp") - F.col("previous.timestamp") <= F.lit(HOUR)
+    change = F.abs(F.col("temp_celsius") - F.col("previous_temp_celsius"))
+    is_prompt = F.col("timestamp") - F.col("previous_timestamp") <= F.lit(HOUR)
     signs = {
         "stuck_share": change == 0,
         "jump_share": (change > _JUMP_CELSIUS) & is_prompt,
-        "gauge_drop_share": F.col("point.rain_mm") < F.col("previous.rain_mm"),
+        "gauge_drop_share": F.col("rain_mm") < F.col("previous_rain_mm"),
     }
     steps = {name: sign.cast("int") for name, sign in signs.items()}
     counts = sum_steps(series_points(plausible, list(limits)), ["sensor_id"], "timestamp", steps)

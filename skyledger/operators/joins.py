@@ -1,4 +1,4 @@
-"""Joins for null keys and for crowded keys."""
+"""Joins for null keys, for crowded keys and for few keys."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from skyledger.session import shuffle_partitions
 
 ROWS_PER_SLICE = 256
+MAX_LOOKUP_ROWS = 100_000
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcast, if a count shows that it is small.
+
+    It is meant for keys with so few values that a shuffle by them would leave most tasks idle.
+    A larger table is returned as it is and joined by shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_LOOKUP_ROWS else rows
 
 
 def join_null_safe(

@@ -71,33 +71,30 @@ def sum_steps(
 ) -> DataFrame:
     """Per key and period, the number of ``points`` and the sum of each of ``steps``.
 
-    A step is an expression over the structs ``point`` and ``previous``; a null counts as 0. The
-    previous point may lie any time back. Periods, such as days, must not overlap in time.
+    A step compares a point's columns with ``previous_<column>`` of the point before it, however
+    long ago that was; a null counts as 0. Periods, such as days, must not overlap in time.
     """
     block = ["_block", *keys, *periods]
-    point = F.struct(time, *points.drop(time, *block).columns)
+    columns = points.drop(*block).columns
+    in_block = Window.partitionBy(*block).orderBy(time)
     blocks = (
         points.withColumn("_block", slot_of(F.col(time), block_width(points)))
         .repartition(*block)
-        .withColumn("point", point)
-        .withColumn("previous", F.lag("point").over(Window.partitionBy(*block).orderBy(time)))
+        .withColumns({f"previous_{name}": F.lag(name).over(in_block) for name in columns})
         .groupBy(*block)
         .agg(
             F.count("*").alias("points"),
-            F.min("point").alias("point"),
-            F.max("point").alias("_last"),
             *[F.sum(step).alias(name) for name, step in steps.items()],
+            *[F.max_by(name, time).alias(f"_last_{name}") for name in columns],
+            *[F.min_by(name, time).alias(name) for name in columns],
         )
     )
-    with_seam = [
-        F.sum(F.zeroifnull(name) + F.zeroifnull(step)).alias(name) for name, step in steps.items()
-    ]
-    across_blocks = Window.partitionBy(*keys).orderBy(F.col("point")[time])
-    return (
-        blocks.withColumn("previous", F.lag("_last").over(across_blocks))
-        .groupBy(*keys, *periods)
-        .agg(F.sum("points").alias("points"), *with_seam)
-    )
+    # Each block now stands for its first point, whose step from the block before is still missing.
+    in_key = Window.partitionBy(*keys).orderBy(time)
+    before = {f"previous_{name}": F.lag(f"_last_{name}").over(in_key) for name in columns}
+    totals = [F.sum(F.zeroifnull(name) + F.zeroifnull(steps[name])).alias(name) for name in steps]
+    per_period = blocks.withColumns(before).groupBy(*keys, *periods)
+    return per_period.agg(F.sum("points").alias("points"), *totals)
 
 
 def with_running(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feeds.stations import REPORT_KEY
 from skyledger.functions.times import DAY, ZONE_OFFSET, moment, shift, slot_of
+from skyledger.operators.joins import as_lookup
 from skyledger.schemas import STATION_REPORT
 from skyledger.sources.datasets import read_table
 from skyledger.workspace import materialize
@@ -70,7 +71,7 @@ def audit_loads(
         _stacked(source=source, final=final, warehouse=warehouse)
         .where(F.col("loaded_time") <= moment(last))
         .withColumn("day", slot_of(F.greatest("loaded_time", moment(first)), DAY))
-        .join(loads.withColumn("day", F.explode(days)), "day")
+        .join(as_lookup(loads.withColumn("day", F.explode(days))), "day")
         .where("loaded_time <= cutoff AND coalesce(loaded_time > previous_cutoff, true)")
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import from_instant
+from skyledger.session import shuffle_partitions
 from skyledger.sources.filesystem import Location
 
+BATCH_BYTES_PER_TASK = 128 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -33,8 +35,15 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 
 def watch_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """:func:`read_lines` as a stream, which delivers each file once and within one batch."""
-    reader = _file_stream(spark).options(pathGlobFilter=f"*{suffix}", lineSep="\n")
+    """:func:`read_lines` as a stream, which delivers each file once and within one batch.
+
+    A large backlog comes in several batches, each about as large as the cluster handles at once.
+    """
+    reader = _file_stream(spark).options(
+        pathGlobFilter=f"*{suffix}",
+        lineSep="\n",
+        maxBytesPerTrigger=BATCH_BYTES_PER_TASK * shuffle_partitions(spark),
+    )
     return _as_lines(reader.text(_existing(spark, folder)))
 
 

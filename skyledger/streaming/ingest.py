@@ -11,7 +11,7 @@ from skyledger.feeds.weather import decode_messages, usable_records
 from skyledger.functions.times import MINUTE, SECOND, whole_units
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.sequences import along_offsets
-from skyledger.schemas import LOG_POSITION, LONG, TIME, WEATHER_RECORD, record
+from skyledger.schemas import LOG_POSITION, TIME, WEATHER_RECORD, record
 from skyledger.sources.datasets import new_table, read_table
 from skyledger.sources.parquet import ParquetTable, by_day
 from skyledger.sources.tables import Load, Table
@@ -22,7 +22,8 @@ from skyledger.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
-_NEWEST_PER_PARTITION = record(msg_partition=LONG, newest=TIME)
+# One row per partition stands for all earlier batches: their last offset and their newest time.
+_PROGRESS = record(LOG_POSITION, loaded_time=TIME)
 
 
 def store_messages(
@@ -72,27 +73,23 @@ def route_late(
     between batches, so the outcome does not depend on how the stream is batched. Only positions
     and times are sorted for this.
     """
-    progress = ParquetTable(
-        messages.sparkSession, f"{options.checkpoint}/newest", _NEWEST_PER_PARTITION
-    )
+    progress = ParquetTable(messages.sparkSession, f"{options.checkpoint}/newest", _PROGRESS)
     position = LOG_POSITION.names
     behind = F.col("newest_before") - F.col("loaded_time")
 
     def route(batch: DataFrame, load: Load) -> None:
-        earlier, times = progress.read(), batch.select(*position, "loaded_time")
+        times = progress.read().union(batch.select(*_PROGRESS.names))
         late = (
-            along_offsets(times, "in_batch", F.col("loaded_time"))
-            .join(earlier, "msg_partition", "left")
-            .withColumn("newest_before", F.greatest("in_batch", "newest"))
+            along_offsets(times, "newest_before", F.col("loaded_time"))
             .where(behind > F.lit(patience))
             .select(*position, "newest_before", whole_units(behind, SECOND).alias("late_seconds"))
         )
-        per_partition = earlier.union(times.drop("msg_offset")).groupBy("msg_partition")
+        reached = times.groupBy("msg_partition").agg(F.max("msg_offset"), F.max("loaded_time"))
         with cached(batch), cached(late):
             log.info("Batch %d has %d late messages", load.number, late.count())
             side.append(batch.join(late, position), load)
             main.append(batch.join(late, position, "left_anti"), load)
-            progress.replace(per_partition.agg(F.max("newest").alias("newest")), load)
+            progress.replace(reached.toDF(*_PROGRESS.names), load)
 
     return for_each_batch(decode_messages(messages, keep=position), route, options)
 

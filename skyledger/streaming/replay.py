@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import moment
+from skyledger.operators.joins import as_lookup
 from skyledger.sources.folders import watch_parquet_folder
 from skyledger.streaming.running import StreamGroup, StreamOptions, whole_backlog
 from skyledger.workspace import materialize, new_folder
@@ -42,7 +43,7 @@ def feed_by_offset(messages: DataFrame) -> Feed:
     """The first half of each partition's offsets, then the second."""
     middle = F.min("msg_offset") / 2 + F.max("msg_offset") / 2
     middles = materialize(messages.groupBy("msg_partition").agg(middle.alias("middle")))
-    placed = messages.join(middles, "msg_partition")
+    placed = messages.join(as_lookup(middles), "msg_partition")
     is_early = F.col("msg_offset") <= F.col("middle")
     return Feed([placed.where(half).select(*messages.columns) for half in (is_early, ~is_early)])
 

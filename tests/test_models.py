@@ -14,8 +14,17 @@ from skyledger.functions.times import MINUTE
 from skyledger.models import calibration, climate, conditions, faults, forecasts, gaps
 from skyledger.schemas import SENSOR_READING, WEATHER_RECORD
 from skyledger.sources.datasets import read_table
+from tests.awkward import write_tables
 from tests.comparing import run_sql, sql_rows
 from tests.helpers import bag, frame
+from tests.learnable import learnable_tables
+
+
+@pytest.fixture(scope="module", params=["built", "large"])
+def learning_dir(request, tmp_path_factory) -> str:
+    if request.param == "large":
+        return request.getfixturevalue("large_dir")
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables(seed=2))
 
 
 def assert_close(found, expected: dict) -> None:
@@ -83,20 +92,20 @@ def test_seasonal_model(spark, data_dir):
     assert_close(climate.station_seasonal_model(spark, data_dir), expected)
 
 
-def test_temperature_forecast_beats_a_line_through_yesterday(spark, large_dir, caplog):
-    training, test = next_day_cases("@daily_maxima", "max_temp", large_dir)
+def test_temperature_forecast_beats_a_line_through_yesterday(spark, learning_dir, caplog):
+    training, test = next_day_cases("@daily_maxima", "max_temp", learning_dir)
     line = np.polynomial.Polynomial.fit(training.previous, training.actual, 1)
     with caplog.at_level(logging.INFO, "skyledger"):
-        found = forecasts.station_temperature_forecast(spark, large_dir).toPandas()
+        found = forecasts.station_temperature_forecast(spark, learning_dir).toPandas()
     assert sorted(zip(found.day, found.previous, found.actual)) == sorted(map(tuple, test.values))
     assert rmse(found.predicted - found.actual) < rmse(line(test.previous) - test.actual)
     assert "baseline" in caplog.text
 
 
-def test_rain_forecast_is_no_worse_than_yesterdays_odds(spark, large_dir):
-    training, test = next_day_cases("@daily_precipitation", "precipitation_mm", large_dir)
+def test_rain_forecast_is_no_worse_than_yesterdays_odds(spark, learning_dir):
+    training, test = next_day_cases("@daily_precipitation", "precipitation_mm", learning_dir)
     odds = (training.actual >= 1).groupby(training.previous >= 1).mean()
-    found = forecasts.station_rain_forecast(spark, large_dir).toPandas()
+    found = forecasts.station_rain_forecast(spark, learning_dir).toPandas()
     cases = zip(test.day, test.previous >= 1, test.actual >= 1)
     assert sorted(zip(found.day, found.was_wet, found.wet)) == sorted(cases)
     assert found.probability.between(0, 1).all()
@@ -118,7 +127,7 @@ def test_a_forecast_knows_nothing_of_its_own_or_later_days(spark, sample_dir, tm
     assert PipelineModel.load(str(tmp_path / "original")).stages[-1].numFeatures > 1
 
 
-def test_condition_classifier_beats_a_guess_from_humidity(spark, large_dir, tmp_path):
+def test_condition_classifier_beats_a_guess_from_humidity(spark, learning_dir, tmp_path):
     usable = """
         SELECT humidity, loaded_time,
             nullif(lower(trim(weather_description, ' ')), '') AS actual
@@ -126,11 +135,11 @@ def test_condition_classifier_beats_a_guess_from_humidity(spark, large_dir, tmp_
         WHERE temperature BETWEEN 180 AND 340 AND humidity BETWEEN 1 AND 100
             AND loaded_time IS NOT NULL AND pressure IS NOT NULL AND wind_speed IS NOT NULL
     """
-    records = run_sql(usable, large_dir).to_pandas()
+    records = run_sql(usable, learning_dir).to_pandas()
     training = records[(records.loaded_time < conditions.TEST_FROM) & records.actual.notna()]
     guesses = training.actual.groupby(training.humidity // 10).agg(lambda skies: skies.mode()[0])
 
-    history, folder = read_table(spark, large_dir, "weather_history"), str(tmp_path / "model")
+    history, folder = read_table(spark, learning_dir, "weather_history"), str(tmp_path / "model")
     found = conditions.classify_conditions(history, folder).toPandas()
     assert len(found) == len(records) - len(training)
     assert set(found.predicted) <= set(training.actual)
@@ -140,8 +149,8 @@ def test_condition_classifier_beats_a_guess_from_humidity(spark, large_dir, tmp_
     assert PipelineModel.load(folder).transform(history.dropna()).first().predicted
 
 
-def test_climate_clusters_are_tight_and_their_model_is_reusable(spark, large_dir, tmp_path):
-    profiles = climate.climate_profiles(read_table(spark, large_dir, "station_data"))
+def test_climate_clusters_are_tight_and_their_model_is_reusable(spark, learning_dir, tmp_path):
+    profiles = climate.climate_profiles(read_table(spark, learning_dir, "station_data"))
     clustered = climate.cluster_climates(profiles, str(tmp_path / "model"))
     found = clustered.toPandas().sort_values(["mean_min_temp", "station_id"])
     means = found.filter(like="mean_").to_numpy()
@@ -158,8 +167,8 @@ def test_climate_clusters_are_tight_and_their_model_is_reusable(spark, large_dir
     assert bag(climate.assign_climates(clustered.drop("cluster"), model)) == bag(clustered)
 
 
-def test_gap_estimates_beat_straight_lines_on_withheld_days(spark, large_dir):
-    reports = read_table(spark, large_dir, "station_data")
+def test_gap_estimates_beat_straight_lines_on_withheld_days(spark, learning_dir):
+    reports = read_table(spark, learning_dir, "station_data")
     found = gaps.fill_gaps(reports.where("dayofmonth(date) NOT BETWEEN 10 AND 15")).toArrow()
     errors = """
         WITH kept AS (FROM @daily_maxima WHERE dayofmonth(day) NOT BETWEEN 10 AND 15)
@@ -170,7 +179,7 @@ def test_gap_estimates_beat_straight_lines_on_withheld_days(spark, large_dir):
         ASOF JOIN kept a(id, "at", max_temp) ON a.id = found.station_id AND a.at < found.day
         ASOF JOIN kept b(id, "at", max_temp) ON b.id = found.station_id AND b.at > found.day
     """
-    judged = run_sql(errors, large_dir, found=found).to_pandas()
+    judged = run_sql(errors, learning_dir, found=found).to_pandas()
     assert len(judged) > 5000
     assert judged.withheld_on.between(10, 15).all()
     assert judged.estimated.notna().all()

@@ -106,6 +106,13 @@ def test_a_large_file_is_split_and_judged_by_its_first_line(
     assert start_load().run(targets) == 500
 
 
+def test_a_backlog_of_several_batches_is_loaded_whole(start_load, landing, targets, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.folders.BATCH_BYTES_PER_TASK", 1)
+    for name in ("a.csv", "b.csv"):
+        land(landing, name, HEADER, LINE)
+    assert start_load().run(targets) == targets[0].count() == targets[0].version == 2
+
+
 def test_a_file_that_cannot_be_archived_waits_for_the_next_run(spark, landing, archive):
     def outcomes(run_time: datetime) -> dict:
         manifest = archive_files(spark, str(landing), str(archive), run_time)

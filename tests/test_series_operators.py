@@ -108,7 +108,7 @@ def test_steps_reach_across_blocks_and_days(series, points):
             sizes[key, time.date()] += 1
             moved[key, time.date()] += abs(value - before)
     dated = points.withColumn("day", F.col("time").cast("date"))
-    steps = {"moved": F.expr("abs(point.value - previous.value)")}
+    steps = {"moved": F.expr("abs(value - previous_value)")}
     expected = Counter((*day, size, moved[day]) for day, size in sizes.items())
     assert bag(sum_steps(dated, ["key"], "time", steps, ["day"])) == expected
 
