@@ -15,14 +15,19 @@ from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.tables import Load
 from skyledger.streaming.replay import feed_by_time, replay
 from skyledger.streaming.running import StreamOptions, for_each_batch
-from skyledger.workspace import cached
 
 
-def newest_per_city(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """Each city's record with the latest event time. On a stream the state is one row per city."""
+def update_newest(
+    newest: ParquetTable, records: DataFrame, tie_break: Sequence[str], load: Load
+) -> None:
+    """Bring a table of each city's record with the latest event time up to date.
+
+    Readers need the whole table after every batch anyway, so it is the stream's only state.
+    """
     order = ["loaded_time", *tie_break]
-    others = [name for name in records.columns if name not in ("city", *order)]
-    return greatest_per_key(records, ["city"], [*order, *others])
+    others = records.drop("city", *order).columns
+    known = records.unionByName(newest.read()) if newest.version else records
+    newest.replace(greatest_per_key(known, ["city"], [*order, *others]), load)
 
 
 def present_newest(newest: DataFrame, temperature_unit: str) -> DataFrame:
@@ -47,15 +52,13 @@ def maintain_view(
     messages: DataFrame, view: ParquetTable, options: StreamOptions, temperature_unit: str = "°C"
 ) -> StreamingQuery:
     """Refresh ``view`` after each batch. Values are labelled as they were sent, not converted."""
+    newest = ParquetTable(messages.sparkSession, f"{options.checkpoint}/newest")
 
-    def refresh(newest: DataFrame, load: Load) -> None:
-        # Never skipped on a repeat: Spark saves the state only when the batch is computed.
-        with cached(newest):
-            view.replace(present_newest(newest, temperature_unit))
+    def refresh(records: DataFrame, load: Load) -> None:
+        update_newest(newest, records, LOG_POSITION.names, load)
+        view.replace(present_newest(newest.read(), temperature_unit), load)
 
-    records = usable_records(messages, keep=LOG_POSITION.names)
-    per_city = newest_per_city(records, LOG_POSITION.names)
-    return for_each_batch(per_city, refresh, options, "complete")
+    return for_each_batch(usable_records(messages, keep=LOG_POSITION.names), refresh, options)
 
 
 def weather_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:

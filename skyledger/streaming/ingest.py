@@ -78,7 +78,7 @@ def route_late(
     behind = F.col("newest_before") - F.col("loaded_time")
 
     def route(batch: DataFrame, load: Load) -> None:
-        times = progress.read().union(batch.select(*_PROGRESS.names))
+        times = batch.select(*_PROGRESS.names).union(progress.read())
         late = (
             along_offsets(times, "newest_before", F.col("loaded_time"))
             .where(behind > F.lit(patience))

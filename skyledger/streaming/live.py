@@ -10,9 +10,10 @@ from skyledger.feeds.weather import decode_messages, encode_events, flatten_resp
 from skyledger.operators.joins import join_null_safe
 from skyledger.schemas import WEATHER_RECORD
 from skyledger.sources.datasets import new_table, read_table
-from skyledger.sources.tables import Table
+from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.tables import Load
 from skyledger.sources.topics import FolderTopic, Topic
-from skyledger.streaming.dashboard import newest_per_city
+from skyledger.streaming.dashboard import update_newest
 from skyledger.streaming.ingest import store_messages
 from skyledger.streaming.replay import feed_by_time, replay
 from skyledger.streaming.running import StreamGroup, StreamOptions, for_each_batch
@@ -26,18 +27,25 @@ def publish_continuously(
     return for_each_batch(encode_events(flatten_responses(responses)), topic.publish, options)
 
 
-def keep_newest(topic: Topic, newest: Table, options: StreamOptions) -> StreamingQuery:
+def keep_newest(topic: Topic, newest: ParquetTable, options: StreamOptions) -> StreamingQuery:
     """Keep a table of each city's newest record.
 
     Offsets depend on how the publisher was batched, so ties are settled by the values instead.
     """
-    records = decode_messages(topic.watch(options.start, options.checkpoint))
-    per_city = newest_per_city(records, ["temperature", "latitude", "longitude"])
-    return for_each_batch(per_city, lambda rows, load: newest.replace(rows), options, "complete")
+
+    def update(records: DataFrame, load: Load) -> None:
+        update_newest(newest, records, ["temperature", "latitude", "longitude"], load)
+
+    messages = topic.watch(options.start, options.checkpoint)
+    return for_each_batch(decode_messages(messages), update, options)
 
 
 def start_live_path(
-    responses: DataFrame, topic: Topic, records_folder: str, newest: Table, options: StreamOptions
+    responses: DataFrame,
+    topic: Topic,
+    records_folder: str,
+    newest: ParquetTable,
+    options: StreamOptions,
 ) -> StreamGroup:
     """Start the publisher and its two readers, each with a checkpoint of its own.
 

@@ -11,6 +11,9 @@ from skyledger.sources.tables import Load
 from skyledger.sources.topics import StartPosition
 
 DEFAULT_INTERVAL = "5 minutes"
+# Without this, what a job caches of a small batch keeps a task for every shuffle partition.
+# It is set on the stream's own copy of the session.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -57,18 +60,16 @@ def append_to_folder(stream: DataFrame, folder: str, options: StreamOptions) ->
 
 
 def for_each_batch(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Load], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, Load], object], options: StreamOptions
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its load name, which a restart hands out again."""
     writer = writer_id(stream.sparkSession, options.checkpoint)
 
     def apply_as_load(batch: DataFrame, number: int) -> None:
+        batch.sparkSession.conf.set(_ADAPT_CACHED_PLANS, True)
         apply(batch, Load(writer, number))
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_as_load), options)
+    return _start(stream.writeStream.foreachBatch(apply_as_load), options)
 
 
 def _start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:

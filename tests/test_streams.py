@@ -17,8 +17,8 @@ from skyledger.sources.folders import watch_whole_files
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import alerts, dashboard, ingest, live, presence, summaries
 from skyledger.streaming.replay import Feed
-from skyledger.streaming.running import StreamOptions, whole_backlog
-from skyledger.workspace import new_folder
+from skyledger.streaming.running import StreamOptions, for_each_batch, whole_backlog
+from skyledger.workspace import cached, new_folder
 from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.helpers import Outage, bag, messages, run_ahead, weather_value
@@ -104,6 +104,19 @@ def test_the_start_position_applies_to_the_first_run_only(spark, tmp_path):
     assert bag(spark.read.parquet(folder).select("city")) == {("while stopped",): 1}
 
 
+def test_batches_adapt_to_their_size_and_leave_the_callers_session_alone(spark, tmp_path):
+    feed, tasks = Feed([spark.range(9)]), []
+    feed.deliver(0)
+
+    def count_tasks(batch: DataFrame, _) -> None:
+        with cached(batch.distinct()) as rows:
+            tasks.append(len(bag(rows.select(F.spark_partition_id()))))
+
+    for_each_batch(feed.stream(), count_tasks, whole_backlog(str(tmp_path))).awaitTermination()
+    count_tasks(spark.read.parquet(f"{feed.folder}/0"), None)
+    assert tasks == [1, 3]
+
+
 def test_closed_hours_hold_every_timely_message(spark, data_dir):
     hours = """
         SELECT city, date_trunc('hour', loaded_time) AS hour_start,
