@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import slot_of
-from skyledger.operators.sequences import block_width
+from skyledger.operators.sequences import with_blocks
 
 Totals = Mapping[str, Callable[[str], Column]]
 """Columns and how to combine each. The function must accept its own results, like sum or max."""
@@ -58,13 +58,8 @@ def collapse_runs(
         columns = {"next_started_at": "started_at", "next_state": state}
         return {name: F.lead(column).over(order) for name, column in columns.items()}
 
-    singles = points.withColumns(
-        {
-            "_block": slot_of(F.col(time), block_width(points)),
-            "started_at": F.col(time),
-            "ended_at": F.col(time),
-            "points": F.lit(1),
-        }
+    singles = with_blocks(points, keys, time, tie_break).withColumns(
+        {"started_at": F.col(time), "ended_at": F.col(time), "points": F.lit(1)}
     )
     if trigger is not None:
         singles = singles.withColumns(

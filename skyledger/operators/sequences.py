@@ -21,7 +21,7 @@ from skyledger.workspace import materialize
 
 # monotonically_increasing_id keeps the row number in this many bits, below the partition number.
 ROW_NUMBER_BITS = 33
-_OFFSET_BLOCK_BITS = 14
+_OFFSET_BLOCK_BITS = 12
 _WIDEST_BLOCK = 6 * HOUR
 
 
@@ -34,6 +34,20 @@ def block_width(rows: DataFrame, reach: timedelta = timedelta(0)) -> timedelta:
     return max(min(WEEK / shuffle_partitions(rows.sparkSession), _WIDEST_BLOCK), 2 * reach)
 
 
+def with_blocks(
+    points: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``_block``, a number that never decreases along a key's points.
+
+    Points that need a ``tie_break`` may all share one instant, which no block of time could part.
+    They are cut into even ranges of their whole order instead, at the price of one more shuffle.
+    """
+    if tie_break:
+        ranged = points.repartitionByRange(*keys, time, *tie_break)
+        return ranged.withColumn("_block", F.spark_partition_id())
+    return points.withColumn("_block", slot_of(F.col(time), block_width(points)))
+
+
 def lend_forward(rows: DataFrame, time: str, reach: timedelta, width: timedelta) -> DataFrame:
     """Put each row in its own ``_block`` and, with ``_lent`` above 0, in those within ``reach``."""
     blocks = F.sequence(slot_of(F.col(time), width), slot_of(shift(F.col(time), reach), width))
@@ -78,7 +92,7 @@ def sum_steps(
     columns = points.drop(*block).columns
     in_block = Window.partitionBy(*block).orderBy(time)
     blocks = (
-        points.withColumn("_block", slot_of(F.col(time), block_width(points)))
+        with_blocks(points, keys, time)
         .repartition(*block)
         .withColumns({f"previous_{name}": F.lag(name).over(in_block) for name in columns})
         .groupBy(*block)

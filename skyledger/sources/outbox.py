@@ -54,12 +54,25 @@ class Outbox(Journal):
     gets that same snapshot under the same load name, before and after any restart.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._own_snapshots: dict[Load, Location] = {}
+
     def stage(self, rows: DataFrame, *figures: Column, **notes) -> Entry:
         """Freeze rows. Their ``size`` and the aggregates in ``figures`` are noted on the way."""
         name, observed = uuid.uuid4().hex, Observation()
         counted = rows.observe(observed, F.count("*").alias("size"), *figures)
-        counted.write.parquet(f"{self._folder}/rows/{name}")
-        return self.open(rows=name, schema=rows.schema.jsonValue(), **observed.get, **notes)
+        snapshot = Location(self._spark, f"{self._folder}/rows/{name}")
+        counted.write.parquet(snapshot.path)
+        entry = self.open(rows=name, schema=rows.schema.jsonValue(), **observed.get, **notes)
+        self._own_snapshots[entry.load] = snapshot
+        return entry
+
+    def finish(self, entry: Entry) -> None:
+        """Also removes the entry's rows, if this very run froze them."""
+        super().finish(entry)
+        if snapshot := self._own_snapshots.pop(entry.load, None):
+            snapshot.remove()
 
     def rows(self, entry: Entry) -> DataFrame:
         schema = StructType.fromJson(entry.notes["schema"])

@@ -11,8 +11,10 @@ from skyledger.catalog import QUERIES
 from skyledger.feeds.sensors import landed_readings
 from skyledger.feeds.weather import usable_records
 from skyledger.operators.joins import MAX_LOOKUP_ROWS, as_lookup
+from skyledger.operators.sequences import with_blocks
 from skyledger.plans.marks import HighWaterMark
 from skyledger.plans.station_load import extract_reports
+from skyledger.quality.responses import service_outages
 from skyledger.sources.datasets import copy_table, read_table
 
 
@@ -108,3 +110,16 @@ def test_copies_of_a_single_reading_spread_over_all_tasks(spark, many_tasks, awk
     )
     history = read_table(spark, awkward_dir, "weather_history")
     assert largest_share(attach_weather(readings, history)) < 0.2
+
+
+def test_responses_of_a_single_instant_spread_and_still_form_whole_outages(spark, many_tasks):
+    responses = spark.range(3200).selectExpr(
+        "id AS response_id",
+        "'Town' AS requested_city",
+        "TIMESTAMP_NTZ '2025-06-01' AS fetched_at",
+        "IF(id % 1000 = 0, 200, 500) AS status_code",
+    )
+    blocked = with_blocks(responses, ["requested_city"], "fetched_at", ["response_id"])
+    assert largest_share(blocked.repartition("_block")) < 0.2
+    outages = service_outages(responses).select("first_response_id", "failures")
+    assert dict(outages.collect()) == {1: 999, 1001: 999, 2001: 999, 3001: 199}

@@ -62,11 +62,12 @@ def start_load(spark, source, mark, tmp_path):
     return lambda: StationLoad(spark, source, mark, f"{tmp_path}/state")
 
 
-def test_a_second_load_appends_nothing(start_load, target):
+def test_a_second_load_appends_nothing(start_load, target, tmp_path):
     new_mark = CUTOFF + HOUR + ZONE_OFFSET
     assert start_load().run([target]) == (3, 2, new_mark)
     assert start_load().run([target]) == (0, 0, new_mark)
     assert bag(target.read()) == Counter(NEW)
+    assert not list((tmp_path / "state/outbox/rows").iterdir())
 
 
 @pytest.mark.parametrize("after", [False, True])
