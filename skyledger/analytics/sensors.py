@@ -21,7 +21,6 @@ from skyledger.functions.times import (
 from skyledger.operators.asof import join_as_of
 from skyledger.operators.filters import present
 from skyledger.operators.joins import join_null_safe
-from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.medians import count_values, middle_values
 from skyledger.operators.runs import collapse_runs
 from skyledger.operators.sequences import over_recent, sum_steps
@@ -113,10 +112,12 @@ def attach_weather(
 ) -> DataFrame:
     """Every reading with the last plausible weather of its city, if that is recent enough."""
     reports = history.where(present("city", "loaded_time") & KELVIN.holds("temperature"))
-    weather = greatest_per_key(
-        reports.withColumns({"place": folded(F.col("city")), "weather_time": F.col("loaded_time")}),
-        ["place", "weather_time"],
-        ["temperature", "pressure", "wind_speed"],
+    weather = reports.select(
+        folded(F.col("city")).alias("place"),
+        F.col("loaded_time").alias("weather_time"),
+        "temperature",
+        "pressure",
+        "wind_speed",
     )
     kept = ["sensor_id", "location", "timestamp", "temp_celsius"]
     placed = readings.select(*kept, folded(F.col("location")).alias("place"))

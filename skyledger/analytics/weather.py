@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import (
@@ -13,10 +13,10 @@ from skyledger.functions.measures import (
     to_celsius,
 )
 from skyledger.functions.text import folded_or_null
-from skyledger.functions.times import HOUR, MICROSECOND, ZONE_OFFSET, local_day
+from skyledger.functions.times import HOUR, ZONE_OFFSET, local_day, shift
+from skyledger.operators.asof import join_as_of
 from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
-from skyledger.operators.sequences import over_recent
 from skyledger.sources.datasets import read_table
 
 
@@ -76,25 +76,17 @@ def pressure_tendency(
     history: DataFrame, period: timedelta = 3 * HOUR, tolerance: timedelta = HOUR
 ) -> DataFrame:
     """Each point's pressure change since the city's last point at least ``period`` before it."""
-    points = (
-        _placed(history)
-        .where(present("pressure"))
+    records = _placed(history).where(present("pressure")).select("city", "loaded_time", "pressure")
+    asking = records.withColumn("look_at", shift(F.col("loaded_time"), -period))
+    return (
+        join_as_of(asking, records, ["city"], "look_at", "loaded_time", tolerance)
         .groupBy("city", "loaded_time")
-        .agg(F.max("pressure").alias("pressure"))
-    )
-
-    def old_enough(window: WindowSpec) -> dict[str, Column]:
-        until_then = window.rangeBetween(Window.unboundedPreceding, -(period // MICROSECOND))
-        return {"earlier": F.last(F.struct("loaded_time", "pressure")).over(until_then)}
-
-    reach = period + tolerance
-    age = F.col("loaded_time") - F.col("earlier.loaded_time")
-    earlier = F.when(age <= F.lit(reach), F.col("earlier"))
-    return over_recent(points, ["city"], "loaded_time", reach, old_enough).select(
-        *points.columns,
-        earlier["loaded_time"].alias("earlier_time"),
-        earlier["pressure"].alias("earlier_pressure"),
-        (F.col("pressure").cast("long") - earlier["pressure"]).alias("change_hpa"),
+        .agg(
+            F.max("pressure").alias("pressure"),
+            F.max("match.loaded_time").alias("earlier_time"),
+            F.max("match.pressure").alias("earlier_pressure"),
+        )
+        .withColumn("change_hpa", F.col("pressure").cast("long") - F.col("earlier_pressure"))
     )
 
 

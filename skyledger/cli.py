@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,8 @@ from skyledger.schemas import (
 )
 from skyledger.session import build_session
 from skyledger.settings import Settings, SettingsError
-from skyledger.sources.folders import read_parquet_folder, watch_parquet_folder
+from skyledger.sources.datasets import write_table
+from skyledger.sources.folders import read_parquet_folder, read_whole_files, watch_parquet_folder
 from skyledger.sources.parquet import ParquetStore, ParquetTable
 from skyledger.sources.tables import Table
 from skyledger.streaming.dashboard import maintain_view
@@ -46,6 +48,7 @@ _REMEDIES = {
     "reload": reload_target,
     "upsert": upsert_reports,
     "catch-up": catch_up_skipped,
+    "catch-up-day": partial(catch_up_skipped, overlap=DAY),
     "repair": repair_target,
 }
 
@@ -158,6 +161,25 @@ def mend_stations(settings: Settings, remedy: str, store: str) -> None:
     )
 
 
+def export(settings: Settings, data_dir: str) -> None:
+    """Copy the platform's tables into a new data folder, on which the queries run."""
+    spark, relational = settings.spark, settings.store("RELATIONAL")
+    warehoused = settings.store("WAREHOUSE").table("weather_station_data", STATION_REPORT)
+    tables = {
+        "api_responses": read_parquet_folder(spark, settings.text("RESPONSES_DIR"), API_RESPONSE),
+        "weather_messages": settings.topic().read(),
+        "weather_history": settings.history().read(),
+        "station_data": relational.table("station_data", STATION_REPORT).read(),
+        "load_time_tracker": relational.table("load_time_tracker", LOAD_MARK).read(),
+        "final_station": relational.table("final_station", STATION_REPORT).read(),
+        "weather_station_data": warehoused.read(),
+        "sensor_files": read_whole_files(spark, settings.text("LANDING_DIR")),
+        "sensor_readings": _sensor_target(settings, "warehouse").read(),
+    }
+    for name, rows in tables.items():
+        write_table(rows, data_dir, name)
+
+
 def query(settings: Settings, name: str, data_dir: str, output: str | None) -> None:
     """Run a query on a data folder; show the first rows or write all to a new Parquet folder."""
     result = QUERIES[name](settings.spark, data_dir)
@@ -179,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (publish, ingest, dashboard, live, backfill, batch, follow_sensors, archive):
         add(command)
+    add(export).add_argument("data_dir")
     add(stream).add_argument("name", choices=STREAMS)
     add(compact).add_argument("--since", type=datetime.fromisoformat, help="default is all days")
     add(thin).add_argument("before", type=datetime.fromisoformat, help="UTC")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import slot_of
 from skyledger.operators.filters import present
-from skyledger.operators.sequences import block_width, lend_forward
-from skyledger.operators.skew import copy_to_slices, crowded_groups, deal_to_slices
+from skyledger.operators.sequences import block_width, in_even_ranges, lend_forward, with_running
+from skyledger.operators.skew import by_group_size
+from skyledger.workspace import materialize
+
+_FACTS_FIRST = ["_time", "_probe"]
 
 
 def join_as_of(
@@ -22,34 +25,44 @@ def join_as_of(
 ) -> DataFrame:
     """Add ``match``: the other columns of the latest fact at most ``tolerance`` before the row.
 
-    ``facts`` must have at most one row per key and time. Nulls match nothing. Both sides are
-    shuffled once, into one sequence per key and block of time, along which the latest fact is
-    carried forward. A crowded block is cut into slices that each get all of its facts.
+    Of facts at one time the greatest wins, column by column. Nulls match nothing. Both sides are
+    shuffled once, into one timeline per key and period, along which the latest fact is carried
+    forward. A timeline that is too long for one task is cut into even ranges first.
     """
     width = block_width(rows, tolerance)
     probes = rows.withColumns(
-        {"_time": F.col(time), "_block": slot_of(F.col(time), width), "_probe": F.lit(True)}
+        {"_time": F.col(time), "_period": slot_of(F.col(time), width), "_probe": F.lit(True)}
     )
-    details = [name for name in facts.columns if name not in (*keys, fact_time)]
     known = lend_forward(facts.where(present(*keys)), fact_time, tolerance, width).select(
         *keys,
-        "_block",
+        F.col("_block").alias("_period"),
         F.col(fact_time).alias("_time"),
-        F.struct(fact_time, *details).alias("_fact"),
+        F.struct(fact_time, *facts.drop(fact_time, *keys).columns).alias("_fact"),
         F.lit(False).alias("_probe"),
     )
-    crowded = crowded_groups(probes, [*keys, "_block"])
-    timeline = deal_to_slices(probes, crowded).unionByName(
-        copy_to_slices(known, crowded), allowMissingColumns=True
-    )
-    so_far = (
-        Window.partitionBy("_block", *keys, "_slice")
-        .orderBy("_time", "_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = ["_period", *keys]
+    carried = by_group_size(
+        probes.unionByName(known, allowMissingColumns=True),
+        timeline,
+        ordinary=lambda events: _carry_in_one_window(events, timeline),
+        crowded=lambda events: _carry_across_ranges(events, timeline),
     )
     is_recent = F.col("_time") - F.col("_latest")[fact_time] <= F.lit(tolerance)
-    return (
-        timeline.withColumn("_latest", F.last("_fact", ignorenulls=True).over(so_far))
-        .where("_probe")
-        .select(*rows.columns, F.when(is_recent, F.col("_latest")).alias("match"))
+    match = F.when(is_recent, F.col("_latest"))
+    return carried.where("_probe").select(*rows.columns, match.alias("match"))
+
+
+def _carry_in_one_window(events: DataFrame, timeline: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*timeline).orderBy(*_FACTS_FIRST)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("_latest", F.max("_fact").over(so_far))
+
+
+def _carry_across_ranges(events: DataFrame, timeline: Sequence[str]) -> DataFrame:
+    """The partition that an event comes from is part of the order, so even exact copies part."""
+    traced = events.withColumn("_origin", F.spark_partition_id())
+    ranged = materialize(in_even_ranges(traced, "_range", [*timeline, *_FACTS_FIRST, "_origin"]))
+    carried = with_running(
+        ranged, "_latest", F.col("_fact"), keys=timeline, order=_FACTS_FIRST, block=F.col("_range")
     )
+    return carried.drop("_origin", "_range")

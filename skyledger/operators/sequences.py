@@ -34,6 +34,14 @@ def block_width(rows: DataFrame, reach: timedelta = timedelta(0)) -> timedelta:
     return max(min(WEEK / shuffle_partitions(rows.sparkSession), _WIDEST_BLOCK), 2 * reach)
 
 
+def in_even_ranges(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Cut an order into numbered ranges of about equal size, however the rows crowd in it.
+
+    The cuts come from a sample, so a result that is read twice must be materialized first.
+    """
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def with_blocks(
     points: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,8 +51,7 @@ def with_blocks(
     They are cut into even ranges of their whole order instead, at the price of one more shuffle.
     """
     if tie_break:
-        ranged = points.repartitionByRange(*keys, time, *tie_break)
-        return ranged.withColumn("_block", F.spark_partition_id())
+        return in_even_ranges(points, "_block", [*keys, time, *tie_break])
     return points.withColumn("_block", slot_of(F.col(time), block_width(points)))
 
 

@@ -1,40 +1,35 @@
-"""Finding the groups that are too large for one task, and dealing their rows to several."""
+"""Parting the groups that are too large for one task from the ordinary ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_null_safe
 from skyledger.session import shuffle_partitions
 from skyledger.workspace import materialize
 
+Method = Callable[[DataFrame], DataFrame]
+
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups with over half of a task's share of the rows, and the ``_slices`` that each needs.
+    """The keys of the groups that hold more than one task's share of the rows.
 
-    However large the input is, there are fewer than two such groups per shuffle partition. That
-    bound is why the result is marked for broadcast.
+    However large the input is, there are fewer such groups than shuffle partitions. That bound
+    is why the result is marked for broadcast.
     """
-    half_share = rows.count() // (2 * shuffle_partitions(rows.sparkSession)) + 1
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / half_share).alias("_slices"))
-    return F.broadcast(materialize(sizes.where("_slices > 1")))
-
-
-def deal_to_slices(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Add ``_slice``. Rows go by the partition they come from, so even exact copies are parted."""
-    return _sliced(rows, crowded, F.spark_partition_id() % _slices())
-
-
-def copy_to_slices(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Repeat each row for every ``_slice`` of its group."""
-    return _sliced(rows, crowded, F.explode(F.sequence(F.lit(0), _slices() - 1)))
-
-
-def _slices() -> Column:
-    return F.coalesce("_slices", F.lit(1))
-
-
-def _sliced(rows: DataFrame, crowded: DataFrame, slice_number: Column) -> DataFrame:
-    sized = join_null_safe(rows, crowded, crowded.drop("_slices").columns, "left")
-    return sized.withColumn("_slice", slice_number).drop("_slices")
+    sizes = rows.groupBy(*keys).count()
+    share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    return F.broadcast(materialize(sizes.where(F.col("count") > share).select(*keys)))
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], *, ordinary: Method, crowded: Method
+) -> DataFrame:
+    """Apply one of two equivalent methods to each group, so only crowds pay for the dearer one."""
+    crowds = crowded_groups(rows, keys)
+    if crowds.isEmpty():
+        return ordinary(rows)
+    return ordinary(join_null_safe(rows, crowds, keys, "left_anti")).unionByName(
+        crowded(join_null_safe(rows, crowds, keys, "left_semi"))
+    )

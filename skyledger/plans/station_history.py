@@ -9,7 +9,7 @@ from skyledger.operators.filters import present
 from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.runs import collapse_runs
 from skyledger.operators.sequences import block_width, with_running
-from skyledger.operators.skew import crowded_groups
+from skyledger.operators.skew import by_group_size
 from skyledger.sources.datasets import new_table, read_table
 from skyledger.workspace import materialize
 
@@ -21,11 +21,9 @@ def revision_history(reports: DataFrame) -> DataFrame:
     that was sent too often for one task takes a longer way, in blocks of time.
     """
     dated = reports.where(present(*REPORT_KEY, "loaded_time"))
-    crowded = crowded_groups(dated, REPORT_KEY)
-    versions = _versions_in_one_window(dated.join(crowded, list(REPORT_KEY), "left_anti"))
-    if not crowded.isEmpty():
-        flooding = dated.join(crowded, list(REPORT_KEY), "left_semi")
-        versions = versions.unionByName(_versions_in_blocks(flooding))
+    versions = by_group_size(
+        dated, REPORT_KEY, ordinary=_versions_in_one_window, crowded=_versions_in_blocks
+    )
     version = F.col("version").cast("int")
     return versions.select(*REPORT_KEY, version, "values.*", "valid_from", "valid_to")
 

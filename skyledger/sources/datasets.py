@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Export one table to a data folder that does not hold it yet."""
+    rows.select(*TABLES[name].names).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def copy_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
     """A writable copy of one table. It shares the original's files, so copying costs nothing."""
     table = ParquetTable(spark, new_folder(spark, name), TABLES[name])

@@ -47,14 +47,15 @@ def watch_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return _as_lines(reader.text(_existing(spark, folder)))
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Small text files, unless empty, with the columns of :data:`skyledger.schemas.LANDED_FILE`."""
+    return _as_files(spark.read.text(_existing(spark, folder), wholetext=True))
+
+
 def watch_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """A stream of small text files with the columns of :data:`skyledger.schemas.LANDED_FILE`."""
+    """:func:`read_whole_files` as a stream of the files whose name ends in ``suffix``."""
     reader = _file_stream(spark).options(pathGlobFilter=f"*{suffix}")
-    return reader.text(_existing(spark, folder), wholetext=True).select(
-        _file_name(),
-        from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("content"),
-    )
+    return _as_files(reader.text(_existing(spark, folder), wholetext=True))
 
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
@@ -68,6 +69,14 @@ def _file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def _as_files(text: DataFrame) -> DataFrame:
+    return text.select(
+        _file_name(),
+        from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
     without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))

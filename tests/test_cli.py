@@ -9,10 +9,10 @@ from skyledger import cli
 from skyledger.catalog import QUERIES
 from skyledger.functions.times import DAY, MINUTE, ZONE_OFFSET
 from skyledger.plans.batch import run_batch
-from skyledger.schemas import API_RESPONSE, SENSOR_READING, STATION_REPORT
+from skyledger.schemas import API_RESPONSE, SENSOR_READING, STATION_REPORT, TABLES
 from skyledger.settings import PREFIX, Settings, SettingsError
 from skyledger.sources.connector import CatalogStore, ConnectorStore
-from skyledger.sources.datasets import new_database
+from skyledger.sources.datasets import new_database, read_table
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.topics import KafkaTopic
 from skyledger.streaming.deployed import STREAMS, start_stream
@@ -61,7 +61,7 @@ def view(settings: Settings, name: str):
     return ParquetTable(settings.spark, settings.view_folder(name)).read()
 
 
-def test_the_batch_path_from_deliveries_through_an_outage_to_a_restore(spark, settings):
+def test_the_batch_path_from_deliveries_through_an_outage_to_an_export(spark, settings, tmp_path):
     run(settings, "deliver-stations", settings.text("REPORTS_DIR"))
     with outage(ParquetTable, "append"):
         run(settings, "batch")
@@ -80,6 +80,11 @@ def test_the_batch_path_from_deliveries_through_an_outage_to_a_restore(spark, se
     audit = run_batch(spark, settings.batch())
     assert bag(audit.select("rows_before", "rows_appended")) == {(1, 0): 4}
 
+    run(settings, "export", f"{tmp_path}/export")
+    sizes = {name: len(bag(read_table(spark, f"{tmp_path}/export", name))) for name in TABLES}
+    unpublished = {"api_responses": 6, "weather_messages": 0, "weather_history": 0}
+    assert sizes == dict.fromkeys(TABLES, 1) | unpublished
+
 
 def test_the_weather_path_from_responses_to_a_thinned_history(spark, settings):
     for command in ("publish", "ingest", "dashboard", "compact", "backfill"):

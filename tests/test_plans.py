@@ -27,45 +27,30 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Shuffles keep all their partitions, as they would on large input."""
-    settings = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def largest_share(rows: DataFrame) -> float:
     sizes = rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     return sizes.max() / sizes.sum()
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles"),
+    ("name", "scans", "shuffles"),
     [
-        ("weather_derived_measures", 0),
-        ("api_document_stamp", 0),
-        ("approx_heavy_senders", 1),
-        ("sensor_resample", 2),
-        ("sensor_spike_scores", 2),
-        ("weather_pressure_tendency", 2),
-        ("station_heat_waves", 2),
-        ("station_gap_fill", 2),
-        ("sensor_rainfall", 3),
-        ("sensor_stuck_runs", 3),
+        ("weather_derived_measures", 1, 0),
+        ("api_document_stamp", 1, 0),
+        ("approx_heavy_senders", 1, 1),
+        ("sensor_resample", 1, 2),
+        ("sensor_spike_scores", 1, 2),
+        ("weather_pressure_tendency", 2, 2),
+        ("sensor_weather_asof", 2, 1),
+        ("station_heat_waves", 1, 2),
+        ("station_gap_fill", 1, 2),
+        ("sensor_rainfall", 1, 3),
+        ("sensor_stuck_runs", 1, 3),
     ],
 )
-def test_reports_take_one_scan_and_few_shuffles(spark, sample_dir, plan_of, name, shuffles):
+def test_reports_take_few_scans_and_shuffles(spark, sample_dir, plan_of, name, scans, shuffles):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(QUERIES[name](spark, sample_dir)), re.MULTILINE)
-    assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
+    assert (steps.count("Scan"), steps.count("Exchange")) == (scans, shuffles)
     assert not [step for step in steps if re.search("Join|Product|Python|Pandas", step)]
 
 

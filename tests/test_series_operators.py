@@ -16,7 +16,7 @@ from skyledger.operators.joins import join_salted
 from skyledger.operators.medians import count_values, middle_values
 from skyledger.operators.runs import collapse_runs, merge_intervals
 from skyledger.operators.sequences import over_recent, sum_steps, with_rank, with_running
-from skyledger.operators.skew import copy_to_slices, crowded_groups, deal_to_slices
+from skyledger.operators.skew import by_group_size
 from tests.helpers import bag, frame
 
 START = datetime(2025, 3, 8)
@@ -126,7 +126,7 @@ def test_running_values_pass_from_block_to_block(series, points):
     assert bag(totals) == Counter(expected)
 
 
-def test_as_of_join_keeps_every_row_of_a_crowd_of_copies(spark, series, points):
+def test_as_of_join_keeps_every_row_of_a_crowd_of_copies(spark, many_tasks, series, points):
     asked = [(key, START + 35 * MINUTE * step) for key in (*series, "x") for step in range(150)]
     asked += [("busy", series["busy"][40][0])] * 600 + [("busy", None), (None, None)]
 
@@ -139,15 +139,27 @@ def test_as_of_join_keeps_every_row_of_a_crowd_of_copies(spark, series, points):
     assert bag(matched) == Counter((*row, latest(*row)) for row in asked)
 
 
-def test_a_crowded_group_is_dealt_to_slices_that_each_get_its_partners(spark):
-    rows = spark.range(0, 900, numPartitions=6).selectExpr("IF(id % 2 = 0, NULL, id) AS key")
-    crowded = crowded_groups(rows, ["key"])
-    assert bag(crowded) == {(None, 3): 1}
-    assert bag(deal_to_slices(rows, crowded).where("key IS NULL")) == {
-        (None, number): 150 for number in range(3)
-    }
-    partners = copy_to_slices(frame(spark, [(None,), (1,)], "key long"), crowded)
-    assert set(bag(partners)) == {(None, 0), (None, 1), (None, 2), (1, 0)}
+def test_as_of_join_finds_the_greatest_in_a_burst_of_facts(spark, many_tasks):
+    chance = random.Random(2)
+    burst = [(START + MICROSECOND * chance.randrange(400), value) for value in range(2000)]
+    asked = [START + MICROSECOND * step for step in range(-3, 410)] + [START + MINUTE] * 500
+    facts = frame(spark, [("busy", *fact) for fact in burst], POINT)
+    rows = frame(spark, [("busy", time) for time in asked], "key string, asked_at timestamp_ntz")
+    expected = [
+        ("busy", time, max((fact for fact in burst if fact[0] <= time), default=None))
+        for time in asked
+    ]
+    assert bag(join_as_of(rows, facts, ["key"], "asked_at", "time", HOUR)) == Counter(expected)
+
+
+def test_only_crowded_groups_take_the_dearer_method(spark):
+    handled = by_group_size(
+        spark.range(900).selectExpr("IF(id % 2 = 0, NULL, id) AS key"),
+        ["key"],
+        ordinary=lambda rows: rows.withColumn("dear", F.lit(False)),
+        crowded=lambda rows: rows.withColumn("dear", F.lit(True)),
+    )
+    assert bag(handled) == {(None, True): 450} | {(key, False): 1 for key in range(1, 900, 2)}
 
 
 def test_salting_does_not_change_a_join(spark):
@@ -170,10 +182,7 @@ def test_medians_are_exact(spark):
     )
 
 
-def test_ranks_run_through_all_partitions(spark, request):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    request.addfinalizer(lambda: spark.conf.unset(setting))
+def test_ranks_run_through_all_partitions(spark, many_tasks):
     ranked = with_rank(spark.range(500), "rank", [F.desc("id")])
     assert bag(ranked) == Counter((number, 500 - number) for number in range(500))
 
