@@ -49,4 +49,4 @@ def unit_label(value: Column, unit: str) -> Column:
 def standard_id(raw: Column, prefix: str) -> Column:
     """``prefix`` and the id's digits, whatever the case, padding or absence of its prefix."""
     digits = F.regexp_extract(F.trim(raw), rf"^(?i:\Q{prefix}\E)?(\d+)\z", 1)
-    return F.when(digits != "", F.concat(F.lit(prefix), digits))
+    return F.concat(F.lit(prefix), F.nullif(digits, F.lit("")))

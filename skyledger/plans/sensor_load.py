@@ -14,6 +14,7 @@ from skyledger.operators.filters import present
 from skyledger.plans.sensor_archive import archive_key
 from skyledger.plans.staged import StagedLoad
 from skyledger.schemas import LOADED_READING, SENSOR_READING, TEXT, record
+from skyledger.session import shuffle_partitions
 from skyledger.sources.folders import watch_lines
 from skyledger.sources.outbox import Entry
 from skyledger.sources.parquet import ParquetTable
@@ -76,6 +77,7 @@ class SensorLoad(StagedLoad):
     def _stage_files(self, lines: DataFrame, load: Load) -> None:
         if load.number < self._outbox.opened():
             return
+        lines = lines.coalesce(shuffle_partitions(lines.sparkSession))
         # Opening a small file costs more than parsing it, so each is read only once.
         with cached(lines), cached(files_with_other_header(lines)) as misfits:
             if count := misfits.count():

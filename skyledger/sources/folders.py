@@ -39,10 +39,8 @@ def watch_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
     A large backlog comes in several batches, each about as large as the cluster handles at once.
     """
-    reader = _file_stream(spark).options(
-        pathGlobFilter=f"*{suffix}",
-        lineSep="\n",
-        maxBytesPerTrigger=BATCH_BYTES_PER_TASK * shuffle_partitions(spark),
+    reader = _small_file_stream(spark, suffix).options(
+        lineSep="\n", maxBytesPerTrigger=BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
     )
     return _as_lines(reader.text(_existing(spark, folder)))
 
@@ -54,19 +52,23 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """:func:`read_whole_files` as a stream of the files whose name ends in ``suffix``."""
-    reader = _file_stream(spark).options(pathGlobFilter=f"*{suffix}")
+    reader = _small_file_stream(spark, suffix)
     return _as_files(reader.text(_existing(spark, folder), wholetext=True))
 
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader without two defaults that do not suit a landing folder.
+    """By default, Spark would ignore files that are a week older than the newest one."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
 
-    Spark would ignore files that are a week older than the newest one, and would spend a task on
-    looking up each single file of a batch. The latter can only be changed for the whole session.
+def _small_file_stream(spark: SparkSession, suffix: str) -> DataStreamReader:
+    """By default, Spark would spend a task on looking up each single file of a batch.
+
+    That can only be changed for the whole session, so a value that is already set there stays.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return spark.readStream.option("maxFileAge", "36500d")
+    return _file_stream(spark).option("pathGlobFilter", f"*{suffix}")
 
 
 def _as_files(text: DataFrame) -> DataFrame:

@@ -144,7 +144,10 @@ class ParquetTable(Table):
         self._change(rows, load, exchanged, check)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version no longer uses, for a retention rule to expire."""
+        """Data folders that the current version does not use, for a retention rule to expire.
+
+        A write in progress is among them, so the rule must go by their age.
+        """
         data = self._root / "data"
         return sorted(f"{data.path}/{name}" for name in _unused(data.names(), self._state()))
 
@@ -152,6 +155,7 @@ class ParquetTable(Table):
         return self._partitioning.date_of(F.col(self._partitioning.column))
 
     def _change(self, rows: DataFrame, load: Load | None, arrange: Callable, check=None) -> None:
+        """Write rows and commit ``arrange(old, new)``, where both list the folders by partition."""
         if self.holds(load):
             return
         state = self._state()
