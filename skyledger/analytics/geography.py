@@ -11,6 +11,7 @@ from skyledger.functions.measures import KELVIN
 from skyledger.functions.times import HOUR, slot_of, slot_start
 from skyledger.operators.components import connected_components
 from skyledger.operators.filters import present
+from skyledger.operators.joins import join_salted
 from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.proximity import link_places, nearest_places, sites_within, with_site
 from skyledger.sources.datasets import read_table
@@ -60,9 +61,9 @@ def check_against_neighbours(
         F.count("*").alias("cities"), F.sum("mean_temperature").alias("total")
     )
     weight = 1 / F.greatest("distance_km", F.lit(1.0))
+    pairs = materialize(sites_within(cities.select("site").distinct(), max_km))
     around = (
-        sites_within(cities.select("site").distinct(), max_km)
-        .join(at_other_site, "other")
+        expand_by_hour(pairs, at_other_site)
         .groupBy("site", "hour_start")
         .agg(
             (F.sum("cities") - 1).alias("neighbours"),
@@ -82,6 +83,11 @@ def check_against_neighbours(
     )
 
 
+def expand_by_hour(pairs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Join pairs of sites with the hours of their ``other`` end; a dense area takes many tasks."""
+    return join_salted(pairs, hourly, ["other"], spread_by="site")
+
+
 def coverage_regions(history: DataFrame, max_km: float = 100) -> DataFrame:
     """Each city's region, named after its least city, where chains of near cities form regions."""
     cities = materialize(link_places(materialize(city_positions(history)), max_km))

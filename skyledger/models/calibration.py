@@ -133,13 +133,21 @@ def _hourly_means(readings: DataFrame) -> DataFrame:
 
 
 def _value_statistics(values: DataFrame, total: Column) -> DataFrame:
+    """The spread is taken around a first mean, since squares of large values would cancel out."""
     value, copies = F.col("value"), F.col("copies")
-    mean = F.sum(copies * value) / F.sum(copies)
-    variance = F.sum(copies * value * value) / F.sum(copies) - mean * mean
+
+    def average(term: Column) -> Column:
+        return F.sum(copies * term) / F.sum(copies)
+
+    pivots = values.groupBy("sensor_id").agg(average(value).alias("pivot"))
+    offset = value - F.col("pivot")
+    mean = F.max("pivot") + average(offset)
+    variance = average(offset * offset) - average(offset) ** 2
     # No spread exceeds half the range; the bound removes the rounding noise of equal values.
     spread = F.least(F.sqrt(F.abs(variance)), (F.max(value) - F.min(value)) / 2)
+    centred = values.join(pivots, "sensor_id")
     return materialize(
-        values.groupBy("sensor_id").agg(
+        centred.groupBy("sensor_id").agg(
             total.alias("total"),
             F.sum(copies).alias("kept"),
             mean.alias("mean_temp"),

@@ -1,11 +1,12 @@
 """A classifier that tells the weather description from the measures."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from skyledger.functions.measures import KELVIN, MEASURED_HUMIDITY
 from skyledger.functions.text import folded_or_null
 from skyledger.functions.times import moment
 from skyledger.operators.filters import present
+from skyledger.operators.joins import as_lookup
 from skyledger.sources.datasets import read_table
 from skyledger.workspace import materialize, new_folder
 
@@ -21,8 +23,41 @@ log = logging.getLogger(__name__)
 TEST_FROM = datetime(2025, 6, 13)
 # The features, and the step to which each is rounded for training.
 _FEATURE_STEPS = {"temperature": 5, "humidity": 1, "pressure": 1, "wind_speed": 0.25}
-# Descriptions are free text, so only the commonest can be classes of their own.
-_MAX_CLASSES = 64
+_TREE_CLASSES = 32
+
+
+@dataclass(frozen=True)
+class ConditionModel:
+    """A tree that divides the measures into cells, and the commonest description of each.
+
+    Descriptions are free text and may be any number, so the tree only draws the borders, and every
+    record counts when its cell is labelled. A cell is a leaf within a tenth of the humidity scale.
+    ``labels`` has rows without a leaf, and one without a band, for cells that no record reached.
+    """
+
+    tree: PipelineModel
+    labels: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ConditionModel":
+        return cls(PipelineModel.load(f"{folder}/tree"), spark.read.parquet(f"{folder}/labels"))
+
+    def save(self, folder: str) -> None:
+        self.tree.save(f"{folder}/tree")
+        self.labels.write.parquet(f"{folder}/labels")
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Add ``predicted``, and as ``baseline`` the commonest description of the band alone."""
+        placed = self.tree.transform(records).withColumn("band", _band())
+        of_cell = self.labels.where(present("leaf")).select("leaf", "band", "label")
+        of_band = self.labels.where(~present("leaf")).selectExpr("band", "label AS baseline")
+        (overall,) = self.labels.where(~present("band")).select("label").first()
+        return (
+            placed.join(as_lookup(of_cell), ["leaf", "band"], "left")
+            .join(as_lookup(of_band), "band", "left")
+            .withColumn("predicted", F.coalesce("label", "baseline", F.lit(overall)))
+            .select(*records.columns, "predicted", "baseline")
+        )
 
 
 def classify_conditions(
@@ -47,9 +82,10 @@ def classify_conditions(
 
     model = _train(examples)
     model.save(model_folder)
-    scored = materialize(model.transform(records.where(~is_training)).select(*result, "predicted"))
-    _report_accuracy(scored, examples)
-    return scored
+    described = model.transform(records.where(~is_training))
+    scored = materialize(described.select(*result, "predicted", "baseline"))
+    _report_accuracy(scored)
+    return scored.drop("baseline")
 
 
 def weather_condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,34 +94,40 @@ def weather_condition_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return classify_conditions(history, new_folder(spark, "condition_model"))
 
 
-def _train(examples: DataFrame) -> PipelineModel:
+def _band() -> Column:
+    return F.floor(F.col("humidity") / 10)
+
+
+def _train(examples: DataFrame) -> ConditionModel:
+    """For the tree, common descriptions are classes of their own, and the others share theirs."""
     totals = examples.groupBy("actual").agg(F.sum("count").alias("total"))
-    classes = [row.actual for row in totals.orderBy(F.desc("total"), "actual").take(_MAX_CLASSES)]
-    label = F.array_position(F.lit(classes), F.col("actual")) - 1
-    labelled = examples.withColumn("label", label.cast("double")).where("label >= 0")
+    common = [row.actual for row in totals.orderBy(F.desc("total"), "actual").take(_TREE_CLASSES)]
+    own_class = F.nullif(F.array_position(F.lit(common), F.col("actual")), F.lit(0)) - 1
+    shared_class = _TREE_CLASSES + F.pmod(F.xxhash64("actual"), _TREE_CLASSES)
+    classified = examples.withColumn("class", F.coalesce(own_class, shared_class).cast("double"))
+    learner = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=0)
     stages = [
         VectorAssembler(inputCols=list(_FEATURE_STEPS), outputCol="features"),
-        DecisionTreeClassifier(
-            weightCol="count", maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=0
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
+        learner.setLabelCol("class").setWeightCol("count").setLeafCol("leaf"),
     ]
-    return Pipeline(stages=stages).fit(labelled)
-
+    tree = Pipeline(stages=stages).fit(classified)
 
-def _report_accuracy(scored: DataFrame, examples: DataFrame) -> None:
-    """The baseline guesses the commonest description of the same tenth of the humidity scale."""
-    band = F.floor(F.col("humidity") / 10).alias("band")
-    baseline = (
-        examples.groupBy(band, "actual")
+    cells = [["leaf", "band", "actual"], ["band", "actual"], ["actual"]]
+    labels = (
+        tree.transform(examples)
+        .withColumn("band", _band())
+        .groupingSets(cells, "leaf", "band", "actual")
         .agg(F.sum("count").alias("total"))
-        .groupBy("band")
-        .agg(F.min(F.struct(-F.col("total"), "actual"))["actual"].alias("guess"))
+        .groupBy("leaf", "band")
+        .agg(F.min(F.struct(-F.col("total"), "actual"))["actual"].alias("label"))
     )
+    return ConditionModel(tree, materialize(labels))
+
 
+def _report_accuracy(scored: DataFrame) -> None:
     def accuracy(name: str) -> Column:
         return F.avg(F.col(name).eqNullSafe(F.col("actual")).cast("double"))
 
-    tested = scored.where(present("actual")).select("*", band).join(baseline, "band", "left")
-    shares = tested.agg(accuracy("predicted"), accuracy("guess")).first()
+    tested = scored.where(present("actual"))
+    shares = tested.agg(accuracy("predicted"), accuracy("baseline")).first()
     log.info("Condition classifier: test accuracy %s, baseline %s", *shares)

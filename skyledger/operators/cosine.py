@@ -6,6 +6,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def similar_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.01)
         )
 
     pairs = join_salted(candidates.join(side("a"), "key_a"), side("b"), ["key_b"], spread_by="a")
-    cosine = F.pandas_udf(_dot_products, "double").asNondeterministic()
+    cosine = F.arrow_udf(_cosines, "double").asNondeterministic()
     return (
         pairs.where("key_a != key_b OR a < b")
         .select(
@@ -108,10 +110,24 @@ def _dense(positions: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndar
     return used, matrix
 
 
-def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
-    def dot(positions_a, values_a, positions_b, values_b) -> float:
-        _, in_a, in_b = np.intersect1d(positions_a, positions_b, True, return_indices=True)
-        return values_a[in_a] @ values_b[in_b]
+def _dot_products(left: pa.StructArray, right: pa.StructArray) -> pa.Array:
+    """All products of a batch at once: equal (pair, position) keys are found by one merge."""
 
-    products = map(dot, left["positions"], left["values"], right["positions"], right["values"])
-    return pd.Series(list(products), dtype="float64")
+    def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        positions, values = vectors.field("positions"), vectors.field("values")
+        pairs = pc.list_parent_indices(positions).to_numpy()
+        keys = (pairs << 32) | positions.flatten().to_numpy().astype(np.uint32)
+        return keys, values.flatten().to_numpy()
+
+    keys, values = map(np.concatenate, zip(entries(left), entries(right)))
+    order = np.argsort(keys, kind="stable")
+    shared = np.flatnonzero(np.diff(keys[order]) == 0)
+    first, second = order[shared], order[shared + 1]
+    products = np.bincount(keys[first] >> 32, values[first] * values[second], len(left))
+    return pa.array(products, pa.float64())
+
+
+def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    firsts = range(0, len(left), _VECTORS_PER_PRODUCT)
+    chunks = [slice(first, first + _VECTORS_PER_PRODUCT) for first in firsts]
+    return pa.concat_arrays([_dot_products(left[chunk], right[chunk]) for chunk in chunks])

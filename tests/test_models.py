@@ -127,6 +127,37 @@ def test_a_forecast_knows_nothing_of_its_own_or_later_days(spark, sample_dir, tm
     assert PipelineModel.load(str(tmp_path / "original")).stages[-1].numFeatures > 1
 
 
+def test_a_rain_forecast_knows_nothing_of_its_own_or_later_days(spark, sample_dir, tmp_path):
+    reports, day = read_table(spark, sample_dir, "station_data"), date(2025, 3, 1)
+    rain = F.col("precipitation_mm")
+    is_hidden = (F.to_date("date") >= day) & rain.between(0, 20)
+    altered = reports.withColumn("precipitation_mm", F.when(is_hidden, 20 - rain).otherwise(rain))
+
+    def chances(given, name: str) -> dict:
+        scored = forecasts.forecast_rain(given, str(tmp_path / name))
+        return dict(scored.where(F.col("day") == day).select("station_id", "probability").collect())
+
+    original = chances(reports, "original")
+    assert original
+    assert chances(altered, "altered") == pytest.approx(original)
+
+
+def test_the_spread_of_large_values_does_not_cancel_out(spark):
+    readings = [("Sensor_1", 1e8 + step / 10) for step in range(3)]
+    schema = "sensor_id string, temp_celsius double"
+    found = calibration.clipped_baselines(frame(spark, readings, schema))
+    assert found.first().std_temp == pytest.approx((0.02 / 3) ** 0.5)
+
+
+def test_a_rare_description_is_learned_among_hundreds(spark, tmp_path):
+    early, late = datetime(2025, 6, 1), datetime(2025, 6, 14)
+    described = [(15, f"sky {number}", early) for number in range(200)] * 4
+    described += [(95, "rare fog", time) for time in [early] * 3 + [late] * 500]
+    rows = [(None, "Town", 0.0, 0.0, 290.0, wet, 1000, 3.0, *rest) for wet, *rest in described]
+    found = conditions.classify_conditions(frame(spark, rows, WEATHER_RECORD), f"{tmp_path}/model")
+    assert bag(found.select("predicted")) == {("rare fog",): 500}
+
+
 def test_condition_classifier_beats_a_guess_from_humidity(spark, learning_dir, tmp_path):
     usable = """
         SELECT humidity, loaded_time,
@@ -146,7 +177,24 @@ def test_condition_classifier_beats_a_guess_from_humidity(spark, learning_dir, t
     test = found.dropna(subset="actual")
     guessed = (test.humidity // 10).map(guesses)
     assert (test.predicted == test.actual).mean() >= (guessed == test.actual).mean()
-    assert PipelineModel.load(folder).transform(history.dropna()).first().predicted
+    saved = conditions.ConditionModel.load(spark, folder)
+    assert saved.transform(history.dropna()).first().predicted
+
+
+def test_climate_profiles(spark, data_dir):
+    means = """
+        SELECT station_id, avg(min_temp), avg(max_temp), avg(avg_humidity), avg(precipitation_mm)
+        FROM (
+            FROM @ranked_reports
+            WHERE station_id IS NOT NULL AND day IS NOT NULL
+                AND min_temp BETWEEN -10 AND 45 AND max_temp BETWEEN -10 AND 45
+                AND avg_humidity BETWEEN 0 AND 100 AND precipitation_mm BETWEEN 0 AND 20
+            QUALIFY precedence = min(precedence) OVER (PARTITION BY station_id, day)
+        )
+        GROUP BY ALL HAVING count(*) >= 30
+    """
+    profiles = climate.climate_profiles(read_table(spark, data_dir, "station_data"))
+    assert_close(profiles, {row[0]: row[1:] for row in sql_rows(means, data_dir)})
 
 
 def test_climate_clusters_are_tight_and_their_model_is_reusable(spark, learning_dir, tmp_path):

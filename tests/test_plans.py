@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.analytics.geography import expand_by_hour
 from skyledger.analytics.sensors import attach_weather, resample
 from skyledger.catalog import QUERIES
 from skyledger.feeds.sensors import landed_readings
@@ -97,6 +98,12 @@ def test_copies_of_a_single_reading_spread_over_all_tasks(spark, many_tasks, awk
     assert largest_share(attach_weather(readings, history)) < 0.2
 
 
+def test_the_neighbours_of_one_site_spread_over_tasks(spark, many_tasks):
+    pairs = spark.range(8000, numPartitions=1).selectExpr("id AS site", "0 AS other")
+    hourly = spark.range(5).selectExpr("0 AS other", "id AS hour_start")
+    assert largest_share(expand_by_hour(pairs, hourly)) < 0.2
+
+
 def test_responses_of_a_single_instant_spread_and_still_form_whole_outages(spark, many_tasks):
     responses = spark.range(3200).selectExpr(
         "id AS response_id",
