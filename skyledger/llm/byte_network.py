@@ -3,28 +3,34 @@
 A document is cut into overlapping chunks. Learned filters slide over each chunk and are max-pooled
 there. The maximum and the mean over all chunks tell whether a pattern occurs anywhere and whether
 it occurs throughout; a hidden layer combines them with the length into one probability.
+
+A filter sees five bytes and one flag: whether the text there echoes what follows shortly after.
+Without that flag, a stuttered word would have to be learned anew for every word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from skyledger.llm.arrays import bounds_of, ranges
+from skyledger.llm.arrays import bounds_of, eight_bytes_at, ranges
 from skyledger.llm.learning import Adam, Weights, sigmoid
 
 FILTERS = 16
 FILTER_BYTES = 5
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 8
+ECHO_REACH_BYTES = 20
 HIDDEN_UNITS = 24
 
 _PADDING = 0xFF  # This byte never occurs in UTF-8.
 _POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
 _CHUNKS_IN_CACHE = 16
 _TEXTS_PER_STEP = 32
-_LEAST_STEPS = 200
+_LEAST_STEPS = 300
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 1e-4
 
@@ -84,7 +90,7 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], epochs: int, seed: int =
 
 def initial_weights(random: np.random.Generator) -> Weights:
     shapes_and_scales = {
-        "filters": ((FILTER_BYTES, 256, FILTERS), 0.05),
+        "filters": ((FILTER_BYTES + 1, 256, FILTERS), 0.05),
         "hidden": ((2 * FILTERS + 1, HIDDEN_UNITS), 0.2),
         "hidden_bias": ((HIDDEN_UNITS,), 0),
         "output": ((HIDDEN_UNITS,), 0.2),
@@ -112,10 +118,9 @@ def gradients(weights: Weights, chunks: Chunks, targets: np.ndarray) -> Weights:
     at_pooled += np.repeat(at_features[:, FILTERS:-1] / counts[:, None], counts, axis=0)
 
     at_filters = np.zeros_like(weights["filters"])
-    for offset in range(FILTER_BYTES):
-        seen = np.take_along_axis(chunks.rows, peaks + offset, axis=1).astype(np.int64)
-        cells = (seen * FILTERS + np.arange(FILTERS)).ravel()
-        at_filters[offset] = np.bincount(cells, at_pooled.ravel(), 256 * FILTERS).reshape(256, -1)
+    for channel, inputs in enumerate(_channels(chunks.rows)):
+        cells = (np.take_along_axis(inputs.T, peaks, axis=1) * FILTERS + np.arange(FILTERS)).ravel()
+        at_filters[channel] = np.bincount(cells, at_pooled.ravel(), 256 * FILTERS).reshape(256, -1)
     return {
         "filters": at_filters,
         "hidden": features.T @ at_hidden,
@@ -125,15 +130,22 @@ def gradients(weights: Weights, chunks: Chunks, targets: np.ndarray) -> Weights:
     }
 
 
-def _convolve(weights: Weights, rows: np.ndarray):
-    """Yield responses by position, chunk and filter. On one-hot bytes a filter is a lookup."""
-    filters = weights["filters"]
+def _channels(rows: np.ndarray) -> list[np.ndarray]:
+    """What a filter sees by position and chunk: each of its bytes, and then the echo flag."""
+    columns = rows.T.astype(np.intp, order="C")
+    eights = eight_bytes_at(rows.ravel())[:-1].reshape(rows.shape).T[: CHUNK_BYTES - 7].copy()
+    echoes = np.zeros((_POSITIONS, len(rows)), bool)
+    for distance in range(1, ECHO_REACH_BYTES + 1):
+        echoes[: len(eights) - distance] |= eights[:-distance] == eights[distance:]
+    shifted = [columns[offset : offset + _POSITIONS] for offset in range(FILTER_BYTES)]
+    return [*shifted, echoes.astype(np.intp)]
+
+
+def _convolve(weights: Weights, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield responses by position, chunk and filter. On one-hot input a filter is a lookup."""
     for first in range(0, len(rows), _CHUNKS_IN_CACHE):
-        columns = rows[first : first + _CHUNKS_IN_CACHE].T.astype(np.intp, order="C")
-        responses = filters[0].take(columns[:_POSITIONS], axis=0)
-        for offset in range(1, FILTER_BYTES):
-            responses += filters[offset].take(columns[offset : offset + _POSITIONS], axis=0)
-        yield responses
+        channels = zip(weights["filters"], _channels(rows[first : first + _CHUNKS_IN_CACHE]))
+        yield reduce(iadd, (table.take(inputs, axis=0) for table, inputs in channels))
 
 
 def _combine(

@@ -24,7 +24,7 @@ class Passthrough:
         self.rows = original.select("*", *inputs.values()).toDF(*self._names, *inputs)
 
     def passed(self, column: str) -> str:
-        """An original column's name in ``rows``. Reading it after a shuffle spares moving a copy."""
+        """An original column's name in ``rows``. Use it after a shuffle, so no copy moves."""
         return next(passed for passed, name in self._names.items() if name.lower() == column)
 
     def restore(self, result: DataFrame, *outputs: str) -> DataFrame:

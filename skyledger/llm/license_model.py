@@ -3,7 +3,7 @@
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ _STEPS = 150
 _LEARNING_RATE = 0.15
 _WEIGHT_DECAY = 2e-5
 _SCREEN_SIZE = 1 << 18
-_QUOTED_PAIRS = 8
+_QUOTED_PAIRS = 10
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
@@ -67,14 +67,20 @@ class LicenseModel:
         return softmax(_features(paragraphs, self.ngrams).times(self.weights) + self.bias)
 
     def similarity(self, family: str, words: np.ndarray) -> float:
-        """The best share of a template that a paragraph holds, or of itself that a template holds.
+        """The greatest share of the word pairs of a family's template that a paragraph holds.
 
-        The second way confirms a quotation from a notice, if that has at least nine words.
+        Of a long notice, a literal quotation of eleven words counts as the whole.
         """
-        pairs = set(hash_ngrams(Hashed(words, np.array([0, len(words)])), 2).hashes.tolist())
-        held, quoted = pairs.union(words.tolist()), max(len(pairs), _QUOTED_PAIRS)
-        templates = self.templates.get(family, ())
-        return max((len(held & each) / min(len(each), quoted) for each in templates), default=0.0)
+        pairs = hash_ngrams(Hashed(words, np.array([0, len(words)])), 2).hashes.tolist()
+        held = {*pairs, *words.tolist()}
+
+        def share_of(template: frozenset[int]) -> float:
+            stretches = groupby(pair in template for pair in pairs)
+            runs = (sum(stretch) for _, stretch in stretches)
+            quoted = min(max(runs, default=0) / _QUOTED_PAIRS, 1.0)
+            return max(len(held & template) / len(template), quoted)
+
+        return max(map(share_of, self.templates.get(family, ())), default=0.0)
 
 
 def fit_license_model(families: Mapping[str, Family], prose: Sequence[str]) -> LicenseModel:
@@ -103,8 +109,8 @@ def fit_license_model(families: Mapping[str, Family], prose: Sequence[str]) -> L
 
     temperature, shift = min(product(_TEMPERATURES, _UNKNOWN_SHIFTS), key=log_loss)
     templates = {
-        label: [frozenset(hash_ngrams(_hashed([text]), 2).hashes.tolist()) for text in sum(each, ())]
-        for label, each in families.items()
+        label: [_word_pairs(text) for text in family.names + family.notices]
+        for label, family in families.items()
     }
     bias = bias / temperature + shift * is_unknown
     return LicenseModel(classes, ngrams, weights / temperature, bias, templates)
@@ -114,6 +120,10 @@ def _hashed(texts: Sequence[str]) -> Hashed:
     return hash_words(*flat_bytes(pa.array(texts, pa.string())), WORD_BYTES)
 
 
+def _word_pairs(text: str) -> frozenset[int]:
+    return frozenset(hash_ngrams(_hashed([text]), 2).hashes.tolist())
+
+
 def _features(paragraphs: Hashed, ngrams: np.ndarray) -> Features:
     screen = np.zeros(_SCREEN_SIZE, bool)
     screen[ngrams & (_SCREEN_SIZE - 1)] = True

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.arrays import flat_bytes, hash_words
 from skyledger.llm.frames import Passthrough, bind, text_of, use_small_batches
@@ -33,9 +34,6 @@ _FINDING = pa.struct(
         "similarity": pa.float64(),
     }
 )
-_FINDINGS_SCHEMA = (
-    "array<struct<start: long, stop: long, family: string, probability: double, similarity: double>>"
-)
 
 
 def train_license_model(
@@ -75,7 +73,7 @@ def scan_licenses(
     """
     use_small_batches(documents.sparkSession)
 
-    @F.arrow_udf(_FINDINGS_SCHEMA)
+    @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
     def scan(texts: pa.Array) -> pa.Array:
         return _find_notices(model, texts)
 
@@ -90,7 +88,8 @@ def scan_licenses(
         "license": F.coalesce(F.array_max(ranked)["family"], otherwise),
         "license_families": F.array_sort(F.array_distinct(confirmed["family"])),
     }
-    return passthrough.restore(passthrough.rows.withColumns(verdicts), *verdicts, "license_findings")
+    judged = passthrough.rows.withColumns(verdicts)
+    return passthrough.restore(judged, *verdicts, "license_findings")
 
 
 def _find_notices(model: LicenseModel, texts: pa.Array) -> pa.Array:

@@ -168,7 +168,8 @@ class Page:
         is_block = tag not in _INLINE_TAGS
         if is_block:
             self._end_block()
-            while (current := self._open[-1][1].tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
+            ended = _IMPLIED_ENDS.get(tag, ())
+            while (current := self._open[-1][1].tag) == "p" or current in ended:
                 self._end(current)
         if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
             return
@@ -235,7 +236,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
 
 
 def _is_furniture(container: Container, page_chars: int) -> bool:
-    """Marked elements are, except an article's own heading and wrappers around the whole article."""
+    """Marked elements are, except an article's own heading and wrappers around the article."""
     if not container.marks:
         is_mostly_links = container.link_chars >= _MENU_LINK_SHARE * container.chars
         may_be_menu = container.tag in ("div", "ol", "table", "ul") and not container.has_title

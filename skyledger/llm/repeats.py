@@ -35,7 +35,9 @@ WINDOW_BYTES = 100
 _SUFFIXES_PER_SORT = 1 << 17
 _BYTES_PER_BATCH = 1 << 20
 _SEGMENT_SCHEMA = "anchor long, lead long, bytes binary, id long, variant long, start long"
-_CUT_SCHEMA = "removed_spans array<struct<start: long, stop: long>>, kept_bytes binary, mended string"
+_CUT_SCHEMA = (
+    "removed_spans array<struct<start: long, stop: long>>, kept_bytes binary, mended string"
+)
 
 Batches = Iterable[pa.RecordBatch]
 
