@@ -13,50 +13,59 @@ from skyledger.catalog import QUERIES
 from skyledger.functions.times import DAY, floor_time, moment
 from skyledger.plans.batch import run_batch
 from skyledger.plans.deliveries import append_sensor_delivery, append_station_delivery
+from skyledger.plans.landing import SET_ASIDE, utc_now
 from skyledger.plans.marks import HighWaterMark
-from skyledger.plans.publish import publish_responses
+from skyledger.plans.publish import publish_new_responses
 from skyledger.plans.sensor_archive import archive_files, restore_readings
-from skyledger.plans.sensor_load import SensorLoad, utc_now
+from skyledger.plans.sensor_recovery import recover_set_aside
+from skyledger.plans.station_load import StationLoad
 from skyledger.plans.station_maintenance import (
     catch_up_skipped,
     reload_target,
     repair_target,
     upsert_reports,
 )
-from skyledger.plans.weather_maintenance import backfill_history, compact_days, thin_history
+from skyledger.plans.weather_maintenance import absorb_records, backfill_history, thin_history
 from skyledger.schemas import (
     API_RESPONSE,
     LOAD_MARK,
     SENSOR_READING,
     STATION_REPORT,
+    TIME,
     WEATHER_RECORD,
+    record,
 )
 from skyledger.session import build_session
 from skyledger.settings import Settings, SettingsError
 from skyledger.sources.datasets import write_table
-from skyledger.sources.folders import read_parquet_folder, read_whole_files, watch_parquet_folder
-from skyledger.sources.parquet import ParquetStore, ParquetTable
+from skyledger.sources.files import LISTED_FILE, list_files, read_whole_files
+from skyledger.sources.folders import read_parquet_folder, watch_parquet_folder
+from skyledger.sources.parquet import ParquetStore, ParquetTable, no_rows
 from skyledger.sources.tables import Table
 from skyledger.streaming.dashboard import maintain_view
-from skyledger.streaming.deployed import STREAMS, start_stream
+from skyledger.streaming.deployed import STREAMS, read_view, start_stream
 from skyledger.streaming.ingest import store_messages
 from skyledger.streaming.live import start_live_path
+from skyledger.workspace import small_frame
 
 _STATION_TARGETS = {"relational": "final_station", "warehouse": "weather_station_data"}
 _SENSOR_TARGETS = {"relational": "final_sensor", "warehouse": "sensor_data"}
+_REMEDIES_THAT_MOVE_THE_MARK = {"reload": reload_target, "upsert": upsert_reports}
 _REMEDIES = {
-    "reload": reload_target,
-    "upsert": upsert_reports,
+    **_REMEDIES_THAT_MOVE_THE_MARK,
     "catch-up": catch_up_skipped,
     "catch-up-day": partial(catch_up_skipped, overlap=DAY),
     "repair": repair_target,
 }
+_RETENTION = record(thinned_before=TIME)
 
 
 def publish(settings: Settings) -> None:
-    """Publish the landed service responses as messages."""
-    responses = read_parquet_folder(settings.spark, settings.text("RESPONSES_DIR"), API_RESPONSE)
-    publish_responses(responses, settings.topic())
+    """Publish the service responses that have landed since the last run."""
+    # The progress is that of the live path's publisher, so the two can take turns.
+    checkpoint = settings.stream("live").for_part("publisher").checkpoint
+    folder = settings.text("RESPONSES_DIR")
+    publish_new_responses(settings.spark, folder, settings.topic(), checkpoint)
 
 
 def ingest(settings: Settings) -> None:
@@ -87,22 +96,28 @@ def stream(settings: Settings, name: str) -> None:
     start_stream(settings, name).awaitTermination()
 
 
+def show(settings: Settings, name: str) -> None:
+    """Show the first rows of a table that a stream keeps."""
+    _print(read_view(settings, name))
+
+
 def compact(settings: Settings, since: datetime | None) -> None:
     """Rewrite the stream's small files into the history table, whole days at a time."""
     records = settings.spark.read.schema(WEATHER_RECORD).parquet(settings.text("RECORDS_DIR"))
     if since:
         records = records.where(records["loaded_time"] >= floor_time(moment(since), DAY))
-    compact_days(records, settings.history())
+    absorb_records(records, settings.history(), _thinned_before(settings))
 
 
 def backfill(settings: Settings) -> None:
     """Replay the whole topic and add the records that the history table lacks."""
-    backfill_history(settings.topic().read(), settings.history())
+    backfill_history(settings.topic().read(), settings.history(), _thinned_before(settings))
 
 
 def thin(settings: Settings, before: datetime) -> None:
     """Reduce the history table's old records to hourly summaries."""
     beside = ParquetStore(settings.spark, settings.text("HISTORY_DIR"))
+    _retention(settings).append(small_frame(settings.spark, [(before,)], _RETENTION))
     thin_history(settings.history(), beside.table("hourly"), beside.table("quarantine"), before)
 
 
@@ -131,10 +146,21 @@ def batch(settings: Settings) -> None:
 
 def follow_sensors(settings: Settings) -> None:
     """Keep loading sensor files as they land, in place of the batch run's sensor load."""
-    folders = settings.text("LANDING_DIR"), settings.text("ARCHIVE_DIR")
-    load = SensorLoad(settings.spark, *folders, settings.state_folder("batch/sensors"))
-    targets = [_sensor_target(settings, store) for store in _SENSOR_TARGETS]
-    load.follow(targets, settings.stream("batch").interval).awaitTermination()
+    load = settings.batch().sensor_load(settings.spark)
+    load.follow(_sensor_targets(settings), settings.stream("batch").interval).awaitTermination()
+
+
+def manifest(settings: Settings, output: str | None) -> None:
+    """List what became of each landed file, and whether it may be cleared."""
+    _deliver(settings.batch().sensor_load(settings.spark).manifest(), output)
+
+
+def recover_sensors(settings: Settings) -> None:
+    """Load the files that were set aside for a reordered or missing header."""
+    known = settings.batch().sensor_load(settings.spark).known_files()
+    listing = known.where(f"state = '{SET_ASIDE}' AND NOT is_cleared").select(*LISTED_FILE.names)
+    files = read_whole_files(listing, settings.text("LANDING_DIR"))
+    recover_set_aside(files, _sensor_targets(settings), settings.state_folder("recovery"))
 
 
 def archive(settings: Settings) -> None:
@@ -143,37 +169,47 @@ def archive(settings: Settings) -> None:
     _print(archive_files(settings.spark, *folders, utc_now()).groupBy("outcome").count())
 
 
-def restore(settings: Settings, store: str, as_of: datetime | None) -> None:
+def restore(settings: Settings, store: str, as_of: datetime | None, skip_copies: bool) -> None:
     """Rebuild a sensor target from the backed-up files."""
     folder, target = settings.text("ARCHIVE_DIR"), _sensor_target(settings, store)
-    files = restore_readings(settings.spark, folder, as_of or utc_now(), target)
+    files = restore_readings(settings.spark, folder, as_of or utc_now(), target, skip_copies)
     _print(files.selectExpr("count(*) AS files", "sum(restored_rows) AS restored_rows"))
 
 
 def mend_stations(settings: Settings, remedy: str, store: str) -> None:
-    """Bring a station target back in line with the source."""
-    relational = settings.store("RELATIONAL")
+    """Bring a station target back in line with the source, after finishing any stopped load."""
+    spark, relational = settings.spark, settings.store("RELATIONAL")
+    source = relational.table("station_data", STATION_REPORT)
     tracker = relational.table("load_time_tracker", LOAD_MARK)
-    _REMEDIES[remedy](
-        relational.table("station_data", STATION_REPORT),
-        settings.store(store.upper()).table(_STATION_TARGETS[store], STATION_REPORT),
-        HighWaterMark(settings.spark, tracker, settings.zone_offset()),
-    )
+    mark = HighWaterMark(spark, tracker, settings.zone_offset())
+    targets = {
+        name: settings.store(name.upper()).table(table, STATION_REPORT)
+        for name, table in _STATION_TARGETS.items()
+    }
+    stopped = StationLoad(spark, source, mark, settings.state_folder("batch/stations"))
+    stopped.complete(list(targets.values()))
+    target = targets.pop(store)
+    if remedy in _REMEDIES_THAT_MOVE_THE_MARK:
+        _REMEDIES[remedy](source, target, mark, siblings=list(targets.values()))
+    else:
+        _REMEDIES[remedy](source, target, mark)
 
 
 def export(settings: Settings, data_dir: str) -> None:
     """Copy the platform's tables into a new data folder, on which the queries run."""
     spark, relational = settings.spark, settings.store("RELATIONAL")
     warehoused = settings.store("WAREHOUSE").table("weather_station_data", STATION_REPORT)
+    landing = settings.text("LANDING_DIR")
     tables = {
         "api_responses": read_parquet_folder(spark, settings.text("RESPONSES_DIR"), API_RESPONSE),
+        "api_archive": no_rows(spark, API_RESPONSE),
         "weather_messages": settings.topic().read(),
         "weather_history": settings.history().read(),
         "station_data": relational.table("station_data", STATION_REPORT).read(),
         "load_time_tracker": relational.table("load_time_tracker", LOAD_MARK).read(),
         "final_station": relational.table("final_station", STATION_REPORT).read(),
         "weather_station_data": warehoused.read(),
-        "sensor_files": read_whole_files(spark, settings.text("LANDING_DIR")),
+        "sensor_files": read_whole_files(list_files(spark, landing), landing),
         "sensor_readings": _sensor_target(settings, "warehouse").read(),
     }
     for name, rows in tables.items():
@@ -182,11 +218,7 @@ def export(settings: Settings, data_dir: str) -> None:
 
 def query(settings: Settings, name: str, data_dir: str, output: str | None) -> None:
     """Run a query on a data folder; show the first rows or write all to a new Parquet folder."""
-    result = QUERIES[name](settings.spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        _print(result)
+    _deliver(QUERIES[name](settings.spark, data_dir), output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -199,10 +231,14 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (publish, ingest, dashboard, live, backfill, batch, follow_sensors, archive):
+    for command in (publish, ingest, dashboard, live, backfill):
         add(command)
+    for command in (batch, follow_sensors, recover_sensors, archive):
+        add(command)
+    add(manifest).add_argument("--output")
     add(export).add_argument("data_dir")
     add(stream).add_argument("name", choices=STREAMS)
+    add(show).add_argument("name", choices=["dashboard", "newest", *STREAMS])
     add(compact).add_argument("--since", type=datetime.fromisoformat, help="default is all days")
     add(thin).add_argument("before", type=datetime.fromisoformat, help="UTC")
     for command in (deliver_stations, deliver_sensors):
@@ -211,6 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     restoring = add(restore)
     restoring.add_argument("store", choices=_SENSOR_TARGETS)
     restoring.add_argument("--as-of", type=datetime.fromisoformat, help="UTC; default is now")
+    restoring.add_argument("--skip-copies", action="store_true", help="take identical files once")
 
     mending = add(mend_stations)
     mending.add_argument("remedy", choices=_REMEDIES)
@@ -247,5 +284,24 @@ def _sensor_target(settings: Settings, store: str) -> Table:
     return settings.store(store.upper()).table(_SENSOR_TARGETS[store], SENSOR_READING)
 
 
+def _sensor_targets(settings: Settings) -> list[Table]:
+    return [_sensor_target(settings, store) for store in _SENSOR_TARGETS]
+
+
+def _retention(settings: Settings) -> Table:
+    return ParquetStore(settings.spark, settings.text("HISTORY_DIR")).table("retention", _RETENTION)
+
+
+def _thinned_before(settings: Settings) -> datetime | None:
+    return _retention(settings).greatest("thinned_before")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _print(result)
+
+
 def _print(result: DataFrame) -> None:
     result.show(truncate=40)

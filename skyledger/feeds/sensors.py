@@ -76,27 +76,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def files_with_other_header(lines: DataFrame) -> DataFrame:
-    """The names of the files that do not begin with the header, from their lines as just read.
-
-    Cells are taken by position, so such a file would load with its measures swapped.
-    """
-    position = F.col("position")
-    return (
-        lines.where("in_first_split")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(
-            F.min(position).alias("first_line"),
-            F.min(F.when(F.col("line") == HEADER, position)).alias("first_header"),
-        )
-        .where("first_line IS DISTINCT FROM first_header")
-        .select("file_name")
-    )
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """The readings in rows whose ``content`` holds whole lines of the file ``file_name``."""
+    lines = F.explode(lines_of(F.col("content"))).alias("line")
+    return parse_lines(pieces.select("file_name", lines))
 
 
 def has_header(content: Column) -> Column:
-    """Whether the first line of a whole file is exactly the header."""
+    """Whether a file's first line is exactly the header. Its first hundred bytes are enough."""
     starts = content.startswith(f"{HEADER}\n") | content.startswith(f"{HEADER}\r\n")
     return starts | (content == HEADER)
 

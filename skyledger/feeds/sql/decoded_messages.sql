@@ -14,7 +14,7 @@ WITH fields AS (
 ), split AS (
     SELECT *, regexp_extract(
         location_timestamp,
-        '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):(\d\d))?$',
+        '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d):(\d\d))?$',
         ['clock', 'sign', 'hours', 'minutes']
     ) AS part
     FROM fields

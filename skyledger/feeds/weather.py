@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.documents import to_json_bytes, utf8_text, with_document
 from skyledger.functions.measures import KELVIN, LATITUDE, LONGITUDE
 from skyledger.functions.times import HOUR, floor_time, format_iso_time, parse_iso_time
 from skyledger.operators.filters import present
 from skyledger.operators.latest import greatest_per_key
-from skyledger.schemas import API_DOCUMENT, WEATHER_EVENT, WEATHER_RECORD
+from skyledger.schemas import API_DOCUMENT, TEXT, WEATHER_EVENT, WEATHER_RECORD, record
 
 SUCCESS = 200
 # Where each weather field of a message lies in the service's document.
@@ -27,9 +28,20 @@ _WEATHER_FIELDS = {
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """The responses with the ``document`` in their body, null unless the call succeeded."""
+    """The responses with the ``document`` in their body, null unless the call succeeded.
+
+    The elements of ``weather`` are parsed one by one, so one that is no object alone becomes null.
+    """
     body = F.when(F.col("status_code") == SUCCESS, F.col("body"))
-    return with_document(responses, body, API_DOCUMENT)
+    kinds = {field.name: field.dataType for field in API_DOCUMENT}
+    parsed = with_document(responses, body, record(**kinds | {"weather": ArrayType(TEXT)}))
+    conditions = F.transform(
+        "document.weather",
+        lambda text: F.when(text.startswith("{"), F.from_json(text, kinds["weather"].elementType)),
+    )
+    document = F.col("document").withField("weather", conditions)
+    # As a generator the elements are parsed once, not again for every filter on them.
+    return parsed.withColumn("document", F.explode(F.array(document)))
 
 
 def holds_weather() -> Column:

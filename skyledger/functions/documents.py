@@ -64,9 +64,8 @@ def typed_members(text: Column) -> Column:
     Reading values as text would hide whether they were quoted, so every string first gets a
     leading ``s``; the first character of a value then tells its type.
     """
-    tagged = F.regexp_replace(text, _JSON_STRING, '"s$1')
     return F.transform(
-        F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT)),
+        F.map_entries(F.from_json(_tag_strings(text), "map<string,string>", _STRICT)),
         lambda member: F.struct(
             F.substr(member["key"], F.lit(2)).alias("name"),
             _type_of_tagged(member["value"]).alias("json_type"),
@@ -74,6 +73,18 @@ def typed_members(text: Column) -> Column:
     )
 
 
+def is_json_string(text: Column, name: str) -> Column:
+    """Whether a top-level member of a well-formed JSON object is a string."""
+    tagged = F.from_json(_tag_strings(text), record(**{f"s{name}": TEXT}), _STRICT)
+    return tagged[f"s{name}"].startswith("s")
+
+
+def valued_members(text: Column) -> Column:
+    """:func:`typed_members` with each ``value``: a string's content, or else its JSON text."""
+    values = F.map_values(F.from_json(text, "map<string,string>", _STRICT))
+    return F.zip_with(typed_members(text), values, lambda each, raw: each.withField("value", raw))
+
+
 def last_of_each_name(members: Column) -> Column:
     """Members without those whose name comes again later, as JSON readers treat repeats."""
     names = members["name"]
@@ -86,6 +97,10 @@ def last_of_each_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), later_dropped).otherwise(members)
 
 
+def _tag_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, '"s$1')
+
+
 def _ends_at_first_brace(text: Column) -> Column:
     """Works on bytes, because finding a position in text means decoding all of it."""
     all_but_last = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)

@@ -23,7 +23,8 @@ _EPOCH = datetime(1970, 1, 1)
 # A Monday midnight before all data, so slots align with weeks and their numbers are not negative.
 _SLOT_ORIGIN = datetime(1, 1, 1)
 
-_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _OFFSET_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 
@@ -89,11 +90,15 @@ def from_instant(instant: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 date and time in UTC, or null. Text without an offset is taken as UTC."""
-    with_offset = F.when(text.rlike(rf"{_ISO_TIME}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))
+    """An ISO 8601 date and time in UTC, or null. Seconds are optional; no offset means UTC."""
+    to_the_minute = rf"({_ISO_TIME}){_ISO_OFFSET}\z"
+    in_full = (
+        F.when(text.rlike(rf"{_ISO_TIME}{_ISO_SECONDS}{_ISO_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_ISO_TIME}{_ISO_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(to_the_minute), F.regexp_replace(text, to_the_minute, "$1:00$2"))
     )
-    return from_instant(with_offset.try_cast("timestamp"))
+    return from_instant(in_full.try_cast("timestamp"))
 
 
 def format_iso_time(time: Column) -> Column:

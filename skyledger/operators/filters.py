@@ -1,6 +1,5 @@
 """Row filters that reach the file scan."""
 
-from datetime import date, datetime
 from functools import reduce
 from itertools import pairwise
 from operator import and_, or_
@@ -8,7 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import moment
+from skyledger.functions.times import DAY, slot_of, slot_start
 
 _MAX_RANGES = 16
 
@@ -19,21 +18,23 @@ def present(*columns: str) -> Column:
 
 
 def on_days_of(stored: DataFrame, incoming: DataFrame, time: str) -> DataFrame:
-    """Narrow a large table to a superset of its rows on the calendar days found in ``incoming``.
+    """Narrow a large table to a superset of its rows on the calendar days found in ``incoming``."""
+    return touching_days(stored, incoming.select(slot_of(F.col(time), DAY)), time, time)
+
+
+def touching_days(stored: DataFrame, days: DataFrame, start: str, end: str) -> DataFrame:
+    """Narrow a table of intervals to a superset of those that touch any of the numbered ``days``.
 
     The days become a few ranges, parted at the widest gaps, so that a stray clock in the year 2000
     does not open the scan to everything since.
     """
-    found = incoming.select(F.col(time).cast("date")).dropna().distinct().collect()
-    days: list[date] = sorted(row[0] for row in found)
-    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    firsts = days[:1] + sorted(after for _, after in gaps)
-    lasts = sorted(before for before, _ in gaps) + days[-1:]
+    found = sorted(row[0] for row in days.toDF("day").dropna().distinct().collect())
+    gaps = sorted(pairwise(found), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    firsts = found[:1] + sorted(after for _, after in gaps)
+    lasts = sorted(before for before, _ in gaps) + found[-1:]
     ranges = [
-        F.col(time).between(
-            moment(datetime.combine(first, datetime.min.time())),
-            moment(datetime.combine(last, datetime.max.time())),
-        )
+        (F.col(end) >= slot_start(F.lit(first), DAY))
+        & (F.col(start) < slot_start(F.lit(last + 1), DAY))
         for first, last in zip(firsts, lasts)
     ]
     return stored.where(reduce(or_, ranges, F.lit(False)))

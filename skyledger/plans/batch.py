@@ -1,11 +1,13 @@
 """The batch entry point: both loads into the relational and the warehouse targets."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import ZONE_OFFSET
+from skyledger.plans.landing import utc_now
 from skyledger.plans.marks import HighWaterMark
 from skyledger.plans.sensor_load import SensorLoad
 from skyledger.plans.station_load import StationLoad
@@ -27,6 +29,12 @@ class BatchSettings:
     archive_folder: str
     state_folder: str
     zone_offset: timedelta = ZONE_OFFSET
+    clock: Callable[[], datetime] = utc_now
+
+    def sensor_load(self, spark: SparkSession) -> SensorLoad:
+        """The run's sensor half, whose manifest can be queried between runs."""
+        folders = self.landing_folder, self.archive_folder, f"{self.state_folder}/sensors"
+        return SensorLoad(spark, *folders, self.clock)
 
 
 def run_batch(spark: SparkSession, settings: BatchSettings) -> DataFrame:
@@ -40,9 +48,7 @@ def run_batch(spark: SparkSession, settings: BatchSettings) -> DataFrame:
     mark = HighWaterMark(spark, tracker, settings.zone_offset)
     source = relational.table("station_data", STATION_REPORT)
     stations = StationLoad(spark, source, mark, f"{state}/stations")
-    sensors = SensorLoad(
-        spark, settings.landing_folder, settings.archive_folder, f"{state}/sensors"
-    )
+    sensors = settings.sensor_load(spark)
     targets = {
         name: (load, store.table(name, schema))
         for name, load, store, schema in [

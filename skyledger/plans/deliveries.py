@@ -10,6 +10,8 @@ from skyledger.functions.times import ZONE_OFFSET, moment
 from skyledger.plans.marks import HighWaterMark
 from skyledger.sources.tables import Table
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def append_station_delivery(delivered: DataFrame, source: Table, mark: HighWaterMark) -> None:
     """Record how far the source reaches, then append the shaped reports to it.
@@ -28,7 +30,7 @@ def append_sensor_delivery(
     Existing files never grow, so a load that has read a file has read all of it.
     """
     writer = format_cells(readings, offset).write.mode("append")
-    writer.options(header=True, **CSV_DIALECT).csv(landing_folder)
+    writer.options(header=True, **CSV_DIALECT, **_NO_SUCCESS_MARKER).csv(landing_folder)
 
 
 def read_sensor_deliveries(spark: SparkSession, landing_folder: str) -> DataFrame:

@@ -29,6 +29,11 @@ class HighWaterMark:
         mark = self.read()
         return mark and mark - self.offset
 
+    def past_cutoffs(self) -> list[datetime]:
+        """The cutoff after each load so far."""
+        marks = self.tracker.read().select(_COLUMN).dropna().distinct().collect()
+        return [mark - self.offset for (mark,) in marks]
+
     def advance(self, loaded_time: datetime | None, load: Load | None = None) -> None:
         """Record that all rows up to ``loaded_time`` are loaded; ``None`` changes nothing."""
         if loaded_time is not None:

@@ -1,10 +1,10 @@
 """Publish the weather service's landed responses as messages."""
 
 import logging
+from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.feeds.weather import (
     SUCCESS,
@@ -13,10 +13,13 @@ from skyledger.feeds.weather import (
     flatten_responses,
     stamp_documents,
 )
-from skyledger.schemas import WEATHER_EVENT
+from skyledger.schemas import API_RESPONSE, WEATHER_EVENT
 from skyledger.sources.datasets import read_table
+from skyledger.sources.folders import watch_parquet_folder
+from skyledger.sources.tables import Load
 from skyledger.sources.topics import FolderTopic, Topic
-from skyledger.workspace import new_folder
+from skyledger.streaming.running import for_each_batch, whole_backlog
+from skyledger.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +31,16 @@ class PublishReport(NamedTuple):
     rejected_by_status: dict[int | None, int]
 
 
-def publish_responses(responses: DataFrame, topic: Topic) -> PublishReport:
+def publish_responses(
+    responses: DataFrame, topic: Topic, load: Load | None = None
+) -> PublishReport:
     """Write one JSON message per usable response and report the others by status.
 
-    Bodies are parsed once: messages are counted on their way out, and the totals per status come
-    from a scan of that column alone.
+    Bodies are parsed once, and the totals per status come from a scan of that column alone.
     """
-    sent = Observation()
-    messages = encode_events(flatten_responses(responses))
-    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
-    published = sent.get["messages"]
+    with cached(encode_events(flatten_responses(responses))) as messages:
+        topic.publish(messages, load)
+        published = messages.count()
     rejected = dict(responses.groupBy("status_code").count().collect())
     rejected[SUCCESS] = rejected.get(SUCCESS, 0) - published
     report = PublishReport(published, {status: n for status, n in rejected.items() if n})
@@ -45,6 +48,20 @@ def publish_responses(responses: DataFrame, topic: Topic) -> PublishReport:
     return report
 
 
+def publish_new_responses(
+    spark: SparkSession, responses_folder: str, topic: Topic, checkpoint: str
+) -> PublishReport:
+    """Publish the responses that have landed since the last call with this checkpoint."""
+    reports: list[PublishReport] = []
+    for_each_batch(
+        watch_parquet_folder(spark, responses_folder, API_RESPONSE),
+        lambda responses, load: reports.append(publish_responses(responses, topic, load)),
+        whole_backlog(checkpoint),
+    ).awaitTermination()
+    rejected = sum((Counter(report.rejected_by_status) for report in reports), Counter())
+    return PublishReport(sum(report.published for report in reports), dict(rejected))
+
+
 def weather_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed responses to a new topic and return its messages, decoded."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))

@@ -3,18 +3,25 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.feeds.sensors import SUFFIX, files_with_other_header, parse_lines
+from skyledger.feeds.sensors import SUFFIX, has_header, parse_pieces
 from skyledger.functions.times import format_stamp, moment, parse_stamp
+from skyledger.operators.filters import present
 from skyledger.schemas import LONG, TEXT, record
-from skyledger.sources.files import LISTED_FILE, copy_files, fingerprint_files, list_files
-from skyledger.sources.folders import read_lines
-from skyledger.sources.outbox import Outbox
+from skyledger.sources.files import (
+    LISTED_FILE,
+    copy_files,
+    fingerprint_files,
+    list_files,
+    probe_files,
+    read_pieces,
+)
+from skyledger.sources.outbox import Entry, Outbox
 from skyledger.sources.parquet import ParquetTable
 from skyledger.sources.tables import Table
-from skyledger.workspace import cached, materialize
+from skyledger.workspace import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -29,85 +36,134 @@ def archive_key(run_time: Column, file_name: Column) -> Column:
     return F.concat(F.lit(KEY_PREFIX), format_stamp(run_time), F.lit("_"), file_name)
 
 
+class Archive:
+    """Copies of landed files. A file stops waiting when ``manifest`` lists its verified copy."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.manifest = ParquetTable(spark, f"{folder}/manifest", _MANIFEST)
+        self._folder = folder
+        self._runs = Outbox(spark, f"{folder}/runs")
+
+    def back_up(self, listing: DataFrame, landing_folder: str, run_time: datetime) -> None:
+        """Finish a stopped run, then copy whatever CSV files of the listing still wait."""
+        self._finish_runs(landing_folder)
+        waiting = self._waiting(listing, run_time)
+        if not waiting.isEmpty():
+            self._runs.stage(waiting)
+            self._finish_runs(landing_folder)
+
+    def back_up_with_report(
+        self, listing: DataFrame, landing_folder: str, run_time: datetime
+    ) -> DataFrame:
+        """Make one run, or finish a stopped one, and return its files with their ``error``."""
+        (run,) = self._runs.unfinished() or [self._runs.stage(self._waiting(listing, run_time))]
+        copies = materialize(self._copy(run, landing_folder))
+        self._record(run, copies)
+        return copies
+
+    def _waiting(self, listing: DataFrame, run_time: datetime) -> DataFrame:
+        """A file that changes twice within a second waits on, so that no copy is overwritten."""
+        name, copied = F.col("file_name"), self.manifest.read()
+        key = F.when(name.endswith(SUFFIX), archive_key(moment(run_time), name))
+        return (
+            listing.join(copied, LISTED_FILE.names, "left_anti")
+            .select(*LISTED_FILE.names, key.alias("archive_key"))
+            .join(copied, ["file_name", "archive_key"], "left_anti")
+        )
+
+    def _finish_runs(self, landing_folder: str) -> None:
+        for run in self._runs.unfinished():
+            with materialized(self._copy(run, landing_folder)) as copies:
+                self._record(run, copies)
+
+    def _copy(self, run: Entry, landing_folder: str) -> DataFrame:
+        return copy_files(self._runs.rows(run), landing_folder, self._folder, "archive_key")
+
+    def _record(self, run: Entry, copies: DataFrame) -> None:
+        self.manifest.append(copies.where(present("archive_key", "sha256")), run.load)
+        self._runs.finish(run)
+        failures, example = copies.agg(F.count("error"), F.min("error")).first()
+        if failures:
+            log.warning("%d files could not be archived and keep waiting: %s", failures, example)
+
+
 def archive_files(
     spark: SparkSession, landing_folder: str, archive_folder: str, run_time: datetime
 ) -> DataFrame:
     """Copy each waiting CSV file into the archive and return the outcome for every waiting file.
 
-    The outcome is ``archived``, ``left`` for other file types, or ``failed``. A file stops waiting
-    when the archive's manifest lists its verified copy; a failed or changed file is taken up by the
-    next run. The landing folder itself is left as it is, for a retention rule to clear.
+    The outcome is ``archived``, ``left`` for other file types, or ``failed``. A failed or changed
+    file is taken up by the next run. The landing folder itself is left as it is.
     """
-    manifest = ParquetTable(spark, f"{archive_folder}/manifest", _MANIFEST)
-    runs = Outbox(spark, f"{archive_folder}/runs")
-    if not runs.unfinished():
-        name = F.col("file_name")
-        key = F.when(name.endswith(SUFFIX), archive_key(moment(run_time), name))
-        landed = list_files(spark, landing_folder).withColumn("archive_key", key)
-        runs.stage(landed.join(manifest.read(), LISTED_FILE.names, "left_anti"))
-    (run,) = runs.unfinished()
-
+    landed = list_files(spark, landing_folder)
+    copies = Archive(spark, archive_folder).back_up_with_report(landed, landing_folder, run_time)
     outcome = (
-        F.when(F.col("error").isNotNull(), "failed")
-        .when(F.col("archive_key").isNull(), "left")
-        .otherwise("archived")
+        F.when(present("error"), "failed")
+        .when(present("archive_key"), "archived")
+        .otherwise("left")
     )
-    copies = copy_files(runs.rows(run), landing_folder, archive_folder, "archive_key")
-    handled = materialize(copies.withColumn("outcome", outcome))
-    is_archived = F.col("outcome") == "archived"
-    manifest.append(handled.where(is_archived), run.load)
-    runs.finish(run)
-
-    failures, example = handled.agg(F.count("error"), F.min("error")).first()
-    if failures:
-        log.warning("%d files could not be archived and keep waiting: %s", failures, example)
-    key = F.when(is_archived, F.col("archive_key")).alias("archive_key")
-    return handled.select("file_name", "outcome", key, "size_bytes", "sha256")
+    key = F.when(~present("error"), F.col("archive_key")).alias("archive_key")
+    return copies.select("file_name", outcome.alias("outcome"), key, "size_bytes", "sha256")
 
 
 def restore_readings(
-    spark: SparkSession, archive_folder: str, as_of: datetime, target: Table
+    spark: SparkSession,
+    archive_folder: str,
+    as_of: datetime,
+    target: Table,
+    skip_copies: bool = True,
 ) -> DataFrame:
     """Fill ``target`` from the files archived up to ``as_of`` and return one row per such file.
 
-    Of files with identical content only the one with the least key is restored; the others name it
-    in ``copy_of``. Contents are compared by digest, so no file's bytes are shuffled.
+    A file that was archived again after it grew gives only its new lines. With ``skip_copies``, of
+    files with identical content only the one with the least key is restored, and the others name it
+    in ``copy_of``. An archive without any such file never replaces a filled target.
     """
     folder = f"{archive_folder}/{KEY_PREFIX}".rstrip("/")
-    stored_name = F.col("file_name")
-    archived_at = parse_stamp(F.substring(stored_name, 1, _STAMP_LENGTH))
+    files = _archived_files(spark, folder, as_of)
+    if files.isEmpty() and target.holds_rows():
+        raise FileNotFoundError(f"{folder} holds no file up to {as_of}; the target stays as it is")
+
+    same_content = "sha256" if skip_copies else "archive_key"
+    originals = files.groupBy(same_content).agg(F.min("archive_key").alias("original"))
+    files = files.join(originals, same_content)
+    wanted = files.where(F.expr("archive_key = original") & has_header(F.col("head")))
+    pieces = read_pieces(wanted.select(*LISTED_FILE.names, "first_byte"), folder)
+    readings = materialize(parse_pieces(pieces))
+    target.replace(readings.withColumn("source_file", _unstamped("source_file")))
+
+    restored = readings.groupBy(F.col("source_file").alias("file_name")).count()
+    return files.join(restored, "file_name", "left").select(
+        "archive_key",
+        "archived_at",
+        _unstamped("file_name").alias("file_name"),
+        F.nullif("original", "archive_key").alias("copy_of"),
+        F.zeroifnull("count").alias("restored_rows"),
+    )
+
+
+def _archived_files(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    """The files up to a time, with digests and the ``first_byte`` that their forerunner lacks."""
+
+    def in_full(files: DataFrame) -> DataFrame:
+        files = materialize(files)
+        if unreadable := files.agg(F.min("error")).first()[0]:
+            raise OSError(f"The archive cannot be read in full: {unreadable}")
+        return files.drop("error")
+
     in_time = (
         list_files(spark, folder)
-        .withColumn("archived_at", archived_at)
+        .withColumn("archived_at", parse_stamp(F.substring("file_name", 1, _STAMP_LENGTH)))
         .where(F.col("archived_at") <= moment(as_of))
-        .withColumn("archive_key", F.concat(F.lit(KEY_PREFIX), stored_name))
+        .withColumn("archive_key", F.concat(F.lit(KEY_PREFIX), "file_name"))
     )
-    files = materialize(fingerprint_files(in_time, folder))
-    if unreadable := files.agg(F.min("error")).first()[0]:
-        raise OSError(f"The archive cannot be read in full: {unreadable}")
+    same_name = Window.partitionBy(_unstamped("file_name")).orderBy("file_name")
+    sized = in_time.withColumn("known_bytes", F.lag("listed_bytes").over(same_name))
+    probed = in_full(probe_files(in_full(fingerprint_files(sized, folder)), folder))
+    was_loadable = F.lag(has_header(F.col("head"))).over(same_name)
+    has_grown = was_loadable & (F.col("known_edges") == F.lag("edges").over(same_name))
+    return probed.withColumn("first_byte", F.when(has_grown, F.col("known_bytes")).otherwise(0))
 
-    originals = files.groupBy("sha256").agg(
-        F.min("archive_key").alias("original"), F.min("file_name").alias("file_name")
-    )
-    # A filter on the name alone keeps Spark from opening the later files at all.
-    with cached(read_lines(spark, folder, SUFFIX).where(archived_at <= moment(as_of))) as lines:
-        wanted = originals.join(files_with_other_header(lines), "file_name", "left_anti")
-        wanted_lines = lines.join(materialize(wanted.select("file_name")), "file_name", "left_semi")
-        readings = materialize(parse_lines(wanted_lines).hint("rebalance"))
-
-    def unstamped(name: str) -> Column:
-        return F.substr(F.col(name), F.lit(_STAMP_LENGTH + 2)).alias(name)
 
-    target.replace(readings.withColumn("source_file", unstamped("source_file")))
-    restored = readings.groupBy(F.col("source_file").alias("file_name")).count()
-    return (
-        files.join(originals.drop("file_name"), "sha256")
-        .join(restored, "file_name", "left")
-        .select(
-            "archive_key",
-            "archived_at",
-            unstamped("file_name"),
-            F.nullif("original", "archive_key").alias("copy_of"),
-            F.coalesce("count", F.lit(0)).alias("restored_rows"),
-        )
-    )
+def _unstamped(name: str) -> Column:
+    return F.substr(F.col(name), F.lit(_STAMP_LENGTH + 2))

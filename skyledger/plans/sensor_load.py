@@ -1,42 +1,28 @@
 """The load of sensor CSV files from the landing folder, in runs or continuously."""
 
-import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.feeds.sensors import SUFFIX, files_with_other_header, parse_lines
-from skyledger.functions.times import moment
+from skyledger.feeds.sensors import parse_pieces
 from skyledger.operators.filters import present
-from skyledger.plans.sensor_archive import archive_key
-from skyledger.plans.staged import StagedLoad
-from skyledger.schemas import LOADED_READING, SENSOR_READING, TEXT, record
-from skyledger.session import shuffle_partitions
-from skyledger.sources.folders import watch_lines
+from skyledger.plans.landing import IGNORED, LandingIntake, utc_now
+from skyledger.plans.sensor_archive import Archive
+from skyledger.schemas import SENSOR_READING
+from skyledger.sources.files import LISTED_FILE
 from skyledger.sources.outbox import Entry
-from skyledger.sources.parquet import ParquetTable
-from skyledger.sources.tables import Load, Table
-from skyledger.streaming.running import StreamOptions, for_each_batch
-from skyledger.workspace import cached
+from skyledger.sources.tables import Table
+from skyledger.streaming.running import repeat
 
-log = logging.getLogger(__name__)
 
-ARCHIVED_READING = record(LOADED_READING, archive_key=TEXT)
+class SensorLoad(LandingIntake):
+    """Loads each landed line once, and then backs up the files exactly as far as it read them.
 
-
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-class SensorLoad(StagedLoad):
-    """Loads each landed file once and archives exactly the rows that it loaded.
-
-    A stream checkpoint remembers which files were read, so nothing has to be deleted from the
-    landing folder, and a file that lands during a run is left for the next. Files with another
-    header are listed in :attr:`set_aside` instead of being loaded.
+    CSV files without the header are set aside, but backed up too. A backup that fails is tried
+    again by the next run, which does not load the file again.
     """
 
     subject = "sensor"
@@ -49,48 +35,39 @@ class SensorLoad(StagedLoad):
         state_folder: str,
         clock: Callable[[], datetime] = utc_now,
     ):
-        super().__init__(spark, state_folder)
-        self.archive = ParquetTable(spark, f"{archive_folder}/loaded_rows", ARCHIVED_READING)
-        self.set_aside = ParquetTable(spark, f"{state_folder}/set_aside", record(file_name=TEXT))
-        self._lines = watch_lines(spark, landing_folder, SUFFIX)
-        self._checkpoint = f"{state_folder}/checkpoint"
-        self._clock = clock
-
-    def stage(self) -> None:
-        options = StreamOptions(self._checkpoint, interval=None)
-        for_each_batch(self._lines, self._stage_files, options).awaitTermination()
+        super().__init__(spark, landing_folder, state_folder, clock)
+        self.archive = Archive(spark, archive_folder)
 
     def run(self, targets: Sequence[Table]) -> int:
-        """Load the files that wait now and return the number of their rows."""
+        """Load the lines that wait now and return their number."""
         self.stage()
         return self.complete(targets)
 
     def follow(self, targets: Sequence[Table], interval: str | None) -> StreamingQuery:
         """Keep loading files as they land."""
+        return repeat(self._spark, lambda: self.run(targets), interval)
+
+    def finish(self) -> None:
+        super().finish()
+        taken = self.known_files().where((F.col("state") != IGNORED) & ~F.col("is_cleared"))
+        self.archive.back_up(taken, self._landing_folder, self._clock())
+
+    def manifest(self) -> DataFrame:
+        """What became of each landed file, and whether a retention rule may clear it.
+
+        ``clearable`` speaks of the file with that ``listed_bytes`` and ``modified_ns``.
+        """
+        copied = self.known_files().join(self.archive.manifest.read(), LISTED_FILE.names, "left")
+        return copied.drop("edges", "size_bytes").withColumn("clearable", present("archive_key"))
 
-        def load_files(lines: DataFrame, load: Load) -> None:
-            self._stage_files(lines, load)
-            self.complete(targets)
-
-        return for_each_batch(self._lines, load_files, StreamOptions(self._checkpoint, interval))
-
-    def _stage_files(self, lines: DataFrame, load: Load) -> None:
-        if load.number < self._outbox.opened():
-            return
-        lines = lines.coalesce(shuffle_partitions(lines.sparkSession))
-        # Opening a small file costs more than parsing it, so each is read only once.
-        with cached(lines), cached(files_with_other_header(lines)) as misfits:
-            if count := misfits.count():
-                log.warning("Set aside %d sensor files with another header", count)
-                self.set_aside.append(misfits, load)
-            readings = parse_lines(lines.join(misfits, "file_name", "left_anti"))
-            # Rebalancing turns the rows of thousands of tiny files into a few of a good size.
-            self._outbox.stage(readings.hint("rebalance"), run_time=self._clock().isoformat())
+    def _rows_of(self, pieces: DataFrame) -> DataFrame:
+        return parse_pieces(pieces)
 
     def _conclude(self, entry: Entry) -> None:
-        run_time = moment(datetime.fromisoformat(entry.notes["run_time"]))
-        key = archive_key(run_time, F.col("source_file"))
-        self.archive.append(self._outbox.rows(entry).withColumn("archive_key", key), entry.load)
+        counts = self._outbox.rows(entry).groupBy(F.col("source_file").alias("file_name")).count()
+        files = self._files_of(entry).join(counts, "file_name", "left")
+        total = F.col("loaded_rows") + F.zeroifnull("count")
+        self._versions.append(files.withColumn("loaded_rows", total), entry.load)
 
 
 def summarize_loaded_files(readings: DataFrame) -> DataFrame:

@@ -76,6 +76,6 @@ def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     mark = HighWaterMark(spark, copy_table(spark, data_dir, "load_time_tracker"))
     load = StationLoad(spark, source, mark, new_folder(spark, "station_load"))
     warehouse = ParquetTable(spark, new_folder(spark, "weather_station_data"), STATION_REPORT)
-    with new_database(spark, source.count()) as database:
+    with new_database(spark) as database:
         load.run([database.table("final_station", STATION_REPORT), warehouse])
     return warehouse.read()

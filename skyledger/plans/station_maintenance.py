@@ -5,40 +5,86 @@ here compares by one aggregation over source and target together, which needs no
 a much-repeated report before the shuffle.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.feeds.stations import MEASURES, PRECEDENCE, REPORT_KEY, current_reports
-from skyledger.functions.times import moment
+from skyledger.functions.times import moment, slot_of
 from skyledger.operators.filters import present
+from skyledger.operators.joins import join_null_safe
+from skyledger.operators.latest import greatest_per_key
 from skyledger.plans.marks import HighWaterMark
+from skyledger.schemas import STATION_REPORT, TIME, record
 from skyledger.sources.datasets import copy_table, new_table
 from skyledger.sources.tables import Table
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, small_frame
 
 
-def reload_target(source: Table, target: Table, mark: HighWaterMark) -> None:
-    """Replace the target by the source's current reports, then set the mark to match."""
+def reload_target(
+    source: Table, target: Table, mark: HighWaterMark, siblings: Sequence[Table] = ()
+) -> None:
+    """Replace the target by the source's current reports, then set the mark to match.
+
+    ``siblings`` are the other targets that share the mark. They get the reports that it passes.
+    """
     target.replace(current_reports(source.read(), versions=F.count("*")))
-    mark.reset(target.greatest("loaded_time"))
+    newest = target.greatest("loaded_time")
+    passed = source.read_after("loaded_time", mark.cutoff())
+    for sibling in siblings:
+        _merge(_up_to(passed, newest), sibling)
+    mark.reset(newest)
 
 
-def upsert_reports(source: Table, target: Table, mark: HighWaterMark) -> DataFrame:
-    """Merge the reports above the mark into the target; return its rows with their ``action``."""
-    compared = _compare(source.read_after("loaded_time", mark.cutoff()), target.read())
-    is_new, is_later = F.col("target").isNull(), _source_is_later()
-    merged = materialize(
-        compared.select(
-            *_report(F.when(is_new | is_later, F.col("source")).otherwise(F.col("target"))),
-            F.when(is_new, "inserted").when(is_later, "updated").otherwise("kept").alias("action"),
-            F.col("source.loaded_time").alias("incoming_time"),
-        )
+def upsert_reports(
+    source: Table, target: Table, mark: HighWaterMark, siblings: Sequence[Table] = ()
+) -> DataFrame:
+    """Merge the reports above the mark into the target; return its rows with their ``action``.
+
+    The mark advances only when the ``siblings``, the other targets that share it, have them too.
+    """
+    incoming = materialize(current_reports(source.read_after("loaded_time", mark.cutoff())))
+    changes = _merge(incoming, target)
+    for sibling in siblings:
+        _merge(incoming, sibling)
+    mark.advance(incoming.agg(F.max("loaded_time")).first()[0])
+    actions = changes.select(*REPORT_KEY, "action")
+    return join_null_safe(target.read(), actions, REPORT_KEY, "left").fillna({"action": "kept"})
+
+
+def catch_up_overlaps(
+    source: Table, target: Table, cutoffs: Sequence[datetime], overlap: timedelta
+) -> DataFrame:
+    """Append the reports within ``overlap`` before each cutoff that are news to the target.
+
+    Returns them with the first ``cutoff`` that found each. All cutoffs are handled in one pass,
+    with the result of taking them in order, and only the overlaps are read from the source.
+    """
+    spans: list[tuple[datetime, datetime]] = []
+    for cutoff in sorted(cutoffs):
+        continues = spans and spans[-1][1] >= cutoff - overlap
+        spans.append((spans.pop()[0] if continues else cutoff - overlap, cutoff))
+    inside = source.read_within("loaded_time", spans)
+
+    end, time = F.col("cutoff"), F.col("loaded_time")
+    ends = small_frame(inside.sparkSession, zip(set(cutoffs)), record(cutoff=TIME))
+    slots = F.explode(F.array(slot_of(end, overlap) - 1, slot_of(end, overlap)))
+    reread = (
+        inside.withColumn("slot", slot_of(time, overlap))
+        .join(ends.withColumn("slot", slots), "slot")
+        .where(time.between(end - F.lit(overlap), end))
     )
-    target.replace(merged.drop("action", "incoming_time"))
-    mark.advance(merged.agg(F.max("incoming_time")).first()[0])
-    return merged.drop("incoming_time")
+    latest = greatest_per_key(reread, ["cutoff", *REPORT_KEY], PRECEDENCE)
+    candidates = latest.groupBy(*STATION_REPORT.names).agg(F.min("cutoff").alias("cutoff"))
+
+    recent = target.read_after("loaded_time", spans[0][0] - overlap if spans else None)
+    held = recent.groupBy(*REPORT_KEY).agg(F.max(time).alias("held"))
+    compared = join_null_safe(candidates, held, REPORT_KEY, "left")
+    found = materialize(compared.where("held IS NULL OR held < loaded_time").drop("held"))
+    target.append(found.drop("cutoff"))
+    return found
 
 
 def catch_up_skipped(
@@ -53,7 +99,7 @@ def catch_up_skipped(
     cutoff = mark.cutoff()
     since = cutoff - overlap if cutoff and overlap else None
     recent, held = (table.read_after("loaded_time", since) for table in (source, target))
-    passed = recent.where(F.coalesce("loaded_time", moment(cutoff)) <= moment(cutoff))
+    passed = _up_to(recent, cutoff)
     reason = F.when(F.col("target").isNull(), "missing").when(_source_is_later(), "stale")
     found = _compare(passed, held).select(*_report(F.col("source")), reason.alias("reason"))
     skipped = materialize(found.where(present("reason")))
@@ -75,12 +121,9 @@ def repair_target(source: Table, target: Table, mark: HighWaterMark) -> DataFram
         .when(F.col("old_rows") > 1, "collapse")
     )
     compared = _compare(wanted, target.read()).where(cutoff.isNotNull())
-    plan = materialize(
-        compared.select(*_report(F.col("source")), action.alias("action"), "old_rows")
-    )
-    changes = plan.where(present("action"))
-    if not changes.isEmpty():
-        target.replace(plan.where("action IS DISTINCT FROM 'delete'").drop("action", "old_rows"))
+    plan = compared.select(*_report(F.col("source")), action.alias("action"), "old_rows")
+    changes = materialize(plan.where(present("action")))
+    _apply(changes, target)
     return changes
 
 
@@ -104,6 +147,15 @@ def station_skipped_rows_catchup(spark: SparkSession, data_dir: str) -> DataFram
     return catch_up_skipped(source, copy_table(spark, data_dir, "final_station"), mark)
 
 
+def station_overlap_catchup(
+    spark: SparkSession, data_dir: str, overlap: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Add to a copy of the relational target what each past load missed just behind its mark."""
+    source, mark = _source_and_mark(spark, data_dir)
+    target = copy_table(spark, data_dir, "final_station")
+    return catch_up_overlaps(source, target, mark.past_cutoffs(), overlap)
+
+
 def station_warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the warehouse target from the source and return the changes."""
     source, mark = _source_and_mark(spark, data_dir)
@@ -115,6 +167,37 @@ def _source_and_mark(spark: SparkSession, data_dir: str) -> tuple[Table, HighWat
     return copy_table(spark, data_dir, "station_data"), HighWaterMark(spark, tracker)
 
 
+def _up_to(reports: DataFrame, time: datetime | None) -> DataFrame:
+    return reports.where(F.coalesce("loaded_time", moment(time)) <= moment(time))
+
+
+def _merge(incoming: DataFrame, target: Table) -> DataFrame:
+    """Leave one row per key, the incoming one if that is later; return the rows that this sets."""
+    is_new, is_later = F.col("target").isNull(), _source_is_later()
+    changes = materialize(
+        _compare(incoming, target.read())
+        .where(is_new | is_later | (F.col("old_rows") > 1))
+        .select(
+            *_report(F.when(is_new | is_later, F.col("source")).otherwise(F.col("target"))),
+            F.when(is_new, "inserted").when(is_later, "updated").otherwise("kept").alias("action"),
+        )
+    )
+    _apply(changes, target)
+    return changes
+
+
+def _apply(changes: DataFrame, target: Table) -> None:
+    """Exchange the rows of the changed keys. Months without a change are not written."""
+    rows = changes.where("action != 'delete'").select(*STATION_REPORT.names)
+
+    def exchanged(stored: DataFrame) -> DataFrame:
+        kept = join_null_safe(stored, changes.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+        return kept.unionByName(rows)
+
+    if not changes.isEmpty():
+        target.revise(changes, exchanged)
+
+
 def _compare(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per key: each side's current values, and the target's least values and number of rows."""
     values = F.struct(*PRECEDENCE)

@@ -32,11 +32,16 @@ _SUMMARY = {
 }
 
 
-def backfill_history(messages: DataFrame, history: Table) -> DataFrame:
-    """Append and return the first-sent record of each city and time that the history lacks."""
+def backfill_history(
+    messages: DataFrame, history: Table, thinned_before: datetime | None = None
+) -> DataFrame:
+    """Append and return the first-sent record of each city and time that the history lacks.
+
+    Records from before ``thinned_before`` are not lacking: they live on as hourly summaries.
+    """
     details = [name for name in WEATHER_RECORD.names if name not in _KEY]
     replayed = materialize(
-        usable_records(messages, keep=_SEND_ORDER)
+        _not_before(usable_records(messages, keep=_SEND_ORDER), thinned_before)
         .groupBy(*_KEY)
         .agg(F.min(F.struct(*_SEND_ORDER, *details)).alias("first"), F.count("*").alias("copies"))
         .select(*_KEY, "first.*", "copies")
@@ -49,7 +54,7 @@ def backfill_history(messages: DataFrame, history: Table) -> DataFrame:
     usable = replayed.agg(F.sum("copies")).first()[0] or 0
     records, carrying = missing.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
     log.info(
-        "Replay: %d messages unusable, %d stored already, %d added, %d repeats of added ones",
+        "Replay: %d messages unusable or too old, %d stored already, %d added, %d repeats of those",
         messages.count() - usable,
         usable - carrying,
         records,
@@ -65,7 +70,7 @@ def compact_days(records: DataFrame, compacted: ParquetTable) -> None:
     """
 
     def rows_per_day(rows: DataFrame) -> dict:
-        return dict(rows.groupBy(F.col("loaded_time").cast("date")).count().collect())
+        return dict(rows.groupBy(by_day("loaded_time").label()).count().collect())
 
     def confirm(written: DataFrame) -> None:
         if rows_per_day(written) != rows_per_day(records):
@@ -74,6 +79,18 @@ def compact_days(records: DataFrame, compacted: ParquetTable) -> None:
     compacted.replace_partitions(records, check=confirm)
 
 
+def absorb_records(
+    records: DataFrame, history: ParquetTable, thinned_before: datetime | None = None
+) -> None:
+    """Compact the stream's records into the history. Repeating this changes no row.
+
+    Rows that only the history holds, such as backfilled ones, stay. Thinned ones do not come back.
+    """
+    fresh = _not_before(records, thinned_before)
+    stored = history.read(history.partitions_of(fresh))
+    compact_days(fresh.unionByName(stored.exceptAll(fresh)), history)
+
+
 def describe_days(compacted: DataFrame) -> DataFrame:
     """Rows, cities, time span and number of files of each day of a compacted history."""
     day = F.col("loaded_time").cast("date").alias("day")
@@ -102,26 +119,32 @@ def thin_history(
 ) -> None:
     """Turn the records before ``boundary`` into hourly summaries and drop them from the history.
 
-    Records without city or time move to ``quarantine``. The history changes last. Until then the
-    run keeps its number, so the next attempt supersedes whatever a stopped one wrote, even if the
-    boundary or the history has changed in between.
+    Records without city or time move to ``quarantine``, once, even if a compaction brings them
+    back. The history changes last, and only in the days that lose rows. Until then the run keeps
+    its number, so the next attempt supersedes whatever a stopped one wrote, even if the boundary
+    or the history has changed in between.
     """
     load = history.next_load("retention")
 
+    def of_finished_runs(table: ParquetTable) -> DataFrame:
+        return table.read().where(F.col("run") < load.number)
+
     def write(table: ParquetTable, rows: DataFrame) -> None:
         numbered = rows.withColumn("run", F.lit(load.number))
         if table.holds(load):
-            table.replace(table.read().where(F.col("run") < load.number).unionByName(numbered))
+            table.replace(of_finished_runs(table).unionByName(numbered))
         else:
             table.append(numbered, load)
 
-    records = history.read()
-    placed = records.where(present(*_KEY))
-    is_old = F.col("loaded_time") < moment(boundary)
-    old = _as_summaries(placed.where(is_old))
+    records, is_placed = history.read(), present(*_KEY)
+    stays = is_placed & (F.col("loaded_time") >= moment(boundary))
+    old = _as_summaries(records.where(is_placed & ~stays))
     write(hourly, _add_up(old.withColumn("period_start", floor_time(F.col("period_start"), HOUR))))
-    write(quarantine, records.where(~present(*_KEY)))
-    history.replace(placed.where(~is_old), load)
+    unplaced = records.where(~is_placed)
+    if quarantine.version:
+        unplaced = unplaced.exceptAll(of_finished_runs(quarantine).drop("run"))
+    write(quarantine, unplaced)
+    history.revise(records.where(~stays), lambda rows: rows.where(stays), load)
 
 
 def tiered_history(recent: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -169,6 +192,11 @@ def weather_retention(
     return tiered_history(history.read(), hourly.read())
 
 
+def _not_before(records: DataFrame, boundary: datetime | None) -> DataFrame:
+    time = F.col("loaded_time")
+    return records.where(time.isNull() | (time >= moment(boundary))) if boundary else records
+
+
 def _as_summaries(records: DataFrame) -> DataFrame:
     return records.select(
         "city",

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.feeds.weather import SUCCESS, holds_weather, parse_responses
+from skyledger.functions.documents import is_json_string
+from skyledger.functions.geometry import surface_km, to_point
+from skyledger.functions.measures import LATITUDE, LONGITUDE
+from skyledger.functions.text import folded
 from skyledger.functions.times import HOUR, SECOND, floor_time, whole_units
 from skyledger.operators.filters import present
-from skyledger.operators.runs import collapse_runs
+from skyledger.operators.runs import collapse_runs, combine_all
 from skyledger.sources.datasets import new_table, read_table
+from skyledger.workspace import materialize
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -73,6 +78,50 @@ def polling_gaps(history: DataFrame, patience: timedelta = HOUR) -> DataFrame:
     )
 
 
+def city_mismatches(responses: DataFrame, max_shift_km: float = 50) -> DataFrame:
+    """All answers to the requested names that ever got another name or a distant position.
+
+    A name's home is the first position given for it. Answers are first reduced to their distinct
+    positions, so the many answers of a busy city are never joined.
+    """
+    is_placed = LATITUDE.holds("document.coord.lat") & LONGITUDE.holds("document.coord.lon")
+    sightings = materialize(
+        parse_responses(responses.where(present("requested_city")))
+        .where(F.when(present("document.name"), is_json_string(F.col("body"), "name")))
+        .groupBy(
+            folded(F.col("requested_city")).alias("requested"),
+            folded(F.col("document.name")).alias("answered"),
+            F.when(is_placed, F.col("document.coord")).alias("position"),
+        )
+        .agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at"))
+        .toDF("requested", "answered", "position", "responses", "first_seen", "last_seen")
+    )
+    earliest = F.min(F.struct("first_seen", "position"))["position"].alias("home")
+    homes = sightings.where(present("position")).groupBy("requested").agg(earliest)
+    ends = [to_point(F.col(name)["lat"], F.col(name)["lon"]) for name in ("home", "position")]
+    finding = (
+        F.when(F.col("requested") != F.col("answered"), "other_name")
+        .when(F.col("shift_km") > max_shift_km, "moved")
+        .otherwise("as_requested")
+    )
+    pairs = (
+        sightings.join(homes, "requested", "left")
+        .groupBy("requested", "answered")
+        .agg(
+            *combine_all({"responses": F.sum, "first_seen": F.min, "last_seen": F.max}),
+            F.max(F.when(present("position"), surface_km(*ends))).alias("shift_km"),
+        )
+        .withColumn("finding", finding)
+    )
+    return pairs.join(pairs.where("finding != 'as_requested'"), "requested", "left_semi")
+
+
+def weather_requested_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested names for which the weather service answers with another or a changing city."""
+    archived, landed = (read_table(spark, data_dir, n) for n in ("api_archive", "api_responses"))
+    return city_mismatches(archived.union(landed))
+
+
 def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the responses that yield no message in a quarantine, and list them with the reason."""
     quarantine = new_table(spark, "response_quarantine")

@@ -65,6 +65,7 @@ LOADED_READING = record(SENSOR_READING, source_file=TEXT)
 
 TABLES = {
     "api_responses": API_RESPONSE,
+    "api_archive": API_RESPONSE,
     "weather_messages": MESSAGE,
     "weather_history": WEATHER_RECORD,
     "station_data": STATION_REPORT,

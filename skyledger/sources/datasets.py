@@ -4,6 +4,8 @@ Jobs that run on a data folder never write to it. Their targets are new tables i
 working space, which start as copies where the job needs existing content.
 """
 
+import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from urllib.parse import urlparse
@@ -14,12 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.schemas import TABLES
 from skyledger.session import is_single_process
 from skyledger.sources.jdbc import JdbcStore
-from skyledger.sources.parquet import ParquetStore, ParquetTable, Partitioning
+from skyledger.sources.parquet import LAYOUTS, ParquetStore, ParquetTable, Partitioning
 from skyledger.sources.tables import Store
 from skyledger.workspace import new_folder
 
-# About as many rows as the embedded database takes in within ten seconds.
-EMBEDDED_DATABASE_ROWS = 200_000
+log = logging.getLogger(__name__)
+
+DATABASE_SETTING = "spark.skyledger.scratchDatabase"
+# A scratch database need not survive a crash, so it does not wait for the disk.
+_EMBEDDED_TUNING = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "67108864",
+    "derby.storage.checkpointInterval": "134217728",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +47,7 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
 
 def copy_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
     """A writable copy of one table. It shares the original's files, so copying costs nothing."""
-    table = ParquetTable(spark, new_folder(spark, name), TABLES[name])
+    table = ParquetTable(spark, new_folder(spark, name), TABLES[name], LAYOUTS.get(name))
     return table.adopt(f"{data_dir}/{name}.parquet")
 
 
@@ -46,19 +59,33 @@ def new_table(
 
 
 @contextmanager
-def new_database(spark: SparkSession, expected_rows: int) -> Iterator[Store]:
+def new_database(spark: SparkSession) -> Iterator[Store]:
     """An empty relational store for a run on a data folder, closed after the block.
 
-    It is the embedded Derby database that ships with Spark where that can serve: only its own
-    process sees it, and one process should not hold much. Otherwise Parquet tables stand in.
+    ``spark.skyledger.scratchDatabase`` chooses it: ``embedded`` for the Derby database that ships
+    with Spark, ``parquet`` for Parquet tables, or a JDBC URL in which ``{run}`` becomes a new name.
+    Only its own process sees the embedded one, so it is the default of local sessions alone.
     """
     folder = new_folder(spark, "relational")
     on_this_machine = is_single_process(spark) and urlparse(folder).scheme in ("", "file")
-    if not on_this_machine or expected_rows > EMBEDDED_DATABASE_ROWS:
+    choice = spark.conf.get(DATABASE_SETTING, "embedded" if on_this_machine else "parquet")
+    if choice == "embedded":
+        with _embedded_database(spark, urlparse(folder).path) as database:
+            yield database
+    elif choice == "parquet":
+        log.warning("Parquet tables stand in for a database; %s can name one", DATABASE_SETTING)
         yield ParquetStore(spark, folder)
-        return
-    url = f"jdbc:derby:{urlparse(folder).path}"
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    elif choice.startswith("jdbc:") and "{run}" in choice:
+        yield JdbcStore(spark, choice.replace("{run}", uuid.uuid4().hex))
+    else:
+        raise ValueError(f"{DATABASE_SETTING} must be embedded, parquet or a JDBC URL with {{run}}")
+
+
+@contextmanager
+def _embedded_database(spark: SparkSession, path: str) -> Iterator[JdbcStore]:
+    url = f"jdbc:derby:{path}"
+    for name, value in _EMBEDDED_TUNING.items():
+        spark._jvm.System.setProperty(name, value)
     try:
         yield JdbcStore(spark, f"{url};create=true")
     finally:

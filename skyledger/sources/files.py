@@ -1,49 +1,158 @@
-"""Listing, copying and fingerprinting whole files. The bytes move in tasks, chunk by chunk."""
+"""Listing, reading, copying and fingerprinting files by name. The bytes move in tasks.
+
+Spark's file sources take names as patterns, skip those that begin with a dot or an underscore and
+refuse a colon. Here a name is only data in a column, so every file is reached, and just once.
+"""
 
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
+from skyledger.functions.times import from_epoch_micros
 from skyledger.schemas import LONG, TEXT, record
+from skyledger.sources.filesystem import Location
 
 LISTED_FILE = record(file_name=TEXT, listed_bytes=LONG, modified_ns=LONG)
-_OUTCOME = record(size_bytes=LONG, sha256=TEXT, error=TEXT)
+PIECE_BYTES = 1 << 20
+
+_COPY = record(size_bytes=LONG, sha256=TEXT, error=TEXT)
+_PROBE = record(head=BinaryType(), edges=TEXT, known_edges=TEXT, error=TEXT)
 _NAMES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 32
 _CHUNK_BYTES = 1 << 20
+_EDGE_BYTES = 1 << 16
+_HEAD_BYTES = 128
+
+
+class Folder:
+    """A folder that tasks can reach. Its path is resolved the way Spark resolves it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        uri = Location(spark, folder).uri().replace("s3a://", "s3://", 1)
+        self.file_system, self.path = fs.FileSystem.from_uri(uri)
+
+    def entries(self) -> Iterator[tuple[str, int, int]]:
+        """Name, size and modification time of each file. A mounted folder is read page by page."""
+        if not isinstance(self.file_system, fs.LocalFileSystem):
+            found = self.file_system.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
+            yield from ((f.base_name, f.size, f.mtime_ns) for f in found if f.is_file)
+        elif os.path.isdir(self.path):
+            with os.scandir(self.path) as items:
+                for item in filter(lambda item: item.is_file(), items):
+                    with suppress(FileNotFoundError):
+                        yield item.name, item.stat().st_size, item.stat().st_mtime_ns
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self.file_system.open_input_file(f"{self.path}/{name}")
 
+    def chunks(self, name: str, size: int) -> Iterator[bytes]:
+        """The first ``size`` bytes of a file."""
+        with self.open(name) as file:
+            for start in range(0, size, _CHUNK_BYTES):
+                yield _read_exactly(file, start, min(start + _CHUNK_BYTES, size))
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder written the way Spark expects it."""
-    if ":" not in folder.partition("/")[0]:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    def write(self, name: str, chunks: Iterator[bytes]) -> None:
+        """Write a file that appears complete or not at all."""
+        path = f"{self.path}/{name}"
+        parent = path.rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}.part"
+        self.file_system.create_dir(parent)
+        try:
+            with self.file_system.open_output_stream(draft, compression=None) as stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+            self.file_system.move(draft, path)
+        except OSError:
+            with suppress(OSError):
+                self.file_system.delete_file(draft)
+            raise
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a folder, with the empty and hidden ones that Spark's scans skip.
+    """The files directly in a folder, empty and hidden ones included.
 
     A task lists the folder each time the frame is computed, so the names are no part of the plan.
+    The functions below take such a listing, and see each file as long as it was then.
     """
+    source = Folder(spark, folder)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = open_folder(folder)
-        entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        found = ((item.base_name, item.size, item.mtime_ns) for item in entries if item.is_file)
-        for rows in batched(found, _NAMES_PER_BATCH):
+        for rows in batched(source.entries(), _NAMES_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), to_arrow_schema(LISTED_FILE))
 
     return spark.range(1, numPartitions=1).mapInArrow(listing, LISTED_FILE)
 
 
+def probe_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each file's first bytes as ``head`` and two digests, or the ``error`` of reading it.
+
+    ``edges`` digests the start and the end of the file, and ``known_edges`` those of its first
+    ``known_bytes``. A file has only grown if the latter equals its earlier ``edges``. A row
+    without a size stands for a file that is gone, and gets nulls.
+    """
+    source = Folder(listing.sparkSession, folder)
+
+    def probe(row: dict) -> dict:
+        size, known = row["listed_bytes"], row["known_bytes"]
+        if size is None:
+            return {}
+        with source.open(row["file_name"]) as file:
+            return {
+                "head": _read_exactly(file, 0, min(size, _HEAD_BYTES)),
+                "edges": _edges(file, size),
+                "known_edges": _edges(file, known) if known and known <= size else None,
+            }
+
+    probed = _for_each_file(listing, _reporting_errors(probe), _PROBE, "file_name")
+    return probed.withColumn("head", F.col("head").cast("string"))
+
+
+def read_pieces(listing: DataFrame, folder: str) -> DataFrame:
+    """Each file's lines from ``first_byte`` on, as rows whose ``content`` holds whole lines.
+
+    Different tasks read the pieces of a large file. A line belongs to the piece where it starts.
+    """
+    source = Folder(listing.sparkSession, folder)
+    piece_bytes = PIECE_BYTES
+
+    def read(row: dict) -> dict:
+        with source.open(row["file_name"]) as file:
+            ends = row["piece"], row["piece"] + piece_bytes
+            start, stop = (_line_start(file, end, row["listed_bytes"]) for end in ends)
+            return {"content": _read_exactly(file, start, stop)}
+
+    starts = F.sequence("first_byte", F.col("listed_bytes") - 1, F.lit(piece_bytes))
+    pieces = listing.where("first_byte < listed_bytes").withColumn("piece", F.explode(starts))
+    filled = _for_each_file(pieces, read, record(content=BinaryType()), "file_name", "piece")
+    return filled.withColumn("content", F.col("content").cast("string")).drop("piece")
+
+
+def read_whole_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Small text files as rows of :data:`skyledger.schemas.LANDED_FILE`."""
+    source = Folder(listing.sparkSession, folder)
+
+    def read(row: dict) -> dict:
+        return {"content": b"".join(source.chunks(row["file_name"], row["listed_bytes"]))}
+
+    filled = _for_each_file(listing, read, record(content=BinaryType()), "file_name")
+    return filled.select("file_name", landing_time(), F.col("content").cast("string"))
+
+
+def landing_time() -> Column:
+    """When a listed file was last written to, as ``landed_at``."""
+    return from_epoch_micros(F.expr("modified_ns div 1000")).alias("landed_at")
+
+
 def fingerprint_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add ``size_bytes`` and ``sha256`` of each listed file, or the ``error`` of reading it."""
     nothing_to_copy = listing.withColumn("_target", F.lit(None).cast("string"))
@@ -56,53 +165,68 @@ def copy_files(listing: DataFrame, folder: str, target_folder: str, target_name:
     A file without a target name is only fingerprinted. A failure is reported in ``error`` and does
     not stop the others. Copies appear complete or not at all, so a task can be repeated safely.
     """
-    result = record(listing.schema, _OUTCOME)
+    source, target = (Folder(listing.sparkSession, each) for each in (folder, target_folder))
+
+    def copy(row: dict) -> dict:
+        size, new_name = row["listed_bytes"], row[target_name]
+        chunks = source.chunks(row["file_name"], size)
+        if new_name is not None:
+            target.write(new_name, chunks)
+            chunks = target.chunks(new_name, size)
+        digest = hashlib.sha256()
+        for chunk in chunks:
+            digest.update(chunk)
+        return {"size_bytes": size, "sha256": digest.hexdigest()}
+
+    return _for_each_file(listing, _reporting_errors(copy), _COPY, "file_name")
+
 
-    def handle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = _Folder(folder), _Folder(target_folder)
+def _for_each_file(
+    listing: DataFrame, handle: Callable[[dict], dict], added: StructType, *spread_by: str
+) -> DataFrame:
+    result = record(listing.schema, added)
+
+    def handle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = zip(batch["file_name"].to_pylist(), batch[target_name].to_pylist())
-            outcomes = [_transfer(source, name, target, new_name) for name, new_name in names]
-            added = pa.RecordBatch.from_pylist(outcomes, to_arrow_schema(_OUTCOME))
-            yield pa.record_batch(batch.columns + added.columns, result.names)
+            for first in range(0, len(batch), _FILES_PER_BATCH):
+                files = batch.slice(first, _FILES_PER_BATCH)
+                outcomes = [handle(row) for row in files.to_pylist()]
+                columns = pa.RecordBatch.from_pylist(outcomes, to_arrow_schema(added)).columns
+                yield pa.record_batch(files.columns + columns, result.names)
 
     tasks = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(tasks, "file_name").mapInArrow(handle, result)
+    return listing.repartition(tasks, *spread_by).mapInArrow(handle_all, result)
 
 
-class _Folder:
-    def __init__(self, folder: str):
-        self._files, self._path = open_folder(folder)
+def _reporting_errors(handle: Callable[[dict], dict]) -> Callable[[dict], dict]:
+    def guarded(row: dict) -> dict:
+        try:
+            return handle(row)
+        except OSError as error:
+            return {"error": str(error)}
 
-    def chunks(self, name: str) -> Iterator[bytes]:
-        with self._files.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                yield chunk
+    return guarded
 
-    def write(self, name: str, chunks: Iterator[bytes]) -> None:
-        path = f"{self._path}/{name}"
-        parent = path.rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}.part"
-        self._files.create_dir(parent)
-        try:
-            with self._files.open_output_stream(draft, compression=None) as stream:
-                for chunk in chunks:
-                    stream.write(chunk)
-            self._files.move(draft, path)
-        except OSError:
-            with suppress(OSError):
-                self._files.delete_file(draft)
-            raise
 
+def _read_exactly(file: pa.NativeFile, start: int, stop: int) -> bytes:
+    content = file.read_at(stop - start, start)
+    if len(content) < stop - start:
+        raise OSError("A file has shrunk since it was listed")
+    return content
 
-def _transfer(source: _Folder, name: str, target: _Folder, new_name: str | None) -> dict:
-    digest, size = hashlib.sha256(), 0
-    try:
-        if new_name is not None:
-            target.write(new_name, source.chunks(name))
-        for chunk in source.chunks(name) if new_name is None else target.chunks(new_name):
-            digest.update(chunk)
-            size += len(chunk)
-    except OSError as error:
-        return {"error": str(error)}
-    return {"size_bytes": size, "sha256": digest.hexdigest()}
+
+def _edges(file: pa.NativeFile, size: int) -> str:
+    edge = min(size, _EDGE_BYTES)
+    both = _read_exactly(file, 0, edge) + _read_exactly(file, size - edge, size)
+    return hashlib.sha256(both).hexdigest()
+
+
+def _line_start(file: pa.NativeFile, position: int, size: int) -> int:
+    """Where the first line at or after ``position`` starts; ``size`` if there is none."""
+    if position == 0:
+        return 0
+    for start in range(position - 1, size, _EDGE_BYTES):
+        found = _read_exactly(file, start, min(start + _EDGE_BYTES, size)).find(b"\n")
+        if found >= 0:
+            return start + found + 1
+    return size

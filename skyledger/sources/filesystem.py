@@ -28,6 +28,10 @@ class Location:
         longer.path, longer._handle = self.path + ending, self._handle.suffix(ending)
         return longer
 
+    def uri(self) -> str:
+        """The full address. A path without a scheme lies on the session's default file system."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

@@ -1,17 +1,10 @@
-"""Folders into which files keep arriving, read at once or watched as a stream."""
+"""Folders into which Parquet files keep arriving, read at once or watched as a stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.functions.times import from_instant
-from skyledger.session import shuffle_partitions
 from skyledger.sources.filesystem import Location
 
-BATCH_BYTES_PER_TASK = 128 << 20
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def read_parquet_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files in and below a folder; no rows if there are none."""
@@ -20,81 +13,11 @@ def read_parquet_folder(spark: SparkSession, folder: str, schema: StructType) ->
 
 
 def watch_parquet_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files in and below a folder as a stream."""
-    reader = _file_stream(spark).schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files in and below a folder as a stream, however old they are."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.parquet(_existing(spark, folder))
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``file_name``, ``in_first_split`` and ``line`` of the files whose name ends in ``suffix``.
-
-    Lines end in LF or CRLF. A large file is split among tasks like any text input.
-    """
-    reader = spark.read.options(pathGlobFilter=f"*{suffix}", lineSep="\n")
-    return _as_lines(reader.text(_existing(spark, folder)))
-
-
-def watch_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """:func:`read_lines` as a stream, which delivers each file once and within one batch.
-
-    A large backlog comes in several batches, each about as large as the cluster handles at once.
-    """
-    reader = _small_file_stream(spark, suffix).options(
-        lineSep="\n", maxBytesPerTrigger=BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
-    )
-    return _as_lines(reader.text(_existing(spark, folder)))
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Small text files, unless empty, with the columns of :data:`skyledger.schemas.LANDED_FILE`."""
-    return _as_files(spark.read.text(_existing(spark, folder), wholetext=True))
-
-
-def watch_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """:func:`read_whole_files` as a stream of the files whose name ends in ``suffix``."""
-    reader = _small_file_stream(spark, suffix)
-    return _as_files(reader.text(_existing(spark, folder), wholetext=True))
-
-
-def _file_stream(spark: SparkSession) -> DataStreamReader:
-    """By default, Spark would ignore files that are a week older than the newest one."""
-    return spark.readStream.option("maxFileAge", "36500d")
-
-
-def _small_file_stream(spark: SparkSession, suffix: str) -> DataStreamReader:
-    """By default, Spark would spend a task on looking up each single file of a batch.
-
-    That can only be changed for the whole session, so a value that is already set there stays.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return _file_stream(spark).option("pathGlobFilter", f"*{suffix}")
-
-
-def _as_files(text: DataFrame) -> DataFrame:
-    return text.select(
-        _file_name(),
-        from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("content"),
-    )
-
-
-def _as_lines(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-    return text.select(
-        _file_name(),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        without_return.otherwise(value).alias("line"),
-    )
-
-
-def _file_name() -> Column:
-    """Spark reports the name percent-encoded, with a plus sign standing for itself."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
 def _existing(spark: SparkSession, folder: str) -> str:
     location = Location(spark, folder)
     if not location.exists():

@@ -6,7 +6,8 @@ shift by its own zone.
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from calendar import monthrange
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.times import month_of
 from skyledger.schemas import TIME
-from skyledger.sources.parquet import no_rows
+from skyledger.sources.parquet import LAYOUTS, no_rows
 from skyledger.sources.tables import Load, Table
 
 log = logging.getLogger(__name__)
@@ -116,17 +118,30 @@ class JdbcTable(Table):
 
     def read_after(self, column: str | None, cutoff: datetime | None) -> DataFrame:
         """The database applies the cutoff, and each connection reads one range of ``column``."""
-        store = self._store
-        if not store.has_table(self._name):
-            return no_rows(store.spark, self._schema)
-        as_text = ", ".join(f"`{name}` STRING" for name in self._times)
-        rows = store.spark.read.jdbc(
-            store.url,
-            self._name,
-            predicates=self._ranges(column, cutoff) if column else None,
-            properties={**_READING, **store.properties, "customSchema": as_text},
-        )
-        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
+        if not self._store.has_table(self._name):
+            return self._read_where([])
+        return self._read_where(self._ranges(column, cutoff) if column else ["1 = 1"])
+
+    def read_within(self, column: str, spans: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+        return self._read_where([self._between(column, *span) for span in spans])
+
+    def revise(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Of a table with a layout, only the affected months are deleted and inserted."""
+        if (layout := LAYOUTS.get(self._name)) is None:
+            super().revise(affected, change)
+            return
+
+        def in_month(first: datetime | None) -> str:
+            if first is None:
+                return f"{self._store.quote(layout.column)} IS NULL"
+            last_day = first.replace(day=monthrange(first.year, first.month)[1])
+            last = datetime.combine(last_day, datetime.max.time())
+            return self._between(layout.column, first, last)
+
+        months = affected.select(month_of(F.col(layout.column)).cast(TIME)).distinct().collect()
+        conditions = [in_month(first) for (first,) in months]
+        deletions = [f"DELETE FROM {self._name} WHERE {each}" for each in conditions]
+        self._publish(change(self._read_where(conditions)), *deletions)
 
     def greatest(self, column: str) -> datetime | None:
         text = self._aggregate(f"MAX({self._store.quote(column)})")
@@ -145,6 +160,21 @@ class JdbcTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._publish(rows, f"DELETE FROM {self._name}")
 
+    def _read_where(self, conditions: list[str]) -> DataFrame:
+        """The rows that meet any of some exclusive conditions, each read by a task of its own."""
+        store = self._store
+        if not conditions or not store.has_table(self._name):
+            return no_rows(store.spark, self._schema)
+        as_text = ", ".join(f"`{name}` STRING" for name in self._times)
+        properties = {**_READING, **store.properties, "customSchema": as_text}
+        rows = store.spark.read.jdbc(
+            store.url, self._name, predicates=conditions, properties=properties
+        )
+        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
+
+    def _between(self, column: str, first: datetime, last: datetime) -> str:
+        return f"{self._store.quote(column)} BETWEEN '{first}' AND '{last}'"
+
     def _aggregate(self, expression: str) -> str | None:
         if not self._store.has_table(self._name):
             return None

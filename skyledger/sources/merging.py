@@ -1,36 +1,46 @@
-"""Upserts into partitioned Parquet tables that rewrite only the partitions they touch."""
+"""Keeping partitioned Parquet tables current at a cost that follows the size of the change."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.parquet import ParquetTable, Partition
 from skyledger.sources.tables import Load
 from skyledger.workspace import cached
 
+APPENDS_PER_COMPACTION = 64
+
 
 def merge_into(
-    table: ParquetTable,
-    changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    load: Load | None = None,
-) -> list[date | None]:
-    """Rewrite the touched partitions as ``merge(stored, changes)`` and return them.
+    table: ParquetTable, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Rewrite the touched partitions as ``merge(stored, changes)``.
 
     ``changes`` must already be in merged form, since a new table takes them as they are.
     """
     if table.version == 0:
-        table.append(changes, load)
-        return table.partitions()
+        table.append(changes)
+        return
     with cached(changes):
-        touched = table.partitions_of(changes)
-        table.replace_partitions(merge(table.read(touched), changes), load, clear=touched)
-    return touched
+        table.revise(changes, lambda stored: merge(stored, changes))
+
+
+@dataclass(frozen=True)
+class FoldedTable:
+    """Aggregates that are appended as partial results and folded together on reading.
+
+    ``fold`` must accept its own results and keep a row in its partition. A late row then costs one
+    small file, and a partition is rewritten only after many batches have added to it.
+    """
+
+    parts: ParquetTable
+    fold: Callable[[DataFrame], DataFrame]
 
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        return self.fold(self.parts.read(partitions))
 
-def fold_into(
-    table: ParquetTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load
-) -> list[date | None]:
-    """Add ``rows`` to a table of aggregates, where ``reduce`` accepts its own results."""
-    return merge_into(table, reduce(rows), lambda old, new: reduce(old.unionByName(new)), load)
+    def add(self, rows: DataFrame, load: Load) -> None:
+        self.parts.append(self.fold(rows), load)
+        if scattered := self.parts.partitions(least_writes=APPENDS_PER_COMPACTION):
+            self.parts.rewrite(scattered, self.read(scattered))

@@ -56,24 +56,38 @@ class Outbox(Journal):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._own_snapshots: dict[Load, Location] = {}
-
-    def stage(self, rows: DataFrame, *figures: Column, **notes) -> Entry:
-        """Freeze rows. Their ``size`` and the aggregates in ``figures`` are noted on the way."""
-        name, observed = uuid.uuid4().hex, Observation()
-        counted = rows.observe(observed, F.count("*").alias("size"), *figures)
-        snapshot = Location(self._spark, f"{self._folder}/rows/{name}")
-        counted.write.parquet(snapshot.path)
-        entry = self.open(rows=name, schema=rows.schema.jsonValue(), **observed.get, **notes)
-        self._own_snapshots[entry.load] = snapshot
+        self._own_snapshots: dict[Load, list[Location]] = {}
+
+    def stage(
+        self, rows: DataFrame, *figures: Column, attachment: DataFrame | None = None
+    ) -> Entry:
+        """Freeze rows and any ``attachment``. The rows' ``size`` and ``figures`` are noted."""
+        observed, snapshots = Observation(), []
+
+        def freeze(frame: DataFrame) -> tuple[str, dict]:
+            name = uuid.uuid4().hex
+            snapshots.append(Location(self._spark, f"{self._folder}/rows/{name}"))
+            frame.write.parquet(snapshots[-1].path)
+            return name, frame.schema.jsonValue()
+
+        name, schema = freeze(rows.observe(observed, F.count("*").alias("size"), *figures))
+        attached = None if attachment is None else freeze(attachment)
+        entry = self.open(rows=name, schema=schema, attachment=attached, **observed.get)
+        self._own_snapshots[entry.load] = snapshots
         return entry
 
     def finish(self, entry: Entry) -> None:
         """Also removes the entry's rows, if this very run froze them."""
         super().finish(entry)
-        if snapshot := self._own_snapshots.pop(entry.load, None):
+        for snapshot in self._own_snapshots.pop(entry.load, ()):
             snapshot.remove()
 
     def rows(self, entry: Entry) -> DataFrame:
-        schema = StructType.fromJson(entry.notes["schema"])
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/rows/{entry.notes['rows']}")
+        return self._read(entry.notes["rows"], entry.notes["schema"])
+
+    def attachment(self, entry: Entry) -> DataFrame:
+        return self._read(*entry.notes["attachment"])
+
+    def _read(self, name: str, schema: dict) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(f"{self._folder}/rows/{name}")

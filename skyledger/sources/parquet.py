@@ -22,7 +22,9 @@ from skyledger.sources.tables import Load, Table
 
 _WHOLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FIRST_PARTITION, _LAST_PARTITION = "1900-01-01", "2100-01-01"
+
+# A day, or the first day of a month. As text it can also name the years that Python's dates lack.
+Partition = date | str | None
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,10 @@ class Partitioning:
     column: str
     monthly: bool
 
-    def date_of(self, when: Column) -> Column:
-        """Absurd times share the first or last partition, so their number is bounded."""
-        first, last = (F.lit(end).cast("date") for end in (_FIRST_PARTITION, _LAST_PARTITION))
-        day = month_of(when) if self.monthly else when.cast("date")
-        return F.when(when.isNotNull(), F.least(F.greatest(day, first), last))
+    def label(self) -> Column:
+        """Each row's partition as text."""
+        when = F.col(self.column)
+        return (month_of(when) if self.monthly else when.cast("date")).cast("string")
 
 
 def by_day(column: str) -> Partitioning:
@@ -48,6 +49,14 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("in_month", column, monthly=True)
 
 
+# The tables of a store that later corrections revise, and how they are split for that.
+LAYOUTS = {
+    "final_station": by_month("date"),
+    "weather_station_data": by_month("date"),
+    "weather_history": by_day("loaded_time"),
+}
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from any plan."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
@@ -79,7 +88,7 @@ class ParquetTable(Table):
         """How many writes the table has seen."""
         return len(self._versions)
 
-    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows of all or some partitions. Later writes do not change the frame."""
         state = self._state()
         if state["schema"] is None:
@@ -88,20 +97,18 @@ class ParquetTable(Table):
         paths = [path for key in keys for path in state["folders"].get(key, [])]
         return self._scan(paths, StructType.fromJson(state["schema"]))
 
-    def partitions(self) -> list[date | None]:
-        """The partitions that hold rows."""
-        keys = self._state()["folders"].keys() - {_WHOLE}
-        return [None if key == _NULL_PARTITION else date.fromisoformat(key) for key in sorted(keys)]
+    def holds_rows(self) -> bool:
+        return self.version > 0 and not self.read().isEmpty()
 
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions into which ``rows`` fall: a list of calendar days or months."""
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+    def partitions(self, least_writes: int = 1) -> list[Partition]:
+        """The partitions that hold rows from at least so many writes."""
+        folders = self._state()["folders"]
+        keys = [key for key in folders if key != _WHOLE and len(folders[key]) >= least_writes]
+        return [None if key == _NULL_PARTITION else key for key in sorted(keys)]
 
-    def partitions_from(self, rows: DataFrame, when: Column) -> list[date]:
-        """The stored partitions from that of the earliest ``when`` in ``rows`` onwards."""
-        stored = [day for day in self.partitions() if day]
-        first = stored and rows.agg(self._partitioning.date_of(F.min(when))).first()[0]
-        return [day for day in stored if first and day >= first]
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions into which ``rows`` fall: a list of calendar days or months."""
+        return [row[0] for row in rows.select(self._partitioning.label()).distinct().collect()]
 
     def next_load(self, writer: str) -> Load:
         """The first load of that writer which the table does not hold."""
@@ -117,31 +124,47 @@ class ParquetTable(Table):
         return self
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        self.rewrite((), rows, load)
+
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+        self._change(rows, load, lambda old, new: new)
+
+    def rewrite(
+        self, partitions: Collection[Partition], rows: DataFrame, load: Load | None = None
+    ) -> None:
+        """Empty some partitions and append ``rows``, which may fall into any, in one step."""
+        emptied = {_key(value) for value in partitions}
+
         def both(old: dict, new: dict) -> dict:
-            return {key: old.get(key, []) + new.get(key, []) for key in old | new}
+            kept = {key: paths for key, paths in old.items() if key not in emptied}
+            return {key: kept.get(key, []) + new.get(key, []) for key in kept | new}
 
         self._change(rows, load, both)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
-        self._change(rows, load, lambda old, new: new)
+    def revise(
+        self,
+        affected: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+    ) -> None:
+        """Adopted data is not split yet, so its first revision writes the whole table."""
+        if self._partitioning is None or _WHOLE in self._state()["folders"]:
+            self.replace(change(self.read()), load)
+        else:
+            touched = self.partitions_of(affected)
+            self.rewrite(touched, change(self.read(touched)), load)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         load: Load | None = None,
-        clear: Collection[date | None] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Exchange the partitions that ``rows`` fall into and those in ``clear``, and no others.
+        """Exchange the partitions that ``rows`` fall into, and no others.
 
         ``check`` sees the written rows before they become visible and may raise to discard them.
         """
-        cleared = {_key(value) for value in clear}
-
-        def exchanged(old: dict, new: dict) -> dict:
-            return {key: paths for key, paths in old.items() if key not in cleared} | new
-
-        self._change(rows, load, exchanged, check)
+        self._change(rows, load, lambda old, new: old | new, check)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention rule to expire.
@@ -151,9 +174,6 @@ class ParquetTable(Table):
         data = self._root / "data"
         return sorted(f"{data.path}/{name}" for name in _unused(data.names(), self._state()))
 
-    def _partition(self) -> Column:
-        return self._partitioning.date_of(F.col(self._partitioning.column))
-
     def _change(self, rows: DataFrame, load: Load | None, arrange: Callable, check=None) -> None:
         """Write rows and commit ``arrange(old, new)``, where both list the folders by partition."""
         if self.holds(load):
@@ -175,7 +195,7 @@ class ParquetTable(Table):
             return {_WHOLE: [folder.path]}
         name = self._partitioning.name
         # Rebalancing gives a small partition one file and splits a large one into even files.
-        spread = rows.withColumn(name, self._partition()).hint("rebalance", name)
+        spread = rows.withColumn(name, self._partitioning.label()).hint("rebalance", name)
         spread.write.partitionBy(name).parquet(folder.path)
         return {
             child.removeprefix(f"{name}="): [f"{folder.path}/{child}"]
@@ -222,7 +242,7 @@ class ParquetStore:
     folder: str
 
     def table(self, name: str, schema: StructType | None = None) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema, LAYOUTS.get(name))
 
 
 def _unused(folder_names: Collection[str], state: dict) -> set[str]:
@@ -230,5 +250,5 @@ def _unused(folder_names: Collection[str], state: dict) -> set[str]:
     return set(folder_names) - {part for path in live for part in path.split("/")}
 
 
-def _key(partition: date | None) -> str:
-    return _NULL_PARTITION if partition is None else partition.isoformat()
+def _key(partition: Partition) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)

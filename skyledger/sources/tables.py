@@ -1,6 +1,7 @@
 """What the jobs need from a table, wherever it is kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple, Protocol
 
@@ -33,6 +34,18 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Exchange the whole content. ``rows`` may be computed from the table itself."""
 
+    def revise(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by ``change(rows)``, which alters only rows like those in ``affected``.
+
+        A table that is split by time passes and rewrites just the parts into which these fall.
+        """
+        self.replace(change(self.read()))
+
+    def read_within(self, column: str, spans: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+        """The rows whose ``column`` lies in one of the disjoint spans, both ends included."""
+        between = f"`{column}` BETWEEN TIMESTAMP_NTZ '{{}}' AND TIMESTAMP_NTZ '{{}}'"
+        return self.read().where(" OR ".join(between.format(*span) for span in spans) or "false")
+
     def read_after(self, column: str, cutoff: datetime | None) -> DataFrame:
         """The rows whose ``column`` is strictly after ``cutoff``; all rows without a cutoff."""
         rows = self.read()
@@ -45,6 +58,9 @@ class Table(ABC):
     def count(self) -> int:
         return self.read().count()
 
+    def holds_rows(self) -> bool:
+        return self.count() > 0
+
 
 class Store(Protocol):
     """A database, warehouse or folder that holds tables by name."""

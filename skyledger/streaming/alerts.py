@@ -1,6 +1,6 @@
 """Alerts from the live weather feed: high wind, and temperatures never seen before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,8 @@ from skyledger.operators.filters import present
 from skyledger.operators.runs import collapse_runs
 from skyledger.schemas import DOUBLE, LOG_POSITION, LONG, TEXT, TIME, record
 from skyledger.sources.datasets import new_table, read_table
-from skyledger.sources.parquet import ParquetTable, by_day
+from skyledger.sources.merging import FoldedTable
+from skyledger.sources.parquet import ParquetTable, by_day, by_month
 from skyledger.sources.tables import Load, Table
 from skyledger.streaming.replay import feed_by_time, replay
 from skyledger.streaming.running import StreamOptions, for_each_batch
@@ -41,33 +42,48 @@ def wind_alerts(measured: DataFrame) -> DataFrame:
     return alerts.toDF(*WIND_ALERT.names)
 
 
+def alert_table(spark: SparkSession, folder: str) -> ParquetTable:
+    """The table that :func:`maintain_wind_alerts` keeps."""
+    return ParquetTable(spark, folder, WIND_ALERT, by_day("opened_at"))
+
+
 def maintain_wind_alerts(
     messages: DataFrame, alerts: ParquetTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep the alert table current, including the corrections that late messages bring.
 
-    A late calm point can split an old alert, so all points are kept, by day, beside the checkpoint.
-    A city is evaluated again from its earliest new point or the start of the alert then open.
+    A late calm point can split an old alert, so all points are kept by day beside the checkpoint,
+    with each city's first and last calm point of the day. No alert reaches across a calm point. So
+    a batch evaluates its days only as far as the calm points around them, and rewrites only the
+    days whose alerts have changed.
     """
-    points = ParquetTable(
-        messages.sparkSession, f"{options.checkpoint}/points", partitioning=by_day("loaded_time")
-    )
-
-    def renew(restarts: DataFrame, load: Load) -> None:
-        days = points.partitions_from(restarts, F.col("restart_at"))
-        reopened = points.read(days).join(restarts, "city").where("loaded_time >= restart_at")
-        settled = (
-            alerts.read()
-            .join(restarts, "city", "left")
-            .where("restart_at IS NULL OR opened_at < restart_at")
-        )
-        alerts.replace(settled.drop("restart_at").unionByName(wind_alerts(reopened)), load)
+    spark, folder = messages.sparkSession, options.checkpoint
+    points = ParquetTable(spark, f"{folder}/points", partitioning=by_day("loaded_time"))
+    calm_parts = ParquetTable(spark, f"{folder}/calms", partitioning=by_month("day"))
+    calms = FoldedTable(calm_parts, _calms_per_day)
+
+    def renew(stretches: DataFrame, load: Load) -> None:
+        def within(rows: DataFrame, time: str, how: str = "left_semi") -> DataFrame:
+            inside = f"""city = site AND date({time}) = day
+                AND (after IS NULL OR {time} > after) AND (until IS NULL OR {time} <= until)"""
+            return rows.join(stretches.withColumnRenamed("city", "site"), F.expr(inside), how)
+
+        days = points.partitions_of(stretches.withColumnRenamed("day", "loaded_time"))
+        before = within(alerts.read(days), "opened_at")
+        with cached(wind_alerts(within(points.read(days), "loaded_time"))) as now:
+            changed = alerts.partitions_of(before.subtract(now))
+            kept = within(alerts.read(changed), "opened_at", "left_anti")
+            unchanged = alerts.read(set(days) - set(changed))
+            alerts.rewrite(changed, kept.unionByName(now.subtract(unchanged)), load)
 
     def add_batch(batch: DataFrame, load: Load) -> None:
+        calm = F.when(F.col("wind_speed") < CLOSING_SPEED, F.col("loaded_time"))
+        by_date = {"day": F.to_date("loaded_time"), "first_calm": calm, "last_calm": calm}
         with cached(_wind_points(batch)) as fresh:
             points.append(fresh, load)
-            with cached(_restart_times(fresh, alerts.read())) as restarts:
-                renew(restarts, load)
+            calms.add(fresh.withColumns(by_date), load)
+            with cached(_stretches_around(fresh.withColumns(by_date), calms.read())) as stretches:
+                renew(stretches, load)
 
     measured = usable_records(messages).where(present("wind_speed"))
     return for_each_batch(measured.select("city", "loaded_time", "wind_speed"), add_batch, options)
@@ -115,7 +131,7 @@ def flag_deviations(
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic and return all high-wind alerts, open ones included."""
     feed = feed_by_time(read_table(spark, data_dir, "weather_messages"), "msg_time")
-    alerts = ParquetTable(spark, new_folder(spark, "wind_alerts"), WIND_ALERT)
+    alerts = alert_table(spark, new_folder(spark, "wind_alerts"))
     replay(lambda options: maintain_wind_alerts(feed.stream(), alerts, options), feed)
     return alerts.read()
 
@@ -133,9 +149,26 @@ def _wind_points(measured: DataFrame) -> DataFrame:
     return measured.groupBy("city", "loaded_time").agg(F.max("wind_speed").alias("wind_speed"))
 
 
-def _restart_times(batch: DataFrame, alerts: DataFrame) -> DataFrame:
-    """For each city of the batch, a time before which nothing changes and no alert is open."""
-    changed = batch.groupBy("city").agg(F.min("loaded_time").alias("restart_at"))
-    affected = alerts.join(changed, "city").where("closed_at IS NULL OR closed_at >= restart_at")
-    times = changed.union(affected.select("city", "opened_at"))
-    return times.groupBy("city").agg(F.min("restart_at").alias("restart_at"))
+def _calms_per_day(rows: DataFrame) -> DataFrame:
+    ends = F.min("first_calm").alias("first_calm"), F.max("last_calm").alias("last_calm")
+    return rows.groupBy("city", "day").agg(*ends)
+
+
+def _stretches_around(fresh: DataFrame, calms: DataFrame) -> DataFrame:
+    """From ``after`` the calm point before each fresh day ``until`` the next one, by day."""
+    in_order = Window.partitionBy("city").orderBy("day")
+    in_reverse = Window.partitionBy("city").orderBy(F.desc("day"))
+    bounded = calms.select(
+        "city",
+        "day",
+        F.max("last_calm").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
+        F.min("first_calm")
+        .over(in_reverse.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("until"),
+    )
+    stretches = bounded.join(fresh.select("city", "day").distinct(), ["city", "day"]).drop("day")
+    return (
+        stretches.distinct()
+        .join(calms.select("city", "day"), "city")
+        .where("(after IS NULL OR day >= date(after)) AND (until IS NULL OR day <= date(until))")
+    )

@@ -3,16 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.feeds.sensors import SUFFIX, landed_readings
+from skyledger.feeds.sensors import landed_readings
 from skyledger.schemas import API_RESPONSE, STATION_REPORT
 from skyledger.settings import Settings
-from skyledger.sources.folders import watch_parquet_folder, watch_whole_files
-from skyledger.sources.parquet import ParquetTable, Partitioning, by_day, by_month
+from skyledger.sources.folders import watch_parquet_folder
+from skyledger.sources.parquet import ParquetTable, Partitioning, by_day
 from skyledger.streaming import alerts, ingest, presence, summaries
-from skyledger.streaming.running import StreamOptions
+from skyledger.streaming.arrivals import Arrivals
+from skyledger.streaming.running import DEFAULT_INTERVAL, StreamGroup, StreamOptions
 from skyledger.workspace import materialize
 
 
@@ -31,14 +32,26 @@ class _Job:
     def folder(self) -> str:
         return self.settings.view_folder(self.name)
 
+    @property
+    def place(self) -> tuple[SparkSession, str]:
+        return self.settings.spark, self.folder
+
     def table(self, partitioning: Partitioning | None = None, suffix: str = "") -> ParquetTable:
         return ParquetTable(self.settings.spark, self.folder + suffix, partitioning=partitioning)
 
     def messages(self) -> DataFrame:
         return self.settings.topic().watch(self.options.start, self.options.checkpoint)
 
-    def files(self) -> DataFrame:
-        return watch_whole_files(self.settings.spark, self.settings.text("LANDING_DIR"), SUFFIX)
+    def on_files(
+        self,
+        start: Callable[[DataFrame, StreamOptions], StreamingQuery],
+        default_interval: str = DEFAULT_INTERVAL,
+    ) -> StreamGroup:
+        """Start a stream of the landed files, together with the relay that feeds it."""
+        options = self.settings.stream(self.name, default_interval)
+        landing, state = self.settings.text("LANDING_DIR"), f"{options.checkpoint}/arrivals"
+        arrivals = Arrivals(self.settings.spark, landing, state)
+        return StreamGroup([arrivals.relay(options.interval), start(arrivals.stream(), options)])
 
 
 def _distinct_records(job: _Job) -> StreamingQuery:
@@ -54,12 +67,12 @@ def _closed_hours(job: _Job) -> StreamingQuery:
 
 
 def _weather_windows(job: _Job) -> StreamingQuery:
-    windows = job.table(by_day("window_start"))
+    windows = summaries.window_table(*job.place)
     return summaries.maintain_windows(job.messages(), windows, job.options)
 
 
 def _wind_alerts(job: _Job) -> StreamingQuery:
-    table = ParquetTable(job.settings.spark, job.folder, alerts.WIND_ALERT)
+    table = alerts.alert_table(*job.place)
     return alerts.maintain_wind_alerts(job.messages(), table, job.options)
 
 
@@ -68,37 +81,45 @@ def _deviations(job: _Job) -> StreamingQuery:
     return alerts.flag_deviations(job.messages(), baselines, job.table(), job.options)
 
 
-def _sensor_comparison(job: _Job) -> StreamingQuery:
-    readings, table = landed_readings(job.files()), job.table(by_day("window_start"))
-    return summaries.maintain_comparison(readings, job.messages(), table, job.options)
+def _sensor_comparison(job: _Job) -> StreamGroup:
+    def start(files: DataFrame, options: StreamOptions) -> StreamingQuery:
+        table = summaries.comparison_table(*job.place)
+        return summaries.maintain_comparison(landed_readings(files), job.messages(), table, options)
+
+    return job.on_files(start)
+
 
+def _sensor_sessions(job: _Job) -> StreamGroup:
+    def start(files: DataFrame, options: StreamOptions) -> StreamingQuery:
+        table = presence.session_table(*job.place)
+        return presence.maintain_sessions(landed_readings(files), table, options)
 
-def _sensor_sessions(job: _Job) -> StreamingQuery:
-    table = presence.session_table(job.settings.spark, job.folder)
-    return presence.maintain_sessions(landed_readings(job.files()), table, job.options)
+    return job.on_files(start)
 
 
-def _sensor_alarms(job: _Job) -> StreamingQuery:
+def _sensor_alarms(job: _Job) -> StreamGroup:
     """Wall-clock timers need a stream that keeps running; a single pass goes by landing times."""
-    options = job.settings.stream(job.name, default_interval="10 seconds")
-    clock = "wall" if options.interval else "landing"
-    return presence.watch_for_silence(job.files(), job.folder, options, clock=clock)
+
+    def start(files: DataFrame, options: StreamOptions) -> StreamingQuery:
+        clock = "wall" if options.interval else "landing"
+        return presence.watch_for_silence(files, job.folder, options, clock=clock)
+
+    return job.on_files(start, default_interval="10 seconds")
 
 
 def _service_health(job: _Job) -> StreamingQuery:
-    folder, table = job.settings.text("RESPONSES_DIR"), job.table(by_day("window_start"))
+    folder = job.settings.text("RESPONSES_DIR")
     responses = watch_parquet_folder(job.settings.spark, folder, API_RESPONSE)
-    return summaries.maintain_service_health(responses, table, job.options)
+    return summaries.count_calls(responses, summaries.call_table(*job.place), job.options)
 
 
 def _station_months(job: _Job) -> StreamingQuery:
-    folder = job.settings.text("REPORTS_DIR")
+    folder, monthly = job.settings.text("REPORTS_DIR"), summaries.monthly_table(*job.place)
     reports = watch_parquet_folder(job.settings.spark, folder, STATION_REPORT)
-    current, monthly = job.table(by_month("day"), "_days"), job.table(by_month("month"))
-    return summaries.maintain_monthly_totals(reports, current, monthly, job.options)
+    return summaries.maintain_monthly_totals(reports, monthly, job.options)
 
 
-STREAMS: dict[str, Callable[[_Job], StreamingQuery]] = {
+STREAMS: dict[str, Callable[[_Job], StreamingQuery | StreamGroup]] = {
     "distinct_records": _distinct_records,
     "timely_records": _timely_records,
     "closed_hours": _closed_hours,
@@ -113,6 +134,23 @@ STREAMS: dict[str, Callable[[_Job], StreamingQuery]] = {
 }
 
 
-def start_stream(settings: Settings, name: str) -> StreamingQuery:
+def start_stream(settings: Settings, name: str) -> StreamingQuery | StreamGroup:
     """Start one of :data:`STREAMS`. It writes below the view folder, under its own name."""
     return STREAMS[name](_Job(settings, name))
+
+
+def read_view(settings: Settings, name: str) -> DataFrame:
+    """The current rows of a table below the view folder, with partial totals folded together."""
+    spark, folder = _Job(settings, name).place
+    match name:
+        case "weather_windows":
+            return summaries.window_table(spark, folder).read()
+        case "sensor_comparison":
+            return summaries.comparison_table(spark, folder).read()
+        case "station_months":
+            return summaries.monthly_table(spark, folder).read()
+        case "service_health":
+            return summaries.service_health(summaries.call_table(spark, folder).read())
+        case "closed_hours" | "sensor_alarms":
+            return spark.read.parquet(folder)
+    return ParquetTable(spark, folder).read()

@@ -13,13 +13,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyledger.feeds.sensors import is_data_line, lines_of, loadable_files, sensor_of
 from skyledger.functions.times import (
+    DAY,
     MICROSECOND,
     MINUTE,
     from_epoch_micros,
+    slot_of,
     to_epoch_micros,
     to_instant,
 )
-from skyledger.operators.filters import present
+from skyledger.operators.filters import present, touching_days
 from skyledger.operators.runs import merge_intervals
 from skyledger.schemas import LONG, TEXT, TIME, record
 from skyledger.sources.datasets import read_table
@@ -48,18 +50,26 @@ def maintain_sessions(
 
     Spark's ``session_window`` needs a watermark, which drops late rows, and sorts all readings of a
     sensor in one task. Here a batch is reduced to intervals, which are united with the stored
-    sessions that end late enough to touch them.
+    sessions that they touch. Only the days on which those end are rewritten.
     """
 
     def unite(intervals: DataFrame) -> DataFrame:
         totals = {"readings": F.sum, "blank_readings": F.sum}
         return merge_intervals(intervals, ["sensor_id"], max_gap, totals)
 
+    def touched_by(fresh: DataFrame) -> DataFrame:
+        first, last = F.col("started_at") - F.lit(max_gap), F.col("ended_at") + F.lit(max_gap)
+        days = fresh.select(F.explode(F.sequence(slot_of(first, DAY), slot_of(last, DAY))))
+        reach = fresh.select("sensor_id", first, last).toDF("sensor", "first", "last")
+        touches = F.expr("sensor_id = sensor AND ended_at >= first AND started_at <= last")
+        nearby = touching_days(sessions.read(), days, "started_at", "ended_at")
+        return nearby.join(reach, touches, "left_semi")
+
     def add_batch(batch: DataFrame, load: Load) -> None:
         with cached(unite(batch)) as fresh:
-            days = sessions.partitions_from(fresh, F.col("started_at") - F.lit(max_gap))
+            days = sessions.partitions_of(touched_by(fresh)) if sessions.version else []
             united = unite(sessions.read(days).unionByName(fresh)) if days else fresh
-            sessions.replace_partitions(united, load, clear=days)
+            sessions.rewrite(days, united, load)
 
     instants = readings.where(present("sensor_id", "timestamp")).select(
         "sensor_id",

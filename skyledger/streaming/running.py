@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.filesystem import writer_id
 from skyledger.sources.tables import Load
 from skyledger.sources.topics import StartPosition
+from skyledger.workspace import new_folder
 
 DEFAULT_INTERVAL = "5 minutes"
 # Without this, what a job caches of a small batch keeps a task for every shuffle partition.
@@ -72,6 +73,13 @@ def for_each_batch(
     return _start(stream.writeStream.foreachBatch(apply_as_load), options)
 
 
+def repeat(spark: SparkSession, job: Callable[[], object], interval: str | None) -> StreamingQuery:
+    """Run a job that keeps its own progress at every trigger, or once without an interval."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    options = StreamOptions(new_folder(spark, "ticks"), interval)
+    return _start(ticks.writeStream.foreachBatch(lambda batch, number: job()), options)
+
+
 def _start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()

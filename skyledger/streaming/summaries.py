@@ -1,8 +1,8 @@
 """Streaming summaries of the weather feed, the weather service and the stations.
 
 Only the hourly log may drop late rows, so only it uses a watermark. The others accept rows of any
-age. Spark's own state would then grow for ever, so they keep their totals in a table split by day
-or month, and each batch rewrites just the partitions that it touches.
+age. Spark's own state would then grow for ever, so each batch appends its own totals to a table,
+and readers fold them together.
 """
 
 from datetime import timedelta
@@ -16,13 +16,21 @@ from skyledger.feeds.stations import PRECEDENCE, dated_reports
 from skyledger.feeds.weather import SUCCESS, usable_records
 from skyledger.functions.measures import KELVIN, SENSOR_CELSIUS, STATION_MAX_CELSIUS, to_celsius
 from skyledger.functions.text import folded
-from skyledger.functions.times import HOUR, MINUTE, floor_time, from_instant, month_of, to_instant
+from skyledger.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    from_instant,
+    month_of,
+    shift,
+    to_instant,
+)
 from skyledger.operators.filters import present
 from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.runs import combine_all
 from skyledger.schemas import DOUBLE, LONG, TEXT, TIME, record
-from skyledger.sources.datasets import new_table, read_table
-from skyledger.sources.merging import fold_into
+from skyledger.sources.datasets import read_table
+from skyledger.sources.merging import FoldedTable
 from skyledger.sources.parquet import ParquetTable, by_day, by_month
 from skyledger.sources.tables import Load
 from skyledger.streaming.replay import feed_by_time, replay
@@ -57,14 +65,26 @@ def append_closed_hours(
     return append_to_folder(hours.select(*CLOSED_HOUR.names), folder, options)
 
 
+def window_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`maintain_windows` keeps."""
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy("city", "window_start", "window_end")
+        totals = windows.agg(*combine_all(_WINDOW_TOTALS))
+        mean = F.try_divide("temperature_sum", "temperature_count")
+        return totals.withColumn("mean_temperature", mean)
+
+    return FoldedTable(ParquetTable(spark, folder, None, by_day("window_start")), per_window)
+
+
 def maintain_windows(
     messages: DataFrame,
-    windows: ParquetTable,
+    windows: FoldedTable,
     options: StreamOptions,
     length: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
 ) -> StreamingQuery:
-    """Keep sliding-window statistics per city in a table split by ``window_start``.
+    """Keep sliding-window statistics per city.
 
     Messages are first summed up per slide, so only those sums are copied to their windows.
     """
@@ -78,28 +98,34 @@ def maintain_windows(
         F.col("wind_speed").alias("max_wind_speed"),
     )
 
-    def per_window(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("city", "window_start").agg(*combine_all(_WINDOW_TOTALS))
-        return totals.withColumns(
-            {
-                "window_end": F.col("window_start") + F.lit(length),
-                "mean_temperature": F.try_divide("temperature_sum", "temperature_count"),
-            }
-        )
-
     def add_batch(batch: DataFrame, load: Load) -> None:
         panes = batch.groupBy("city", "pane").agg(*combine_all(_WINDOW_TOTALS))
         starts = [F.col("pane") - F.lit(slide * back) for back in range(length // slide)]
         in_windows = panes.withColumn("window_start", F.explode(F.array(*starts)))
-        fold_into(windows, in_windows, per_window, load)
+        windows.add(in_windows.withColumn("window_end", shift(F.col("window_start"), length)), load)
 
     return for_each_batch(singles, add_batch, options)
 
 
+def comparison_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`maintain_comparison` keeps."""
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("place", "window_start").agg(*combine_all(_COMPARISON_TOTALS))
+        return totals.withColumns(
+            {
+                "sensor_celsius": F.try_divide("celsius_sum", "readings"),
+                "feed_celsius": to_celsius(F.try_divide("kelvin_sum", "messages")),
+            }
+        )
+
+    return FoldedTable(ParquetTable(spark, folder, None, by_day("window_start")), per_window)
+
+
 def maintain_comparison(
     readings: DataFrame,
     messages: DataFrame,
-    comparison: ParquetTable,
+    comparison: FoldedTable,
     options: StreamOptions,
     length: timedelta = 30 * MINUTE,
 ) -> StreamingQuery:
@@ -122,35 +148,26 @@ def maintain_comparison(
     )
     is_reading = present("celsius_sum").cast("int")
     singles = both.withColumns({"readings": is_reading, "messages": 1 - is_reading})
+    return for_each_batch(singles, comparison.add, options)
 
-    def per_window(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("place", "window_start").agg(*combine_all(_COMPARISON_TOTALS))
-        return totals.withColumns(
-            {
-                "sensor_celsius": F.try_divide("celsius_sum", "readings"),
-                "feed_celsius": to_celsius(F.try_divide("kelvin_sum", "messages")),
-            }
-        )
 
-    return for_each_batch(
-        singles, lambda batch, load: fold_into(comparison, batch, per_window, load), options
-    )
+def call_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`count_calls` keeps and :func:`service_health` reads."""
 
+    def per_outcome(rows: DataFrame) -> DataFrame:
+        outcomes = rows.groupBy("window_start", "status_code", "failing_city")
+        return outcomes.agg(F.sum("calls").alias("calls"))
 
-def maintain_service_health(
-    responses: DataFrame,
-    health: ParquetTable,
-    options: StreamOptions,
-    length: timedelta = 5 * MINUTE,
+    return FoldedTable(ParquetTable(spark, folder, None, by_day("window_start")), per_outcome)
+
+
+def count_calls(
+    responses: DataFrame, calls: FoldedTable, options: StreamOptions, length: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
-    """Keep the weather service's error rates in a table split by the day of ``window_start``.
+    """Count the weather service's answers per window and status, and the failures also per city.
 
-    Distinct cities cannot be added up from batch to batch, so a table beside the checkpoint keeps
-    the counts per status and failing city, from which the touched days are derived again.
+    The number of distinct failing cities could not be added up from batch to batch.
     """
-    counts = ParquetTable(
-        responses.sparkSession, f"{options.checkpoint}/counts", partitioning=by_day("window_start")
-    )
     failed = ~F.col("status_code").eqNullSafe(SUCCESS)
     singles = responses.select(
         floor_time(F.col("fetched_at"), length).alias("window_start"),
@@ -158,33 +175,39 @@ def maintain_service_health(
         F.when(failed, F.col("requested_city")).alias("failing_city"),
         F.lit(1).alias("calls"),
     )
+    return for_each_batch(singles, calls.add, options)
 
-    def per_outcome(rows: DataFrame) -> DataFrame:
-        outcomes = rows.groupBy("window_start", "status_code", "failing_city")
-        return outcomes.agg(F.sum("calls").alias("calls"))
 
-    def add_batch(batch: DataFrame, load: Load) -> None:
-        days = fold_into(counts, batch, per_outcome, load)
-        health.replace_partitions(_service_health(counts.read(days)), load)
+def monthly_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`maintain_monthly_totals` keeps. A later batch's row replaces one."""
 
-    return for_each_batch(singles, add_batch, options)
+    def latest(rows: DataFrame) -> DataFrame:
+        figures = ["batch", "days", "total_precipitation", "highest_temp"]
+        return greatest_per_key(rows, ["station_id", "month"], figures)
+
+    return FoldedTable(ParquetTable(spark, folder, None, by_month("month")), latest)
 
 
 def maintain_monthly_totals(
-    reports: DataFrame, current: ParquetTable, monthly: ParquetTable, options: StreamOptions
+    reports: DataFrame, monthly: FoldedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Upsert each station day's current report and keep the monthly totals in step.
+    """Upsert each station day's current report beside the checkpoint, and keep the totals in step.
 
-    A correction can lower a total or a maximum, so the touched months are derived again from the
-    current reports. Both tables are split by month.
+    A correction can lower a total or a maximum, so the touched months of the touched stations are
+    derived again from their current reports.
     """
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, ["station_id", "day"], PRECEDENCE)
+    current = FoldedTable(
+        ParquetTable(reports.sparkSession, f"{options.checkpoint}/days", None, by_month("day")),
+        lambda rows: greatest_per_key(rows, ["station_id", "day"], PRECEDENCE),
+    )
+    month = month_of(F.col("day")).alias("month")
 
     def add_batch(batch: DataFrame, load: Load) -> None:
-        months = fold_into(current, batch, per_day, load)
-        monthly.replace_partitions(_monthly_totals(current.read(months)), load)
+        current.add(batch, load)
+        stored = current.parts.read(current.parts.partitions_of(batch)).select("*", month)
+        touched = stored.join(batch.select("station_id", month).distinct(), ["station_id", "month"])
+        totals = _monthly_totals(current.fold(touched))
+        monthly.add(totals.withColumn("batch", F.lit(load.number).cast("long")), load)
 
     return for_each_batch(dated_reports(reports), add_batch, options)
 
@@ -200,7 +223,7 @@ def stream_hourly_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic and return each city's rolling one-hour statistics."""
     feed = feed_by_time(read_table(spark, data_dir, "weather_messages"), "msg_time")
-    windows = new_table(spark, "weather_windows", by_day("window_start"))
+    windows = window_table(spark, new_folder(spark, "weather_windows"))
     replay(lambda options: maintain_windows(feed.stream(), windows, options), feed)
     temperatures = ["min_temperature", "mean_temperature", "max_temperature"]
     return windows.read().select(
@@ -212,7 +235,7 @@ def stream_sensor_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sensor files and the topic, and compare their temperatures per half hour."""
     files = feed_by_time(read_table(spark, data_dir, "sensor_files"), "landed_at")
     topic = feed_by_time(read_table(spark, data_dir, "weather_messages"), "msg_time")
-    comparison = new_table(spark, "temperature_comparison", by_day("window_start"))
+    comparison = comparison_table(spark, new_folder(spark, "temperature_comparison"))
 
     def start(options: StreamOptions) -> StreamingQuery:
         readings = landed_readings(files.stream())
@@ -225,21 +248,21 @@ def stream_sensor_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed responses and return the service's health in five-minute windows."""
     feed = feed_by_time(read_table(spark, data_dir, "api_responses").drop("body"), "fetched_at")
-    health = new_table(spark, "service_health", by_day("window_start"))
-    replay(lambda options: maintain_service_health(feed.stream(), health, options), feed)
-    return health.read()
+    calls = call_table(spark, new_folder(spark, "service_calls"))
+    replay(lambda options: count_calls(feed.stream(), calls, options), feed)
+    return service_health(calls.read())
 
 
 def stream_station_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the station reports in load order and return the monthly totals."""
     feed = feed_by_time(read_table(spark, data_dir, "station_data"), "loaded_time")
-    current = new_table(spark, "current_reports", by_month("day"))
-    monthly = new_table(spark, "monthly_totals", by_month("month"))
-    replay(lambda options: maintain_monthly_totals(feed.stream(), current, monthly, options), feed)
-    return monthly.read()
+    monthly = monthly_table(spark, new_folder(spark, "monthly_totals"))
+    replay(lambda options: maintain_monthly_totals(feed.stream(), monthly, options), feed)
+    return monthly.read().drop("batch")
 
 
-def _service_health(counts: DataFrame) -> DataFrame:
+def service_health(counts: DataFrame) -> DataFrame:
+    """The weather service's error rates per window."""
     status = F.col("status_code")
     kinds = {
         "succeeded": status == SUCCESS,

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.session import is_single_process
+from skyledger.sources.filesystem import Location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,10 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
     true size of the result, so that it broadcasts the result only when that is safe.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through_folder(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block, so that a long-running job leaves nothing behind."""
+    folder = new_folder(rows.sparkSession, "step")
+    try:
+        yield _through_folder(rows, folder)
+    finally:
+        Location(rows.sparkSession, folder).remove()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
@@ -56,3 +64,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -63,6 +63,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "weather_station_data": make.choices(reports, k=200),
         "sensor_files": make.files(readings[1100:]),
         "sensor_readings": readings[:1200],
+        "api_archive": [make.response(number) for number in range(100)],
     }
 
 
@@ -176,9 +177,12 @@ class _Maker(random.Random):
             contents.append(end.join(lines) + self.choice([end, ""]))
         contents += self.choices(contents, k=6)
         endings = [" (1).csv", "+5%20ö.csv", ".CSV", ".csv.tmp"]
+        odd_names = {15: "d[1].csv", 16: "d{2}.csv", 17: "_b.csv", 18: ".c.csv", 19: "s_13:40.csv"}
+        contents.append(f"\N{BYTE ORDER MARK}{contents[5]}")
         return [
             (
-                f"part{number}{endings[number % 10] if number % 10 < 4 < number else '.csv'}",
+                odd_names.get(number)
+                or f"part{number}{endings[number % 10] if number % 10 < 4 < number else '.csv'}",
                 datetime(2025, 6, self.choice([17, 19, 20]), 0, 5 * self.randrange(8)),
                 content,
             )

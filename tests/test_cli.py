@@ -13,10 +13,10 @@ from skyledger.schemas import API_RESPONSE, SENSOR_READING, STATION_REPORT, TABL
 from skyledger.settings import PREFIX, Settings, SettingsError
 from skyledger.sources.connector import CatalogStore, ConnectorStore
 from skyledger.sources.datasets import new_database, read_table
-from skyledger.sources.parquet import ParquetTable
+from skyledger.sources.parquet import ParquetStore, ParquetTable
 from skyledger.sources.topics import KafkaTopic
-from skyledger.streaming.deployed import STREAMS, start_stream
-from tests.helpers import bag, frame, outage
+from skyledger.streaming.deployed import STREAMS, read_view, start_stream
+from tests.helpers import bag, frame, messages, outage
 
 NOON = datetime(2025, 6, 8, 12)
 FOLDERS = "STATE VIEW RECORDS HISTORY RESPONSES REPORTS LANDING ARCHIVE".split()
@@ -42,7 +42,7 @@ def settings(spark, tmp_path):
     reading = ("Sensor_1", "Town", NOON, 20.0, 50.0, 300.0)
     frame(spark, [reading], SENSOR_READING).write.parquet(f"{tmp_path}/readings")
 
-    with new_database(spark, 1) as database:
+    with new_database(spark) as database:
         deployment = settings_of(
             spark,
             RELATIONAL=database.url,
@@ -57,10 +57,6 @@ def settings(spark, tmp_path):
         yield deployment
 
 
-def view(settings: Settings, name: str):
-    return ParquetTable(settings.spark, settings.view_folder(name)).read()
-
-
 def test_the_batch_path_from_deliveries_through_an_outage_to_an_export(spark, settings, tmp_path):
     run(settings, "deliver-stations", settings.text("REPORTS_DIR"))
     with outage(ParquetTable, "append"):
@@ -72,24 +68,33 @@ def test_the_batch_path_from_deliveries_through_an_outage_to_an_export(spark, se
         ("sensor_data", 0, 1, 1, None): 1,
     }
 
-    run(settings, "follow-sensors")
-    run(settings, "archive")
     settings.store("RELATIONAL").execute("DROP TABLE final_sensor", "DELETE FROM final_station")
     run(settings, "restore", "relational")
     run(settings, "mend-stations", "repair", "relational")
+    for command in ("follow-sensors", "recover-sensors", "archive", "manifest"):
+        run(settings, command)
     audit = run_batch(spark, settings.batch())
     assert bag(audit.select("rows_before", "rows_appended")) == {(1, 0): 4}
 
     run(settings, "export", f"{tmp_path}/export")
     sizes = {name: len(bag(read_table(spark, f"{tmp_path}/export", name))) for name in TABLES}
     unpublished = {"api_responses": 6, "weather_messages": 0, "weather_history": 0}
-    assert sizes == dict.fromkeys(TABLES, 1) | unpublished
+    assert sizes == dict.fromkeys(TABLES, 1) | unpublished | {"api_archive": 0}
+
+
+@pytest.mark.parametrize("store", ["relational", "warehouse"])
+@pytest.mark.parametrize("remedy", ["upsert", "reload"])
+def test_a_remedy_that_moves_the_mark_starves_neither_target(spark, settings, remedy, store):
+    run(settings, "deliver-stations", settings.text("REPORTS_DIR"))
+    run(settings, "mend-stations", remedy, store)
+    assert bag(run_batch(spark, settings.batch()).select("rows_after")) == {(1,): 4}
 
 
 def test_the_weather_path_from_responses_to_a_thinned_history(spark, settings):
-    for command in ("publish", "ingest", "dashboard", "compact", "backfill"):
+    for command in ("publish", "publish", "ingest", "dashboard", "compact", "backfill"):
         run(settings, command)
-    assert bag(view(settings, "dashboard").select("city", "temperature_label")) == {
+    assert settings.topic().read().count() == 6
+    assert bag(read_view(settings, "dashboard").select("city", "temperature_label")) == {
         ("Town", "290.0 K"): 1
     }
     assert settings.history().count() == 6
@@ -98,12 +103,26 @@ def test_the_weather_path_from_responses_to_a_thinned_history(spark, settings):
     assert bag(settings.history().read().select("loaded_time")) == {(NOON + DAY,): 1}
 
 
+def test_compacting_and_thinning_again_changes_no_total(spark, settings):
+    run(settings, "publish")
+    settings.topic().publish(messages(spark, [b"no record"]))
+    run(settings, "ingest")
+    beside = ParquetStore(spark, settings.text("HISTORY_DIR"))
+    for _ in range(2):
+        for command in (["compact"], ["backfill"], ["thin", "2025-06-08T12:02"]):
+            run(settings, *command)
+        assert sum(row.records for row in beside.table("hourly").read().collect()) == 2
+        assert (settings.history().count(), beside.table("quarantine").count()) == (4, 1)
+
+
 def test_every_derived_stream_runs_beside_the_live_path(spark, settings):
+    run(settings, "publish")
     run(settings, "live")
     run(settings, "compact")
     for stream in [start_stream(settings, name) for name in STREAMS]:
         stream.awaitTermination()
     run(settings, "stream", "distinct_records")
+    run(settings, "show", "service_health")
     sizes = {
         "newest": 1,
         "distinct_records": 6,
@@ -116,7 +135,7 @@ def test_every_derived_stream_runs_beside_the_live_path(spark, settings):
         "service_health": 2,
         "station_months": 1,
     }
-    assert {name: view(settings, name).count() for name in sizes} == sizes
+    assert {name: read_view(settings, name).count() for name in sizes} == sizes
     assert spark.read.parquet(settings.view_folder("closed_hours")).first().messages == 5
 
 

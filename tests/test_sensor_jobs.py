@@ -7,16 +7,20 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.feeds.sensors import HEADER
+from skyledger.feeds.sensors import HEADER, landed_readings
 from skyledger.functions.times import DAY
 from skyledger.plans.deliveries import append_sensor_delivery, read_sensor_deliveries
 from skyledger.plans.sensor_archive import archive_files, restore_readings
 from skyledger.plans.sensor_cleaning import clean_readings
 from skyledger.plans.sensor_load import SensorLoad, summarize_loaded_files
 from skyledger.plans.sensor_merge import merge_new_readings
-from skyledger.schemas import LOADED_READING, SENSOR_READING
+from skyledger.plans.sensor_recovery import recover_set_aside
+from skyledger.schemas import LANDED_FILE, LOADED_READING, SENSOR_READING
 from skyledger.sources.datasets import read_table
+from skyledger.sources.files import list_files, read_whole_files
 from skyledger.sources.parquet import ParquetStore
+from skyledger.streaming.arrivals import Arrivals
+from skyledger.streaming.running import for_each_batch, whole_backlog
 from tests.helpers import bag, frame, outage
 
 RUN_TIME = datetime(2025, 6, 22, 3)
@@ -57,7 +61,7 @@ def land(folder: Path, name: str, *lines: str, end: str = "\n") -> None:
     (folder / name).write_bytes("".join(line + end for line in lines).encode())
 
 
-def test_each_file_is_loaded_and_archived_once(start_load, landing, targets):
+def test_each_file_is_loaded_and_archived_once(start_load, landing, archive, targets):
     assert start_load().run(targets) == 0
     land(landing, "a +%20ö.csv", HEADER, LINE, "", HEADER, LINE, end="\r\n")
     land(landing, "headless.csv", LINE, HEADER)
@@ -71,13 +75,20 @@ def test_each_file_is_loaded_and_archived_once(start_load, landing, targets):
 
     expected = {(*READING, "a +%20ö.csv"): 2, (*READING, "later.csv"): 1}
     assert bag(targets[0].read()) == bag(targets[1].read()) == expected
-    assert bag(load.archive.read()) == {(*row, KEY + row[-1]): n for row, n in expected.items()}
-    assert bag(load.set_aside.read()) == {("headless.csv",): 1}
+    assert set(bag(load.manifest().select("file_name", "state", "loaded_rows", "clearable"))) == {
+        ("a +%20ö.csv", "loaded", 2, True),
+        ("later.csv", "loaded", 1, True),
+        ("headless.csv", "set_aside", 0, True),
+        ("empty.csv", "set_aside", 0, True),
+        ("b.CSV", "ignored", 0, False),
+    }
+    for file in landing.glob("*.csv"):
+        assert (archive / f"{KEY}{file.name}").read_bytes() == file.read_bytes()
     summary = summarize_loaded_files(targets[0].read()).select("file_name", "row_count")
     assert dict(summary.collect()) == {"a +%20ö.csv": 2, "later.csv": 1}
 
 
-@pytest.mark.parametrize("stopped_at", ["second target", "archive"])
+@pytest.mark.parametrize("stopped_at", ["second target", "known files", "archive"])
 @pytest.mark.parametrize("following", [False, True])
 def test_a_restart_loses_and_repeats_nothing(start_load, landing, targets, stopped_at, following):
     def run(load: SensorLoad) -> None:
@@ -88,26 +99,111 @@ def test_a_restart_loses_and_repeats_nothing(start_load, landing, targets, stopp
 
     land(landing, "a.csv", HEADER, LINE)
     load = start_load()
-    with outage(load.archive if stopped_at == "archive" else targets[1], "append", after=True):
+    tables = {"known files": load._versions, "archive": load.archive.manifest}
+    with outage(tables.get(stopped_at, targets[1]), "append", after=True):
         run(load)
     land(landing, "b.csv", HEADER, LINE)
     run(start_load())
-    for table in (*targets, load.archive):
+    for table in targets:
         assert bag(table.read().select("source_file")) == {("a.csv",): 1, ("b.csv",): 1}
+    assert bag(load.archive.manifest.read().select("file_name")) == {("a.csv",): 1, ("b.csv",): 1}
+
+
+@pytest.mark.parametrize("way", ["run", "follow", "restore", "stream"])
+def test_no_name_doubles_hides_or_blocks_a_file(
+    spark, start_load, landing, archive, targets, tmp_path, way
+):
+    names = ["a.csv", "d[1].csv", "d{2}.csv", "*.csv", "_b.csv", ".c.csv", "s_13:40.csv"]
+    for name in names:
+        land(landing, name, HEADER, LINE, LINE)
+    land(landing, "marked.csv", f"\N{BYTE ORDER MARK}{HEADER}", LINE)
+    target = targets[0]
+    if way == "run":
+        start_load().run([target])
+    elif way == "follow":
+        start_load().follow([target], interval=None).awaitTermination()
+    elif way == "restore":
+        start_load().run([])
+        restore_readings(spark, str(archive), RUN_TIME, target, skip_copies=False)
+    else:
+        arrivals = Arrivals(spark, str(landing), f"{tmp_path}/arrivals")
+        arrivals.relay(interval=None)
+        readings, options = landed_readings(arrivals.stream()), whole_backlog(f"{tmp_path}/stream")
+        for_each_batch(readings, target.append, options).awaitTermination()
+    as_rows = landed_readings(read_whole_files(list_files(spark, str(landing)), str(landing)))
+    assert bag(target.read()) == bag(as_rows) == {(*READING, name): 2 for name in names}
+
+
+def test_a_name_that_grows_and_comes_back_gives_each_line_once(
+    spark, landing, archive, targets, tmp_path
+):
+    def run(day: int, *sensors: str) -> SensorLoad:
+        land(landing, "fixed.csv", HEADER, *(LINE.replace("Sensor_1", name) for name in sensors))
+        folders = str(landing), str(archive), f"{tmp_path}/state"
+        load = SensorLoad(spark, *folders, clock=lambda: RUN_TIME + day * DAY)
+        load.run(targets[:1])
+        return load
+
+    run(0, "a")
+    assert run(1, "a", "a", "b").manifest().first().loaded_rows == 3
+    load = run(2, "c", "d", "e", "f")
+    (landing / "fixed.csv").unlink()
+    load.note_cleared()
+    run(3, "c", "d", "e", "f")
+    assert Counter(row.sensor_id for row in targets[0].read().collect()) == Counter("aabcdefcdef")
+    restore_readings(spark, str(archive), RUN_TIME + 2 * DAY, targets[1])
+    assert Counter(row.sensor_id for row in targets[1].read().collect()) == Counter("aabcdef")
+
+
+def test_a_failed_backup_is_retried_without_a_second_load(start_load, landing, archive, targets):
+    land(landing, "a.csv", HEADER, LINE)
+    obstacle = archive / f"{KEY}a.csv"
+    obstacle.mkdir(parents=True)
+    assert start_load().run(targets) == 1
+    assert not start_load().manifest().first().clearable
+    obstacle.rmdir()
+    assert start_load().run(targets) == 0
+    assert start_load().manifest().first().clearable
+
+
+def test_a_missing_archive_leaves_a_filled_target_alone(spark, archive, targets):
+    targets[0].append(frame(spark, [(*READING, "a.csv")], LOADED_READING))
+    with pytest.raises(FileNotFoundError, match="stays as it is"):
+        restore_readings(spark, str(archive), RUN_TIME, targets[0])
+    assert targets[0].count() == 1
+
+
+def test_set_aside_files_are_recovered_once(spark, store, tmp_path):
+    shuffled = ' RAIN_MM ,note,"location",timestamp,sensor_id,humidity_percent,temp_celsius'
+    line = '300,"a, b",Town,2025-06-08 12:00:00+05:30,Sensor_1,50,20.5'
+    contents = {
+        "named.csv": f"{shuffled}\r\n{line}\r\n{shuffled}\r\n{HEADER}",
+        "marked.csv": f"\N{BYTE ORDER MARK}{HEADER}\n{LINE}",
+        "headerless.csv": f"{LINE}\n\n{LINE}\n",
+        "twice.csv": f"{HEADER},location\n{LINE}",
+        "sound.csv": f"{HEADER}\n{LINE}",
+    }
+    files = frame(spark, [(name, RUN_TIME, text) for name, text in contents.items()], LANDED_FILE)
+    target = store.table("target", SENSOR_READING)
+    for _ in range(2):
+        tried = recover_set_aside(files, [target], f"{tmp_path}/state")
+    assert bag(target.read()) == {READING: 4}
+    assert bag(tried.where("layout IS NULL").select("file_name")) == {("twice.csv",): 1}
 
 
+@pytest.mark.parametrize("piece_bytes", [len(HEADER) + 1, 4096])
 def test_a_large_file_is_split_and_judged_by_its_first_line(
-    spark, start_load, landing, targets, request
+    start_load, landing, targets, monkeypatch, piece_bytes
 ):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    monkeypatch.setattr("skyledger.sources.files.PIECE_BYTES", piece_bytes)
     land(landing, "large.csv", HEADER, *[LINE] * 500)
     land(landing, "headless.csv", LINE, *[HEADER] * 500)
     assert start_load().run(targets) == 500
+    assert bag(targets[0].read()) == {(*READING, "large.csv"): 500}
 
 
 def test_a_backlog_of_several_batches_is_loaded_whole(start_load, landing, targets, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.folders.BATCH_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("skyledger.plans.landing.BATCH_BYTES_PER_TASK", 1)
     for name in ("a.csv", "b.csv"):
         land(landing, name, HEADER, LINE)
     assert start_load().run(targets) == targets[0].count() == targets[0].version == 2

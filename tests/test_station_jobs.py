@@ -75,7 +75,7 @@ def test_a_second_load_appends_nothing(start_load, target, tmp_path):
 def test_a_restart_loses_and_repeats_nothing(
     spark, start_load, source, target, mark, stopped_at, after
 ):
-    with new_database(spark, len(NEW)) as database:
+    with new_database(spark) as database:
         relational = database.table("final_station", STATION_REPORT)
         tables = {"relational": relational, "warehouse": target, "tracker": mark.tracker}
         with outage(tables[stopped_at], "append", after=after):
@@ -122,6 +122,34 @@ def test_an_upsert_that_stops_before_the_mark_can_be_repeated(spark, source, tar
     assert mark.cutoff() == CUTOFF + HOUR
 
 
+@pytest.mark.parametrize("remedy", [maintenance.upsert_reports, maintenance.repair_target])
+def test_a_change_of_one_row_rewrites_only_its_month(spark, store, mark, remedy):
+    months = [("S1", datetime(2024, month, 9), *PASSED[0][2:]) for month in range(1, 13)]
+    corrected = (*months[0][:2], -5.0, *months[0][3:-1], CUTOFF + SECOND)
+    source = store.table("corrected", STATION_REPORT)
+    source.append(frame(spark, [*months, corrected], STATION_REPORT))
+    with new_database(spark) as database:
+        parquet = store.table("final_station", STATION_REPORT)
+        relational = database.table("final_station", STATION_REPORT)
+        parquet.append(frame(spark, months, STATION_REPORT))
+        relational.append(parquet.read())
+        files = set(parquet.read().inputFiles())
+        for target in (parquet, relational):
+            mark.reset(CUTOFF + SECOND * (remedy is maintenance.repair_target))
+            remedy(source, target, mark)
+            assert bag(target.read()) == Counter([corrected, *months[1:]])
+    assert len(files & set(parquet.read().inputFiles())) == 11
+
+
+def test_overlaps_are_caught_up_once(source, target):
+    cutoffs = [CUTOFF + 2 * HOUR, CUTOFF + SECOND]
+    found = maintenance.catch_up_overlaps(source, target, cutoffs, DAY)
+    by_the_first = [(*row, CUTOFF + SECOND) for row in (PASSED[0], *SUPERSEDED, NEW[1])]
+    assert bag(found) == Counter([*by_the_first, (*NEW[0], CUTOFF + 2 * HOUR)])
+    assert maintenance.catch_up_overlaps(source, target, cutoffs, DAY).isEmpty()
+    assert target.count() == 4
+
+
 def test_a_catch_up_reaches_back_as_far_as_it_is_told(source, target, mark):
     for overlap, found in [(HOUR, PASSED[:1]), (None, PASSED[1:]), (None, [])]:
         skipped = maintenance.catch_up_skipped(source, target, mark, overlap)

@@ -1,7 +1,7 @@
 """Streams give the same result however their input is batched, ordered and interrupted."""
 
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -12,16 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.catalog import QUERIES
 from skyledger.definitions import definition_of
-from skyledger.feeds.sensors import HEADER, SUFFIX
-from skyledger.sources.folders import watch_whole_files
+from skyledger.feeds.sensors import HEADER
+from skyledger.functions.times import DAY, HOUR, MINUTE
+from skyledger.schemas import STATION_REPORT
+from skyledger.sources.tables import Load
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import alerts, dashboard, ingest, live, presence, summaries
+from skyledger.streaming.arrivals import Arrivals
 from skyledger.streaming.replay import Feed
 from skyledger.streaming.running import StreamOptions, for_each_batch, whole_backlog
 from skyledger.workspace import cached, new_folder
 from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, run_sql, sql_rows
-from tests.helpers import Outage, bag, messages, run_ahead, weather_value
+from tests.helpers import Outage, bag, frame, messages, run_ahead, weather_value
 
 
 def scrambled_feed(rows: DataFrame, time_column: str) -> Feed:
@@ -104,6 +107,94 @@ def test_the_start_position_applies_to_the_first_run_only(spark, tmp_path):
     assert bag(spark.read.parquet(folder).select("city")) == {("while stopped",): 1}
 
 
+def test_the_store_repeats_nothing_after_a_stop_inside_a_batch(spark, tmp_path):
+    topic, folder = FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/records"
+    options = whole_backlog(f"{tmp_path}/checkpoint")
+    topic.publish(messages(spark, [weather_value("Town", "2025-06-01T00:00:00Z")] * 2))
+    # What a stop leaves undone just before the last commit, and just before the sink's own.
+    commits = ["checkpoint/commits/0", "records/_spark_metadata/0"]
+    for undone in range(3):
+        for entry in commits[:undone]:
+            (tmp_path / entry).unlink()
+        ingest.store_messages(topic, folder, options).awaitTermination()
+        assert spark.read.parquet(folder).count() == 2
+
+
+MONTH = [datetime(2025, 6, 1, 12) + day * DAY for day in range(30)]
+LATE_TIMES = [MONTH[-1] + MINUTE, datetime(2000, 1, 1)]
+
+
+def files_replaced(table, start, tmp_path, stored: DataFrame, late: DataFrame) -> int:
+    """How many files of a table a second batch takes out of use."""
+    feed, files = Feed([stored, late]), []
+    for number in range(2):
+        feed.deliver(number)
+        start(feed.stream(), whole_backlog(f"{tmp_path}/checkpoint")).awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    return len(files[0] - files[1])
+
+
+def test_a_batch_rewrites_only_the_days_of_the_sessions_it_touches(spark, tmp_path):
+    table = presence.session_table(spark, f"{tmp_path}/table")
+
+    def readings(times: list[datetime]) -> DataFrame:
+        schema = "sensor_id string, timestamp timestamp_ntz, temp_celsius double"
+        return frame(spark, [("Sensor_1", time, 1.0) for time in times], schema)
+
+    def start(stream: DataFrame, options: StreamOptions):
+        return presence.maintain_sessions(stream, table, options)
+
+    assert files_replaced(table, start, tmp_path, readings(MONTH), readings(LATE_TIMES)) == 1
+    assert bag(table.read().select("readings")) == {(1,): 30, (2,): 1}
+
+
+@pytest.mark.parametrize(
+    ("open_table", "maintain", "replaced"),
+    [
+        # The wind of the year 2000 opens an alert that takes in that of the first stored day.
+        (alerts.alert_table, alerts.maintain_wind_alerts, 2),
+        (summaries.window_table, summaries.maintain_windows, 0),
+    ],
+)
+def test_late_messages_leave_other_days_alone(spark, tmp_path, open_table, maintain, replaced):
+    table = open_table(spark, f"{tmp_path}/table")
+
+    def blowing(times: list[datetime], speed: int) -> list[bytes]:
+        return [weather_value("Town", time.isoformat(), wind_speed=speed) for time in times]
+
+    def start(stream: DataFrame, options: StreamOptions):
+        return maintain(stream, table, options)
+
+    stored = messages(spark, blowing(MONTH, 20) + blowing([time + HOUR for time in MONTH], 0))
+    late = messages(spark, blowing(LATE_TIMES, 30))
+    assert files_replaced(table, start, tmp_path, stored, late) == replaced
+
+
+def test_a_correction_lowers_its_month_without_rewriting_other_stations(spark, tmp_path):
+    table = summaries.monthly_table(spark, f"{tmp_path}/table")
+
+    def reports(stations: str, rain: float, loaded: datetime) -> DataFrame:
+        rows = [(name, MONTH[0], 1.0, 9.0, 50.0, rain, loaded) for name in stations]
+        return frame(spark, rows, STATION_REPORT)
+
+    def start(stream: DataFrame, options: StreamOptions):
+        return summaries.maintain_monthly_totals(stream, table, options)
+
+    stored, late = reports("ab", 9.0, MONTH[1]), reports("a", 2.0, MONTH[9])
+    assert files_replaced(table, start, tmp_path, stored, late) == 0
+    assert dict(table.read()["station_id", "total_precipitation"].collect()) == {"a": 2.0, "b": 9.0}
+    assert table.parts.count() == 3
+
+
+def test_partial_totals_are_compacted_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.merging.APPENDS_PER_COMPACTION", 3)
+    table = summaries.call_table(spark, str(tmp_path))
+    schema = "window_start timestamp_ntz, status_code int, failing_city string, calls long"
+    for number in (0, 1, 2, 2, 3):
+        table.add(frame(spark, [(MONTH[0], 200, None, 1)], schema), Load("job", number))
+    assert (table.read().first().calls, table.parts.count()) == (4, 2)
+
+
 def test_batches_adapt_to_their_size_and_leave_the_callers_session_alone(spark, tmp_path):
     feed, tasks = Feed([spark.range(9)]), []
     feed.deliver(0)
@@ -121,7 +212,7 @@ def test_closed_hours_hold_every_timely_message(spark, data_dir):
     hours = """
         SELECT city, date_trunc('hour', loaded_time) AS hour_start,
             count(*) FILTER (loaded_time > newest_so_far - INTERVAL 2 HOURS), count(*),
-            hour_start + INTERVAL 3 HOURS < max(max(loaded_time)) OVER ()
+            max(wind_speed), hour_start + INTERVAL 3 HOURS < max(max(loaded_time)) OVER ()
         FROM (
             SELECT *, max(loaded_time) OVER (ORDER BY msg_time) AS newest_so_far
             FROM @usable_messages
@@ -129,11 +220,13 @@ def test_closed_hours_hold_every_timely_message(spark, data_dir):
         GROUP BY city, hour_start
     """
     rows = summaries.stream_hourly_append(spark, data_dir).collect()
-    found = {(row.city, row.hour_start): row.messages for row in rows}
+    found = {(row.city, row.hour_start): row for row in rows}
     assert len(found) == len(rows)
-    for city, hour_start, timely, total, is_closed in sql_rows(hours, data_dir):
+    for city, hour_start, timely, total, strongest, is_closed in sql_rows(hours, data_dir):
         if is_closed or (city, hour_start) in found:
-            assert timely <= found.pop((city, hour_start), 0) <= total
+            *_, counted, wind_speed = found.pop((city, hour_start), (0, None))
+            assert timely <= counted <= total
+            assert counted < total or wind_speed == strongest
     assert not found
 
 
@@ -150,18 +243,20 @@ def test_times_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path, name,
 
 def test_silence_raises_an_alarm_on_the_wall_clock_and_an_arrival_clears_it(spark, tmp_path):
     landing, folder = tmp_path / "landing", f"{tmp_path}/alarms"
-    files = watch_whole_files(spark, str(landing), SUFFIX)
+    landing.mkdir()
+    arrivals = Arrivals(spark, str(landing), f"{tmp_path}/arrivals")
     options = StreamOptions(f"{tmp_path}/checkpoint", "200 milliseconds")
 
     def land_and_await(name: str, event: str) -> None:
         (tmp_path / name).write_text(f"{HEADER}\nSensor_1,Town,,1,2,3\n")
         (tmp_path / name).rename(landing / name)
+        arrivals.relay(interval=None)
         deadline = time.monotonic() + 120
         while not spark.read.schema(presence.ALARM_EVENT).parquet(folder).where(event).count():
             assert stream.isActive and time.monotonic() < deadline
             time.sleep(0.2)
 
-    stream = presence.watch_for_silence(files, folder, options, timedelta(seconds=1))
+    stream = presence.watch_for_silence(arrivals.stream(), folder, options, timedelta(seconds=1))
     try:
         land_and_await("first.csv", "sensor_id = 'Sensor_1' AND event = 'raised'")
         land_and_await("second.csv", "sensor_id = 'Sensor_1' AND event = 'cleared'")

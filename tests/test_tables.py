@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import DOUBLE, TEXT, TIME, record
 from skyledger.sources.connector import CatalogStore, ConnectorStore
-from skyledger.sources.datasets import new_database
+from skyledger.sources.datasets import DATABASE_SETTING, new_database
 from skyledger.sources.filesystem import ConcurrentWriteError, Location, NumberedLog
 from skyledger.sources.jdbc import JdbcTable
 from skyledger.sources.parquet import ParquetStore, ParquetTable, by_day
@@ -29,7 +29,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def database(spark):
-    with new_database(spark, len(ROWS)) as store:
+    with new_database(spark) as store:
         yield store
 
 
@@ -138,21 +138,41 @@ def test_credentials_stay_out_of_a_stores_description(spark, database):
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, rows, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, by_day("seen"))
     table.append(rows)
-    assert table.partitions() == [CUTOFF.date(), date(2025, 6, 1), None]
+    assert table.partitions() == [str(CUTOFF.date()), "2025-06-01", None]
     others = set(table.read([CUTOFF.date(), None]).inputFiles())
     table.replace_partitions(rows.where("name = ''").distinct())
     assert bag(table.read()) == Counter(set(ROWS))
     assert others < set(table.read().inputFiles())
 
 
-def test_absurd_times_share_the_outermost_partitions(spark, tmp_path):
+def test_absurd_days_have_partitions_of_their_own(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, by_day("seen"))
-    absurd = [("a", 0.0, datetime(year, 5, 5)) for year in (2, 1000, 5000, 9999)]
+    absurd = [("a", 0.0, datetime(year, 5, 5)) for year in (2, 1000, 2100, 2150, 9999)]
     table.append(frame(spark, absurd, SCHEMA))
-    assert len(table.partitions()) == 2
+    table.replace_partitions(table.read([date(2150, 5, 5)]))
+    assert len(table.partitions()) == len(absurd)
     assert bag(table.read().select(F.year("seen"))) == Counter((row[2].year,) for row in absurd)
 
 
+def test_spans_of_time_are_read_with_both_ends(table, rows):
+    assert table.read_within("seen", [(CUTOFF, CUTOFF)]).isEmpty()
+    table.append(rows)
+    spans = [(CUTOFF - timedelta(days=1), CUTOFF), (datetime(2025, 6, 1), datetime(2025, 6, 2))]
+    inside = [row for row in ROWS if row[2] and any(a <= row[2] <= b for a, b in spans)]
+    assert bag(table.read_within("seen", spans)) == Counter(inside)
+    assert table.read_within("seen", []).isEmpty()
+
+
+def test_a_setting_chooses_the_scratch_database(spark, tmp_path):
+    session = spark.newSession()
+    own = f"jdbc:derby:{tmp_path}/{{run}}"
+    kinds = {"parquet": ParquetTable, "embedded": JdbcTable, own: JdbcTable}
+    for choice, kind in kinds.items():
+        session.conf.set(DATABASE_SETTING, choice)
+        with new_database(session) as store:
+            assert isinstance(store.table("any", SCHEMA), kind)
+
+
 def test_a_job_removes_only_the_superseded_folders_that_it_wrote(spark, rows, tmp_path):
     ParquetTable(spark, str(tmp_path)).append(rows)
     earlier = [str(path) for path in (tmp_path / "data").iterdir()]

@@ -8,18 +8,20 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.feeds.weather import decode_messages, flatten_responses, stamp_documents
 from skyledger.plans import weather_maintenance as maintenance
 from skyledger.plans.mart import replace_days
 from skyledger.plans.publish import publish_responses
 from skyledger.quality.messages import quarantine_messages
+from skyledger.quality.redrive import redrive_messages
 from skyledger.quality.responses import rejected_responses
-from skyledger.schemas import MESSAGE, WEATHER_EVENT
+from skyledger.schemas import API_RESPONSE, MESSAGE, WEATHER_EVENT
 from skyledger.sources.datasets import copy_table, new_table, read_table
 from skyledger.sources.parquet import by_day, by_month
 from skyledger.sources.tables import Load
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.comparing import assert_same_rows, run_sql
-from tests.helpers import bag, frame, messages, outage
+from tests.helpers import bag, frame, messages, outage, weather_value
 
 
 def test_every_response_is_published_or_reported(spark, awkward_dir, tmp_path):
@@ -34,6 +36,60 @@ def test_every_response_is_published_or_reported(spark, awkward_dir, tmp_path):
     assert report.published + rejected.total() == responses.count()
 
 
+def test_a_faulty_weather_element_spoils_only_itself(spark):
+    bodies = [
+        '{"weather":[{"description":"x"},5]}',
+        '{"weather":[5,{"description":"y"}],"name":"A"}',
+    ]
+    rows = [(n, datetime(2025, 6, 1), None, 200, body) for n, body in enumerate(bodies)]
+    responses = frame(spark, rows, API_RESPONSE)
+    documents = stamp_documents(responses).orderBy("response_id").collect()
+    assert [row.document.weather for row in documents] == [[("x",), None], [None, ("y",)]]
+    events = flatten_responses(responses).select("city", "weather_description")
+    assert set(bag(events)) == {(None, "x"), ("A", None)}
+
+
+def test_a_time_needs_no_seconds(spark):
+    times = ["2025-06-10T22:43Z", "2025-06-10T22:43", "2025-06-11T04:13+05:30"]
+    decoded = decode_messages(messages(spark, [weather_value("Town", time) for time in times]))
+    assert bag(decoded.select("loaded_time")) == {(datetime(2025, 6, 10, 22, 43),): 3}
+
+
+def test_a_redrive_mends_faults_of_form_and_adds_nothing_twice(spark):
+    # Made-up messages, each with a deliberate fault.
+    time = "2025-06-10T22:43:00Z"
+    cases = {
+        weather_value('["A"]', time, humidity="40.5", pressure=-1012.5): (None, '["A"]', 41, -1013),
+        weather_value("B", time, temperature="2.9e2", PRESSURE=1e3): (None, "B", None, 1000),
+        weather_value("C", time).replace(b"city", b"City"): (None, "C", None, None),
+        weather_value("D", time, CITY="D").replace(b"city", b"City"): ("no_city", None, None, None),
+        weather_value(None, time, City="E"): ("no_city", None, None, None),
+        weather_value("F", time, humidity=" 40"): ("bad_type", None, None, None),
+        weather_value("G", time, pressure=3e9): ("bad_type", None, None, None),
+        weather_value("H", "soon", humidity=4.0): ("bad_time", None, None, None),
+        b"[]": ("not_object", None, None, None),
+        b"": ("empty", None, None, None),
+    }
+    clean, quarantine = new_table(spark, "clean"), new_table(spark, "quarantine")
+    quarantine_messages(messages(spark, cases), clean, quarantine)
+    with outage(quarantine, "replace"):
+        redrive_messages(quarantine, clean)
+    outcomes = redrive_messages(quarantine, clean).orderBy("msg_offset")
+    found = outcomes.select("remaining_reason", "city", "humidity", "pressure").collect()
+    assert found == list(cases.values())
+    assert redrive_messages(quarantine, clean).count() == len(cases) - clean.count() == 7
+    assert {row.value for row in quarantine.read().collect()} == set(list(cases)[3:])
+
+
+def test_retention_leaves_the_files_of_recent_days_alone(spark, sample_dir):
+    history = new_table(spark, "history", by_day("loaded_time"))
+    history.append(read_table(spark, sample_dir, "weather_history").dropna())
+    recent = history.read([day for day in history.partitions() if day >= "2025-06-10"]).inputFiles()
+    beside = new_table(spark, "hourly"), new_table(spark, "quarantine")
+    maintenance.thin_history(history, *beside, datetime(2025, 6, 10))
+    assert set(history.read().inputFiles()) == set(recent)
+
+
 def test_a_folder_topic_numbers_its_messages_and_ignores_a_repeated_load(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for number in (0, 0, 1):
@@ -113,7 +169,7 @@ def test_retention_that_is_stopped_and_repeated_counts_nothing_twice(spark, awkw
     history = copy_table(spark, awkward_dir, "weather_history")
     hourly, quarantine = new_table(spark, "hourly"), new_table(spark, "quarantine")
     size, boundary = history.count(), datetime(2025, 3, 9, 10, 30)
-    with outage(history, "replace"):
+    with outage(history, "revise"):
         maintenance.thin_history(history, hourly, quarantine, boundary)
     assert history.count() == size
     for later_boundary in (datetime(2025, 3, 9, 12), boundary, datetime(2025, 6, 13)):
