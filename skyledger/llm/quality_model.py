@@ -8,6 +8,8 @@ from skyledger.llm.arrays import flat_bytes
 from skyledger.llm.byte_network import cut_chunks, fit, predict
 from skyledger.llm.frames import Passthrough, text_of, use_small_batches
 from skyledger.llm.learning import Weights
+from skyledger.schemas import LONG, record
+from skyledger.workspace import small_frame
 
 MAX_EXAMPLES = 6_000
 MAX_SAMPLE_BYTES = 32 << 20
@@ -15,30 +17,31 @@ EPOCHS = 4
 
 
 def train_quality_model(
-    examples: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_sample_bytes: int = MAX_SAMPLE_BYTES,
     epochs: int = EPOCHS,
 ) -> Weights:
-    """Fit the network on whole texts (``text``, ``label``); the result suits ``numpy.savez``.
+    """Fit the network on the whole texts that ``labels`` (``doc_id``, ``label``) mark 0 or 1.
 
-    The sample has at most ``max_examples`` rows and ``max_sample_bytes`` of text. It is taken in
-    the order of a hash of the content, so the model depends on neither ids nor partitioning, and
-    repeated examples count once. Labels other than 0 and 1 are ignored, and null text is empty.
-    Without examples the model answers 0.5.
+    The sample has at most ``max_examples`` rows and ``max_sample_bytes`` of text. It is drawn by
+    hashes of the content, so no text is shuffled for it, the model depends on neither ids nor
+    partitioning, and repeated examples count once. Null text is empty. Without examples the model
+    answers 0.5. The result is a mapping of arrays, which ``numpy.savez`` can store.
     """
-    usable = examples.where(F.col("label").isin(0, 1)).select(
-        F.xxhash64(text_of(), "label").alias("lot"), text_of().cast("binary").alias("text"), "label"
-    )
-    sizes = usable.groupBy("lot").agg(F.max(F.length("text")))
+    lot, content = F.xxhash64(text_of()).alias("lot"), text_of().cast("binary").alias("content")
+    marks = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
+    sized = documents.select("doc_id", lot, F.length(content).alias("size"))
+    examples = sized.join(marks, "doc_id").drop("doc_id")
     drawn, room = [], max_sample_bytes
-    for lot, size in sizes.orderBy("lot").take(max_examples):
-        if size <= room:
-            drawn.append(lot)
-            room -= size
-    lots = examples.sparkSession.createDataFrame(pa.table({"lot": pa.array(drawn, pa.int64())}))
-    sample = usable.join(F.broadcast(lots), "lot").distinct().toArrow().sort_by("lot")
-    return fit(sample["text"].to_pylist(), sample["label"].to_pylist(), epochs)
+    for example in examples.distinct().orderBy("lot", "label").take(max_examples):
+        if example["size"] <= room:
+            drawn.append(example)
+            room -= example["size"]
+    lots = small_frame(documents.sparkSession, zip({row.lot for row in drawn}), record(lot=LONG))
+    texts = dict(documents.select(lot, content).join(F.broadcast(lots), "lot").distinct().collect())
+    return fit([texts[row.lot] for row in drawn], [row.label for row in drawn], epochs)
 
 
 def score_quality(documents: DataFrame, model: Weights) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder, with digests for its bulky outputs."""
+"""Each operator applied to the whole tables of a data folder, with digests for bulky outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +72,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality. The labels of a fifth are held out to measure the model."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_corpus_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     labels = read_corpus_table(spark, data_dir, "labels").where(fold != 0)
-    examples = documents.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return score_quality(documents, train_quality_model(examples)).select(
+    model = train_quality_model(documents, labels.select("doc_id", F.col("quality").alias("label")))
+    return score_quality(documents, model).select(
         "doc_id",
         fold.eqNullSafe(0).alias("held_out"),
         "score",
