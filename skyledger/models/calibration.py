@@ -1,8 +1,9 @@
 """What is normal for each sensor, and how far it is off from its peers and the weather feed."""
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.feeds.weather import hourly_temperatures
@@ -33,7 +34,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
         return F.abs(F.col(name) - F.col("mean_temp")) <= sigmas * F.col("std_temp") + _CLIP_MARGIN
 
     is_settled = is_inlier("low_temp") & is_inlier("high_temp")
-    statistics, settled = _value_statistics(values, total=F.sum("copies")), []
+    statistics, settled = _value_statistics(values, F.sum, "copies"), []
     while True:
         settled.append(statistics.where(is_settled).withColumn("rounds", F.lit(len(settled))))
         unsettled = statistics.where(~is_settled)
@@ -41,7 +42,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
             break
         inliers = values.join(unsettled, "sensor_id").where(is_inlier("value"))
         kept = materialize(inliers.select(*values.columns, "total"))
-        values, statistics = kept.drop("total"), _value_statistics(kept, total=F.max("total"))
+        values, statistics = kept.drop("total"), _value_statistics(kept, F.max, "total")
 
     dropped = (F.col("total") - F.col("kept")).alias("dropped")
     return reduce(DataFrame.union, settled).select(
@@ -132,27 +133,33 @@ def _hourly_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def _value_statistics(values: DataFrame, total: Column) -> DataFrame:
-    """The spread is taken around a first mean, since squares of large values would cancel out."""
-    value, copies = F.col("value"), F.col("copies")
+def _value_statistics(values: DataFrame, total: Callable[[str], Column], of: str) -> DataFrame:
+    """Spark's variance does not cancel out on large values, but it takes no weights.
 
-    def average(term: Column) -> Column:
-        return F.sum(copies * term) / F.sum(copies)
-
-    pivots = values.groupBy("sensor_id").agg(average(value).alias("pivot"))
-    offset = value - F.col("pivot")
-    mean = F.max("pivot") + average(offset)
-    variance = average(offset * offset) - average(offset) ** 2
+    So it is taken among the values with the same number of copies, and those few groups are pooled.
+    """
+    parts = values.groupBy("sensor_id", "copies").agg(
+        total(of).alias("total"),
+        F.sum("copies").alias("kept"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    kept, sensor = F.col("kept"), Window.partitionBy("sensor_id")
+    mean = F.sum(kept * F.col("mean")).over(sensor) / F.sum(kept).over(sensor)
+    variance = F.sum(kept * F.expr("variance + pow(mean - mean_temp, 2)")) / F.sum(kept)
     # No spread exceeds half the range; the bound removes the rounding noise of equal values.
-    spread = F.least(F.sqrt(F.abs(variance)), (F.max(value) - F.min(value)) / 2)
-    centred = values.join(pivots, "sensor_id")
+    spread = F.least(F.sqrt(variance), (F.max("high") - F.min("low")) / 2)
     return materialize(
-        centred.groupBy("sensor_id").agg(
-            total.alias("total"),
-            F.sum(copies).alias("kept"),
-            mean.alias("mean_temp"),
+        parts.withColumn("mean_temp", mean)
+        .groupBy("sensor_id")
+        .agg(
+            total("total").alias("total"),
+            F.sum(kept).alias("kept"),
+            F.max("mean_temp").alias("mean_temp"),
             spread.alias("std_temp"),
-            F.min(value).alias("low_temp"),
-            F.max(value).alias("high_temp"),
+            F.min("low").alias("low_temp"),
+            F.max("high").alias("high_temp"),
         )
     )

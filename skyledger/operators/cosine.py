@@ -1,4 +1,4 @@
-"""Pairs of similar sparse vectors by random-hyperplane hashing (Charikar, 2002)."""
+"""Similar sparse vectors by random hyperplanes (Charikar, 2002) and multi-probe hashing."""
 
 import math
 from collections.abc import Iterator
@@ -18,6 +18,8 @@ _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 _SKETCH_MARGIN_SIGMAS = 4
 _LEAST_BAND_BITS = 8
+_DOUBTFUL_BITS = 3
+_SIMULATED_PAIRS = 100_000
 _STRANGERS_PER_BUCKET = 16
 _CACHED_POSITIONS = 4096
 _VECTORS_PER_PRODUCT = 512
@@ -26,15 +28,16 @@ _VECTORS_PER_PRODUCT = 512
 def similar_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.01) -> DataFrame:
     """The pairs ``a`` < ``b`` whose exact cosine ``similarity`` reaches ``threshold``.
 
-    ``vectors`` has ``id``, the distinct ``positions`` and their ``values`` of unit length. Vectors
-    meet only if they agree on a whole band of hash bits, and bands lengthen with their number, so
-    buckets stay small. A short sketch then weeds out strangers before any vector is moved. A pair
-    right at the threshold is missed with probability ``miss_rate``, closer pairs far less often.
+    ``vectors`` has ``id``, the distinct ``positions`` and their ``values`` of unit length. Each is
+    filed under a band of hash bits, and also probes the buckets that its most doubtful bits might
+    have given. Bands lengthen with the number of vectors, so buckets stay small. A short sketch
+    then weeds out strangers before any vector is moved. A pair right at the threshold is missed with
+    probability ``miss_rate``, closer pairs far less often.
     """
     vectors = materialize(vectors)
     disagreement = math.acos(threshold) / math.pi
     band_bits = max(_LEAST_BAND_BITS, (vectors.count() // _STRANGERS_PER_BUCKET).bit_length())
-    bands = math.ceil(-math.log(miss_rate) / (1 - disagreement) ** band_bits)
+    bands = math.ceil(-math.log(miss_rate) / _chance_to_meet(threshold, band_bits))
 
     hashed = vectors.withColumn("hashes", _hashes(bands, band_bits))
     key = F.xxhash64("hashes").alias("key")
@@ -61,46 +64,82 @@ def similar_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.01)
     )
 
 
+def _chance_to_meet(cosine: float, band_bits: int) -> float:
+    """How likely one of two vectors probes the other's bucket of a band.
+
+    The number of differing bits is binomial. How often these are among the doubtful ones is
+    estimated from random projections.
+    """
+    mixing = [[1, cosine], [0, math.sqrt(1 - cosine**2)]]
+    chance = np.random.default_rng(0)
+    projections = chance.standard_normal((_SIMULATED_PAIRS, 2)) @ mixing
+    differs, disagreement = projections.prod(axis=1) < 0, math.acos(cosine) / math.pi
+
+    def found_despite(count: int) -> float:
+        kinds = [(projections[differs], count), (projections[~differs], band_bits - count)]
+        band = np.hstack([chance.choice(pool, (_SIMULATED_PAIRS // 10, n)) for pool, n in kinds])
+        ranks = np.abs(band).argsort(axis=1).argsort(axis=1)
+        return (ranks[:, :count] < _DOUBTFUL_BITS).all(axis=1).any(axis=1).mean()
+
+    def chance_of(count: int) -> float:
+        agreeing = (1 - disagreement) ** (band_bits - count)
+        return math.comb(band_bits, count) * disagreement**count * agreeing
+
+    counts = range(_DOUBTFUL_BITS + 1 if differs.any() else 1)
+    return sum(chance_of(count) * found_despite(count) for count in counts)
+
+
 def _candidate_keys(signed: DataFrame, disagreement: float) -> DataFrame:
     """Pairs of hash keys worth comparing. Copies of a vector share a key and count once here."""
-    distinct = signed.groupBy("key", "sketch", "buckets").count()
-    entries = distinct.select("key", "sketch", F.posexplode("buckets").alias("band", "bucket"))
-    left = entries.toDF("key_a", "sketch_a", "band", "bucket")
-    right = entries.toDF("key_b", "sketch_b", "band", "bucket")
+    distinct = signed.groupBy("key", "sketch", "probes").count()
+    entries = distinct.select("key", "sketch", F.posexplode("probes").alias("probe", "bucket"))
+    left = entries.drop("probe").toDF("key_a", "sketch_a", "bucket")
+    filed = entries.where(F.col("probe") % 2**_DOUBTFUL_BITS == 0)
+    right = filed.drop("probe").toDF("key_b", "sketch_b", "bucket")
     differing = " + ".join(
         f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS)
     )
     spread = math.sqrt(_SKETCH_BITS * disagreement * (1 - disagreement))
     tolerated = _SKETCH_BITS * disagreement + _SKETCH_MARGIN_SIGMAS * spread
-    met = join_salted(left, right, ["band", "bucket"], spread_by="key_a")
-    close = met.where(f"key_a < key_b AND {differing} <= {tolerated}").select("key_a", "key_b")
+    met = join_salted(left, right, ["bucket"], spread_by="key_a")
+    close = met.where(f"key_a != key_b AND {differing} <= {tolerated}").select(
+        F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b")
+    )
     return close.union(distinct.where("count > 1").select("key", "key")).distinct()
 
 
 def _hashes(bands: int, band_bits: int) -> Column:
-    """On which side of each random hyperplane a vector lies, packed into a sketch and buckets."""
+    """On which side of each random hyperplane a vector lies, packed into a sketch and probes."""
     planes = _SKETCH_BITS + bands * band_bits
 
-    @F.pandas_udf("sketch array<long>, buckets array<long>")
+    @F.pandas_udf("sketch array<long>, probes array<long>")
     def hashes(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         @lru_cache(_CACHED_POSITIONS)
         def normals(position: int) -> np.ndarray:
             return np.random.default_rng(position % 2**32).standard_normal(planes, np.float32)
 
         for positions, values in batches:
-            sketches, buckets = [], []
+            sketches, probes = [], []
             for start in range(0, len(positions), _VECTORS_PER_PRODUCT):
                 chunk = slice(start, start + _VECTORS_PER_PRODUCT)
                 used, matrix = _dense(positions.iloc[chunk], values.iloc[chunk])
-                sides = matrix @ np.stack([normals(position) for position in used.tolist()]) > 0
-                sketches += list(np.packbits(sides[:, :_SKETCH_BITS], axis=1).view(np.int64))
-                banded = sides[:, _SKETCH_BITS:].reshape(-1, bands, band_bits)
-                buckets += list(banded @ (1 << np.arange(band_bits)))
-            yield pd.DataFrame({"sketch": sketches, "buckets": buckets})
+                heights = matrix @ np.stack([normals(position) for position in used.tolist()])
+                sketches += list(np.packbits(heights[:, :_SKETCH_BITS] > 0, axis=1).view(np.int64))
+                probes += list(_probes(heights[:, _SKETCH_BITS:].reshape(-1, bands, band_bits)))
+            yield pd.DataFrame({"sketch": sketches, "probes": probes})
 
     return hashes("positions", "values")
 
 
+def _probes(heights: np.ndarray) -> np.ndarray:
+    """Per vector and band: its own bucket, then those with any of its doubtful bits flipped."""
+    _, bands, bits = heights.shape
+    own = (heights > 0) @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
+    doubtful = 1 << np.abs(heights).argsort(axis=2)[:, :, :_DOUBTFUL_BITS]
+    subsets = (np.arange(2**_DOUBTFUL_BITS) >> np.arange(_DOUBTFUL_BITS)[:, None]) & 1
+    return (own[:, :, None] ^ (doubtful @ subsets)).reshape(len(heights), -1)
+
+
 def _dense(positions: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The positions in use, and the vectors as a matrix over these."""
     used, columns = np.unique(np.concatenate(positions.tolist()), return_inverse=True)

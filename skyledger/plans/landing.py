@@ -16,6 +16,7 @@ from skyledger.plans.staged import StagedLoad
 from skyledger.schemas import LONG, TEXT, TIME, record
 from skyledger.session import shuffle_partitions
 from skyledger.sources.files import LISTED_FILE, list_files, probe_files, read_pieces
+from skyledger.sources.merging import FoldedTable
 from skyledger.sources.outbox import Entry
 from skyledger.sources.parquet import ParquetTable
 from skyledger.workspace import materialized
@@ -52,7 +53,8 @@ class LandingIntake(StagedLoad):
         super().__init__(spark, state_folder)
         self._spark = spark
         self._landing_folder = landing_folder
-        self._versions = ParquetTable(spark, f"{state_folder}/files", record(_VERSION, load=LONG))
+        versions = ParquetTable(spark, f"{state_folder}/files", record(_VERSION, load=LONG))
+        self._known = FoldedTable(versions, _last_versions)
         self._clock = clock
 
     @abstractmethod
@@ -61,7 +63,7 @@ class LandingIntake(StagedLoad):
 
     def known_files(self) -> DataFrame:
         """The last version of every file that a finished load has seen."""
-        return _last_versions(self._versions.read())
+        return self._known.read().drop("load")
 
     def stage(self) -> None:
         """Freeze the new lines, a large backlog in several snapshots of a bounded size."""
@@ -93,7 +95,7 @@ class LandingIntake(StagedLoad):
         self.stage()
 
     def _conclude(self, entry: Entry) -> None:
-        self._versions.append(self._files_of(entry), entry.load)
+        self._known.add(self._files_of(entry), entry.load)
 
     def _files_of(self, entry: Entry) -> DataFrame:
         number = F.lit(entry.load.number).cast(LONG)
@@ -101,7 +103,7 @@ class LandingIntake(StagedLoad):
 
     def _changes(self) -> DataFrame:
         """The next version of each file that is new, changed or gone, and where to read it from."""
-        versions = self._versions.read()
+        versions = self._known.parts.read()
         for entry in self._outbox.unfinished():
             versions = versions.unionByName(self._files_of(entry))
         known = _last_versions(versions).where("NOT is_cleared")
@@ -136,5 +138,5 @@ class LandingIntake(StagedLoad):
 
 
 def _last_versions(versions: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*_VERSION.names), "load").alias("last")
+    last = F.max_by(F.struct(*_VERSION.names, "load"), "load").alias("last")
     return versions.groupBy("file_name").agg(last).select("last.*")

@@ -67,7 +67,7 @@ class SensorLoad(LandingIntake):
         counts = self._outbox.rows(entry).groupBy(F.col("source_file").alias("file_name")).count()
         files = self._files_of(entry).join(counts, "file_name", "left")
         total = F.col("loaded_rows") + F.zeroifnull("count")
-        self._versions.append(files.withColumn("loaded_rows", total), entry.load)
+        self._known.add(files.withColumn("loaded_rows", total), entry.load)
 
 
 def summarize_loaded_files(readings: DataFrame) -> DataFrame:

@@ -101,9 +101,9 @@ class ParquetTable(Table):
         return self.version > 0 and not self.read().isEmpty()
 
     def partitions(self, least_writes: int = 1) -> list[Partition]:
-        """The partitions that hold rows from at least so many writes."""
+        """The partitions filled by at least so many writes. Rows that are not split form ``""``."""
         folders = self._state()["folders"]
-        keys = [key for key in folders if key != _WHOLE and len(folders[key]) >= least_writes]
+        keys = [key for key in folders if len(folders[key]) >= least_writes]
         return [None if key == _NULL_PARTITION else key for key in sorted(keys)]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:

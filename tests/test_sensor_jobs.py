@@ -99,7 +99,7 @@ def test_a_restart_loses_and_repeats_nothing(start_load, landing, targets, stopp
 
     land(landing, "a.csv", HEADER, LINE)
     load = start_load()
-    tables = {"known files": load._versions, "archive": load.archive.manifest}
+    tables = {"known files": load._known.parts, "archive": load.archive.manifest}
     with outage(tables.get(stopped_at, targets[1]), "append", after=True):
         run(load)
     land(landing, "b.csv", HEADER, LINE)
