@@ -24,20 +24,27 @@ def winning_paths(
 ) -> DataFrame:
     """The ``host``, ``path`` and ``votes`` of the paths that enough of a host's pages vote for.
 
-    A host has at most ``1 / min_share`` of them. Pages without host or text do not vote.
+    Each page votes for an exact path and for a generalised one (``is_general``), which still wins
+    where ids and classes change from page to page. A host has at most ``1 / min_share`` of each
+    kind. Pages without host or text do not vote.
     """
     use_small_batches(pages.sparkSession)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def vote(htmls: pa.Array) -> pa.Array:
         choices = (Page(html).best() for html in htmls.to_pylist())
-        return pa.array((choice and choice.path() for choice in choices), pa.string())
+        return pa.array((choice and choice.paths() for choice in choices), pa.list_(pa.string()))
 
-    ballots = pages.select(host_of(F.col("url")).alias("host"), vote(text_of("html")).alias("path"))
+    ballots = pages.select(host_of(F.col("url")).alias("host"), vote(text_of("html")).alias("both"))
+    counts = (
+        ballots.select("host", F.posexplode("both").alias("kind", "path"))
+        .groupBy("host", (F.col("kind") == 1).alias("is_general"), "path")
+        .agg(F.count("*").alias("votes"))
+    )
     with saved_steps(pages.sparkSession) as save:
-        tally = save(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
-        turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-        contenders = tally.where(F.col("votes") >= min_votes).join(turnout, "host")
+        tally, poll = save(counts), ["host", "is_general"]
+        turnout = tally.groupBy(*poll).agg(F.sum("votes").alias("turnout"))
+        contenders = tally.where(F.col("votes") >= min_votes).join(turnout, poll)
         winners = contenders.where(F.col("votes") >= min_share * F.col("turnout"))
         return save_result(winners.drop("turnout"))
 
@@ -49,14 +56,15 @@ def extract_main_text(
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms and
     comments. References are decoded, and all white space and block ends become single spaces.
-    Winning paths are tried by votes and, on a tie, in reverse alphabetical order, which puts a
-    path before those that enclose it.
+    Exact winners are tried first, then by votes and, on a tie, in reverse alphabetical order, which
+    puts a path before those that enclose it.
 
     A page that has no host or none of its host's paths uses its own best container. Null or empty
     html gives an empty text and a null path. Repeated rows all vote and are all kept. Columns with
     the names of results are replaced. An empty table gives an empty result.
     """
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"]
+    rank = F.struct(~F.col("is_general"), "votes", "path")
+    ranked = F.sort_array(F.collect_list(rank), asc=False)["path"]
     consensus = (
         winning_paths(pages, min_votes, min_share)
         .groupBy("host")
@@ -78,5 +86,5 @@ def _extract(html: str, path_hashes: list[int] | None) -> tuple[str, str | None,
     page = Page(html)
     agreed = page.on_paths(path_hashes or ())
     if chosen := agreed or page.best():
-        return page.text_of(chosen), chosen.path(), agreed is not None
+        return page.text_of(chosen), chosen.paths()[-1], agreed is not None
     return "", None, False

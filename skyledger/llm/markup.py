@@ -3,7 +3,7 @@
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -31,10 +31,11 @@ _FURNITURE_TAGS = frozenset(
     " video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies crumbs dialog"
+    " disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies reply responses share side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar".split()
 )
 
 _MARKUP = re.compile(
@@ -44,6 +45,7 @@ _MARKUP = re.compile(
         |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]{0,1000})", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -51,9 +53,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _SERIAL = re.compile(r"\d\S*")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
-_DECAY_PER_LEVEL = 0.8
-_ARTICLE_BONUS = 1.6
-_TITLE_BONUS = 1.3
+_DECAY_PER_LEVEL = 0.5
+# Each outweighs one level, so an article beats the element inside it that holds only its body.
+_ARTICLE_BONUS = _HEADLINE_BONUS = 2.2
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.85
 
@@ -63,38 +65,59 @@ class Container:
     """A block-level element. The counts include everything inside it."""
 
     tag: str
-    step: str
+    steps: tuple[str, str]
     parent: "Container | None"
-    path_hash: int
+    path_hashes: tuple[int, ...]
     marks: frozenset[str] = frozenset()
     in_article: bool = False
     is_furniture: bool = False
     has_title: bool = False
+    has_headline: bool = False
     has_main: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    has_own_text: bool = False
+    filled_children: int = 0
     weight: float = 0.0
 
     def score(self) -> float:
-        """Text outside links, counting less the deeper it lies and more in a titled article."""
+        """Text outside links, counting less the deeper it lies, and more in an article."""
         bonus = _ARTICLE_BONUS if self.tag in _ARTICLE_TAGS else 1
-        return self.weight * bonus * (_TITLE_BONUS if self.has_title else 1)
+        return self.weight * bonus * (_HEADLINE_BONUS if self.has_headline else 1)
 
-    def path(self) -> str:
-        """Tags and classes from the root down, without positions and serial numbers."""
-        steps, container = [], self
+    def take_in(self, child: "Container") -> None:
+        """Add a child's counts. Paragraphs and mere wrappers of one element are no extra level."""
+        self.has_title |= child.has_title
+        self.has_main |= child.has_main
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+        self.links += child.links
+        if child.weight:
+            is_text = child.tag in _TEXT_TAGS
+            is_wrapper = child.filled_children == 1 and not child.has_own_text
+            self.has_own_text |= is_text
+            self.filled_children += 1
+            self.weight += child.weight * (1 if is_text or is_wrapper else _DECAY_PER_LEVEL)
+
+    def lineage(self) -> Iterator["Container"]:
+        """This container and those around it, up to the root."""
+        container = self
         while container:
-            steps.append(container.step)
+            yield container
             container = container.parent
-        return "".join(reversed(steps))
+
+    def paths(self) -> list[str]:
+        """Tags, ids and classes from the root down, and the same without ids and serial numbers."""
+        steps = [container.steps for container in self.lineage()]
+        return ["".join(path) for path in zip(*reversed(steps))]
 
 
 class Page:
     """A parsed page. Time and memory are linear in its size, however deeply it nests."""
 
     def __init__(self, html: str):
-        root = Container("body", "body", None, zlib.crc32(b"body"))
+        root = Container("body", ("body", "body"), None, (zlib.crc32(b"body"),) * 2)
         self._containers = [root]
         self._blocks: list[tuple[Container, str]] = []
         self._open: list[tuple[str, Container, bool]] = [("", root, False)]
@@ -115,6 +138,7 @@ class Page:
         self._add_text(parts[-1])
         self._end_block()
         self._weigh()
+        self._mark_headline(title[1] if (title := _TITLE.search(html)) else "")
 
     def best(self) -> Container | None:
         """The container with the highest score; none if the page has only furniture."""
@@ -130,9 +154,9 @@ class Page:
 
         Failing that, an empty one on any of them: the page then has no article.
         """
-        empty = None
+        content, empty = [each for each in self._containers if not each.is_furniture], None
         for wanted in path_hashes:
-            matches = [c for c in self._containers if c.path_hash == wanted and not c.is_furniture]
+            matches = (container for container in content if wanted in container.path_hashes)
             if found := max(matches, key=Container.score, default=None):
                 if found.weight > 0:
                     return found
@@ -150,9 +174,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         _, container, is_hidden = self._open[-1]
         if not is_hidden:
-            if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-            self._pieces.append(text)
+            self._pieces.append(text := _decoded(text))
             if self._open_counts["a"]:
                 container.link_chars += len(text.strip())
 
@@ -174,12 +196,11 @@ class Page:
         if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
             return
         _, container, is_hidden = self._open[-1]
-        classes, marks = _describe(tag, attributes)
+        steps, marks = _describe(tag, attributes)
         if is_block:
-            step = f">{tag}{classes}"
-            path_hash = zlib.crc32(step.encode(), container.path_hash)
+            path_hashes = tuple(map(zlib.crc32, map(str.encode, steps), container.path_hashes))
             in_article = container.in_article or tag in _ARTICLE_TAGS
-            container = Container(tag, step, container, path_hash, marks, in_article)
+            container = Container(tag, steps, container, path_hashes, marks, in_article)
             self._containers.append(container)
         else:
             container.links += tag == "a"
@@ -205,26 +226,37 @@ class Page:
             container.has_title |= container.tag == "h1"
             container.has_main |= container.tag == "main"
             container.weight += max(container.chars - container.link_chars, container.chars / 100)
+            container.has_own_text = container.chars > 0
         for container in reversed(self._containers[1:]):
             container.is_furniture = _is_furniture(container, page_chars)
             if not container.is_furniture:
-                parent = container.parent
-                parent.has_title |= container.has_title
-                parent.has_main |= container.has_main
-                parent.chars += container.chars
-                parent.link_chars += container.link_chars
-                parent.links += container.links
-                is_text = container.tag in _TEXT_TAGS
-                parent.weight += container.weight * (1 if is_text else _DECAY_PER_LEVEL)
+                container.parent.take_in(container)
         for container in self._containers[1:]:
             container.is_furniture |= container.parent.is_furniture
 
+    def _mark_headline(self, page_title: str) -> None:
+        """The headline is the longest heading that the page's title quotes, or else an h1."""
+        quoted = " ".join(_decoded(page_title).split())
+        headings = [
+            ((text in quoted, len(text)), container)
+            for container, text in self._blocks
+            if container.tag in _HEADINGS and not container.is_furniture
+            if container.tag == "h1" or text in quoted
+        ]
+        if headings:
+            for container in max(headings, key=lambda heading: heading[0])[1].lineage():
+                container.has_headline = True
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
 
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's generalised classes, and whatever marks it as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, str], frozenset[str]]:
+    """An element's exact and generalised step in a path, and whatever marks it as furniture."""
     marks = _FURNITURE_TAGS & {tag}
     if not attributes:
-        return "", marks
+        return (f">{tag}", f">{tag}"), marks
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         marks |= {"hidden"}
@@ -232,7 +264,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     anchor = "" if tag in _HEADINGS else values.get("id", "")
     words = _NAME_WORD.findall(f"{classes} {anchor} {values.get('role', '')}")
     marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    return "".join(f".{name}" for name in sorted(set(_SERIAL.sub("#", classes).split()))), marks
+    exact = ".".join([f">{tag}#{anchor}".removesuffix("#"), *sorted(set(classes.split()))])
+    general = ".".join([f">{tag}", *sorted(set(_SERIAL.sub("*", classes).split()))])
+    return (exact, general), marks
 
 
 def _is_furniture(container: Container, page_chars: int) -> bool:

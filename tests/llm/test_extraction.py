@@ -30,6 +30,8 @@ def main_text(markup: str) -> str:
         f"<div><ul>{LINKS}</ul></div><div class=post>{{}}</div><div>A short unmarked notice.</div>",
         f"<main>{{}}<section id=comments><article><p>{CHATTER}</article></section></main>",
         f"<div class='page has-sidebar'><div>{{}}</div><div id=left_sidebar>{CHATTER}</div></div>",
+        f"<div><div>{{}}</div><div>{f'<div><p>{STORY[:150]}</div>' * 4}</div></div>",
+        "<title>Title - Us</title><div><h1>Us</h1></div><div><div>{}</div></div><div>Imprint</div>",
         "<form><div class='sidebar-layout'><div id=story>{}</div></div><input></form>",
         "<article>{}<div class='ad-slot'>buy</div><form><p>sign up</form><p hidden>x</article>",
         "<script>var end = '</p><p>';</script><!-- <p>old --><style>p {{}}</style><article>{}",
@@ -77,7 +79,7 @@ def test_a_host_outvotes_a_page_whose_thread_is_longer_than_its_article(spark):
     rows += [(11, "http://example.org/about", "<main>Another template.</main>")]
     rows += [(12, None, page(9, "Brief.", CHATTER)), (13, "example.org", None), (14, "?", "")]
     pages = frame(spark, rows, PAGE)
-    assert bag(winning_paths(pages)) == {("example.org", "body>div.box.n#", 9): 1}
+    assert bag(winning_paths(pages)) == {("example.org", True, "body>div.box.n*", 9): 1}
     found = extract_main_text(pages).where("page_id >= 8").orderBy("page_id")
     assert found.select("text", "by_consensus").collect() == [
         (STORY, True),
@@ -90,6 +92,19 @@ def test_a_host_outvotes_a_page_whose_thread_is_longer_than_its_article(spark):
     ]
 
 
+def test_numbered_classes_that_stay_the_same_tell_containers_apart(spark):
+    layout = "<div class=c1><p>{}</div><div class=c2><p>{}</div>"
+    contents = [(STORY, "Nice.")] * 5 + [("Brief.", CHATTER)]
+    rows = [(n, "example.org", layout.format(*each)) for n, each in enumerate(contents)]
+    texts = extract_main_text(frame(spark, rows, PAGE)).select("text")
+    assert bag(texts) == {(STORY,): 5, ("Brief.",): 1}
+
+
+def test_a_headline_stays_with_a_deeply_wrapped_body():
+    body = f"<div><div><div><p>{STORY}</div></div></div>"
+    assert main_text(f"<title>News</title><div><h2>News</h2>{body}</div>") == f"News {STORY}"
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     def article(markup: str) -> tuple[str, int]:
         inside = re.search(r"(?s)<article>(.*)</article>", markup)[1]
