@@ -1,9 +1,23 @@
 """What the two trained models share."""
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 Weights = dict[str, np.ndarray]
 
+_SPARE_FACTOR = 4
+
+
+def draw_sample(rows: DataFrame, size: int) -> list[Row]:
+    """Up to ``size`` distinct rows with the least hashes, whatever the partitioning.
+
+    A count tells how far up the hashes such rows will lie, so tasks send few others along.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / 2.0**63
+    share = _SPARE_FACTOR * size / max(rows.count(), 1)
+    return rows.where(lot <= share).distinct().orderBy(lot).take(size)
+
 
 class Adam:
     """Gradient descent with adaptive steps (Kingma and Ba, 2015), changing weights in place."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.arrays import flat_bytes, hash_words
-from skyledger.llm.frames import Passthrough, bind, text_of, use_small_batches
+from skyledger.llm.frames import Passthrough, text_of, use_small_batches
+from skyledger.llm.learning import draw_sample
 from skyledger.llm.license_model import (
     NO_LICENSE,
     UNKNOWN,
@@ -50,11 +51,10 @@ def train_license_model(
     def some_line(lines: Column) -> Column:
         return F.get(lines, F.pmod(F.hash(lines), F.size(lines)))
 
-    lines = documents.select(F.explode(F.array(bind(F.split(text_of(), "\n"), some_line))))
-    line = F.col(lines.columns[0])
+    one_per_text = F.explode(F.transform(F.array(F.split(text_of(), "\n")), some_line))
+    lines, line = documents.select(one_per_text.alias("line")), F.col("line")
     prose = lines.where(F.length(line).between(1, MAX_PROSE_LINE_CHARS) & ~line.rlike(_LEGAL_WORDS))
-    sample = prose.distinct().orderBy(F.xxhash64(line)).take(max_prose_lines)
-    return fit_license_model(families, [row[0] for row in sample])
+    return fit_license_model(families, [text for (text,) in draw_sample(prose, max_prose_lines)])
 
 
 def scan_licenses(

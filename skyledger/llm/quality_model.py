@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import flat_bytes
 from skyledger.llm.byte_network import cut_chunks, fit, predict
 from skyledger.llm.frames import Passthrough, text_of, use_small_batches
-from skyledger.llm.learning import Weights
+from skyledger.llm.learning import Weights, draw_sample
 from skyledger.schemas import LONG, record
 from skyledger.workspace import small_frame
 
@@ -35,7 +35,7 @@ def train_quality_model(
     sized = documents.select("doc_id", lot, F.length(content).alias("size"))
     examples = sized.join(marks, "doc_id").drop("doc_id")
     drawn, room = [], max_sample_bytes
-    for example in examples.distinct().orderBy("lot", "label").take(max_examples):
+    for example in draw_sample(examples, max_examples):
         if example["size"] <= room:
             drawn.append(example)
             room -= example["size"]
