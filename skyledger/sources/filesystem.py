@@ -35,6 +35,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._handle)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._handle).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
