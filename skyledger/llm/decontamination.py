@@ -6,6 +6,7 @@ k-grams are kept. Shared fingerprints are extended to whole windows, and those a
 word, so hash collisions change no result. Everything runs in the JVM.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ CONTAMINATED_PERCENT = 5
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 # A word ends at any ASCII character but a letter or digit.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _POSITION_BITS = 27  # An array of strings cannot have more elements in Spark.
 _POSITION_MASK = 2**_POSITION_BITS - 1
@@ -38,20 +39,12 @@ class Winnowing:
 
     def fingerprints(self, word_hashes: Column) -> Column:
         """The least k-gram hash of each span, once each, with its position in the low bits."""
+        grams = F.transform(
+            _sliding(word_hashes, self.gram_words, lambda a, b: F.xxhash64(a, b)),
+            lambda gram, position: gram.bitwiseAND(~_POSITION_MASK).bitwiseOR(position),
+        )
         grams_per_span = self.span - self.gram_words + 1
-
-        def hashed(start: Column) -> Column:
-            gram = F.slice(word_hashes, start + 1, self.gram_words)
-            return F.xxhash64(gram).bitwiseAND(~_POSITION_MASK) + start
-
-        def least(grams: Column) -> Column:
-            return F.transform(
-                indexes(F.size(grams) - grams_per_span + 1),
-                lambda start: F.array_min(F.slice(grams, start + 1, grams_per_span)),
-            )
-
-        grams = F.transform(indexes(F.size(word_hashes) - self.gram_words + 1), hashed)
-        return F.array_distinct(bind(grams, least))
+        return F.array_distinct(_sliding(grams, grams_per_span, lambda a, b: F.least(a, b)))
 
 
 def find_contamination(
@@ -108,6 +101,19 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each ``width`` consecutive values from two halves, which may overlap."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), combine)
+
+    return bind(_sliding(values, width - shift, combine), paired)
+
+
 def _unpacked(packed: Column) -> tuple[Column, Column]:
     fingerprint = F.shiftright(packed, _POSITION_BITS).alias("fingerprint")
     return fingerprint, packed.bitwiseAND(_POSITION_MASK).cast("int")
