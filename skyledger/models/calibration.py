@@ -1,6 +1,7 @@
 """What is normal for each sensor, and how far it is off from its peers and the weather feed."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from skyledger.functions.measures import SENSOR_CELSIUS, to_celsius
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators.filters import present
 from skyledger.sources.datasets import read_table
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, materialized
 
 _SLOT = ["location", "hour_start"]
 # Keeps rounding errors from making outliers of the values of a constant series.
@@ -24,7 +25,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     The work runs on counts per distinct value, and sensors leave it as they settle. Each join ends
     in a write, so adaptive execution is free to split the values of a hot sensor.
     """
-    values = materialize(
+    counts = (
         readings.where(present("sensor_id", "temp_celsius"))
         .groupBy("sensor_id", F.col("temp_celsius").alias("value"))
         .agg(F.count("*").alias("copies"))
@@ -34,15 +35,17 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
         return F.abs(F.col(name) - F.col("mean_temp")) <= sigmas * F.col("std_temp") + _CLIP_MARGIN
 
     is_settled = is_inlier("low_temp") & is_inlier("high_temp")
-    statistics, settled = _value_statistics(values, F.sum, "copies"), []
-    while True:
-        settled.append(statistics.where(is_settled).withColumn("rounds", F.lit(len(settled))))
-        unsettled = statistics.where(~is_settled)
-        if unsettled.isEmpty():
-            break
-        inliers = values.join(unsettled, "sensor_id").where(is_inlier("value"))
-        kept = materialize(inliers.select(*values.columns, "total"))
-        values, statistics = kept.drop("total"), _value_statistics(kept, F.max, "total")
+    with ExitStack() as steps:
+        values = steps.enter_context(materialized(counts))
+        statistics, settled = _value_statistics(values, F.sum, "copies"), []
+        while True:
+            settled.append(statistics.where(is_settled).withColumn("rounds", F.lit(len(settled))))
+            unsettled = statistics.where(~is_settled)
+            if unsettled.isEmpty():
+                break
+            inliers = values.join(unsettled, "sensor_id").where(is_inlier("value"))
+            kept = steps.enter_context(materialized(inliers.select(*values.columns, "total")))
+            values, statistics = kept.drop("total"), _value_statistics(kept, F.max, "total")
 
     dropped = (F.col("total") - F.col("kept")).alias("dropped")
     return reduce(DataFrame.union, settled).select(
@@ -75,10 +78,12 @@ def network_bias(readings: DataFrame, iterations: int = 10) -> DataFrame:
         return with_crew_bias.groupBy("sensor_id").agg(F.sum("hours").alias("observations"), bias)
 
     biases = per_sensor(members.withColumn("crew_bias", F.lit(0.0)))
-    for _ in range(iterations - 1):
-        crews = members.join(materialize(biases), "sensor_id").groupBy(*crew)
-        biases = per_sensor(members.join(crews.agg(F.avg("bias").alias("crew_bias")), crew))
-    return biases
+    with ExitStack() as steps:
+        for _ in range(iterations - 1):
+            crews = members.join(steps.enter_context(materialized(biases)), "sensor_id")
+            crew_biases = crews.groupBy(*crew).agg(F.avg("bias").alias("crew_bias"))
+            biases = per_sensor(members.join(crew_biases, crew))
+        return materialize(biases)
 
 
 def calibrate(

@@ -31,8 +31,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.01)
     ``vectors`` has ``id``, the distinct ``positions`` and their ``values`` of unit length. Each is
     filed under a band of hash bits, and also probes the buckets that its most doubtful bits might
     have given. Bands lengthen with the number of vectors, so buckets stay small. A short sketch
-    then weeds out strangers before any vector is moved. A pair right at the threshold is missed with
-    probability ``miss_rate``, closer pairs far less often.
+    then weeds out strangers before any vector is moved. A pair right at the threshold is missed
+    with probability ``miss_rate``, closer pairs far less often.
     """
     vectors = materialize(vectors)
     disagreement = math.acos(threshold) / math.pi

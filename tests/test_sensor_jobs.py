@@ -1,6 +1,7 @@
 """Delivering, loading, archiving and restoring sensor files. The files are made up."""
 
 import hashlib
+import time
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -155,6 +156,21 @@ def test_a_name_that_grows_and_comes_back_gives_each_line_once(
     assert Counter(row.sensor_id for row in targets[1].read().collect()) == Counter("aabcdef")
 
 
+def test_a_follower_keeps_taking_files_as_they_land(start_load, landing, targets):
+    load = start_load()
+    follower, deadline = load.follow(targets[:1], "200 milliseconds"), time.monotonic() + 120
+    try:
+        for landed, name in enumerate(["a.csv", "b.csv"], start=1):
+            land(landing, f"{name}.tmp", HEADER, LINE)
+            (landing / f"{name}.tmp").rename(landing / name)
+            while load.archive.manifest.count() < landed:
+                assert follower.isActive and time.monotonic() < deadline
+                time.sleep(0.2)
+    finally:
+        follower.stop()
+    assert bag(targets[0].read()) == {(*READING, "a.csv"): 1, (*READING, "b.csv"): 1}
+
+
 def test_a_failed_backup_is_retried_without_a_second_load(start_load, landing, archive, targets):
     land(landing, "a.csv", HEADER, LINE)
     obstacle = archive / f"{KEY}a.csv"
