@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.frames import for_joining_back
 from skyledger.llm.steps import Save
 
 
@@ -20,7 +21,7 @@ def component_roots(links: DataFrame, save: Save) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
+    return for_joining_back(edges.groupBy("high").agg(F.min("low")).toDF(node, "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

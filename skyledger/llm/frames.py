@@ -73,6 +73,15 @@ def indexes(count: Column) -> Column:
     )
 
 
+def for_joining_back(summary: DataFrame) -> DataFrame:
+    """Prepare a summary by key for a join with the rows, of which one key may hold many.
+
+    Adaptive execution splits a crowded key only if both sides come straight from a shuffle. A
+    summary is already laid out by its key and would get none.
+    """
+    return summary.hint("rebalance")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time, unless the session has its own limit.
 

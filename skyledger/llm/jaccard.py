@@ -12,15 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import component_roots
-from skyledger.llm.frames import DOCUMENT_KEY, NO_ID, bind, keyed_documents
-from skyledger.llm.shingles import rare_first_sets
+from skyledger.llm.frames import (
+    DOCUMENT_KEY,
+    NO_ID,
+    bind,
+    for_joining_back,
+    keyed_documents,
+    text_of,
+)
+from skyledger.llm.shingles import PARITY_WORDS, rare_first_sets
 from skyledger.llm.steps import Save, save_result, saved_steps
-from skyledger.operators.joins import join_salted
+from skyledger.operators.joins import keep_spread
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 _SUFFIX_PARTS = 4
+_POSTINGS_PER_TILE_SIDE = 256
 
 
 def group_near_duplicates(
@@ -30,7 +38,8 @@ def group_near_duplicates(
 
     Two documents link if the intersection of their shingle sets is at least ``min_percent`` of the
     union. Words end at ASCII white space, and the case of A-Z is ignored. A text of too few words
-    is one shingle. Shingles are compared by 55-bit hashes.
+    is one shingle. Shingles are compared by 55-bit hashes. ``first_copy_id``, the least id with the
+    very same text, stands for the document in ``link_texts``.
 
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows get the same
     result, and different texts under one id are different documents. A component in which all ids
@@ -38,50 +47,86 @@ def group_near_duplicates(
     empty result.
     """
     passthrough = keyed_documents(documents)
-    rooted = _with_roots(passthrough.rows, shingle_words, min_percent)
-    result = rooted.withColumn("component_id", F.nullif(F.col("root.id"), F.lit(NO_ID)))
-    return passthrough.restore(result, "n_shingles", "component_id")
+    by_text = _roots_by_text(passthrough.rows, shingle_words, min_percent)
+    ids = {
+        "component_id": _doc_id(F.coalesce("root.id", "id")),
+        "first_copy_id": _doc_id(F.col("doc.id")),
+    }
+    rooted = passthrough.rows.select("*", _digest()).join(by_text, "digest", "left")
+    return passthrough.restore(rooted.withColumns(ids), "n_shingles", *ids)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """Keep one row of each component of ``group_near_duplicates``: one with the least id."""
-    passthrough = keyed_documents(documents)
-    rooted = _with_roots(passthrough.rows, shingle_words, min_percent)
-    roots = rooted.where(F.col("root") == F.struct(*DOCUMENT_KEY))
-    return passthrough.restore(roots.dropDuplicates(["digest", "id"]))
+    passthrough = keyed_documents(documents, is_blank=~text_of().rlike(r"\S"))
+    by_text = _roots_by_text(passthrough.rows, shingle_words, min_percent)
+    roots = by_text.where("doc = root").select("root", "doc.*")
+    marked = passthrough.rows.dropDuplicates(DOCUMENT_KEY).join(roots, DOCUMENT_KEY, "left")
+    return passthrough.restore(marked.where("root IS NOT NULL OR is_blank"))
+
+
+def link_texts(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """Every link between two different texts: their first copies ``a`` <= ``b``, and ``jaccard``.
+
+    The rules are those of ``group_near_duplicates``. Unlike the groups, this result grows with the
+    square of the number of different texts in a group.
+    """
+    with saved_steps(documents.sparkSession) as save:
+        sets = _distinct_sets(keyed_documents(documents).rows, shingle_words, save)
+        joinable = _joinable(sets, min_percent)
+        postings = save(_prefix_postings(joinable, min_percent))
+        no_roots = postings.select("doc", "doc").limit(0)
+        pairs = _pairs_across_components(postings, joinable, no_roots, min_percent, save)
+        ids = {end: _doc_id(F.col(end)["id"]) for end in ("a", "b")}
+        return save_result(_verify(pairs, joinable, min_percent).withColumns(ids))
+
+
+def _doc_id(key_id: Column) -> Column:
+    return F.nullif(key_id, F.lit(NO_ID))
+
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
-def _with_roots(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Add ``n_shingles`` and the key of each component's ``root``. Exact copies are joined once."""
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+
+def _distinct_sets(rows: DataFrame, shingle_words: int, save: Save) -> DataFrame:
+    """The set of each distinct text, with its ``digest`` and the key of its first copy, ``doc``."""
     first_copy = F.struct(*(F.min(name).alias(name) for name in DOCUMENT_KEY)).alias("doc")
+    with saved_steps(rows.sparkSession) as save_briefly:
+        texts = save_briefly(rows.groupBy("text").agg(first_copy).select("*", _digest()))
+        return save(rare_first_sets(texts, shingle_words, save_briefly))
+
+
+def _joinable(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets whose prefix reaches beyond their own shingles."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity must be from 1 to 100 percent")
+    return sets.where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
+
+
+def _roots_by_text(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Per distinct text: ``digest``, ``n_shingles``, first ``doc`` and ``root``, unless blank."""
     with saved_steps(rows.sparkSession) as save:
-        with saved_steps(rows.sparkSession) as save_briefly:
-            texts = save_briefly(rows.groupBy("text").agg(first_copy).select("*", digest))
-            sets = save(rare_first_sets(texts, shingle_words, save_briefly))
-        roots = _connect(sets, percent, save).toDF("doc", "root")
-        root = F.when(F.col("size") > 0, F.coalesce("root", "doc")).alias("root")
-        by_text = save_result(
-            sets.join(roots, "doc", "left").select("digest", F.col("size").alias("n_shingles"), root)
-        )
-    rooted = rows.select("*", digest).join(by_text, "digest", "left")
-    return rooted.withColumn("root", F.coalesce("root", F.struct(*DOCUMENT_KEY)))
+        sets = _distinct_sets(rows, shingle_words, save)
+        roots = _connect(_joinable(sets, percent), percent, save).toDF("doc", "root")
+        root = F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc")).alias("root")
+        sizes = sets.select("doc", "digest", F.col("size").alias("n_shingles"))
+        return save_result(sizes.join(roots, "doc", "left").select(*sizes.columns, root))
 
 
-def _connect(sets: DataFrame, percent: int, save: Save) -> DataFrame:
-    joinable = sets.where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
+def _connect(joinable: DataFrame, percent: int, save: Save) -> DataFrame:
     postings = save(_prefix_postings(joinable, percent))
 
     first_pairs = save(_pairs_with_leaders(postings, percent))
     roots = component_roots(save(_verify(first_pairs, joinable, percent)), save)
 
-    open_pairs = _pairs_across_components(postings, roots, percent, save)
+    open_pairs = _pairs_across_components(postings, joinable, roots, percent, save)
     links = save(_verify(open_pairs.join(first_pairs, ["a", "b"], "left_anti"), joinable, percent))
-    return roots if links.isEmpty() else component_roots(links.union(roots), save)
+    return roots if links.isEmpty() else component_roots(links.select("a", "b").union(roots), save)
 
 
 def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
@@ -121,17 +166,18 @@ def _pairs_with_leaders(postings: DataFrame, percent: int) -> DataFrame:
     oddity = (1 - F.col("n_shared") / F.col("size")).alias("oddity")
     posting = F.struct(oddity, "doc", "size", "rest")
     leaders = postings.groupBy("token").agg(F.min(posting).alias("x"))
-    matches = postings.select("token", posting.alias("y")).join(leaders, "token")
+    matches = postings.select("token", posting.alias("y")).join(for_joining_back(leaders), "token")
     return _candidates(matches.where("x.doc != y.doc"), percent)
 
 
 def _pairs_across_components(
-    postings: DataFrame, roots: DataFrame, percent: int, save: Save
+    postings: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, save: Save
 ) -> DataFrame:
     """All candidates whose ends are not yet connected.
 
     The postings of a token's largest component never meet each other in the join. The smaller set
-    of a pair takes part only with its shorter indexing prefix.
+    of a pair takes part only with its shorter indexing prefix. Parities turn away, inside the join,
+    most pairs of a large group whose members all fall just short of each other.
     """
     rooted = postings.join(roots.toDF("doc", "root"), "doc", "left").withColumn(
         "root", F.coalesce("root", "doc")
@@ -144,18 +190,41 @@ def _pairs_across_components(
         .where("roots > 1")
     )
     contested = save(
-        rooted.join(largest, "token").select(
+        rooted.join(for_joining_back(largest), "token")
+        .join(sets.select("doc", "parity"), "doc")
+        .select(
             "token",
             (F.col("root") == F.col("largest")).alias("in_largest"),
-            F.struct("size", "doc", "rest", "root").alias("y"),
+            F.struct("size", "doc", "rest", "root", "n_shared", "parity").alias("y"),
         )
     )
     outsiders, everyone = F.array(F.lit(False)), F.array(F.lit(False), F.lit(True))
     partners = F.explode(F.when(F.col("in_largest"), outsiders).otherwise(everyone))
-    indexed = contested.where(_is_enough(F.col("y.rest"), F.col("y.size"), F.col("y.size"), percent))
+    size = F.col("y.size")
+    indexed = contested.where(_is_enough(F.col("y.rest"), size, size, percent))
     index = indexed.select("token", F.col("y").alias("x"), partners.alias("in_largest"))
-    matches = join_salted(contested, index, ["token", "in_largest"], spread_by="y")
-    return _candidates(matches.where("x.root != y.root AND x < y"), percent)
+    matches = _join_in_tiles(index, contested, ["token", "in_largest"])
+    differing = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_WORDS))
+    most_common = F.expr(f"(x.n_shared + y.n_shared - ({differing})) div 2")
+    may_link = _is_enough(most_common, F.col("x.size"), size, percent)
+    return _candidates(matches.where(may_link & F.expr("x.root != y.root AND x < y")), percent)
+
+
+def _join_in_tiles(index: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
+    """Join postings ``x`` and ``y``. Both lists of a key are sliced, so no task gets a long one."""
+    sides = {"x": index, "y": probes}
+    slices = [F.ceil(F.count(s) / _POSTINGS_PER_TILE_SIDE).alias(f"{s}_slices") for s in sides]
+    both = index.unionByName(probes, allowMissingColumns=True)
+    tiles = both.groupBy(*keys).agg(*slices).where("x_slices > 0 AND y_slices > 0")
+    tile = [*keys, "x_slice", "y_slice"]
+
+    def dealt(own: str, other: str) -> DataFrame:
+        own_slice = F.pmod(F.xxhash64(own), F.col(f"{own}_slices")).alias(f"{own}_slice")
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
+        columns = [*keys, own, own_slice, every_other.alias(f"{other}_slice")]
+        return keep_spread(sides[own].join(for_joining_back(tiles), keys).select(*columns), *tile)
+
+    return dealt("x", "y").join(dealt("y", "x"), tile)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -166,8 +235,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left, right = F.col("shared_a"), F.col("shared_b")
     sizes = F.col("size_a"), F.col("size_b")
     may_link = _is_enough(_suffix_bound(left, right, F.col("token")), *sizes, percent)
-    links = _is_enough(F.size(F.array_intersect(left, right)), *sizes, percent)
-    return pairs.where(F.when(may_link, links)).select("a", "b")
+    # As a generator the intersection is taken once, for the filter and for the result.
+    counted = F.explode(F.when(may_link, F.array(F.size(F.array_intersect(left, right)))))
+    overlap = F.col("overlap")
+    links = pairs.withColumn("overlap", counted).where(_is_enough(overlap, *sizes, percent))
+    return links.select("a", "b", (overlap / (sum(sizes) - overlap)).alias("jaccard"))
 
 
 def _suffix_bound(left: Column, right: Column, token: Column) -> Column:

@@ -27,6 +27,8 @@ from skyledger.llm.arrays import (
 from skyledger.llm.steps import Save
 from skyledger.session import shuffle_partitions
 
+PARITY_WORDS = 16
+
 _BLOCK_BYTES = 4 << 20
 _WORD_BYTES = byte_table(b" \t\n\v\f\r")
 _EXACT_FREQUENCIES = 128
@@ -38,7 +40,8 @@ def rare_first_sets(texts: DataFrame, shingle_words: int, save: Save) -> DataFra
 
     ``shared`` holds one ascending number per shingle that other texts have too: the frequency in
     the high bits, on a log scale above 128, and then 55 bits of hash. The text's own shingles
-    precede them in the rare-first order, and are left out because they can match nothing.
+    precede them in the rare-first order, and are left out because they can match nothing. Each
+    shared one also flips a bit of ``parity``, so two parities differ in no more bits than the sets.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(total_bytes // _BLOCK_BYTES + 1, shuffle_partitions(texts.sparkSession))
@@ -50,7 +53,8 @@ def rare_first_sets(texts: DataFrame, shingle_words: int, save: Save) -> DataFra
     packed = "block long, shard long, slots binary, counts binary"
     counts = by_block().applyInArrow(lambda block: census.count_block(block), packed)
     totals = save(counts.groupBy("shard").applyInArrow(_total_shard, packed))
-    schema = texts.drop("text").schema.toDDL() + ", size long, shared array<long>"
+    carried = texts.drop("text").schema.toDDL()
+    schema = f"{carried}, size long, shared array<long>, parity array<long>"
     answered = by_block().cogroup(totals.groupBy("block"))
     return answered.applyInArrow(lambda block, replies: census.order_block(block, replies), schema)
 
@@ -98,6 +102,7 @@ class _Census:
             texts.drop_columns(["text", "block"])
             .append_column("size", pa.array(np.diff(sets.bounds)))
             .append_column("shared", pa.ListArray.from_arrays(token_bounds, tokens))
+            .append_column("parity", _parities(Hashed(tokens, token_bounds)))
         )
 
     def _sets(self, texts: pa.Table) -> Hashed:
@@ -131,6 +136,14 @@ def _total_shard(messages: pa.Table) -> pa.Table:
     return replies.filter(np.diff(bounds) > 0)
 
 
+def _parities(sets: Hashed) -> pa.Array:
+    word, bit = np.divmod(sets.hashes % (64 * PARITY_WORDS), 64)
+    bounds = PARITY_WORDS * np.arange(len(sets.bounds))
+    words = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(words, bounds[sets.owners()] + word, 1 << bit)
+    return pa.ListArray.from_arrays(bounds, words)
+
+
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     slots, bounds = flat_bytes(messages["slots"])
     return slots.view(np.uint32), flat_bytes(messages["counts"])[0].view(np.uint32), bounds // 4

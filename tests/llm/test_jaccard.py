@@ -2,17 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from skyledger.llm import jaccard
 from skyledger.llm.components import component_roots
-from skyledger.llm.jaccard import drop_near_duplicates, group_near_duplicates
+from skyledger.llm.jaccard import drop_near_duplicates, group_near_duplicates, link_texts
 from skyledger.llm.queries import near_duplicate_groups, read_corpus_table
 from skyledger.llm.steps import saved_steps
 from tests.helpers import bag, frame
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_id_order, numbered_documents, prose
-from tests.llm.plain import jaccard_components
+from tests.llm.plain import jaccard_components, runs_of
 
 
 def assert_like_plain_version(spark, texts: list, size: int, percent: int) -> int:
@@ -42,14 +43,20 @@ def test_the_threshold_itself_short_texts_case_and_odd_texts(spark):
     assert_like_plain_version(spark, texts + ODD_TEXTS * 2, 4, 85)
 
 
-def test_a_large_group_of_near_copies_takes_few_verifications_and_none_twice(spark, monkeypatch):
-    verified, verify = Counter(), jaccard._verify
+@pytest.fixture
+def verified(monkeypatch) -> Counter:
+    """How often each pair of ids gets as far as its verification."""
+    pairs_seen, verify = Counter(), jaccard._verify
 
     def counting(pairs, *arguments):
-        verified.update(bag(pairs.select("a.id", "b.id")))
+        pairs_seen.update(bag(pairs.select("a.id", "b.id")))
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return pairs_seen
+
+
+def test_a_large_group_of_near_copies_takes_few_verifications_and_none_twice(spark, verified):
     texts = [edited(prose(0, 300), 2, seed) for seed in range(1000)]
     grouped = group_near_duplicates(documents(spark, texts))
     assert bag(grouped.select("component_id")) == {(0,): 1000}
@@ -57,12 +64,35 @@ def test_a_large_group_of_near_copies_takes_few_verifications_and_none_twice(spa
     assert len(verified) < 5 * len(texts)
 
 
+def test_a_group_that_falls_just_short_is_not_verified_pair_by_pair(spark, verified):
+    texts = [edited(prose(0, 900), 11, seed) for seed in range(300)]
+    grouped = group_near_duplicates(documents(spark, texts), 4, 85)
+    assert len(bag(grouped.select("component_id"))) > 100
+    assert set(verified.values()) == {1}
+    assert len(verified) < 10 * len(texts)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
     found = {row[0]: row[1:] for row in near_duplicate_groups(spark, sample_dir).collect()}
     assert found == jaccard_components(texts, 4, 85)
 
 
+def test_every_link_between_different_texts_is_listed(spark):
+    texts = [edited(prose(seed % 3, 120), 1 + seed % 4, seed) for seed in range(60)]
+    sets = [set(runs_of(text.split(), 5)) for text in texts]
+    expected = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if 100 * len(x & y) >= 70 * len(x | y)
+    ]
+    doubled = documents(spark, texts * 2)
+    assert 100 < len(expected) < 500
+    assert bag(link_texts(doubled, min_percent=70)) == Counter(expected)
+    copies = in_id_order(group_near_duplicates(doubled), "first_copy_id")
+    assert copies == [(number,) for number in range(60)] * 2
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(3, text), (3, other), (None, prose(3, 9)), (8, None), (9, None)]
