@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import Passthrough, text_of, use_small_batches
+from skyledger.llm.frames import Passthrough, for_joining_back, text_of, use_small_batches
 from skyledger.llm.markup import Page
 from skyledger.llm.steps import save_result, saved_steps
 from skyledger.llm.urls import host_of
@@ -43,7 +43,7 @@ def winning_paths(
     )
     with saved_steps(pages.sparkSession) as save:
         tally, poll = save(counts), ["host", "is_general"]
-        turnout = tally.groupBy(*poll).agg(F.sum("votes").alias("turnout"))
+        turnout = for_joining_back(tally.groupBy(*poll).agg(F.sum("votes").alias("turnout")))
         contenders = tally.where(F.col("votes") >= min_votes).join(turnout, poll)
         winners = contenders.where(F.col("votes") >= min_share * F.col("turnout"))
         return save_result(winners.drop("turnout"))

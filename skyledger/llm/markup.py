@@ -83,7 +83,8 @@ class Container:
 
     def score(self) -> float:
         """Text outside links, counting less the deeper it lies, and more in an article."""
-        bonus = _ARTICLE_BONUS if self.tag in _ARTICLE_TAGS else 1
+        is_article = self.tag == "article" or (self.tag == "main" and not self.has_headline)
+        bonus = _ARTICLE_BONUS if is_article else 1
         return self.weight * bonus * (_HEADLINE_BONUS if self.has_headline else 1)
 
     def take_in(self, child: "Container") -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import DOCUMENT_KEY, bind, indexes, keyed_documents
+from skyledger.llm.frames import DOCUMENT_KEY, bind, for_joining_back, indexes, keyed_documents
 from skyledger.llm.sketches import build_sketches, merge_sketches, read_quantiles
 from skyledger.llm.steps import save_result
 from skyledger.operators.joins import as_lookup, join_null_safe
@@ -87,7 +87,8 @@ def judge_quality(
         limit = F.try_element_at("limits", F.lit(rule.name))
         return F.when(~rule.value().between(limit["lower"], limit["upper"]), F.lit(rule.name))
 
-    counted = passthrough.rows.join(measured.drop(*GROUP).distinct(), DOCUMENT_KEY, "left")
+    counts = for_joining_back(measured.drop(*GROUP).distinct())
+    counted = passthrough.rows.join(counts, DOCUMENT_KEY, "left")
     judged = (
         join_null_safe(counted, as_lookup(save_result(limits)), GROUP, "left")
         .withColumn("broken_rules", F.array_compact(F.array(*map(if_broken, rules))))

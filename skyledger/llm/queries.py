@@ -13,21 +13,33 @@ from skyledger.llm.quality_rules import judge_quality
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.token_counts import count_tokens, word_pieces_of
 from skyledger.llm.vocabulary import tokenizer_file
+from skyledger.sources.filesystem import Location
 
 BPE_FILE = "word_bpe_49k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 GOOD_SCORE = 0.3
 FOLDS = 5
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts. One small file would be read by one task, so its rows are dealt out."""
+    table = read_corpus_table(spark, data_dir, name)
+    place = Location(spark, f"{data_dir}/{name}.parquet")
+    if place.is_file() and place.size() < _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, with the path at which it was found."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+    return extract_main_text(read_texts(spark, data_dir, "pages")).select(
         "page_id",
         "url",
         "text",
@@ -40,13 +52,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words and greedy word pieces each document has."""
     pieces = word_pieces_of(tokenizer_file(WORD_PIECE_FILE))
-    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), pieces)
+    counted = count_tokens(read_texts(spark, data_dir), pieces)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the limits of its language and source."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents")).select(
+    return judge_quality(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -61,7 +73,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeats(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
@@ -72,7 +84,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality. The labels of a fifth are held out to measure the model."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     labels = read_corpus_table(spark, data_dir, "labels").where(fold != 0)
     model = train_quality_model(documents, labels.select("doc_id", F.col("quality").alias("label")))
@@ -86,7 +98,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85 percent of their four-word shingles."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     grouped = group_near_duplicates(documents, shingle_words=4, min_percent=85)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
@@ -94,7 +106,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     bpe_file = tokenizer_file(BPE_FILE)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), bpe_file)
+    encoded = encode_texts(read_texts(spark, data_dir), bpe_file)
     return decode_tokens(encoded, bpe_file).select(
         "doc_id",
         "n_tokens",
@@ -105,7 +117,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -119,7 +131,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence, with the strongest evidence that any of its paragraphs gave."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     return scan_licenses(documents, train_license_model(documents)).select(
         "doc_id",
         "license",

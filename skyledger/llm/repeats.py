@@ -61,12 +61,13 @@ def remove_repeats(documents: DataFrame, window_bytes: int = WINDOW_BYTES) -> Da
     passthrough = keyed_documents(documents, n_bytes=F.octet_length(text_of()).cast("long"))
     texts = passthrough.rows.select(*DOCUMENT_KEY, "text")
 
-    lone = save_result(_lone_segments(texts, window_bytes))
     with saved_steps(documents.sparkSession) as save:
+        lone = save(_lone_segments(texts, window_bytes))
         shared = texts.join(lone, DOCUMENT_KEY, "left").mapInArrow(
             partial(_cut_shared_segments, window=window_bytes), _SEGMENT_SCHEMA
         )
-        firsts = save_result(_first_occurrences(save(_earliest_copies(shared)), window_bytes))
+        firsts = _first_occurrences(save(_earliest_copies(shared)), window_bytes)
+        staying = save_result(lone.join(firsts, DOCUMENT_KEY, "full"))
 
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(text: pa.Array, lone_marks: pa.Array, first_runs: pa.Array) -> pa.Array:
@@ -75,7 +76,7 @@ def remove_repeats(documents: DataFrame, window_bytes: int = WINDOW_BYTES) -> Da
     # Unmarked, the optimizer would cut once more for a filter on the result.
     cut_once = cut.asNondeterministic()
     result = (
-        passthrough.rows.join(lone.join(firsts, DOCUMENT_KEY, "full"), DOCUMENT_KEY, "left")
+        passthrough.rows.join(staying, DOCUMENT_KEY, "left")
         .withColumn("cut", cut_once(text_of(passthrough.passed("text")), "lone", "firsts"))
         .select("*", "cut.*")
         .withColumn("kept_text", F.coalesce("mended", F.col("kept_bytes").cast("string")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import Passthrough, bind, indexes
+from skyledger.llm.frames import Passthrough, bind, for_joining_back, indexes
 from skyledger.llm.steps import save_result
 from skyledger.llm.urls import host_of, path_segments_of
 
@@ -79,7 +79,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("target")
         .agg(F.collect_set("list_name").alias("lists"), F.max(specificity).alias("deciding"))
     )
-    judged = passthrough.rows.join(verdicts, "target", "left").withColumns(
+    judged = passthrough.rows.join(for_joining_back(verdicts), "target", "left").withColumns(
         {
             "lists": F.coalesce(F.sort_array("lists"), F.array()),
             "blocked": F.coalesce(~F.col("deciding.allows"), F.lit(False)),
