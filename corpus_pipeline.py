@@ -12,7 +12,7 @@ from skyledger.llm.bpe import decode_tokens, encode_texts
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.quality_rules import judge_quality
-from skyledger.llm.queries import BPE_FILE, read_corpus_table
+from skyledger.llm.queries import BPE_FILE, read_corpus_table, read_texts
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.steps import save_result, saved_steps
 from skyledger.llm.vocabulary import tokenizer_file
@@ -77,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet output of the one before."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with saved_steps(spark) as save:
         for _, stage in earlier:
