@@ -25,7 +25,12 @@ from skyledger.plans.station_maintenance import (
     repair_target,
     upsert_reports,
 )
-from skyledger.plans.weather_maintenance import absorb_records, backfill_history, thin_history
+from skyledger.plans.weather_maintenance import (
+    ABSORBED_DAY,
+    absorb_records,
+    backfill_history,
+    thin_history,
+)
 from skyledger.schemas import (
     API_RESPONSE,
     LOAD_MARK,
@@ -106,7 +111,8 @@ def compact(settings: Settings, since: datetime | None) -> None:
     records = settings.spark.read.schema(WEATHER_RECORD).parquet(settings.text("RECORDS_DIR"))
     if since:
         records = records.where(records["loaded_time"] >= floor_time(moment(since), DAY))
-    absorb_records(records, settings.history(), _thinned_before(settings))
+    absorbed = _beside_history(settings).table("absorbed", ABSORBED_DAY)
+    absorb_records(records, settings.history(), absorbed, _thinned_before(settings))
 
 
 def backfill(settings: Settings) -> None:
@@ -116,8 +122,9 @@ def backfill(settings: Settings) -> None:
 
 def thin(settings: Settings, before: datetime) -> None:
     """Reduce the history table's old records to hourly summaries."""
-    beside = ParquetStore(settings.spark, settings.text("HISTORY_DIR"))
-    _retention(settings).append(small_frame(settings.spark, [(before,)], _RETENTION))
+    beside = _beside_history(settings)
+    boundary = small_frame(settings.spark, [(before,)], _RETENTION)
+    beside.table("retention", _RETENTION).append(boundary)
     thin_history(settings.history(), beside.table("hourly"), beside.table("quarantine"), before)
 
 
@@ -288,12 +295,12 @@ def _sensor_targets(settings: Settings) -> list[Table]:
     return [_sensor_target(settings, store) for store in _SENSOR_TARGETS]
 
 
-def _retention(settings: Settings) -> Table:
-    return ParquetStore(settings.spark, settings.text("HISTORY_DIR")).table("retention", _RETENTION)
+def _beside_history(settings: Settings) -> ParquetStore:
+    return ParquetStore(settings.spark, settings.text("HISTORY_DIR"))
 
 
 def _thinned_before(settings: Settings) -> datetime | None:
-    return _retention(settings).greatest("thinned_before")
+    return _beside_history(settings).table("retention", _RETENTION).greatest("thinned_before")
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -106,13 +106,13 @@ class LandingIntake(StagedLoad):
         versions = self._known.parts.read()
         for entry in self._outbox.unfinished():
             versions = versions.unionByName(self._files_of(entry))
-        known = _last_versions(versions).where("NOT is_cleared")
-        both = list_files(self._spark, self._landing_folder).join(
-            known.select("file_name", F.struct(*_VERSION.names).alias("known")), "file_name", "full"
-        )
-        differing = both.where(
-            "listed_bytes IS DISTINCT FROM known.listed_bytes OR modified_ns != known.modified_ns"
-        ).withColumn("known_bytes", F.col("known.listed_bytes"))
+        as_known = F.struct(*_VERSION.names).alias("known")
+        known = _last_versions(versions).select("file_name", as_known)
+        both = list_files(self._spark, self._landing_folder).join(known, "file_name", "full")
+        was_there = F.col("known.is_cleared").eqNullSafe(False)
+        is_same = F.expr("(listed_bytes, modified_ns) = (known.listed_bytes, known.modified_ns)")
+        differs = F.when(was_there, ~is_same).otherwise(present("listed_bytes"))
+        differing = both.where(differs).withColumn("known_bytes", F.col("known.listed_bytes"))
 
         state = (
             F.when(~F.col("file_name").endswith(SUFFIX), IGNORED)
@@ -120,6 +120,8 @@ class LandingIntake(StagedLoad):
             .when(present("head"), SET_ASIDE)
         )
         has_grown = (F.col("known.state") == LOADED) & F.expr("known_edges = known.edges")
+        # A file that returns untouched was only out of sight, as on a folder that was not mounted.
+        has_grown &= was_there | is_same
         found = F.struct(
             *LISTED_FILE.names,
             "edges",

@@ -117,12 +117,15 @@ def restore_readings(
 
     A file that was archived again after it grew gives only its new lines. With ``skip_copies``, of
     files with identical content only the one with the least key is restored, and the others name it
-    in ``copy_of``. An archive without any such file never replaces a filled target.
+    in ``copy_of``. An archive that is empty or has lost a file never replaces a filled target.
     """
     folder = f"{archive_folder}/{KEY_PREFIX}".rstrip("/")
     files = _archived_files(spark, folder, as_of)
-    if files.isEmpty() and target.holds_rows():
-        raise FileNotFoundError(f"{folder} holds no file up to {as_of}; the target stays as it is")
+    recorded = Archive(spark, archive_folder).manifest.read()
+    stamp = parse_stamp(F.substring("archive_key", len(KEY_PREFIX) + 1, _STAMP_LENGTH))
+    lost = recorded.where(stamp <= moment(as_of)).join(files, "archive_key", "left_anti")
+    if target.holds_rows() and (files.isEmpty() or not lost.isEmpty()):
+        raise FileNotFoundError(f"{folder} lacks files up to {as_of}; the target stays as it is")
 
     same_content = "sha256" if skip_copies else "archive_key"
     originals = files.groupBy(same_content).agg(F.min("archive_key").alias("original"))

@@ -11,7 +11,7 @@ from skyledger.functions.times import HOUR, floor_time, moment
 from skyledger.operators.filters import on_days_of, present
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.runs import combine_all
-from skyledger.schemas import WEATHER_RECORD
+from skyledger.schemas import TEXT, WEATHER_RECORD, record
 from skyledger.sources.datasets import copy_table, new_table, read_table
 from skyledger.sources.parquet import ParquetTable, by_day
 from skyledger.sources.tables import Table
@@ -19,6 +19,8 @@ from skyledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+ABSORBED_DAY = record(file=TEXT, day=TEXT)
+
 _KEY = ["city", "loaded_time"]
 _SEND_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 _AVERAGED = ["temperature", "humidity", "pressure"]
@@ -80,15 +82,21 @@ def compact_days(records: DataFrame, compacted: ParquetTable) -> None:
 
 
 def absorb_records(
-    records: DataFrame, history: ParquetTable, thinned_before: datetime | None = None
+    records: DataFrame, history: ParquetTable, absorbed: Table, thinned_before: datetime | None
 ) -> None:
-    """Compact the stream's records into the history. Repeating this changes no row.
+    """Compact the records in the stream's files into the history. Repeating this changes no row.
 
-    Rows that only the history holds, such as backfilled ones, stay. Thinned ones do not come back.
+    Rows that only the history holds, such as backfilled ones, stay. Thinned rows do not come back,
+    but late ones of thinned days are taken: ``absorbed`` lists the days already seen of each file.
     """
-    fresh = _not_before(records, thinned_before)
+    origin = {"file": F.col("_metadata.file_name"), "day": by_day("loaded_time").label()}
+    traced = records.withColumns(origin)
+    unseen = materialize(traced.select(*origin).subtract(absorbed.read()))
+    late = traced.where(F.col("loaded_time") < moment(thinned_before)).join(unseen, list(origin))
+    fresh = _not_before(records, thinned_before).unionByName(late.drop(*origin))
     stored = history.read(history.partitions_of(fresh))
     compact_days(fresh.unionByName(stored.exceptAll(fresh)), history)
+    absorbed.append(unseen)
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from skyledger.sources.datasets import new_database, read_table
 from skyledger.sources.parquet import ParquetStore, ParquetTable
 from skyledger.sources.topics import KafkaTopic
 from skyledger.streaming.deployed import STREAMS, read_view, start_stream
-from tests.helpers import bag, frame, messages, outage
+from tests.helpers import bag, frame, messages, outage, weather_value
 
 NOON = datetime(2025, 6, 8, 12)
 FOLDERS = "STATE VIEW RECORDS HISTORY RESPONSES REPORTS LANDING ARCHIVE".split()
@@ -103,15 +103,15 @@ def test_the_weather_path_from_responses_to_a_thinned_history(spark, settings):
     assert bag(settings.history().read().select("loaded_time")) == {(NOON + DAY,): 1}
 
 
-def test_compacting_and_thinning_again_changes_no_total(spark, settings):
+def test_compacting_and_thinning_again_counts_each_record_once(spark, settings):
     run(settings, "publish")
     settings.topic().publish(messages(spark, [b"no record"]))
-    run(settings, "ingest")
     beside = ParquetStore(spark, settings.text("HISTORY_DIR"))
-    for _ in range(2):
-        for command in (["compact"], ["backfill"], ["thin", "2025-06-08T12:02"]):
+    for late in ([], [], [weather_value("Late", "2025-06-08T09:00Z")]):
+        settings.topic().publish(messages(spark, late))
+        for command in (["ingest"], ["compact"], ["backfill"], ["thin", "2025-06-08T12:02"]):
             run(settings, *command)
-        assert sum(row.records for row in beside.table("hourly").read().collect()) == 2
+        assert sum(row.records for row in beside.table("hourly").read().collect()) == 2 + len(late)
         assert (settings.history().count(), beside.table("quarantine").count()) == (4, 1)
 
 

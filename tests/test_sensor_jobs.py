@@ -182,7 +182,22 @@ def test_a_failed_backup_is_retried_without_a_second_load(start_load, landing, a
     assert start_load().manifest().first().clearable
 
 
-def test_a_missing_archive_leaves_a_filled_target_alone(spark, archive, targets):
+def test_a_folder_that_was_out_of_sight_is_not_loaded_again(start_load, landing, targets, tmp_path):
+    land(landing, "a.csv", HEADER, LINE)
+    assert start_load().run(targets) == 1
+    for old, new in [(landing, tmp_path / "away"), (tmp_path / "away", landing)]:
+        old.rename(new)
+        assert start_load().run(targets) == 0
+
+
+@pytest.mark.parametrize("archived", [[], ["a.csv", "b.csv"]])
+def test_a_missing_archive_or_file_leaves_a_filled_target_alone(
+    spark, landing, archive, targets, archived
+):
+    for name in archived:
+        land(landing, name, HEADER)
+    archive_files(spark, str(landing), str(archive), RUN_TIME)
+    (archive / f"{KEY}a.csv").unlink(missing_ok=True)
     targets[0].append(frame(spark, [(*READING, "a.csv")], LOADED_READING))
     with pytest.raises(FileNotFoundError, match="stays as it is"):
         restore_readings(spark, str(archive), RUN_TIME, targets[0])
