@@ -73,8 +73,9 @@ def find_contamination(
         wanted = save(_window_fingerprints(windows, schemes))
         if wanted.count() <= max_broadcast_fingerprints:
             wanted = F.broadcast(wanted)
-        seeds = save(_seeds(texts, wanted, schemes))
-        hits = save_result(_extend(texts, seeds, windows))
+        # These two grow with the corpus, and compress so well that Spark would take them for small.
+        seeds = save(_seeds(texts, wanted, schemes)).hint("shuffle_hash")
+        hits = save_result(_extend(texts, seeds, windows)).hint("shuffle_hash")
 
     def or_empty(name: str) -> Column:
         return F.coalesce(name, F.array().cast(hits.schema[name].dataType))
