@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import as_binary, bounds_of, flat_bytes, portions
-from skyledger.llm.frames import Passthrough, text_of, use_small_batches
+from skyledger.llm.frames import (
+    DOCUMENT_KEY,
+    Passthrough,
+    keyed_documents,
+    text_of,
+    use_small_batches,
+)
 from skyledger.llm.vocabulary import WordMemo
-from skyledger.operators.joins import keep_spread
 
 LEAF_CHARS = 16_384
 TOKEN_ID = np.dtype("<u4")
 
 _AGREEING_TOKENS = 4
 _LEAST_WINDOW_CHARS = 32
-_CHARS_PER_CALL = 1 << 14
+_CHARS_PER_CALL = 1 << 11
 _SPACING_PROBE = " It's\t\t12 3\n\nÉ!! ?\r\n\v\fa  b "
 
 
@@ -42,8 +47,8 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
-    The ids are those that the ``tokenizers`` library gives the whole ``text``, without added special
-    tokens, truncation or padding. Texts of one leaf are not shuffled.
+    The ids are those that the ``tokenizers`` library gives the whole ``text``, without added
+    special tokens, truncation or padding. Texts of one leaf are not shuffled.
 
     Null and empty texts have no tokens. Every row is kept, repeated or not, and columns with the
     names of results are replaced. An empty table gives an empty result.
@@ -78,24 +83,24 @@ def encode_texts(
 
     # Unmarked, the optimizer would encode once more for every Python function that reads the ids.
     encode_once, join_once = encode_leaves.asNondeterministic(), join_leaves.asNondeterministic()
-    passthrough = Passthrough(documents, text=text_of())
+    passthrough = keyed_documents(documents)
     is_long = F.length("text") > leaf_chars
     short = passthrough.rows.where(~is_long).withColumn("token_ids", encode_once("text"))
 
-    long = passthrough.rows.where(is_long).withColumn("digest", F.sha2("text", 256))
+    long = passthrough.rows.where(is_long)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}+"), 0)
-    leaves = long.select("digest", F.posexplode(cut).alias("leaf", "text"))
+    leaves = long.select(*DOCUMENT_KEY, F.posexplode(cut).alias("leaf", "text"))
     trees = (
-        keep_spread(leaves.withColumn("origin", F.spark_partition_id()), "digest", "leaf", "origin")
+        leaves.hint("rebalance", *DOCUMENT_KEY, "leaf")
         .withColumn("ids", encode_once("text"))
-        .groupBy("digest")
+        .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("leaf", "ids")))["ids"].alias("leaves"))
     )
     whole = join_once(text_of(passthrough.passed("text")), "leaves")
-    joined = long.join(trees, "digest").withColumn("token_ids", whole)
+    joined = long.join(trees, DOCUMENT_KEY).withColumn("token_ids", whole)
 
     n_tokens = (F.length("token_ids") / TOKEN_ID.itemsize).cast("long")
-    result = short.unionByName(joined.drop("digest", "leaves")).withColumn("n_tokens", n_tokens)
+    result = short.unionByName(joined.drop("leaves")).withColumn("n_tokens", n_tokens)
     return passthrough.restore(result, "token_ids", "n_tokens")
 
 
@@ -153,20 +158,24 @@ def _concatenate(tokenizer: Tokenizer, left: Encoded, right: Encoded) -> Encoded
     splice is exact once the window overlaps each half in the same tokens at the same place.
     """
     specials = tokenizer.get_added_tokens_decoder().values()
-    reach = max([_LEAST_WINDOW_CHARS, *(2 * len(token.content) for token in specials)])
+    back = ahead = max([_LEAST_WINDOW_CHARS, *(2 * len(token.content) for token in specials)])
     while True:
-        tail, head = _encode(tokenizer, left.text[-reach:]), _encode(tokenizer, right.text[:reach])
+        tail, head = _encode(tokenizer, left.text[-back:]), _encode(tokenizer, right.text[:ahead])
         window = _encode(tokenizer, tail.text + head.text).ids
         before = _common_prefix(tail.ids, window)
         after = _common_prefix(head.ids[::-1], window[before:][::-1])
-        if _agrees(_reversed(left), _reversed(tail), before) and _agrees(right, head, after):
-            parts = [
-                left.ids[: len(left.ids) - len(tail.ids) + before],
-                window[before : len(window) - after],
-                right.ids[len(head.ids) - after :],
-            ]
-            return Encoded(left.text + right.text, np.concatenate(parts))
-        reach *= 2
+        left_agrees = _agrees(_reversed(left), _reversed(tail), before)
+        right_agrees = _agrees(right, head, after)
+        if left_agrees and right_agrees:
+            break
+        back *= 1 if left_agrees else 2
+        ahead *= 1 if right_agrees else 2
+    parts = [
+        left.ids[: len(left.ids) - len(tail.ids) + before],
+        window[before : len(window) - after],
+        right.ids[len(head.ids) - after :],
+    ]
+    return Encoded(left.text + right.text, np.concatenate(parts))
 
 
 def _agrees(half: Encoded, side: Encoded, unchanged: int) -> bool:
