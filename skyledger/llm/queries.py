@@ -140,3 +140,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("license_findings.probability").alias("probability"),
         F.array_max("license_findings.similarity").alias("similarity"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_main_texts,
+        word_piece_counts,
+        quality_verdicts,
+        repeated_passages,
+        quality_scores,
+        near_duplicate_groups,
+        token_digests,
+        benchmark_overlaps,
+        document_licenses,
+    )
+}
