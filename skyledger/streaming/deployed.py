@@ -110,7 +110,8 @@ def _sensor_alarms(job: _Job) -> StreamGroup:
 def _service_health(job: _Job) -> StreamingQuery:
     folder = job.settings.text("RESPONSES_DIR")
     responses = watch_parquet_folder(job.settings.spark, folder, API_RESPONSE)
-    return summaries.count_calls(responses, summaries.call_table(*job.place), job.options)
+    health = summaries.health_table(*job.place)
+    return summaries.maintain_service_health(responses, health, job.options)
 
 
 def _station_months(job: _Job) -> StreamingQuery:
@@ -132,6 +133,13 @@ STREAMS: dict[str, Callable[[_Job], StreamingQuery | StreamGroup]] = {
     "service_health": _service_health,
     "station_months": _station_months,
 }
+_FOLDED_VIEWS = {
+    "weather_windows": summaries.window_table,
+    "sensor_comparison": summaries.comparison_table,
+    "service_health": summaries.health_table,
+    "station_months": summaries.monthly_table,
+}
+_LOGS = {"closed_hours", "sensor_alarms"}
 
 
 def start_stream(settings: Settings, name: str) -> StreamingQuery | StreamGroup:
@@ -142,15 +150,6 @@ def start_stream(settings: Settings, name: str) -> StreamingQuery | StreamGroup:
 def read_view(settings: Settings, name: str) -> DataFrame:
     """The current rows of a table below the view folder, with partial totals folded together."""
     spark, folder = _Job(settings, name).place
-    match name:
-        case "weather_windows":
-            return summaries.window_table(spark, folder).read()
-        case "sensor_comparison":
-            return summaries.comparison_table(spark, folder).read()
-        case "station_months":
-            return summaries.monthly_table(spark, folder).read()
-        case "service_health":
-            return summaries.service_health(summaries.call_table(spark, folder).read())
-        case "closed_hours" | "sensor_alarms":
-            return spark.read.parquet(folder)
-    return ParquetTable(spark, folder).read()
+    if name in _FOLDED_VIEWS:
+        return _FOLDED_VIEWS[name](spark, folder).read()
+    return spark.read.parquet(folder) if name in _LOGS else ParquetTable(spark, folder).read()

@@ -151,23 +151,30 @@ def maintain_comparison(
     return for_each_batch(singles, comparison.add, options)
 
 
-def call_table(spark: SparkSession, folder: str) -> FoldedTable:
-    """The table that :func:`count_calls` keeps and :func:`service_health` reads."""
+def health_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`maintain_service_health` keeps."""
+    parts = ParquetTable(spark, folder, None, by_day("window_start"))
+    return _latest_by_batch(parts, ["window_start"])
 
-    def per_outcome(rows: DataFrame) -> DataFrame:
-        outcomes = rows.groupBy("window_start", "status_code", "failing_city")
-        return outcomes.agg(F.sum("calls").alias("calls"))
 
-    return FoldedTable(ParquetTable(spark, folder, None, by_day("window_start")), per_outcome)
-
-
-def count_calls(
-    responses: DataFrame, calls: FoldedTable, options: StreamOptions, length: timedelta = 5 * MINUTE
+def maintain_service_health(
+    responses: DataFrame,
+    health: FoldedTable,
+    options: StreamOptions,
+    length: timedelta = 5 * MINUTE,
 ) -> StreamingQuery:
-    """Count the weather service's answers per window and status, and the failures also per city.
+    """Keep the weather service's error rates per window.
 
-    The number of distinct failing cities could not be added up from batch to batch.
+    Distinct cities cannot be added up from batch to batch, so a table beside the checkpoint keeps
+    the counts per status and failing city, from which the touched windows are derived again.
     """
+
+    def per_outcome(rows: DataFrame) -> DataFrame:
+        outcomes = rows.groupBy("window_start", "status_code", "failing_city")
+        return outcomes.agg(F.sum("calls").alias("calls"))
+
+    spark, folder = responses.sparkSession, f"{options.checkpoint}/counts"
+    counts = FoldedTable(ParquetTable(spark, folder, None, by_day("window_start")), per_outcome)
     failed = ~F.col("status_code").eqNullSafe(SUCCESS)
     singles = responses.select(
         floor_time(F.col("fetched_at"), length).alias("window_start"),
@@ -175,17 +182,20 @@ def count_calls(
         F.when(failed, F.col("requested_city")).alias("failing_city"),
         F.lit(1).alias("calls"),
     )
-    return for_each_batch(singles, calls.add, options)
 
+    def add_batch(batch: DataFrame, load: Load) -> None:
+        counts.add(batch, load)
+        days, windows = counts.parts.partitions_of(batch), batch.select("window_start").distinct()
+        touched = counts.read(days).join(windows, "window_start", "left_semi")
+        health.add(_of_batch(_service_health(touched), load), load)
 
-def monthly_table(spark: SparkSession, folder: str) -> FoldedTable:
-    """The table that :func:`maintain_monthly_totals` keeps. A later batch's row replaces one."""
+    return for_each_batch(singles, add_batch, options)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        figures = ["batch", "days", "total_precipitation", "highest_temp"]
-        return greatest_per_key(rows, ["station_id", "month"], figures)
 
-    return FoldedTable(ParquetTable(spark, folder, None, by_month("month")), latest)
+def monthly_table(spark: SparkSession, folder: str) -> FoldedTable:
+    """The table that :func:`maintain_monthly_totals` keeps."""
+    parts = ParquetTable(spark, folder, None, by_month("month"))
+    return _latest_by_batch(parts, ["station_id", "month"])
 
 
 def maintain_monthly_totals(
@@ -206,8 +216,7 @@ def maintain_monthly_totals(
         current.add(batch, load)
         stored = current.parts.read(current.parts.partitions_of(batch)).select("*", month)
         touched = stored.join(batch.select("station_id", month).distinct(), ["station_id", "month"])
-        totals = _monthly_totals(current.fold(touched))
-        monthly.add(totals.withColumn("batch", F.lit(load.number).cast("long")), load)
+        monthly.add(_of_batch(_monthly_totals(current.fold(touched)), load), load)
 
     return for_each_batch(dated_reports(reports), add_batch, options)
 
@@ -248,9 +257,9 @@ def stream_sensor_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed responses and return the service's health in five-minute windows."""
     feed = feed_by_time(read_table(spark, data_dir, "api_responses").drop("body"), "fetched_at")
-    calls = call_table(spark, new_folder(spark, "service_calls"))
-    replay(lambda options: count_calls(feed.stream(), calls, options), feed)
-    return service_health(calls.read())
+    health = health_table(spark, new_folder(spark, "service_health"))
+    replay(lambda options: maintain_service_health(feed.stream(), health, options), feed)
+    return health.read().drop("batch")
 
 
 def stream_station_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +270,20 @@ def stream_station_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.read().drop("batch")
 
 
-def service_health(counts: DataFrame) -> DataFrame:
-    """The weather service's error rates per window."""
+def _of_batch(rows: DataFrame, load: Load) -> DataFrame:
+    return rows.withColumn("batch", F.lit(load.number).cast("long"))
+
+
+def _latest_by_batch(parts: ParquetTable, keys: list[str]) -> FoldedTable:
+    """A table in which a later batch's row replaces that of an earlier one."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, keys, ["batch", *rows.drop("batch", *keys).columns])
+
+    return FoldedTable(parts, latest)
+
+
+def _service_health(counts: DataFrame) -> DataFrame:
     status = F.col("status_code")
     kinds = {
         "succeeded": status == SUCCESS,

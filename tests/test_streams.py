@@ -15,6 +15,8 @@ from skyledger.definitions import definition_of
 from skyledger.feeds.sensors import HEADER
 from skyledger.functions.times import DAY, HOUR, MINUTE
 from skyledger.schemas import STATION_REPORT
+from skyledger.sources.merging import FoldedTable
+from skyledger.sources.parquet import ParquetTable, by_day
 from skyledger.sources.tables import Load
 from skyledger.sources.topics import FolderTopic
 from skyledger.streaming import alerts, dashboard, ingest, live, presence, summaries
@@ -188,10 +190,11 @@ def test_a_correction_lowers_its_month_without_rewriting_other_stations(spark, t
 
 def test_partial_totals_are_compacted_after_many_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("skyledger.sources.merging.APPENDS_PER_COMPACTION", 3)
-    table = summaries.call_table(spark, str(tmp_path))
-    schema = "window_start timestamp_ntz, status_code int, failing_city string, calls long"
+    parts = ParquetTable(spark, str(tmp_path), None, by_day("time"))
+    table = FoldedTable(parts, lambda rows: rows.groupBy("time").agg(F.sum("calls").alias("calls")))
+    one_call = frame(spark, [(MONTH[0], 1)], "time timestamp_ntz, calls long")
     for number in (0, 1, 2, 2, 3):
-        table.add(frame(spark, [(MONTH[0], 200, None, 1)], schema), Load("job", number))
+        table.add(one_call, Load("job", number))
     assert (table.read().first().calls, table.parts.count()) == (4, 2)
 
 
