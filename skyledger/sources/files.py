@@ -49,8 +49,10 @@ class Folder:
         elif os.path.isdir(self.path):
             with os.scandir(self.path) as items:
                 for item in filter(lambda item: item.is_file(), items):
+                    # A name that is not UTF-8 ends up as unreadable instead of stopping the job.
+                    name = item.name.encode(errors="backslashreplace").decode()
                     with suppress(FileNotFoundError):
-                        yield item.name, item.stat().st_size, item.stat().st_mtime_ns
+                        yield name, item.stat().st_size, item.stat().st_mtime_ns
 
     def open(self, name: str) -> pa.NativeFile:
         return self.file_system.open_input_file(f"{self.path}/{name}")

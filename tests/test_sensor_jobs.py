@@ -1,6 +1,7 @@
 """Delivering, loading, archiving and restoring sensor files. The files are made up."""
 
 import hashlib
+import os
 import time
 from collections import Counter
 from datetime import datetime
@@ -182,6 +183,15 @@ def test_a_failed_backup_is_retried_without_a_second_load(start_load, landing, a
     assert start_load().manifest().first().clearable
 
 
+def test_a_file_that_cannot_be_read_is_reported_and_blocks_nothing(
+    start_load, landing, targets, caplog
+):
+    for name in ("a.csv", os.fsdecode(b"\xff.csv")):
+        land(landing, name, HEADER, LINE)
+    assert start_load().run(targets) == 1
+    assert "1 files cannot be read" in caplog.text
+
+
 def test_a_folder_that_was_out_of_sight_is_not_loaded_again(start_load, landing, targets, tmp_path):
     land(landing, "a.csv", HEADER, LINE)
     assert start_load().run(targets) == 1
