@@ -69,6 +69,7 @@ def encode_texts(
                 whole = _encode_each(tokenizer.value, texts.to_pylist())
                 ids, bounds = whole.values, whole.offsets
             yield as_binary(ids.to_numpy().astype(TOKEN_ID, copy=False), bounds.to_numpy())
+        memo.close()
 
     @F.arrow_udf("binary")
     def join_leaves(texts: pa.Array, leaf_ids: pa.Array) -> pa.Array:

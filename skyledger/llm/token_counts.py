@@ -47,6 +47,7 @@ def count_tokens(documents: DataFrame, pieces: Iterable[str]) -> DataFrame:
             addends = (lengths != 0, np.abs(lengths), lengths == _UNKNOWN)
             totals = [np.diff(bounds_of(addend)[bounds]) for addend in addends]
             yield pa.StructArray.from_arrays(totals, _COUNTS)
+        memo.close()
 
     passthrough = Passthrough(documents, counts=count(text_of()))
     return passthrough.restore(passthrough.rows.select("*", "counts.*"), *_COUNTS)

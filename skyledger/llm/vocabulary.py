@@ -36,5 +36,10 @@ class WordMemo:
         answers = self._answers.take(pc.coalesce(places, new_places)).take(coded.indices)
         return pa.ListArray.from_arrays(words.offsets, answers)
 
+    def close(self) -> None:
+        """Hand the memory back, since the Python process lives on to serve other tasks."""
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _forget(self) -> None:
         self._words, self._answers = pa.array([], pa.string()), self._answer([])
