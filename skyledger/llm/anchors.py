@@ -1,10 +1,13 @@
 """Content-defined anchors, which send equal byte strings to one task without a shuffle per byte."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.arrays import eight_bytes_at, mix, run_heads
+from skyledger.llm.arrays import eight_bytes_at, mix, portions, ranges, run_heads
+
+PIECE_WINDOWS = 1 << 19
 
 _CACHE_FRIENDLY_BYTES = 1 << 15
 _SPREADING_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -19,37 +22,55 @@ class Segments(NamedTuple):
     windows: np.ndarray
     lead: np.ndarray
     anchor: np.ndarray
-
-    def ordinals(self) -> np.ndarray:
-        """The number of each segment within its text."""
-        return np.arange(len(self.text)) - np.searchsorted(self.text, self.text)
+    ordinal: np.ndarray
 
 
-def find_segments(data: np.ndarray, bounds: np.ndarray, window: int) -> Segments:
+def find_segments(
+    data: np.ndarray, bounds: np.ndarray, window: int, piece_windows: int = PIECE_WINDOWS
+) -> Iterator[Segments]:
     """Group the windows of ``window`` bytes in each text by their anchor.
 
     A window's anchor is a stretch of about a third of its length, at the place where a hash of
     the bytes is least. It depends on the window's content alone, so equal windows have the same
     anchor at the same distance from their start. ``start`` is the position in ``data`` of a
-    segment's first window, ``lead`` its distance to the anchor and ``anchor`` the anchor's hash.
+    segment's first window, ``lead`` its distance to the anchor, ``anchor`` the anchor's hash and
+    ``ordinal`` the segment's number within its text.
+
+    A run of one byte has a segment per window. To bound the memory, long texts are cut every
+    ``piece_windows`` from their own start, and about that many windows are handled at a time.
     """
+    pieces = np.maximum((np.diff(bounds) - window) // piece_windows + 1, 0)
+    owners = np.repeat(np.arange(len(pieces)), pieces)
+    starts = bounds[owners] + piece_windows * ranges(np.zeros_like(pieces), pieces)
+    stops = np.minimum(starts + piece_windows, bounds[owners + 1] - window + 1)
+    numbered = np.zeros_like(pieces)
+    for part in portions(stops - starts, piece_windows):
+        begin, end = starts[part][0], stops[part][-1] + window - 1
+        start, *rest = _segments(data[begin:end], starts[part] - begin, stops[part] - begin, window)
+        text = np.searchsorted(bounds, begin + start, "right") - 1
+        ordinal = numbered[text] + np.arange(len(text)) - np.searchsorted(text, text)
+        numbered[text[-1]] = ordinal[-1] + 1
+        yield Segments(text, begin + start, *rest, ordinal)
+
+
+def _segments(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, window: int
+) -> tuple[np.ndarray, ...]:
+    """Start, windows, lead and anchor of the segments that cover some ranges of windows."""
     anchor_bytes = max(window // 24, 1) * 8
     eight = eight_bytes_at(data)
     firsts, places = _least_places(eight, len(data) - window + 1, window - anchor_bytes + 1)
 
-    is_long = np.diff(bounds) >= window
-    text_starts, text_stops = bounds[:-1][is_long], bounds[1:][is_long] - window + 1
-    cuts = np.sort(np.concatenate([firsts, text_starts, text_stops]), kind="stable")
+    cuts = np.sort(np.concatenate([firsts, starts, stops]), kind="stable")
     start, windows = cuts[:-1], np.diff(cuts)
-    text = np.searchsorted(bounds, start, "right") - 1
-    is_inside = (windows > 0) & (start + window <= bounds[text + 1])
-    text, start, windows = text[is_inside], start[is_inside], windows[is_inside]
+    is_inside = (windows > 0) & (start < stops[np.searchsorted(starts, start, "right") - 1])
+    start, windows = start[is_inside], windows[is_inside]
 
     place = places[np.searchsorted(firsts, start, "right") - 1]
     anchor = np.zeros(len(place), np.uint64)
     for done in range(0, anchor_bytes, 8):
         anchor = mix(anchor ^ eight[place + done])
-    return Segments(text, start, windows, place - start, anchor.view(np.int64))
+    return start, windows, place - start, anchor.view(np.int64)
 
 
 def _least_places(eight: np.ndarray, count: int, span: int) -> tuple[np.ndarray, np.ndarray]:

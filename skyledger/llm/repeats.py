@@ -140,35 +140,36 @@ def _single_windows(segments: DataFrame, window: int) -> DataFrame:
 
 def _list_anchors(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = find_segments(*flat_bytes(batch["text"]), window)
-        keys = {name: batch[name].take(found.text) for name in DOCUMENT_KEY}
-        yield pa.record_batch({"anchor": found.anchor, **keys, "ordinal": found.ordinals()})
+        for found in find_segments(*flat_bytes(batch["text"]), window):
+            keys = {name: batch[name].take(found.text) for name in DOCUMENT_KEY}
+            yield pa.record_batch({"anchor": found.anchor, **keys, "ordinal": found.ordinal})
 
 
-def _are_lone(found: Segments, marks: pa.Array) -> np.ndarray:
-    """Unpack the documents' bitmaps into one flag per segment."""
-    words = pc.list_flatten(marks)
-    firsts = np.searchsorted(found.text, pc.list_parent_indices(marks).to_numpy())
-    firsts += 64 * words.field("word").to_numpy()
-    bits = np.unpackbits(words.field("bits").to_numpy().view(np.uint8), bitorder="little")
-    set_bits = np.flatnonzero(bits)
-    flags = np.zeros(len(found.text), bool)
-    flags[firsts[set_bits >> 6] + (set_bits & 63)] = True
-    return flags
+def _shared_segments(
+    data: np.ndarray, bounds: np.ndarray, lone_marks: pa.Array, window: int
+) -> Iterator[Segments]:
+    """The segments that the documents' bitmaps do not mark as lone."""
+    first_word = bounds_of(np.diff(bounds) // 64 + 1)
+    marks, owners = pc.list_flatten(lone_marks), pc.list_parent_indices(lone_marks).to_numpy()
+    bitmap = np.zeros(first_word[-1], np.int64)
+    bitmap[first_word[owners] + marks.field("word").to_numpy()] = marks.field("bits").to_numpy()
+    for found in find_segments(data, bounds, window):
+        words = bitmap[first_word[found.text] + (found.ordinal >> 6)]
+        shared = np.flatnonzero((words >> (found.ordinal & 63)) & 1 == 0)
+        yield Segments(*(field[shared] for field in found))
 
 
 def _cut_shared_segments(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        found = find_segments(data, bounds, window)
-        shared = np.flatnonzero(~_are_lone(found, batch["lone"]))
-        lengths = found.windows[shared] + window - 1
-        for part in portions(lengths, _BYTES_PER_BATCH):
-            text, start, _, lead, anchor = (field[shared[part]] for field in found)
-            content = as_binary(data[ranges(start, lengths[part])], bounds_of(lengths[part]))
-            origin = {name: batch[name].take(text) for name in DOCUMENT_KEY}
-            origin["start"] = start - bounds[text]
-            yield pa.record_batch({"anchor": anchor, "lead": lead, "bytes": content, **origin})
+        for shared in _shared_segments(data, bounds, batch["lone"], window):
+            lengths = shared.windows + window - 1
+            for part in portions(lengths, _BYTES_PER_BATCH):
+                text, start, _, lead, anchor, _ = (field[part] for field in shared)
+                content = as_binary(data[ranges(start, lengths[part])], bounds_of(lengths[part]))
+                origin = {name: batch[name].take(text) for name in DOCUMENT_KEY}
+                origin["start"] = start - bounds[text]
+                yield pa.record_batch({"anchor": anchor, "lead": lead, "bytes": content, **origin})
 
 
 def _find_firsts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
@@ -226,14 +227,16 @@ def _first_runs(segments: pa.Table, window: int) -> pa.RecordBatch:
 
 def _cut_repeats(texts: pa.Array, lone: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
     data, bounds = flat_bytes(texts)
-    found = find_segments(data, bounds, window)
-    shared = ~_are_lone(found, lone)
     runs = pc.list_flatten(firsts)
-    run_start, run_stop = runs.field("start").to_numpy(), runs.field("stop").to_numpy()
     run_shift = bounds[pc.list_parent_indices(firsts).to_numpy()]
-    is_repeat = np.zeros(len(data), bool)
-    is_repeat[ranges(found.start[shared], found.windows[shared])] = True
-    is_repeat[ranges(run_start + run_shift, run_stop - run_start)] = False
+    # First runs lie inside shared segments, so being a repeat flips at the ends of either.
+    flips = np.zeros(len(data), bool)
+    for shared in _shared_segments(data, bounds, lone, window):
+        flips[shared.start] ^= True
+        flips[shared.start + shared.windows] ^= True
+    for end in ("start", "stop"):
+        flips[runs.field(end).to_numpy() + run_shift] ^= True
+    is_repeat = np.logical_xor.accumulate(flips, out=flips)
 
     edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
     start, stop = edges[::2], edges[1::2] + window - 1

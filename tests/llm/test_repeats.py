@@ -1,6 +1,7 @@
 """The suffix sort against Python's, and the removal of repeats against a set of all windows."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import repeats
-from skyledger.llm.anchors import find_segments
+from skyledger.llm.anchors import PIECE_WINDOWS, find_segments
 from skyledger.llm.queries import read_corpus_table
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.suffix_sort import sort_suffixes
@@ -22,6 +23,11 @@ REPETITIVE_BYTES = st.lists(
 ).map(b"".join)
 
 
+def segments_of(texts: list[bytes], window: int, piece: int) -> list[tuple]:
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    return [each for found in find_segments(data, bounds, window, piece) for each in zip(*found)]
+
+
 @settings(deadline=None, database=None)
 @given(REPETITIVE_BYTES, st.integers(1, 70), st.sampled_from([0, 8, 16]), st.integers(1, 3))
 def test_suffixes_are_sorted_and_their_ties_found(text, limit, shallow_depth, bucket_count):
@@ -36,13 +42,11 @@ def test_suffixes_are_sorted_and_their_ties_found(text, limit, shallow_depth, bu
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(REPETITIVE_BYTES, max_size=4), st.integers(8, 100))
-def test_segments_cover_each_window_once_and_equal_windows_alike(texts, window):
+@given(st.lists(REPETITIVE_BYTES, max_size=4), st.integers(8, 100), st.integers(20, 3000))
+def test_segments_cover_each_window_once_and_equal_windows_alike(texts, window, piece):
     data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
     covered, anchors = [], {}
-    for _, start, count, lead, anchor in zip(
-        *find_segments(np.frombuffer(data, np.uint8), bounds, window)
-    ):
+    for _, start, count, lead, anchor, _ in segments_of(texts, window, piece):
         for position in range(start, start + count):
             covered.append(position)
             found = (anchor, start + lead - position)
@@ -50,6 +54,26 @@ def test_segments_cover_each_window_once_and_equal_windows_alike(texts, window):
     assert covered == [at for a, b in zip(bounds, bounds[1:]) for at in range(a, b - window + 1)]
 
 
+@settings(deadline=None, database=None)
+@given(REPETITIVE_BYTES, REPETITIVE_BYTES, st.integers(8, 100), st.integers(20, 3000))
+def test_the_segments_of_a_text_do_not_depend_on_its_neighbours(text, other, window, piece):
+    amid = segments_of([other, text, other], window, piece)
+    own = [(0, start - len(other), *rest) for number, start, *rest in amid if number == 1]
+    assert own == segments_of([text], window, piece)
+    assert [segment[-1] for segment in own] == list(range(len(own)))
+
+
+def test_a_long_run_of_one_byte_takes_bounded_memory():
+    data = np.zeros(8_000_000, np.uint8)
+    tracemalloc.start()
+    try:
+        found = find_segments(data, np.array([0, len(data)]), 100)
+        assert sum(segments.windows.sum() for segments in found) == len(data) - 99
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def assert_like_plain_version(spark, texts: list, window: int = 100) -> None:
     cut = remove_repeats(documents(spark, texts), window)
     found = in_id_order(cut, "n_bytes", "removed_spans", "kept_bytes", "kept_text")
@@ -80,6 +104,12 @@ def test_copies_passages_runs_and_odd_texts(spark):
     assert_like_plain_version(spark, texts)
 
 
+def test_repeats_across_the_pieces_of_long_texts(spark):
+    long = prose(7, 100_000)
+    assert len(long) > PIECE_WINDOWS
+    assert_like_plain_version(spark, [long, f"shifted {edited(long, 300, 8)}"])
+
+
 def test_a_passage_in_every_document_is_spread_and_sorted_in_passes(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(repeats, "_SUFFIXES_PER_SORT", 50)
     passage = prose(0, 20)
