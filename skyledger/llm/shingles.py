@@ -1,9 +1,4 @@
-"""Shingle sets in rare-first order, from document frequencies over the whole corpus.
-
-A row per shingle would shuffle many times the size of the corpus. Instead the texts are dealt into
-blocks and the hash range into shards. Each block sends each shard its counts as packed arrays, and
-gets back the totals of only those shingles that occur more than once.
-"""
+"""Shingle sets in rare-first order, from document frequencies over the whole corpus."""
 
 from dataclasses import dataclass
 
@@ -14,8 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
     Hashed,
-    as_binary,
-    bounds_of,
     byte_table,
     flat_bytes,
     hash_ngrams,
@@ -24,6 +17,7 @@ from skyledger.llm.arrays import (
     run_bounds,
     run_heads,
 )
+from skyledger.llm.frequencies import MESSAGE, SLOT_BITS, CountExchange
 from skyledger.llm.steps import Save
 from skyledger.session import shuffle_partitions
 
@@ -45,14 +39,13 @@ def rare_first_sets(texts: DataFrame, shingle_words: int, save: Save) -> DataFra
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(total_bytes // _BLOCK_BYTES + 1, shuffle_partitions(texts.sparkSession))
-    census = _Census(shingle_words, shard_bits=(blocks - 1).bit_length())
+    census = _Census(shingle_words, CountExchange(shard_bits=(blocks - 1).bit_length()))
 
     def by_block():
         return texts.withColumn("block", F.pmod(F.xxhash64("text"), blocks)).groupBy("block")
 
-    packed = "block long, shard long, slots binary, counts binary"
-    counts = by_block().applyInArrow(lambda block: census.count_block(block), packed)
-    totals = save(counts.groupBy("shard").applyInArrow(_total_shard, packed))
+    counts = by_block().applyInArrow(lambda block: census.count_block(block), MESSAGE)
+    totals = census.exchange.replies(counts, save)
     carried = texts.drop("text").schema.toDDL()
     schema = f"{carried}, size long, shared array<long>, parity array<long>"
     answered = by_block().cogroup(totals.groupBy("block"))
@@ -67,32 +60,16 @@ class _Census:
     """
 
     shingle_words: int
-    shard_bits: int
+    exchange: CountExchange
 
     def count_block(self, texts: pa.Table) -> pa.Table:
         codes = np.sort(self._codes(self._sets(texts).hashes))
         runs = run_bounds(codes)
-        codes = codes[runs[:-1]]
-        shards = run_bounds(codes >> 32)
-        return pa.table(
-            {
-                "block": pa.repeat(texts["block"][0], len(shards) - 1),
-                "shard": codes[shards[:-1]] >> 32,
-                "slots": as_binary(codes.astype(np.uint32), shards),
-                "counts": as_binary(np.diff(runs).astype(np.uint32), shards),
-            }
-        )
-
-    def order_block(self, texts: pa.Table, totals: pa.Table) -> pa.Table:
-        totals = totals.sort_by("shard")
-        slots, counts, bounds = _unpack(totals)
-        known = np.repeat(totals["shard"].to_numpy() << 32, np.diff(bounds)) | slots
+        return self.exchange.messages(texts["block"][0].as_py(), codes[runs[:-1]], np.diff(runs))
 
+    def order_block(self, texts: pa.Table, replies: pa.Table) -> pa.Table:
         sets = self._sets(texts)
-        codes = self._codes(sets.hashes)
-        places = np.searchsorted(known, codes)
-        shared = np.flatnonzero(np.append(known, -1)[places] == codes)
-        frequency = counts[places[shared]]
+        shared, frequency = self.exchange.look_up(self._codes(sets.hashes), replies)
         on_log_scale = _EXACT_FREQUENCIES + 4 * np.log2(np.ceil(frequency / _EXACT_FREQUENCIES))
         tokens = np.minimum(frequency, on_log_scale).astype(np.int64) << _HASH_BITS
         tokens |= sets.hashes[shared].view(np.int64) & (2**_HASH_BITS - 1)
@@ -116,24 +93,7 @@ class _Census:
         return Hashed(hashes[distinct], np.searchsorted(distinct, bounds))
 
     def _codes(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (32 - self.shard_bits)).view(np.int64)
-
-
-def _total_shard(messages: pa.Table) -> pa.Table:
-    slots, counts, bounds = _unpack(messages)
-    by_slot = np.sort((slots.astype(np.uint64) << 32) | np.arange(len(slots), dtype=np.uint64))
-    order, runs = by_slot.astype(np.uint32), run_bounds(by_slot >> 32)
-    totals = np.empty(len(slots), np.uint32)
-    sums = np.diff(bounds_of(counts[order])[runs])
-    totals[order] = np.repeat(np.minimum(sums, 2**32 - 1), np.diff(runs))
-    shared = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(shared, bounds)
-    replies = (
-        messages.select(["block", "shard"])
-        .append_column("slots", as_binary(slots[shared], bounds))
-        .append_column("counts", as_binary(totals[shared], bounds))
-    )
-    return replies.filter(np.diff(bounds) > 0)
+        return (hashes >> (64 - SLOT_BITS - self.exchange.shard_bits)).view(np.int64)
 
 
 def _parities(sets: Hashed) -> pa.Array:
@@ -144,11 +104,6 @@ def _parities(sets: Hashed) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, words)
 
 
-def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    slots, bounds = flat_bytes(messages["slots"])
-    return slots.view(np.uint32), flat_bytes(messages["counts"])[0].view(np.uint32), bounds // 4
-
-
 def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
     for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
         values[start:stop].sort()

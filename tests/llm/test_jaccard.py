@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from skyledger.llm import jaccard
+from skyledger.llm import jaccard, shingles
 from skyledger.llm.components import component_roots
+from skyledger.llm.frequencies import SLOT_BITS, CountExchange
 from skyledger.llm.jaccard import drop_near_duplicates, group_near_duplicates, link_texts
 from skyledger.llm.queries import near_duplicate_groups, read_corpus_table
 from skyledger.llm.steps import saved_steps
@@ -72,6 +75,28 @@ def test_a_group_that_falls_just_short_is_not_verified_pair_by_pair(spark, verif
     assert len(verified) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("fan_bits", [2, 3])
+def test_relayed_frequencies_give_the_same_sets(spark, many_tasks, monkeypatch, fan_bits):
+    texts = ["", *(edited(prose(seed % 7, 60), 1 + seed % 4, seed) for seed in range(90))]
+
+    def sets() -> list:
+        with saved_steps(spark) as save:
+            rows = documents(spark, texts).select("doc_id", "text")
+            return sorted(shingles.rare_first_sets(rows, 4, save).collect())
+
+    direct = sets()
+    monkeypatch.setattr(shingles, "CountExchange", partial(CountExchange, fan_bits=fan_bits))
+    assert sets() == direct
+    assert all(0 < len(row.shared) < row.size for row in direct[1:])
+
+
+def test_messages_stay_long_among_millions_of_shards():
+    shard_bits, chance = 25, np.random.default_rng(0)
+    codes = np.unique(chance.integers(2 ** (shard_bits + SLOT_BITS), size=500_000))
+    messages = CountExchange(shard_bits).messages(0, codes, np.ones_like(codes))
+    assert len(codes) / len(messages) > 50
+
+
 def test_the_sample_corpus(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
     found = {row[0]: row[1:] for row in near_duplicate_groups(spark, sample_dir).collect()}
