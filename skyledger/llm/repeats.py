@@ -245,22 +245,30 @@ def _cut_repeats(texts: pa.Array, lone: pa.Array, firsts: pa.Array, window: int)
     opens_span[1:] |= start[1:] > stop[:-1]
     start, stop, text = start[opens_span], stop[np.roll(opens_span, -1)], text[opens_span]
 
-    stretches = np.diff(np.column_stack([start, stop]).ravel(), prepend=0, append=len(data))
+    cuts = np.column_stack([start, stop])
+    stretches = np.diff(cuts.ravel(), prepend=0, append=len(data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     span_bounds = np.searchsorted(text, np.arange(len(bounds)))
     kept = as_binary(data[is_kept], bounds - bounds_of(stop - start)[span_bounds])
     spans = pa.StructArray.from_arrays(
         [start - bounds[text], stop - bounds[text]], ["start", "stop"]
     )
-    fields = [pa.ListArray.from_arrays(span_bounds, spans), kept, _without_split_characters(kept)]
+    mended = _without_split_characters(data, bounds, cuts, span_bounds)
+    fields = [pa.ListArray.from_arrays(span_bounds, spans), kept, mended]
     return pa.StructArray.from_arrays(fields, ["removed_spans", "kept_bytes", "mended"])
 
 
-def _without_split_characters(kept: pa.Array) -> pa.Array:
-    """The text of the bytes that are no longer UTF-8, and null for the others."""
+def _without_split_characters(
+    data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, span_bounds: np.ndarray
+) -> pa.Array:
+    """The whole characters left of each text in which a cut splits one, and null for the others.
 
-    def mended(content: bytes) -> str | None:
-        text = content.decode(errors="ignore")
-        return None if len(text.encode()) == len(content) else text
-
-    return pa.array(map(mended, kept.to_pylist()), pa.string())
+    Kept stretches are decoded one by one, or the halves of two characters could form a third.
+    """
+    splits = np.flatnonzero((np.append(data, np.uint8(0))[cuts] >> 6 == 0b10).any(axis=1))
+    mended = [None] * (len(bounds) - 1)
+    for text in np.unique(np.searchsorted(span_bounds, splits, "right") - 1):
+        own = cuts[span_bounds[text] : span_bounds[text + 1]].ravel() - bounds[text]
+        kept = np.split(data[bounds[text] : bounds[text + 1]], own)[::2]
+        mended[text] = "".join(stretch.tobytes().decode(errors="ignore") for stretch in kept)
+    return pa.array(mended, pa.string())

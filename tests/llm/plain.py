@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 
 def spaced_words(text: str | None) -> list[str]:
@@ -56,6 +56,14 @@ def without_repeats(texts: list[str | None], window: int) -> list[tuple[list, by
     return results
 
 
+def untouched_characters(text: str | None, spans: list[tuple[int, int]]) -> str:
+    """The characters of which no byte lies in a span."""
+    text, removed = text or "", {place for span in spans for place in range(*span)}
+    edges = list(accumulate((len(character.encode()) for character in text), initial=0))
+    places = map(range, edges, edges[1:])
+    return "".join(character for character, own in zip(text, places) if removed.isdisjoint(own))
+
+
 def jaccard_components(texts: dict[int, str | None], size: int, percent: int) -> dict[int, tuple]:
     """For each id, its number of shingles and the least id that it can reach."""
     sets, holders = {}, defaultdict(list)

@@ -16,7 +16,7 @@ from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.suffix_sort import sort_suffixes
 from tests.helpers import bag
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_id_order, numbered_documents, prose
-from tests.llm.plain import without_repeats
+from tests.llm.plain import untouched_characters, without_repeats
 
 REPETITIVE_BYTES = st.lists(
     st.sampled_from([b"\0", b"\xff", b"ab", b"a" * 23, b"a long common prefix, "]), max_size=90
@@ -78,7 +78,7 @@ def assert_like_plain_version(spark, texts: list, window: int = 100) -> None:
     cut = remove_repeats(documents(spark, texts), window)
     found = in_id_order(cut, "n_bytes", "removed_spans", "kept_bytes", "kept_text")
     assert found == [
-        (len((text or "").encode()), spans, kept, kept.decode(errors="ignore"))
+        (len((text or "").encode()), spans, kept, untouched_characters(text, spans))
         for text, (spans, kept) in zip(texts, without_repeats(texts, window))
     ]
 
@@ -104,6 +104,13 @@ def test_copies_passages_runs_and_odd_texts(spark):
     assert_like_plain_version(spark, texts)
 
 
+def test_the_halves_of_two_split_characters_do_not_form_a_third(spark):
+    passage = prose(8, 40)
+    # The first characters end in the same byte, and the last ones begin with the same byte.
+    cut = remove_repeats(documents(spark, [f"é{passage}é", f"(ɩ{passage}è)"]))
+    assert in_id_order(cut, "kept_bytes", "kept_text")[1] == ("(ɨ)".encode(), "()")
+
+
 def test_repeats_across_the_pieces_of_long_texts(spark):
     long = prose(7, 100_000)
     assert len(long) > PIECE_WINDOWS
