@@ -11,6 +11,7 @@ from skyledger.feeds.weather import hourly_temperatures
 from skyledger.functions.measures import SENSOR_CELSIUS, to_celsius
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators.filters import present
+from skyledger.operators.skew import summary_join
 from skyledger.sources.datasets import read_table
 from skyledger.workspace import materialize, materialized
 
@@ -22,8 +23,8 @@ _CLIP_MARGIN = 1e-6
 def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """Each sensor's temperature statistics after discarding outliers until none is left.
 
-    The work runs on counts per distinct value, and sensors leave it as they settle. Each join ends
-    in a write, so adaptive execution is free to split the values of a hot sensor.
+    The work runs on counts per distinct value, and sensors leave it as they settle. The values of
+    a hot sensor never meet in one task.
     """
     counts = (
         readings.where(present("sensor_id", "temp_celsius"))
@@ -43,7 +44,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
             unsettled = statistics.where(~is_settled)
             if unsettled.isEmpty():
                 break
-            inliers = values.join(unsettled, "sensor_id").where(is_inlier("value"))
+            inliers = summary_join(values, ["sensor_id"])(unsettled).where(is_inlier("value"))
             kept = steps.enter_context(materialized(inliers.select(*values.columns, "total")))
             values, statistics = kept.drop("total"), _value_statistics(kept, F.max, "total")
 
@@ -61,28 +62,20 @@ def network_bias(readings: DataFrame, iterations: int = 10) -> DataFrame:
     the sensors present in that hour. All hours with the same crew are therefore summed up first,
     and the iterations run on that much smaller table.
     """
-    hourly, crew = _hourly_means(readings), ["location", "crew"]
-    slots = hourly.groupBy(*_SLOT).agg(
-        F.count("*").alias("sensors"),
-        F.avg("celsius").alias("plain_level"),
-        F.bit_xor(F.xxhash64("sensor_id")).alias("crew"),
-    )
-    members = materialize(
-        hourly.join(slots.where("sensors > 1"), _SLOT)
-        .groupBy("sensor_id", *crew)
-        .agg(F.count("*").alias("hours"), F.expr("sum(celsius - plain_level) AS excess"))
-    )
+    crew = ["location", "crew"]
 
     def per_sensor(with_crew_bias: DataFrame) -> DataFrame:
         bias = F.expr("sum(excess + hours * crew_bias) / sum(hours) AS bias")
         return with_crew_bias.groupBy("sensor_id").agg(F.sum("hours").alias("observations"), bias)
 
-    biases = per_sensor(members.withColumn("crew_bias", F.lit(0.0)))
     with ExitStack() as steps:
+        hourly = steps.enter_context(materialized(_hourly_means(readings)))
+        members = steps.enter_context(materialized(_crew_members(hourly)))
+        with_own, with_crews = summary_join(members, ["sensor_id"]), summary_join(members, crew)
+        biases = per_sensor(members.withColumn("crew_bias", F.lit(0.0)))
         for _ in range(iterations - 1):
-            crews = members.join(steps.enter_context(materialized(biases)), "sensor_id")
-            crew_biases = crews.groupBy(*crew).agg(F.avg("bias").alias("crew_bias"))
-            biases = per_sensor(members.join(crew_biases, crew))
+            crews = with_own(steps.enter_context(materialized(biases))).groupBy(*crew)
+            biases = per_sensor(with_crews(crews.agg(F.avg("bias").alias("crew_bias"))))
         return materialize(biases)
 
 
@@ -98,8 +91,7 @@ def calibrate(
     slope = F.regr_slope("feed", "celsius")
     unexplained = F.var_pop("feed") - slope * F.covar_pop("feed", "celsius")
     return (
-        _hourly_means(readings)
-        .join(feed, _SLOT)
+        summary_join(materialize(_hourly_means(readings)), _SLOT)(feed)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("pairs"),
@@ -138,6 +130,20 @@ def _hourly_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def _crew_members(hourly: DataFrame) -> DataFrame:
+    """Per sensor and crew, their common hours and the sensor's summed excess over the mean."""
+    slots = hourly.groupBy(*_SLOT).agg(
+        F.count("*").alias("sensors"),
+        F.avg("celsius").alias("plain_level"),
+        F.bit_xor(F.xxhash64("sensor_id")).alias("crew"),
+    )
+    return (
+        summary_join(hourly, _SLOT)(slots.where("sensors > 1"))
+        .groupBy("sensor_id", "location", "crew")
+        .agg(F.count("*").alias("hours"), F.expr("sum(celsius - plain_level) AS excess"))
+    )
+
+
 def _value_statistics(values: DataFrame, total: Callable[[str], Column], of: str) -> DataFrame:
     """Spark's variance does not cancel out on large values, but it takes no weights.
 

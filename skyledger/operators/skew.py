@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_null_safe
 from skyledger.session import shuffle_partitions
-from skyledger.workspace import materialize
 
 Method = Callable[[DataFrame], DataFrame]
 
+# A smaller group is no burden to the task that joins it, whatever its share.
+LEAST_CROWD_TO_JOIN = 100_000
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str], least_rows: int = 1) -> DataFrame:
     """The keys of the groups that hold more than one task's share of the rows.
 
     However large the input is, there are fewer such groups than shuffle partitions. That bound
-    is why the result is marked for broadcast.
+    is why they become part of the plan, which needs no folder, and are marked for broadcast.
     """
-    sizes = rows.groupBy(*keys).count()
-    share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    return F.broadcast(materialize(sizes.where(F.col("count") > share).select(*keys)))
+    spark, sizes = rows.sparkSession, rows.groupBy(*keys).count()
+    share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(spark)
+    is_crowded = (F.col("count") > share) & (F.col("count") >= least_rows)
+    crowds = sizes.where(is_crowded).select(*keys)
+    return F.broadcast(spark.createDataFrame(crowds.toArrow(), crowds.schema))
 
 
 def by_group_size(
@@ -33,3 +37,21 @@ def by_group_size(
     return ordinary(join_null_safe(rows, crowds, keys, "left_anti")).unionByName(
         crowded(join_null_safe(rows, crowds, keys, "left_semi"))
     )
+
+
+def summary_join(rows: DataFrame, keys: Sequence[str]) -> Method:
+    """A function that joins ``rows`` with a summary: any table of at most one row per key.
+
+    The rows of crowded groups are not shuffled. Their summaries come to them in a broadcast, which
+    has fewer rows than there are shuffle partitions. The crowds are counted once, so the function
+    suits a loop. ``rows`` are read more than once and should be stored or cached.
+    """
+    on, crowds = list(keys), crowded_groups(rows, keys, LEAST_CROWD_TO_JOIN)
+    if crowds.isEmpty():
+        return lambda summary: rows.join(summary, on)
+
+    def joined(summary: DataFrame) -> DataFrame:
+        in_place = rows.join(F.broadcast(summary.join(crowds, on, "left_semi")), on)
+        return rows.join(crowds, on, "left_anti").join(summary, on).unionByName(in_place)
+
+    return joined

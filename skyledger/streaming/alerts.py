@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.feeds.weather import usable_records
 from skyledger.functions.measures import KELVIN
 from skyledger.operators.filters import present
+from skyledger.operators.joins import MAX_LOOKUP_ROWS
 from skyledger.operators.runs import collapse_runs
+from skyledger.operators.skew import summary_join
 from skyledger.schemas import DOUBLE, LOG_POSITION, LONG, TEXT, TIME, record
 from skyledger.sources.datasets import new_table, read_table
 from skyledger.sources.merging import FoldedTable
@@ -108,20 +110,24 @@ def flag_deviations(
 ) -> StreamingQuery:
     """Append the messages whose temperature lies outside their baseline to ``flagged``.
 
-    Each batch is joined on its own. Spark then broadcasts the baselines only while their measured
-    size allows it, and otherwise splits the partition of a busy city.
+    Each batch is joined on its own. If a count shows too many baselines for a broadcast, only
+    those of the batch's busy cities are broadcast, and the other messages are shuffled.
     """
-    kept = [*LOG_POSITION.names, "city", "loaded_time", "temperature"]
-    side = F.when(F.expr("temperature < baseline_low"), "below").otherwise("above")
+    kept, keys = [*LOG_POSITION.names, "city", "loaded_time", "temperature"], ["city", "hour"]
+    side = F.when(F.expr("temperature < baseline_low"), "below").otherwise("above").alias("side")
+    are_few = baselines.count() <= MAX_LOOKUP_ROWS
+
+    def outside(compared: DataFrame) -> DataFrame:
+        deviating = compared.where("temperature NOT BETWEEN baseline_low AND baseline_high")
+        return deviating.select(*kept, "baseline_records", "baseline_low", "baseline_high", side)
 
     def append_flagged(batch: DataFrame, load: Load) -> None:
-        outside = (
-            batch.withColumn("hour", F.hour("loaded_time"))
-            .join(baselines, ["city", "hour"])
-            .where("temperature NOT BETWEEN baseline_low AND baseline_high")
-            .select(*kept, "baseline_records", "baseline_low", "baseline_high", side.alias("side"))
-        )
-        flagged.append(outside, load)
+        timed = batch.withColumn("hour", F.hour("loaded_time"))
+        if are_few:
+            flagged.append(outside(timed.join(F.broadcast(baselines), keys)), load)
+        else:
+            with cached(timed):
+                flagged.append(outside(summary_join(timed, keys)(baselines)), load)
 
     return for_each_batch(
         usable_records(messages, keep=LOG_POSITION.names).select(*kept), append_flagged, options

@@ -32,6 +32,12 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task holds."""
+    sizes = rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    return sizes.max() / sizes.sum()
+
+
 def evaluate(
     spark: SparkSession, function: Callable[[Column], Column], kind: DataType, inputs: Iterable
 ) -> dict:

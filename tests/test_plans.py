@@ -4,7 +4,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.analytics.geography import expand_by_hour
 from skyledger.analytics.sensors import attach_weather, resample
@@ -17,6 +16,7 @@ from skyledger.plans.marks import HighWaterMark
 from skyledger.plans.station_load import extract_reports
 from skyledger.quality.responses import service_outages
 from skyledger.sources.datasets import copy_table, read_table
+from tests.helpers import largest_share
 
 
 @pytest.fixture
@@ -28,11 +28,6 @@ def plan_of(capsys):
     return explained
 
 
-def largest_share(rows: DataFrame) -> float:
-    sizes = rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
-    return sizes.max() / sizes.sum()
-
-
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [
