@@ -12,7 +12,6 @@ from skyledger.operators.sequences import with_blocks
 Totals = Mapping[str, Callable[[str], Column]]
 """Columns and how to combine each. The function must accept its own results, like sum or max."""
 
-_EXTENT: Totals = {"started_at": F.min, "ended_at": F.max, "points": F.sum}
 _TRIGGERED: Totals = {"triggered_at": F.min, "triggered_points": F.sum}
 
 
@@ -42,17 +41,49 @@ def collapse_runs(
 
     Runs are first found within blocks of time, so a hot key spreads over many tasks. Only the
     first and last run of a block can reach beyond it, and only those meet in one task per key.
+
+    A restless series has nearly as many runs as points, too many to group in a hash table. So the
+    last row of a run stands for it, and takes the run's extent from running values in the same
+    sorted pass. Only ``totals`` and a ``trigger`` need a second sort.
     """
-    sums = combine_all({**_EXTENT, **(totals or {}), **({} if trigger is None else _TRIGGERED)})
+    totals = {**(totals or {}), **({} if trigger is None else _TRIGGERED)}
     wanted = F.lit(True) if keep is None else keep
 
-    def numbered(parts: DataFrame, name: str, order: WindowSpec, may_continue: Column) -> DataFrame:
-        continues = may_continue & F.col(state).eqNullSafe(F.lag(state).over(order))
+    def united(
+        parts: DataFrame, name: str, group: str, order: Sequence[str], may_continue: Column
+    ) -> DataFrame:
+        """Unite consecutive parts into runs; ``name`` counts the group's points before each run."""
+        in_order = Window.partitionBy(group, *keys).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before, opens, last_end = F.col("_before"), F.col("_opens"), F.col("_last_end")
+        continues = may_continue & (before > 0) & F.col(state).eqNullSafe(F.col("_last_state"))
         if max_gap is not None:
-            continues &= F.col("started_at") - F.lag("ended_at").over(order) <= F.lit(max_gap)
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        parts = parts.withColumn(name, F.sum(F.when(continues, 0).otherwise(1)).over(so_far))
-        return parts if trigger is None else _spread_trigger(parts, name, order)
+            continues &= F.col("started_at") - last_end <= F.lit(max_gap)
+        past = {
+            "_before": F.sum("points").over(so_far) - F.col("points"),
+            "_last_state": F.lag(state).over(in_order),
+            "_last_end": F.lag("ended_at").over(in_order),
+        }
+        # Points without a time come first, and their run starts at the first time that it has.
+        start = F.when(opens | last_end.isNull(), F.col("started_at"))
+        extent = {
+            name: F.max(F.when(opens, before)).over(so_far),
+            "started_at": F.max(start).over(so_far),
+            "_closes": F.lead(opens, default=True).over(in_order),
+        }
+        parts = (
+            parts.withColumns(past)
+            .withColumn("_opens", ~continues.eqNullSafe(True))
+            .withColumns(extent)
+        )
+        if trigger is not None:
+            parts = _spread_trigger(parts, name, in_order)
+        in_run = Window.partitionBy(group, *keys, name)
+        return (
+            parts.withColumns({n: combine(n).over(in_run) for n, combine in totals.items()})
+            .where("_closes")
+            .withColumn("points", before + F.col("points") - F.col(name))
+        )
 
     def following(order: WindowSpec) -> dict[str, Column]:
         columns = {"next_started_at": "started_at", "next_state": state}
@@ -65,28 +96,26 @@ def collapse_runs(
         singles = singles.withColumns(
             {"triggered_at": F.when(trigger, F.col(time)), "triggered_points": F.when(trigger, 1)}
         )
-    in_block = Window.partitionBy("_block", *keys)
+    order = [time, *tie_break]
+    # Both orders agree; naming the one by which the rows were last sorted saves a sort.
+    in_block = Window.partitionBy("_block", *keys).orderBy(["_piece"] if totals else order)
     pieces = (
         singles.repartition("_block", *keys)
-        .transform(numbered, "_piece", in_block.orderBy(time, *tie_break), F.lit(True))
-        .groupBy("_block", *keys, "_piece", state)
-        .agg(*sums)
-        .withColumns(following(in_block.orderBy("_piece")))
+        .transform(united, "_piece", "_block", order, F.lit(True))
+        .withColumns(following(in_block))
     )
 
-    opens_block, closes_block = F.col("_piece") == 1, F.col("next_started_at").isNull()
+    opens_block, closes_block = F.col("_piece") == 0, F.col("next_started_at").isNull()
     at_edge = opens_block | closes_block
-    lane = Window.partitionBy("_lane", *keys).orderBy("_block", "_piece")
-    beyond = following(lane)
+    along_lane = ["_block", "_piece"]
+    beyond = following(Window.partitionBy("_lane", *keys).orderBy(*along_lane))
     return (
         pieces.where(at_edge | wanted)
         .withColumn("_lane", F.when(~at_edge, F.col("_block")))
-        .transform(numbered, "_run", lane, opens_block)
         .withColumns({n: F.when(closes_block, beyond[n]).otherwise(F.col(n)) for n in beyond})
-        .groupBy("_lane", *keys, "_run", state)
-        .agg(*sums, *[F.max_by(name, "_block").alias(name) for name in beyond])
+        .transform(united, "_run", "_lane", along_lane, opens_block)
+        .select(*keys, state, "started_at", "ended_at", "points", *totals, *beyond)
         .where(wanted)
-        .drop("_lane", "_run")
     )
 
 

@@ -29,7 +29,9 @@ def stuck_runs(
         "temp_celsius",
         keep=(F.col("points") >= min_points) & lasts,
     )
-    return runs.select("sensor_id", "started_at", "ended_at", "points", "temp_celsius")
+    # A run may mix 0.0 and -0.0; adding zero reports both as 0.0.
+    celsius = (F.col("temp_celsius") + 0).alias("temp_celsius")
+    return runs.select("sensor_id", "started_at", "ended_at", "points", celsius)
 
 
 def spike_scores(

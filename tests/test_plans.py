@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.analytics.geography import expand_by_hour
 from skyledger.analytics.sensors import attach_weather, resample
@@ -11,6 +12,7 @@ from skyledger.catalog import QUERIES
 from skyledger.feeds.sensors import landed_readings
 from skyledger.feeds.weather import usable_records
 from skyledger.operators.joins import MAX_LOOKUP_ROWS, as_lookup
+from skyledger.operators.runs import collapse_runs
 from skyledger.operators.sequences import with_blocks
 from skyledger.plans.marks import HighWaterMark
 from skyledger.plans.station_load import extract_reports
@@ -50,6 +52,19 @@ def test_reports_take_few_scans_and_shuffles(spark, sample_dir, plan_of, name, s
     assert not [step for step in steps if re.search("Join|Product|Python|Pandas", step)]
 
 
+@pytest.mark.parametrize(("totals", "sorts"), [(None, 2), ({"id": F.sum}, 4)])
+def test_runs_take_few_sorts_and_no_hash_table(spark, plan_of, totals, sorts):
+    points = spark.range(100).selectExpr(
+        "id",
+        "id % 3 AS key",
+        "TIMESTAMP_NTZ '2025-06-01' + INTERVAL 1 MINUTE * id AS time",
+        "id % 7 AS state",
+    )
+    runs = collapse_runs(points, ["key"], "time", "state", totals=totals)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(runs), re.MULTILINE)
+    assert [step for step in steps if re.search("Sort|Aggregate", step)] == ["Sort"] * sorts
+
+
 def test_the_cutoff_reaches_the_scan(spark, sample_dir, plan_of):
     mark = HighWaterMark(spark, copy_table(spark, sample_dir, "load_time_tracker"))
     extract = extract_reports(copy_table(spark, sample_dir, "station_data"), mark)

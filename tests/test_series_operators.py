@@ -17,6 +17,7 @@ from skyledger.operators.medians import count_values, middle_values
 from skyledger.operators.runs import collapse_runs, merge_intervals
 from skyledger.operators.sequences import over_recent, sum_steps, with_rank, with_running
 from skyledger.operators.skew import by_group_size
+from skyledger.quality.sensors import stuck_runs
 from tests.helpers import bag, frame
 
 START = datetime(2025, 3, 8)
@@ -76,6 +77,30 @@ def test_runs(series, points, max_gap, least):
     assert bag(runs.drop("high")) == expected
 
 
+def test_runs_without_totals_take_null_as_a_state(series, points):
+    expected = Counter()
+    for key, own in series.items():
+        stated = [(time, value or None) for time, value in own]
+        for run, following in pairwise([*cut(stated, lambda a, b: a[1] == b[1]), [(None, None)]]):
+            expected[key, run[0][1], run[0][0], run[-1][0], len(run), *following[0]] += 1
+    with_nulls = points.withColumn("value", F.nullifzero("value"))
+    assert bag(collapse_runs(with_nulls, ["key"], "time", "value")) == expected
+
+
+def test_a_run_starts_at_its_first_known_time(spark):
+    times = [None, None, START, START + HOUR]
+    rows = frame(spark, [("a", time, 1, n) for n, time in enumerate(times)], f"{POINT}, n int")
+    runs = collapse_runs(rows, ["key"], "time", "value", tie_break=["n"])
+    assert bag(runs) == {("a", 1, START, START + HOUR, 4, None, None): 1}
+
+
+def test_zeros_of_either_sign_are_one_stuck_run_at_plain_zero(spark):
+    rows = [("Sensor_1", START + HOUR * n, zero) for n, zero in enumerate([0.0, -0.0] * 4)]
+    readings = frame(spark, rows, "sensor_id string, timestamp timestamp_ntz, temp_celsius double")
+    (run,) = stuck_runs(readings).collect()
+    assert (run.points, str(run.temp_celsius)) == (8, "0.0")
+
+
 def test_intervals_unite_across_short_gaps(series, points):
     intervals = points.selectExpr("key", "time AS started_at", "time AS ended_at", "1 AS size")
     expected = [
